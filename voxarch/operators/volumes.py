@@ -32,6 +32,12 @@ def slice_count() -> Column:
     return int_div(F.size("voxels"), nx * ny).cast("int")
 
 
+def is_blank() -> Column:
+    """Whether a row's voxels are all finite and all equal."""
+    highest = F.array_max("voxels")
+    return is_finite(highest) & (highest == F.array_min("voxels"))
+
+
 def volume_headers(slabs: DataFrame) -> DataFrame:
     """One row ``(patient_id, shape, affine)`` per volume. No voxel is read, and copies do no harm."""
     return slabs.select("patient_id", "shape", "affine").dropDuplicates(["patient_id"])
@@ -153,11 +159,9 @@ def voxel_opacity(slabs: DataFrame) -> DataFrame:
 
 def volume_quality_report(slabs: DataFrame) -> DataFrame:
     """Per volume: lost slices, blank slices, non-finite voxels, and mean and spread of the finite ones."""
-    highest = F.array_max("voxels")
-    blank = is_finite(highest) & (highest == F.array_min("voxels"))
     voxels = (
         explode_slices(slabs)
-        .withColumn("blank", blank)
+        .withColumn("blank", is_blank())
         .select("patient_id", "blank", F.posexplode("voxels").alias("offset", "value"))
     )
     value, starts_slice = F.col("value"), F.col("offset") == 0
