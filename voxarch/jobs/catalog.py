@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxarch.functions.paths import file_name, parent_prefix
+from voxarch.functions.paths import file_name
 from voxarch.jobs.command import arguments, command_session
 from voxarch.sources.filesystem import require_apart
 from voxarch.sources.folders import relative_to, scan_binary_files
@@ -18,7 +18,7 @@ def image_folder_catalog(spark: SparkSession, folder: str) -> DataFrame:
     path = relative_to(spark, folder, F.col("path"))
     return files.select(
         path.alias("file_path"),
-        F.rtrim(parent_prefix(path), F.lit("/")).alias("folder"),
+        F.regexp_extract(path, "(?s)^(.*)/", 1).alias("folder"),
         file_name(path).alias("file_name"),
         F.col("length").alias("n_bytes"),
         F.sha2("content", 256).alias("sha256"),

@@ -29,8 +29,8 @@ _PREPROCESS_STATUS = StructType([*PREPROCESSED, StructField("logged_at", Timesta
 def merge_in_arrival_order(rows: DataFrame, merge: Merge, folder: str, n_batches: int) -> DataFrame:
     """Feed rows to ``merge`` in batches of about equal size by ``received_at``, and return the table.
 
-    A marker in ``folder`` records each finished batch. Another call, after a stop or with more rows,
-    starts at the last second that was merged.
+    After each batch a marker in ``folder`` names the first second that is still open, and another call,
+    after a stop or with more rows, starts there. The newest second stays open, as rows may yet join it.
     """
     spark = rows.sparkSession
     second = period_index(F.col("received_at"), 1)
@@ -44,7 +44,7 @@ def merge_in_arrival_order(rows: DataFrame, merge: Merge, folder: str, n_batches
         return merge(rows, folder).read()
     for after, until in pairwise([first - 1, *sorted(set(ends))]):
         table = merge(rows.where((second > after) & (second <= until)), folder)
-        filesystem.touch(spark, f"{folder}/_progress/{until}")
+        filesystem.touch(spark, f"{folder}/_progress/{min(until + 1, ends[-1])}")
     return table.read()
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Facts are a key and a few numbers, so this many rows stay near 100 MB.
 BROADCAST_ROWS = 500_000
 
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 16
+
 
 def fits_broadcast(facts: DataFrame) -> bool:
     """Count the rows. Spark prunes unused aggregates, so this usually reads only key columns."""
@@ -21,7 +24,7 @@ def salted_join(
 
     A fact is copied only to the salts that its key really has, so rare keys cost nothing extra.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ _RECORD = np.dtype([("normal", "<3f4"), ("corners", "<(3,3)f4"), ("attributes",
 
 _VERTEX = rb"vertex\s+(\S+)\s+(\S+)\s+(\S+)\s+"
 _FACET = re.compile(rb"\s*facet\s+normal(?:\s+\S+){3}\s+outer\s+loop\s+" + _VERTEX * 3 + rb"endloop\s+endfacet")
-_START = re.compile(rb"\s*solid[^\r\n]*?(?=[\r\n]|\sfacet\s+normal|\sendsolid)")
+_START = re.compile(rb"\s*solid[^\0\r\n]*?(?=[\r\n]|\sfacet\s+normal|\sendsolid)")
 _END = re.compile(rb"\s*endsolid[^\r\n]*\s*")
 
 
