@@ -74,7 +74,8 @@ def test_labels_within_a_task(edges):
     assert labels.tolist() == [expected.get(node, node) for node in range(30)]
 
 
-def test_components_across_tasks_of_a_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("task_edges", [0, 200, 1000], ids=["by joins", "both ways", "in tasks"])
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark, task_edges):
     rng = np.random.default_rng(0)
     order = rng.permutation(300).tolist()
     graphs = {
@@ -84,7 +85,7 @@ def test_components_across_tasks_of_a_chain_a_hub_and_a_random_graph(spark):
     }
     links = spark.createDataFrame([(g, *edge) for g, edges in graphs.items() for edge in edges], ["g", "node", "other"])
     expected = [(g, *pair) for g, edges in graphs.items() for pair in lowest_connected(edges).items() if pair[0] != pair[1]]
-    assert_same(connected_components(links, ["g"]), expected)
+    assert_same(connected_components(links, ["g"], task_edges), expected)
 
 
 @pytest.mark.parametrize(("source", "block_points"), [("sample_archive", BLOCK_POINTS), ("awkward_archive", 4)])

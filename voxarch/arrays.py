@@ -1,4 +1,4 @@
-"""Conversions between Arrow's nested columns and NumPy that never touch single elements."""
+"""Points and triangles inside a task: between Arrow's nested columns and NumPy, never element by element."""
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +38,12 @@ def to_matrix(affine: pa.ListScalar) -> np.ndarray:
 def transform(matrix: np.ndarray, xyz: np.ndarray) -> np.ndarray:
     """Apply a ``3 × 4`` affine to ``n × 3`` points."""
     return xyz @ matrix[:, :3].T + matrix[:, 3]
+
+
+def number_rows(xyz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number distinct points by first appearance. Returns each row's number and each number's first row."""
+    # Adding zero turns -0.0 into 0.0, after which equal points have equal bytes.
+    raw = pa.py_buffer((xyz + xyz.dtype.type(0)).tobytes())
+    rows = pa.Array.from_buffers(pa.binary(3 * xyz.itemsize), len(xyz), [None, raw])
+    numbers = rows.dictionary_encode().indices.to_numpy()
+    return numbers, np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))

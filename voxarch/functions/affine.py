@@ -64,6 +64,13 @@ def apply_affine(affine: Column, point: Vector) -> Vector:
     return [dot(row, point) + shift for row, shift in zip(linear_rows(affine), origin(affine))]
 
 
+def compose(second: Column, first: Column) -> Column:
+    """The affine that applies ``first`` and then ``second``."""
+    columns = list(zip(*linear_rows(first)))
+    rows = zip(linear_rows(second), apply_affine(second, origin(first)))
+    return F.array(*[entry for row, shift in rows for entry in (*(dot(row, c) for c in columns), shift)])
+
+
 def grid_position(affine: Column, index: Vector) -> Vector:
     """Where a regular grid with the affine's origin and spacing puts an index, ignoring flips and turns."""
     return [start + n * step for start, n, step in zip(origin(affine), index, spacing(affine))]

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = 3600
-DAY = 24 * HOUR
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxarch.functions.affine import dot, vector
 from voxarch.functions.numeric import is_finite, total
 from voxarch.sources.scratch import checkpoint
 
@@ -26,6 +27,12 @@ def patient_fold(n_folds: int) -> Column:
     return F.pmod(F.xxhash64("patient_id"), n_folds)
 
 
+def by_fold(results: Sequence[Column]) -> Column:
+    """Of one result per fold, that of the row's patient. A single result applies to everyone."""
+    fold = patient_fold(len(results))
+    return F.coalesce(*[F.when(fold == n, result) for n, result in enumerate(results[:-1])], results[-1])
+
+
 def or_zero(feature: Column) -> Column:
     """A feature that is 0 where it is null or not finite."""
     return F.when(is_finite(feature), feature).otherwise(0.0)
@@ -67,21 +74,18 @@ class Classifier:
         return models
 
     def probability(self, models: Sequence[LogisticRegressionModel], outcome: str | bool) -> Column:
-        """The chance of one class."""
-
-        def softmax(logits: list[Column]) -> Column:
-            own = logits[self.classes.index(outcome)]
-            return 1 / total(F.exp(logit - own) for logit in logits)
+        """The chance of a class, by the model for the row's fold.
 
-        return self._by_fold([softmax(self._logits(model)) for model in models])
+        This is plain arithmetic in place of ``transform``, so that one pass serves all folds.
+        """
 
-    def prediction(self, models: Sequence[LogisticRegressionModel]) -> Column:
-        """The most likely class."""
+        def softmax(model: LogisticRegressionModel) -> Column:
+            weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
+            own = self.classes.index(outcome)
+            rivals = np.delete(weights - weights[own], own, axis=0).tolist()
+            return 1 / (1 + total(F.exp(bias + dot(row, vector(*self.features))) for bias, *row in rivals))
 
-        def best(logits: list[Column]) -> Column:
-            return F.array_position(F.array(*logits), F.greatest(*logits)).cast("int")
-
-        return F.element_at(F.lit(list(self.classes)), self._by_fold([best(self._logits(m)) for m in models]))
+        return by_fold([softmax(model) for model in models])
 
     def _examples(self, rows: DataFrame) -> DataFrame:
         examples = rows.where(F.col(self.label).isin(*self.classes)).select(
@@ -101,13 +105,3 @@ class Classifier:
             family="multinomial", weightCol="weight", regParam=self.regularization, tol=1e-4, maxIter=50
         )
         return estimator.fit(examples)
-
-    def _logits(self, model: LogisticRegressionModel) -> list[Column]:
-        """Plain arithmetic in place of ``transform``, so that one pass can serve the models of all folds."""
-        weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()]).tolist()
-        return [bias + total(w * F.col(name) for w, name in zip(row, self.features)) for bias, *row in weights]
-
-    @staticmethod
-    def _by_fold(results: Sequence[Column]) -> Column:
-        fold = patient_fold(len(results))
-        return F.coalesce(*[F.when(fold == n, result) for n, result in enumerate(results)])

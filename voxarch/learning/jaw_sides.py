@@ -9,7 +9,7 @@ from voxarch.functions.affine import cross, dot, named, norm, vector
 from voxarch.functions.numeric import total
 from voxarch.functions.rigid import AXES
 from voxarch.learning.classifier import Classifier, or_zero
-from voxarch.operators.meshes import face_vector, mesh_points
+from voxarch.operators.meshes import FACE_VECTOR, mesh_points, mesh_triangles
 from voxarch.operators.poses import JAW_KEY, JAWS
 from voxarch.sources.scratch import checkpoint
 
@@ -25,12 +25,8 @@ def shape_features(meshes: DataFrame) -> DataFrame:
     meshes = meshes.where(F.size("points") >= 3)
     moments = [F.covar_pop(p, q).alias(p + q) for p, q in combinations_with_replacement(AXES, 2)]
     clouds = mesh_points(meshes).groupBy(*JAW_KEY).agg(*moments)
-    surfaces = (
-        meshes.select(*JAW_KEY, "points", F.explode("faces").alias("face"))
-        .select(*JAW_KEY, *named(face_vector(F.col("points"), F.col("face")), *AXES))
-        .groupBy(*JAW_KEY)
-        .agg(F.sum(norm(vector(*AXES))).alias("area"), norm([F.sum(axis) for axis in AXES]).alias("net_area"))
-    )
+    area, net_area = F.sum(norm(vector(*FACE_VECTOR))), norm([F.sum(part) for part in FACE_VECTOR])
+    surfaces = mesh_triangles(meshes).groupBy(*JAW_KEY).agg(area.alias("area"), net_area.alias("net_area"))
 
     a, b, c = vector("xx", "xy", "xz"), vector("xy", "yy", "yz"), vector("xz", "yz", "zz")
     trace = a[0] + b[1] + c[2]

@@ -12,15 +12,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxarch.functions.affine import apply_affine, determinant, norm, subtract
-from voxarch.functions.numeric import all_of
+from voxarch.functions.affine import determinant, norm, subtract
 from voxarch.functions.rigid import AXES
 from voxarch.learning.findings import BRIGHT
 from voxarch.learning.tissues import classify_voxels, fit_tissue_model
 from voxarch.operators.joins import attach, fits_broadcast
-from voxarch.operators.meshes import apply_jaw_poses
+from voxarch.operators.meshes import apply_jaw_poses, box_of_points
+from voxarch.operators.overlay import voxels_in_boxes
 from voxarch.operators.poses import JAW_KEY
-from voxarch.operators.volumes import INDEX
 from voxarch.sources.scratch import checkpoint
 
 # Average crown widths in millimetres, from the central incisor to the second molar.
@@ -35,8 +34,11 @@ QUADRANTS = {"upper": (1, 2), "lower": (4, 3)}
 # Sectors of about a millimetre along the arch.
 SECTORS = 120
 
-# How far tooth voxels may lie outside the scan's box, and the least that counts as a tooth.
+# How far tooth voxels may lie outside the scan's box, and how far past its crest.
 REACH_MM = 6.0
+PLAY_MM = 1.5
+
+# Less tooth tissue than this is noise in a gap.
 MIN_TOOTH_MM3 = 60.0
 
 # A border this many sectors from its expected place costs as much as a complete gap gains.
@@ -59,14 +61,11 @@ def tooth_segmentation(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, la
     arches = checkpoint(_arches(points, poses))
     few_jaws = fits_broadcast(arches)
 
-    near = attach(slabs, arches, ["patient_id"], spread_by=["k_start"], fits=few_jaws)
-    world = apply_affine(F.col("affine"), [F.col(axis) for axis in INDEX])
-    in_reach = all_of(F.col(a).between(F.col(f"min_{a}") - REACH_MM, F.col(f"max_{a}") + REACH_MM) for a in AXES)
+    sized = slabs.withColumn("mm3", F.abs(determinant(F.col("affine"))))
+    near = voxels_in_boxes(sized, arches, REACH_MM, few_jaws)
     voxel_sectors = (
-        classify_voxels(near.withColumn("mm3", F.abs(determinant(F.col("affine")))), [fit_tissue_model(slabs, labels)])
-        .where(F.col("predicted") == "tooth")
-        .withColumns(dict(zip(AXES, world)))
-        .where(in_reach & (F.col("z") >= F.col("floor_z")) & (F.col("z") < F.col("ceiling_z")))
+        classify_voxels(near, [fit_tissue_model(slabs, labels)])
+        .where((F.col("predicted") == "tooth") & ((F.col("z") >= F.col("bite_z")) == (F.col("arch") == "upper")))
         .groupBy(*JAW_KEY, "arch", _sector())
         .agg(
             F.count("*").alias("n_voxels"),
@@ -109,21 +108,17 @@ def tooth_segmentation(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, la
 
 
 def _arches(points: DataFrame, poses: DataFrame) -> DataFrame:
-    """Each posed scan's box, which ``arch`` it really is, and the heights that belong to it and not the other."""
-    boxes = points.groupBy(*JAW_KEY).agg(
-        *[extreme(axis).alias(f"{end}_{axis}") for end, extreme in (("min", F.min), ("max", F.max)) for axis in AXES],
-        F.avg("z").alias("height"),
-    )
+    """Each posed scan's box, which ``arch`` it really is, and ``bite_z``, the height where its teeth end.
+
+    That is midway between the crests of a patient's two scans, or just past the crest of a lone one.
+    """
+    boxes = points.groupBy(*JAW_KEY).agg(*box_of_points(), F.avg("z").alias("height"))
     patient = Window.partitionBy("patient_id")
     height, middle = F.col("height"), F.avg("height").over(patient)
-    bite = (F.min("max_z").over(patient) + F.max("min_z").over(patient)) / 2
-    return boxes.join(poses, JAW_KEY, "left_semi").withColumns(
-        {
-            "arch": F.when(height > middle, "upper").when(height < middle, "lower").otherwise(F.col("jaw")),
-            "floor_z": F.when(height > middle, bite).otherwise(-math.inf),
-            "ceiling_z": F.when(height < middle, bite).otherwise(math.inf),
-        }
-    )
+    arch = F.when(height > middle, "upper").when(height < middle, "lower").otherwise(F.col("jaw"))
+    past_crest = F.when(F.col("arch") == "upper", F.col("min_z") - PLAY_MM).otherwise(F.col("max_z") + PLAY_MM)
+    posed = boxes.join(poses, JAW_KEY, "left_semi")
+    return posed.withColumn("arch", arch).withColumn("bite_z", F.avg(past_crest).over(patient))
 
 
 def _sector() -> Column:

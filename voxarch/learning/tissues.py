@@ -2,14 +2,23 @@
 
 from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.functions.numeric import is_finite
-from voxarch.learning.classifier import Classifier
+from voxarch.learning.classifier import Classifier, by_fold
 from voxarch.operators.joins import attach, fits_broadcast
-from voxarch.operators.volumes import VOXEL_KEY, dimensions, explode_slices, explode_voxels
+from voxarch.operators.volumes import (
+    STRIP_KEY,
+    VOXEL_KEY,
+    dimensions,
+    explode_strips,
+    explode_voxels,
+    strip_start,
+    strip_voxels,
+)
 
 # One feature rises from 0 to 1 between each two of these intensities. A linear model of such ramps
 # can give each tissue its own band, and no outlier has more leverage than any other voxel.
@@ -24,58 +33,74 @@ def voxel_tissue_classifier(slabs: DataFrame, labels: DataFrame, model_dir: str)
 
     A model of all marks is saved for :func:`segment_volumes`.
     """
-    slices = _marked_slices(slabs, labels)
-    models = TISSUES.cross_fit(_marked_voxels(slices), model_dir)
-    voxels = classify_voxels(slices.withColumn("marks", _by_offset(F.col("marks"))), models)
+    strips = _marked_strips(slabs, labels)
+    models = TISSUES.cross_fit(_marked_voxels(strips), model_dir)
+    voxels = classify_voxels(strip_voxels(strips.withColumn("marks", _by_offset(F.col("marks")))), models)
     return voxels.select(*VOXEL_KEY, F.get("marks", "offset").alias("marked"), "predicted")
 
 
 def segment_volumes(slabs: DataFrame, model_dir: str) -> DataFrame:
     """The predicted tissue of every finite voxel of new volumes, by a saved model."""
-    return classify_voxels(slabs, [LogisticRegressionModel.load(str(model_dir))]).select(*VOXEL_KEY, "predicted")
+    model = LogisticRegressionModel.load(str(model_dir))
+    return classify_voxels(explode_voxels(slabs), [model]).select(*VOXEL_KEY, "predicted")
 
 
 def fit_tissue_model(slabs: DataFrame, labels: DataFrame) -> LogisticRegressionModel:
     """One model of all marks."""
-    return TISSUES.fit(_marked_voxels(_marked_slices(slabs, labels)))
+    return TISSUES.fit(_marked_voxels(_marked_strips(slabs, labels)))
 
 
-def classify_voxels(slabs: DataFrame, models: list[LogisticRegressionModel]) -> DataFrame:
-    """The finite voxels as rows, with their ``predicted`` tissue."""
-    return _with_features(explode_voxels(slabs)).withColumn("predicted", TISSUES.prediction(models))
+def classify_voxels(voxels: DataFrame, models: list[LogisticRegressionModel]) -> DataFrame:
+    """The rows with a finite ``intensity``, and their ``predicted`` tissue."""
+    predicted = by_fold([_tissue_by_intensity(model) for model in models])
+    return voxels.where(is_finite(F.col("intensity"))).withColumn("predicted", predicted)
 
 
-def _with_features(voxels: DataFrame) -> DataFrame:
-    value = F.col("intensity")
-    ramps = {
-        name: F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
-        for name, (low, high) in _RAMPS.items()
-    }
-    return voxels.where(is_finite(value)).withColumns(ramps)
+def _tissue_by_intensity(model: LogisticRegressionModel) -> Column:
+    """The model's verdict on each whole intensity, as a few comparisons in place of a matrix product per voxel."""
+    levels = np.arange(_KNOTS[0], _KNOTS[-1] + 1)
+    features = np.column_stack([np.interp(levels, span, (0, 1)) for span in _RAMPS.values()])
+    best = (features @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray()).argmax(axis=1)
+    bands = [
+        F.when(F.col("intensity") < int(levels[last + 1]), TISSUES.classes[best[last]])
+        for last in np.flatnonzero(np.diff(best))
+    ]
+    return F.coalesce(*bands, F.lit(TISSUES.classes[best[-1]]))
 
 
-def _marked_slices(slabs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every slice with ``marks``: the offset and newest tissue of its marked voxels, in order.
+def _marked_strips(slabs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every strip with ``marks``: the offset and newest tissue of its marked voxels, in order.
 
-    Marks join slices and not voxels, so that no voxel is ever shuffled as a row.
+    Marks join strips and not voxels, so that no voxel is ever shuffled as a row.
     """
     labels = labels.where(F.col("tissue").isin(*TISSUES.classes))
-    per_slice = (
+    per_strip = (
         labels.groupBy(*VOXEL_KEY)
         .agg(F.max_by("tissue", "label_id").alias("marked"))
-        .groupBy("patient_id", F.col("k").alias("k_start"))
+        .groupBy("patient_id", "k", strip_start(F.col("j")).alias("j_start"))
         .agg(F.sort_array(F.collect_list(F.struct("j", "i", "marked"))).alias("marks"))
     )
-    slices = attach(explode_slices(slabs), per_slice, ["patient_id", "k_start"], how="left", fits=fits_broadcast(labels))
     nx, ny, _ = dimensions()
-    inside = F.filter("marks", lambda mark: mark["i"].between(0, nx - 1) & mark["j"].between(0, ny - 1))
-    marks = F.transform(inside, lambda m: F.struct((m["j"] * nx + m["i"]).alias("offset"), m["marked"].alias("marked")))
-    return slices.withColumn("marks", marks)
 
+    def is_inside(mark: Column) -> Column:
+        return mark["i"].between(0, nx - 1) & mark["j"].between(0, ny - 1)
+
+    def placed(mark: Column) -> Column:
+        offset = (mark["j"] - F.col("j_start")) * nx + mark["i"]
+        return F.struct(offset.alias("offset"), mark["marked"].alias("marked"))
+
+    strips = attach(explode_strips(slabs), per_strip, STRIP_KEY, how="left", fits=fits_broadcast(labels))
+    return strips.withColumn("marks", F.transform(F.filter("marks", is_inside), placed))
 
-def _marked_voxels(slices: DataFrame) -> DataFrame:
-    marks = slices.select("patient_id", "voxels", F.inline("marks"))
-    return _with_features(marks.withColumn("intensity", F.get("voxels", "offset")))
+
+def _marked_voxels(strips: DataFrame) -> DataFrame:
+    """The training examples: marks on finite voxels, with their features."""
+    value = F.get("voxels", "offset")
+    ramps = {
+        name: F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
+        for name, (low, high) in _RAMPS.items()
+    }
+    return strips.select("patient_id", "voxels", F.inline("marks")).where(is_finite(value)).withColumns(ramps)
 
 
 def _by_offset(marks: Column) -> Column:

@@ -17,7 +17,7 @@ from voxarch.operators.graph import connected_components, label_nodes
 from voxarch.operators.joins import attach
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
-from voxarch.operators.volumes import INDEX, with_hard_threshold
+from voxarch.operators.volumes import INDEX, with_finite_range
 from voxarch.sources.scratch import checkpoint
 
 BLOCK_POINTS = 1 << 17
@@ -30,7 +30,7 @@ def hard_tissue_components(slabs: DataFrame, tile_voxels: int = TILE_VOXELS) ->
     """
     bounds = ", ".join(f"{end}_{axis} int" for end in ("min", "max") for axis in INDEX)
     schema = f"node bigint, seam array<bigint>, n_voxels bigint, {bounds}"
-    pieces = map_tiles(with_hard_threshold(slabs), _label_tile, schema, halo=1, tile_voxels=tile_voxels)
+    pieces = map_tiles(with_finite_range(slabs), _label_tile, schema, halo=1, tile_voxels=tile_voxels)
     return (
         _merge_pieces(pieces, ["patient_id"])
         .groupBy("patient_id", "component_id")
@@ -48,14 +48,15 @@ def mesh_components(meshes: DataFrame, block_points: int = BLOCK_POINTS) -> Data
     ``is_main`` marks each mesh's component with the most points. The rest is scanning debris.
     """
     # A one-corner face at the start of each block makes sure that blocks without triangles are seen.
-    n_points = F.size("points")
+    n_points = F.col("n_points")
     markers = F.transform(F.sequence(F.lit(0), n_points - 1, F.lit(block_points)), lambda first: F.array(first))
     faces = F.coalesce(F.concat("faces", markers), markers)
     corners = [F.coalesce(F.get("face", n), F.col("face")[0]).alias(name) for n, name in enumerate("abc")]
     blocks = F.array_distinct(F.array(*[F.col(name) - F.col(name) % block_points for name in "abc"]))
     pieces = (
-        meshes.where(n_points > 0)
-        .select(*JAW_KEY, n_points.alias("n_points"), F.explode(faces).alias("face"))
+        meshes.select(*JAW_KEY, F.size("points").alias("n_points"), "faces")
+        .where(n_points > 0)
+        .select(*JAW_KEY, n_points, F.explode(faces).alias("face"))
         .select(*JAW_KEY, "n_points", (F.size("face") == 3).alias("is_triangle"), *corners)
         .withColumn("first_point", F.explode(blocks))
         .groupBy(*JAW_KEY, "n_points", "first_point")

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.operators.joins import salted_join
 from voxarch.sources.scratch import stash
 
+TASK_EDGES = 1 << 20
+
 
 def label_nodes(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The component of each of the nodes ``0 .. n_nodes - 1``, given the edges ``a[n]`` to ``b[n]``."""
@@ -22,16 +25,39 @@ def label_nodes(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def connected_components(links: DataFrame, keys: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
     """``(*keys, node, root)`` for each node of ``(*keys, node, other)`` that is not its component's lowest.
 
-    Every value of ``keys`` is a graph of its own. Large-star and small-star steps alternate until only
-    stars remain (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). The steps grow
-    with the logarithm of a chain's length, and no task ever holds a whole component.
+    Every value of ``keys`` is a graph of its own. One with at most ``task_edges`` edges is labelled in a
+    single task, and the larger ones by joins.
     """
     node, other = F.col("node"), F.col("other")
     edges = links.select(*keys, F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
     edges = stash(edges.where(node != other).distinct(), "links")
+    sizes = edges.groupBy(*keys).agg((F.count("*") <= task_edges).alias("small"))
+    if sizes.where(~F.col("small")).isEmpty():
+        return _label_in_task(edges, keys)
+    sized = stash(salted_join(edges, sizes, keys, ["node", "other"]), "links")
+    small, large = (sized.where(F.col("small") == side).drop("small") for side in (True, False))
+    return _label_in_task(small, keys).unionByName(_contract_to_stars(large, keys))
+
+
+def _label_in_task(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def label(graph: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([graph["node"].to_numpy(), graph["other"].to_numpy()], return_inverse=True)
+        roots = nodes[label_nodes(len(nodes), *ends.reshape(2, -1))]
+        owner = {key: pa.repeat(graph[key][0], len(nodes)) for key in keys}
+        return pa.table({**owner, "node": nodes, "root": roots}).filter(nodes != roots)
+
+    return edges.groupBy(*keys).applyInArrow(label, edges.withColumnRenamed("other", "root").schema)
+
+
+def _contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Alternate the large-star and small-star steps of Kiveris et al. (2014) until only stars remain.
+
+    The steps grow with the logarithm of a chain's length, and no task ever holds a whole component.
+    """
+    node, other = F.col("node"), F.col("other")
     while not _only_stars(edges, keys):
         large = _with_lowest_neighbour(_both_ways(edges, keys), keys).where(other > node)
         large = large.select(*keys, other.alias("node"), F.col("lowest").alias("other")).distinct()

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.functions.affine import Vector, apply_affine, cross, named, norm, subtract, vector
+from voxarch.functions.numeric import all_of, int_div
 from voxarch.functions.rigid import AXES, identity_affine, pose_affine, rotate
 from voxarch.operators.joins import attach
 from voxarch.operators.poses import JAW_KEY
 
 POINT_KEY = [*JAW_KEY, "point_id"]
+FACE_VECTOR = ("vx", "vy", "vz")
 
 # Triangle vectors that cancel to less than this give a point no direction.
 MIN_NORMAL_LENGTH = 1e-9
@@ -23,10 +25,21 @@ def coordinates(point: Column) -> Vector:
     return [point[axis] for axis in AXES]
 
 
-def face_vector(points: Column, face: Column) -> Vector:
-    """A triangle's normal, as long as twice its area."""
-    a, b, c = (coordinates(points[face[corner]]) for corner in range(3))
-    return cross(subtract(b, a), subtract(c, a))
+def bounding_box(prefix: str = "") -> dict[str, Column]:
+    """The columns ``min_x`` to ``max_z`` of a row's ``points``."""
+    ends = {"min": F.array_min, "max": F.array_max}
+    return {f"{prefix}{end}_{axis}": extreme(f"points.{axis}") for end, extreme in ends.items() for axis in AXES}
+
+
+def box_of_points() -> list[Column]:
+    """Aggregates ``min_x`` to ``max_z`` over point rows."""
+    ends = {"min": F.min, "max": F.max}
+    return [extreme(axis).alias(f"{end}_{axis}") for end, extreme in ends.items() for axis in AXES]
+
+
+def box_corners(prefix: str = "") -> tuple[Vector, Vector]:
+    """The lowest and the highest corner of a row's box."""
+    return tuple([F.col(f"{prefix}{end}_{axis}") for axis in AXES] for end in ("min", "max"))
 
 
 def mesh_points(meshes: DataFrame, *keep: str) -> DataFrame:
@@ -35,6 +48,13 @@ def mesh_points(meshes: DataFrame, *keep: str) -> DataFrame:
     return points.select(*JAW_KEY, F.col("point_id").cast("long"), "point.*", *keep)
 
 
+def mesh_triangles(meshes: DataFrame) -> DataFrame:
+    """One row per triangle: its ``face`` and its normal ``(vx, vy, vz)``, which is as long as twice its area."""
+    a, b, c = (coordinates(F.col("points")[F.col("face")[corner]]) for corner in range(3))
+    normal = named(cross(subtract(b, a), subtract(c, a)), *FACE_VECTOR)
+    return meshes.withColumn("face", F.explode("faces")).select(*JAW_KEY, "face", *normal)
+
+
 def mesh_head(meshes: DataFrame, n: int = 3) -> DataFrame:
     """Each mesh cut down to its first ``n`` points, without triangles."""
     return meshes.select(*JAW_KEY, F.slice("points", 1, n).alias("points"))
@@ -73,31 +93,28 @@ def mesh_quality_report(meshes: DataFrame) -> DataFrame:
     Triangles that name a point twice are counted as degenerate and left out of the area and the
     edges. An edge is open if one triangle has it, and overshared if three or more do.
     """
-    faces = F.coalesce("faces", F.array().cast("array<array<int>>"))
-    meshes = meshes.where(F.col("points").isNotNull()).withColumn("faces", faces)
+    meshes = meshes.where(F.col("points").isNotNull())
     sizes = meshes.select(
         *JAW_KEY,
         F.size("points").cast("long").alias("n_points"),
-        F.size("faces").cast("long").alias("n_faces"),
-        F.size(F.array_distinct(F.flatten("faces"))).alias("n_used"),
+        F.size(_faces_or_empty()).cast("long").alias("n_faces"),
+        F.size(F.array_distinct(F.flatten(_faces_or_empty()))).alias("n_used"),
     )
 
     face = F.col("face")
     sides = [(face[0], face[1]), (face[1], face[2]), (face[2], face[0])]
-    ends = [F.struct(F.least(p, q).alias("low"), F.greatest(p, q).alias("high")) for p, q in sides]
-    triangles = (
-        meshes.select(*JAW_KEY, "points", F.explode("faces").alias("face"))
-        .where((face[0] != face[1]) & (face[1] != face[2]) & (face[2] != face[0]))
-        .select(*JAW_KEY, "face", (norm(face_vector(F.col("points"), face)) / 2).alias("area"))
-    )
+    edge_codes = F.array(*[F.least(p, q) * (1 << 32) + F.greatest(p, q) for p, q in sides])
     edges = (
-        triangles.select(*JAW_KEY, "area", F.inline(F.array(*ends)))
-        .groupBy(*JAW_KEY, "low", "high")
+        mesh_triangles(meshes)
+        .where(all_of(p != q for p, q in sides))
+        .withColumn("area", norm(vector(*FACE_VECTOR)) / 2)
+        .withColumn("edge", F.explode(edge_codes))
+        .groupBy(*JAW_KEY, "edge")
         .agg(F.count("*").alias("n_triangles"), F.sum("area").alias("area"))
     )
     # Every triangle has been counted at each of its three edges.
     surfaces = edges.groupBy(*JAW_KEY).agg(
-        (F.sum("n_triangles") / 3).cast("long").alias("n_sound"),
+        int_div(F.sum("n_triangles"), 3).alias("n_sound"),
         (F.sum("area") / 3).alias("area"),
         F.count_if(F.col("n_triangles") == 1).alias("n_open_edges"),
         F.count_if(F.col("n_triangles") >= 3).alias("n_overshared_edges"),
@@ -119,20 +136,25 @@ def mesh_quality_report(meshes: DataFrame) -> DataFrame:
 
 
 def mesh_point_normals(meshes: DataFrame) -> DataFrame:
-    """The unit normal at every point: the area-weighted mean direction of its triangles, or null."""
-    parts = ("vx", "vy", "vz")
-    corners = (
-        meshes.where(F.size("points") > 0)
-        .select(*JAW_KEY, "points", F.explode("faces").alias("face"))
-        .select(*JAW_KEY, "face", *named(face_vector(F.col("points"), F.col("face")), *parts))
-        .select(*JAW_KEY, F.explode("face").alias("point_id"), *parts)
-    )
-    every_point = mesh_points(meshes).select(*POINT_KEY)
+    """The unit normal at every point: the area-weighted mean direction of its triangles, or null.
+
+    A mesh's corners are summed in the task that reads it, so one row per point is shuffled.
+    """
+    meshes = meshes.where(F.size("points") > 0)
     sums = (
-        every_point.unionByName(corners, allowMissingColumns=True)
+        mesh_triangles(meshes)
+        .withColumn("point_id", F.explode("face"))
         .groupBy(*POINT_KEY)
-        .agg(*[F.sum(part).alias(part) for part in parts])
+        .agg(*[F.sum(part).alias(part) for part in FACE_VECTOR])
     )
-    length = norm(vector(*parts))
-    unit = [F.when(length >= MIN_NORMAL_LENGTH, part / length) for part in vector(*parts)]
-    return sums.select(*POINT_KEY, *named(unit, "normal_x", "normal_y", "normal_z"))
+    length = norm(vector(*FACE_VECTOR))
+    unit = [F.when(length >= MIN_NORMAL_LENGTH, part / length) for part in vector(*FACE_VECTOR)]
+    normals = sums.select(*POINT_KEY, *named(unit, "normal_x", "normal_y", "normal_z"))
+
+    unused_ids = F.array_except(F.sequence(F.lit(0), F.size("points") - 1), F.flatten(_faces_or_empty()))
+    unused = meshes.select(*JAW_KEY, F.explode(unused_ids).alias("point_id"))
+    return normals.unionByName(unused, allowMissingColumns=True).withColumn("point_id", F.col("point_id").cast("long"))
+
+
+def _faces_or_empty() -> Column:
+    return F.coalesce("faces", F.array().cast("array<array<int>>"))

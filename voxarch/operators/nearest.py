@@ -7,6 +7,7 @@ box that cannot hold a nearest point, and meets only the points of the boxes tha
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxarch import arrays
-from voxarch.functions.affine import norm, vector
+from voxarch.functions.affine import norm
 from voxarch.functions.numeric import int_div
 from voxarch.functions.rigid import AXES
-from voxarch.operators.meshes import POINT_KEY, coordinates, with_pose
+from voxarch.operators.meshes import POINT_KEY, bounding_box, box_corners, coordinates, with_pose
 from voxarch.operators.poses import JAW_KEY
 from voxarch.sources.scratch import stash
 
@@ -61,7 +62,7 @@ def mesh_blocks(meshes: DataFrame, merge_equal: Column, block_points: int = BLOC
         for batch in batches:
             for patient_id, jaw, points, pose, merge in zip(*batch.columns):
                 xyz = arrays.to_xyz(points.values)
-                ids = np.unique(xyz.view("V24"), return_index=True)[1] if merge.as_py() else np.arange(len(xyz))
+                ids = arrays.number_rows(xyz)[1] if merge.as_py() else np.arange(len(xyz))
                 blocks = cut_blocks(arrays.transform(arrays.to_matrix(pose), xyz[ids]), ids, block_points)
                 keys = {"patient_id": pa.repeat(patient_id, len(blocks)), "jaw": pa.repeat(jaw, len(blocks))}
                 yield pa.record_batch({**keys, "block": np.arange(len(blocks)), "points": blocks})
@@ -70,11 +71,6 @@ def mesh_blocks(meshes: DataFrame, merge_equal: Column, block_points: int = BLOC
     return selected.mapInArrow(cut, f"patient_id string, jaw string, {BLOCK_SCHEMA}")
 
 
-def _box(prefix: str = "") -> dict[str, Column]:
-    ends = (("min", F.array_min), ("max", F.array_max))
-    return {f"{prefix}{end}_{axis}": extreme(f"points.{axis}") for end, extreme in ends for axis in AXES}
-
-
 @dataclass(frozen=True)
 class PointIndex:
     """Each patient's target points, stored in the shared folder for any number of searches."""
@@ -86,7 +82,7 @@ class PointIndex:
     @classmethod
     def build(cls, blocks: DataFrame, fanout: int = FANOUT) -> "PointIndex":
         """Index blocks ``(patient_id, block, points)``."""
-        summary = {**_box(), "witness": F.col("points")[0], "n_points": F.size("points")}
+        summary = {**bounding_box(), "witness": F.col("points")[0], "n_points": F.size("points")}
         stored = stash(blocks.select("patient_id", "block", "points").withColumns(summary), "targets")
         last_block, height = stored.agg(F.max("block")).first()[0] or 0, 1
         while fanout**height <= last_block:
@@ -131,9 +127,8 @@ class PointIndex:
         A box's witness is a real target, so no query point is farther from its nearest target than the
         query box's far corner is from any witness. Boxes wholly beyond that reach are dropped.
         """
-        query_box = _box("query_")
-        low, high = vector(*query_box)[:3], vector(*query_box)[3:]
-        node_low, node_high = vector(*_box())[:3], vector(*_box())[3:]
+        query_box = bounding_box("query_")
+        (low, high), (node_low, node_high) = box_corners("query_"), box_corners()
         gap = norm([F.greatest(a - d, c - b, F.lit(0.0)) for a, b, c, d in zip(low, high, node_low, node_high)])
         reach = norm([F.greatest(w - a, b - w) for a, b, w in zip(low, high, coordinates(F.col("witness")))])
 
@@ -176,23 +171,34 @@ def _closest(points: np.ndarray, targets: np.ndarray, starts: np.ndarray) -> lis
     A point first searches the block with the nearest box, and then only blocks that could do better.
     """
     low, high = np.minimum.reduceat(targets, starts[:-1]), np.maximum.reduceat(targets, starts[:-1])
-    gaps = np.linalg.norm(points - np.clip(points, low[:, None], high[:, None]), axis=2)
+    gaps = np.sqrt(sum((p - np.clip(p, a[:, None], b[:, None])) ** 2 for p, a, b in zip(points.T, low.T, high.T)))
     is_home = gaps.argmin(axis=0) == np.arange(len(gaps))[:, None]
     least, found = np.full(len(points), np.inf), []
     for turn in (is_home, ~is_home):
-        for block, (start, end) in enumerate(zip(starts, starts[1:])):
+        for block, (start, end) in enumerate(pairwise(starts)):
             rows = np.flatnonzero(turn[block] & (gaps[block] <= least + _PRUNING_MARGIN_MM))
             if len(rows):
-                offsets = map(np.subtract.outer, points[rows].T, targets[start:end].T)
-                distances = np.sqrt(sum(offset**2 for offset in offsets))
-                least[rows] = np.minimum(least[rows], distances.min(axis=1))
-                row, column = np.nonzero(distances <= least[rows, None] + TIE_MM)
-                found.append((rows[row], start + column, distances[row, column]))
+                row, column = _shortlist(points[rows] - targets[start], targets[start:end] - targets[start])
+                row, target = rows[row], start + column
+                distance = np.linalg.norm(points[row] - targets[target], axis=1)
+                np.minimum.at(least, row, distance)
+                found.append((row, target, distance))
     row, target, distance = map(np.concatenate, zip(*found))
     tied = distance <= least[row] + TIE_MM
     return [row[tied], target[tied], distance[tied]]
 
 
+def _shortlist(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest targets and their close rivals, by a matrix product that is fast but inexact."""
+    target_squares = (targets**2).sum(axis=1)
+    # |p - t|² = |p|² + (|t|² - 2 p·t), and only the bracket decides which target is nearest.
+    bracket = points @ (-2 * targets.T)
+    bracket += target_squares
+    extent = np.linalg.norm(points, axis=1) + np.sqrt(target_squares.max())
+    slack = extent * (_PRUNING_MARGIN_MM + 1e-14 * extent)
+    return np.divmod(np.flatnonzero(bracket <= (bracket.min(axis=1) + slack)[:, None]), len(targets))
+
+
 def jaw_clearance(
     meshes: DataFrame, poses: DataFrame, block_points: int = BLOCK_POINTS, fanout: int = FANOUT
 ) -> DataFrame:

@@ -1,23 +1,33 @@
 """Jaw scans laid over the same patient's CT volume."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.functions import affine as A
 from voxarch.functions.numeric import all_of
 from voxarch.functions.rigid import AXES, identity_affine
 from voxarch.operators.joins import attach, fits_broadcast
-from voxarch.operators.meshes import POINT_KEY, apply_jaw_poses, mesh_points, with_pose
+from voxarch.operators.meshes import (
+    POINT_KEY,
+    apply_jaw_poses,
+    bounding_box,
+    box_corners,
+    box_of_points,
+    mesh_points,
+    with_pose,
+)
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.volumes import (
     INDEX,
+    STRIP_KEY,
+    STRIP_LINES,
     dimensions,
-    explode_slices,
-    explode_voxels,
+    explode_strips,
     is_hard,
-    slice_count,
+    strip_start,
+    strip_voxels,
     volume_headers,
-    with_hard_threshold,
+    with_finite_range,
 )
 
 # Slack that keeps positions exactly on a border from falling to either side by floating-point error.
@@ -29,7 +39,7 @@ def mesh_intensity_probe(meshes: DataFrame, poses: DataFrame, slabs: DataFrame)
 
     Index and intensity are null outside the volume, and the intensity is null in a lost slab.
     """
-    return _probe(with_pose(meshes, poses), slabs).select(*POINT_KEY, *INDEX, "intensity")
+    return _probe(with_pose(meshes, poses), volume_headers(slabs), slabs).select(*POINT_KEY, *INDEX, "intensity")
 
 
 def jaw_alignment_score(meshes: DataFrame, poses: DataFrame, slabs: DataFrame) -> DataFrame:
@@ -37,7 +47,7 @@ def jaw_alignment_score(meshes: DataFrame, poses: DataFrame, slabs: DataFrame) -
     both = with_pose(meshes, poses).withColumn("posed", F.explode(F.lit([False, True])))
     both = both.withColumn("pose", F.when(F.col("posed"), F.col("pose")).otherwise(identity_affine()))
     return (
-        _probe(both, slabs, "posed", threshold=True)
+        _probe(both, volume_headers(slabs), with_finite_range(slabs), "posed")
         .groupBy(*JAW_KEY)
         .agg(
             F.count_if("posed").alias("n_points"),
@@ -48,61 +58,57 @@ def jaw_alignment_score(meshes: DataFrame, poses: DataFrame, slabs: DataFrame) -
     )
 
 
-def _probe(meshes: DataFrame, slabs: DataFrame, *keep: str, threshold: bool = False) -> DataFrame:
+def _probe(meshes: DataFrame, headers: DataFrame, slabs: DataFrame, *keep: str) -> DataFrame:
     """Each point of meshes with a ``pose``, with the index and ``intensity`` of its nearest voxel.
 
-    Points meet their slice in a join and index into it. Voxels never become rows, and only the
-    slices and lines that some point reaches are shuffled at all.
+    Points meet their strip in a join and index into it. Voxels never become rows, and only the strips
+    within a scan's bounding box are shuffled at all.
     """
-    headers = volume_headers(slabs)
     few_volumes = fits_broadcast(headers)
-    affine = F.col("affine")
-    frames = headers.where(A.is_invertible(affine)).select("patient_id", "shape", A.invert(affine).alias("to_index"))
-    points = mesh_points(attach(meshes, frames, ["patient_id"], fits=few_volumes), *keep, "pose", "to_index", "shape")
+    affine, to_index = A.vector("affine", "to_index")
+    frames = headers.where(A.is_invertible(affine)).select("patient_id", "shape", A.invert(affine).alias("inverse"))
+    meshes = attach(meshes, frames, ["patient_id"], fits=few_volumes)
+    meshes = meshes.withColumn("to_index", A.compose(F.col("inverse"), F.col("pose")))
 
-    posed = A.apply_affine(F.col("pose"), A.vector(*AXES))
-    nearest = [F.floor(n + (0.5 + BORDER_SLACK)) for n in A.apply_affine(F.col("to_index"), A.vector(*AXES))]
+    nearest = [F.floor(n + (0.5 + BORDER_SLACK)) for n in A.apply_affine(to_index, A.vector(*AXES))]
     inside = all_of(n.between(0, size - 1) for n, size in zip(A.vector(*INDEX), dimensions()))
     probes = (
-        points.withColumns(dict(zip(AXES, posed)))
+        mesh_points(meshes, *keep, "to_index", "shape")
         .withColumns(dict(zip(INDEX, nearest)))
         .select(*POINT_KEY, *keep, *[F.when(inside, F.col(n)).cast("int").alias(n) for n in INDEX])
+        .withColumn("j_start", strip_start(F.col("j")))
     )
 
-    reach = probes.groupBy("patient_id").agg(
-        *[extreme(n).alias(f"{end}_{n}") for end, extreme in (("first", F.min), ("last", F.max)) for n in "jk"]
+    low, high = A.image_bounds(to_index, *box_corners())
+    reach = (
+        meshes.withColumns(bounding_box())
+        .groupBy("patient_id")
+        .agg(F.array(*map(F.min, low)).alias("first"), F.array(*map(F.max, high)).alias("last"))
     )
-    slabs = with_hard_threshold(slabs) if threshold else slabs
-    nx, first_j = dimensions()[0], F.col("first_j")
-    strips = (
-        explode_slices(attach(slabs, reach, ["patient_id"], spread_by=["k_start"], fits=few_volumes))
-        .withColumnRenamed("k_start", "k")
-        .where(F.col("k").between(F.col("first_k"), F.col("last_k")))
-        .withColumn("voxels", F.slice("voxels", first_j * nx + 1, (F.col("last_j") - first_j + 1) * nx))
+    j_start, first, last = A.vector("j_start", "first", "last")
+    strips = explode_strips(attach(slabs, reach, ["patient_id"], spread_by=["k_start"], fits=few_volumes)).where(
+        j_start.between(first[1] - STRIP_LINES, last[1] + 1) & F.col("k").between(first[2] - 1, last[2] + 1)
     )
-    matched = probes.join(strips.hint("merge"), ["patient_id", "k"], "left")
-    return matched.withColumn("intensity", F.get("voxels", (F.col("j") - first_j) * nx + F.col("i")))
+    offset = (F.col("j") - j_start) * dimensions()[0] + F.col("i")
+    return probes.join(strips.hint("merge"), STRIP_KEY, "left").withColumn("intensity", F.get("voxels", offset))
 
 
-def jaw_region_crop(meshes: DataFrame, poses: DataFrame, slabs: DataFrame, margin: float) -> DataFrame:
-    """The voxels within ``margin`` millimetres of each posed jaw's bounding box along the world axes."""
-    widen = margin + BORDER_SLACK
-    regions = (
-        apply_jaw_poses(meshes, poses)
-        .groupBy(*JAW_KEY)
-        .agg(
-            *[(F.min(axis) - widen).alias(f"min_{axis}") for axis in AXES],
-            *[(F.max(axis) + widen).alias(f"max_{axis}") for axis in AXES],
-        )
-    )
+def voxels_in_boxes(slabs: DataFrame, boxes: DataFrame, margin: float, few_boxes: bool) -> DataFrame:
+    """Each box's columns with every voxel of the same patient whose position ``(x, y, z)`` is in or near it.
+
+    Strips that miss a box are dropped before their voxels become rows.
+    """
+    affine, j_start, k = A.vector("affine", "j_start", "k")
+    (low, high), reach = box_corners(), margin + BORDER_SLACK
+    first, last = A.image_bounds(affine, [F.lit(0), j_start, k], [dimensions()[0] - 1, j_start + STRIP_LINES - 1, k])
+    strips = explode_strips(attach(slabs, boxes, ["patient_id"], spread_by=["k_start"], fits=few_boxes))
+    strips = strips.where(F.greatest(*A.subtract(first, high), *A.subtract(low, last)) <= reach)
 
-    def meets_region(low: A.Vector, high: A.Vector) -> Column:
-        return all_of((a <= F.col(f"max_{n}")) & (b >= F.col(f"min_{n}")) for a, b, n in zip(low, high, AXES))
+    voxels = strip_voxels(strips).withColumns(dict(zip(AXES, A.apply_affine(affine, A.vector(*INDEX)))))
+    return voxels.where(all_of(F.abs(p - (a + b) / 2) <= (b - a) / 2 + reach for p, a, b in zip(A.vector(*AXES), low, high)))
 
-    nx, ny, _ = dimensions()
-    affine, k = F.col("affine"), F.col("k_start")
-    slab_bounds = A.image_bounds(affine, [F.lit(0), F.lit(0), k], [nx - 1, ny - 1, k + slice_count() - 1])
-    near = attach(slabs, regions, ["patient_id"], spread_by=["k_start"], fits=fits_broadcast(meshes))
-    world = A.apply_affine(affine, A.vector(*INDEX))
-    voxels = explode_voxels(near.where(meets_region(*slab_bounds)))
-    return voxels.where(meets_region(world, world)).select(*JAW_KEY, *INDEX, "intensity")
+
+def jaw_region_crop(meshes: DataFrame, poses: DataFrame, slabs: DataFrame, margin: float) -> DataFrame:
+    """The voxels within ``margin`` millimetres of each posed jaw's bounding box along the world axes."""
+    boxes = apply_jaw_poses(meshes, poses).groupBy(*JAW_KEY).agg(*box_of_points())
+    return voxels_in_boxes(slabs, boxes, margin, fits_broadcast(meshes)).select(*JAW_KEY, *INDEX, "intensity")

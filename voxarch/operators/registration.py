@@ -20,7 +20,7 @@ from voxarch.operators.meshes import coordinates, with_pose
 from voxarch.operators.nearest import BLOCK_POINTS, BLOCK_SCHEMA, PointIndex, cut_blocks, mesh_blocks
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
-from voxarch.operators.volumes import with_hard_threshold
+from voxarch.operators.volumes import with_finite_range
 from voxarch.sources.scratch import stash
 
 # A jaw has settled when the best move would lower its error by less than this share plus this length.
@@ -50,7 +50,7 @@ def jaw_auto_registration(
     by all jaws that are still moving. Patients without hard voxels give no rows.
     """
     cut = partial(_hard_voxel_blocks, block_points=block_points)
-    targets = PointIndex.build(map_tiles(with_hard_threshold(slabs), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
+    targets = PointIndex.build(map_tiles(with_finite_range(slabs), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
     sizes = targets.blocks.groupBy("patient_id").agg(F.sum("n_points").alias("n_targets"))
     jaws = attach(with_pose(meshes.where(F.size("points") > 0), poses), sizes, ["patient_id"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voxarch import arrays
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
-from voxarch.operators.volumes import with_hard_threshold
+from voxarch.operators.volumes import with_finite_range
 
 _PATCH = (
     "points array<struct<point_id: bigint, x: double, y: double, z: double>>,"
@@ -31,7 +31,7 @@ def surface_patches(slabs: DataFrame, tile_voxels: int = TILE_VOXELS) -> DataFra
     Every point is in exactly one patch, and faces may name points of the volume's other patches.
     Faces wind counter-clockwise as seen from outside the hard tissue.
     """
-    return map_tiles(with_hard_threshold(slabs), _march, _PATCH, halo=1, tile_voxels=tile_voxels)
+    return map_tiles(with_finite_range(slabs), _march, _PATCH, halo=1, tile_voxels=tile_voxels)
 
 
 def surface_summary(patches: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ null voxels. Voxels become rows only inside a task, and are aggregated before an
 
 import itertools
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from voxarch.operators.joins import attach
 
 INDEX = ("i", "j", "k")
 VOXEL_KEY = ["patient_id", *INDEX]
+STRIP_KEY = ["patient_id", "k", "j_start"]
+
+# Lines per strip: 64 KiB of a volume that is 512 voxels wide.
+STRIP_LINES = 16
 
 # Steepness of the opacity curve, which passes one half in the middle of a volume's range.
 OPACITY_GAIN = 20
@@ -55,28 +61,48 @@ def explode_slices(slabs: DataFrame) -> DataFrame:
     )
 
 
-def explode_voxels(slabs: DataFrame) -> DataFrame:
-    """One row per voxel: the slab's columns, the voxel's ``offset`` in it, ``i, j, k`` and ``intensity``."""
+def explode_strips(slabs: DataFrame) -> DataFrame:
+    """Cut slabs into strips: up to :data:`STRIP_LINES` lines of slice ``k``, from line ``j_start`` on."""
     nx, ny, _ = dimensions()
-    line = int_div(F.col("offset"), nx)
-    index = (F.col("offset") % nx, line % ny, F.col("k_start") + int_div(line, ny))
-    voxels = slabs.select("*", F.posexplode("voxels").alias("offset", "intensity"))
-    return voxels.withColumns({name: value.cast("int") for name, value in zip(INDEX, index)})
+    return (
+        explode_slices(slabs)
+        .withColumnRenamed("k_start", "k")
+        .withColumn("j_start", F.explode(F.sequence(F.lit(0), ny - 1, F.lit(STRIP_LINES))))
+        .withColumn("voxels", F.slice("voxels", F.col("j_start") * nx + 1, STRIP_LINES * nx))
+    )
 
 
-def with_finite_range(slabs: DataFrame) -> DataFrame:
-    """Add the ``lowest`` and ``highest`` finite value of the whole volume to each of its slabs."""
-    voxels = F.col("voxels")
-    ranges = slabs.groupBy("patient_id").agg(
-        F.min(finite_min(voxels)).alias("lowest"), F.max(finite_max(voxels)).alias("highest")
+def strip_start(j: Column) -> Column:
+    """The ``j_start`` of the strip that holds a line."""
+    return j - j % STRIP_LINES
+
+
+def strip_voxels(strips: DataFrame) -> DataFrame:
+    """One row per voxel: the strip's columns, the voxel's ``offset`` in it, ``i``, ``j`` and ``intensity``."""
+    # Generated code holds all the rows that one input row turns into, which is hundreds of megabytes
+    # for a slab. A lambda ends that code here, so the loop over voxels starts from single strips.
+    strips = strips.withColumn("voxels", F.explode(F.transform(F.array("voxels"), lambda strip: strip)))
+    nx, offset = dimensions()[0], F.col("offset")
+    voxels = strips.select("*", F.posexplode("voxels").alias("offset", "intensity"))
+    return voxels.withColumns({"i": offset % nx, "j": F.col("j_start") + int_div(offset, nx).cast("int")})
+
+
+def explode_voxels(slabs: DataFrame) -> DataFrame:
+    """One row per voxel: the volume's columns, ``i``, ``j``, ``k`` and ``intensity``."""
+    return strip_voxels(explode_strips(slabs))
+
+
+def finite_ranges(slabs: DataFrame) -> DataFrame:
+    """Per volume, its ``lowest`` and ``highest`` finite value and their middle, the hard-tissue ``threshold``."""
+    lowest, highest = F.min(finite_min(F.col("voxels"))), F.max(finite_max(F.col("voxels")))
+    return slabs.groupBy("patient_id").agg(
+        lowest.alias("lowest"), highest.alias("highest"), ((lowest + highest) / 2).alias("threshold")
     )
-    return attach(slabs, ranges, ["patient_id"], spread_by=["k_start"])
 
 
-def with_hard_threshold(slabs: DataFrame) -> DataFrame:
-    """Add ``threshold``, the middle of the volume's finite range. Finite voxels above it are hard tissue."""
-    middle = (F.col("lowest") + F.col("highest")) / 2
-    return with_finite_range(slabs).withColumn("threshold", middle).drop("lowest", "highest")
+def with_finite_range(slabs: DataFrame) -> DataFrame:
+    """Add its volume's :func:`finite_ranges` to each slab."""
+    return attach(slabs, finite_ranges(slabs), ["patient_id"], spread_by=["k_start"])
 
 
 def is_hard() -> Column:
@@ -184,21 +210,37 @@ def volume_quality_report(slabs: DataFrame) -> DataFrame:
     )
 
 
+def slice_checksums(slabs: DataFrame) -> DataFrame:
+    """Per slice ``k``: ``n_finite``, and the ``value_sum``, ``i_moment`` and ``j_moment`` of its finite voxels.
+
+    The moments change if voxels are stored in the wrong order, which their sum would not.
+    """
+
+    @F.arrow_udf("n_finite bigint, value_sum double, i_moment double, j_moment double")
+    def checksums(slices: pa.Array, widths: pa.Array) -> pa.Array:
+        rows = []
+        for voxels, nx in zip(slices, widths.to_pylist()):
+            values = voxels.values.to_numpy().reshape(-1, nx)
+            finite = np.isfinite(values)
+            by_i, by_j = values.sum(axis=0, where=finite), values.sum(axis=1, where=finite)
+            rows.append((finite.sum(), by_i.sum(), by_i @ np.arange(nx), by_j @ np.arange(len(by_j))))
+        return pa.StructArray.from_arrays(zip(*rows), ["n_finite", "value_sum", "i_moment", "j_moment"])
+
+    slices = explode_slices(slabs).withColumnRenamed("k_start", "k")
+    return slices.withColumn("sums", checksums("voxels", dimensions()[0])).select("*", "sums.*").drop("sums", "voxels")
+
+
 def hard_tissue_summary(slabs: DataFrame) -> DataFrame:
     """Amount, mean intensity and centre in patient space of each volume's hard tissue."""
-    # A lost slab stays in as one null voxel, so that a volume without voxels still gets its row.
-    voxels = F.when(F.size("voxels") > 0, F.col("voxels")).otherwise(F.array(F.lit(None).cast("double")))
     measured = (
-        explode_voxels(with_hard_threshold(slabs).withColumn("voxels", voxels))
+        explode_voxels(with_finite_range(slabs))
+        .where(is_hard())
         .groupBy("patient_id")
-        .agg(
-            F.max("threshold").alias("threshold"),
-            F.count_if(is_hard()).alias("n_hard"),
-            *[F.avg(F.when(is_hard(), F.col(name))).alias(name) for name in ("intensity", *INDEX)],
-        )
+        .agg(F.count("*").alias("n_hard"), *[F.avg(name).alias(name) for name in ("intensity", *INDEX)])
     )
+    volumes = volume_headers(slabs).join(finite_ranges(slabs), "patient_id").join(measured, "patient_id", "left")
     affine = F.col("affine")
-    return measured.join(volume_headers(slabs), "patient_id").select(
+    return volumes.fillna(0, ["n_hard"]).select(
         "patient_id",
         "threshold",
         "n_hard",

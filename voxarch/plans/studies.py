@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.functions.affine import named
-from voxarch.functions.numeric import is_finite
 from voxarch.jobs import ingest
 from voxarch.operators.assets import VOLUME_SUFFIX
 from voxarch.operators.poses import latest_pose
 from voxarch.operators.scoring import newest_model
 from voxarch.operators.stages import filter_failed, filter_successful
 from voxarch.operators.studies import load_studies
-from voxarch.operators.volumes import dimensions, explode_voxels
+from voxarch.operators.volumes import dimensions, slice_checksums
 from voxarch.sources.nifti import scan_nifti_headers
 from voxarch.sources.scratch import new_folder
 from voxarch.sources.tables import read_table
@@ -24,24 +23,12 @@ def study_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all CT files as slabs, and report checksums per stored slice and a row per unreadable file.
-
-    The two moments change if voxels are stored in the wrong order, which their sum would not.
-    """
+    """Store all CT files as slabs, and report checksums per stored slice and a row per unreadable file."""
     files = read_table(spark, data_dir, "study_files")
     stored = ingest.ingest_volumes(files, output_dir or new_folder(spark, "volumes"))
-    finite = is_finite(F.col("intensity"))
-    value = F.when(finite, F.col("intensity")).otherwise(0.0)
-    slices = (
-        explode_voxels(filter_successful(stored))
-        .groupBy("file_path", "k", "status", *named(dimensions(), "nx", "ny", "nz"))
-        .agg(
-            F.count_if(finite).alias("n_finite"),
-            F.sum(value).alias("value_sum"),
-            F.sum(F.col("i") * value).alias("i_moment"),
-            F.sum(F.col("j") * value).alias("j_moment"),
-        )
-    )
+    checksums = slice_checksums(filter_successful(stored))
+    sizes = named(dimensions(), "nx", "ny", "nz")
+    slices = checksums.select("file_path", "k", "status", *sizes, "n_finite", "value_sum", "i_moment", "j_moment")
     failures = filter_failed(stored).select("file_path", F.lit(-1).alias("k"), "status", "error_message")
     return slices.unionByName(failures, allowMissingColumns=True)
 

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few megabytes of shuffled slabs or meshes turn into seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Writing successes and failures side by side spares a sort of all decoded voxels.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per operator triples the time to build geometry expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -56,12 +56,8 @@ def _decode(content: bytes) -> list[dict[str, pa.Array]]:
     if not np.isfinite(corners).all():
         raise ValueError("a vertex is not finite")
 
-    # Adding zero turns -0.0 into 0.0, after which equal vertices have equal bytes.
-    corners = corners + np.float32(0)
-    _, first, merged = np.unique(corners.view("V12").ravel(), return_index=True, return_inverse=True)
-    kept = np.sort(first)
-    triangles = np.searchsorted(kept, first).astype(np.int32)[merged].reshape(-1, 3)
-    points = arrays.from_xyz(corners[kept].astype(float))
+    point_ids, first_corners = arrays.number_rows(corners)
+    points, triangles = arrays.from_xyz(corners[first_corners].astype(float)), point_ids.reshape(-1, 3)
     return [{"points": arrays.as_lists(points), "faces": arrays.as_lists(arrays.from_triangles(triangles))}]
 
 

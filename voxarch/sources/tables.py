@@ -39,7 +39,7 @@ SCHEMAS = {
 }
 
 # Below this many bytes per core a scan leaves cores idle, and a shuffle is what spreads the work.
-WIDE_SCAN_BYTES_PER_CORE = 128 << 20
+WIDE_SCAN_BYTES_PER_CORE = 8 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
