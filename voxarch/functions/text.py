@@ -1,12 +1,9 @@
-"""Text templates, case mapping and strict JSON parsing."""
+"""Text templates and case mapping."""
 
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def fill(template: str, **values: Column) -> Column:
@@ -22,23 +19,3 @@ def fill(template: str, **values: Column) -> Column:
 def unicode_upper(text: Column) -> Column:
     """Full Unicode upper case, whatever the locale of the executors."""
     return F.upper(F.collate(text, "UNICODE")).cast("string")
-
-
-def parse_json_object(line: Column, schema: StructType) -> Column:
-    """The line as a struct, or null unless it is exactly one complete JSON object.
-
-    Spark's parser stops after the first value and so accepts two records run together, or a record
-    followed by junk. The line is therefore parsed as the first element of an array whose second
-    element is a seal, the line's hash. The parser reaches the seal only through a well-formed line.
-    """
-    seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    item = StructType([*schema.fields, StructField("_seal", LongType())])
-
-    def unseal(items: Column) -> Column:
-        record = F.get(items, 0)
-        intact = record.isNotNull() & (F.get(items, 1)["_seal"] == seal)
-        return F.when(intact, F.struct(*[record[name].alias(name) for name in schema.names]))
-
-    # Passing the parse through a lambda keeps the optimizer from repeating it for every field.
-    return F.get(F.transform(F.array(F.from_json(sealed, ArrayType(item), _STANDARD_JSON)), unseal), 0)

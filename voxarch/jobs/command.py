@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voxarch.records import FAILED
 from voxarch.session import build_session
-from voxarch.sources.folders import scan_stage_json, sink_json_overwrite
+from voxarch.sources.json_lines import scan_stage_json, sink_json_overwrite
 
 logger = logging.getLogger(__name__)
 

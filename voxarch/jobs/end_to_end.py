@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxarch.jobs.command import arguments, command_session, publish_records
+from voxarch.jobs.command import arguments, command_session
 from voxarch.jobs.inference import inference_job
-from voxarch.operators.stages import preprocess_files
+from voxarch.jobs.preprocess import preprocess_scanned
 from voxarch.sources import filesystem
 from voxarch.sources.folders import scan_binary_files
 
@@ -38,7 +38,7 @@ def imaging_end_to_end(
     if resume and filesystem.exists(spark, marker):
         logger.info("the features in %s are up to date", features_dir)
     else:
-        publish_records(preprocess_files(files, process, size_col="length"), features_dir)
+        preprocess_scanned(files, features_dir, process)
         filesystem.touch(spark, marker)
     return inference_job(spark, features_dir, results_dir, model)
 

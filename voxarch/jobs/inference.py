@@ -8,7 +8,7 @@ from voxarch.jobs.command import arguments, command_session, publish_records
 from voxarch.operators.stages import filter_successful, infer_records
 from voxarch.records import PREPROCESSED
 from voxarch.sources.filesystem import require_apart
-from voxarch.sources.folders import scan_stage_json
+from voxarch.sources.json_lines import scan_stage_json
 
 
 def inference_job(

@@ -19,8 +19,19 @@ def preprocess_job(
     and recorded as failed. The default only reports sizes, which the listing gives without a read.
     """
     require_apart(spark, output_dir, input_dir)
-    files = scan_binary_files(spark, input_dir)
-    return publish_records(preprocess_files(files, process, size_col="length"), output_dir)
+    return preprocess_scanned(scan_binary_files(spark, input_dir), output_dir, process)
+
+
+def preprocess_scanned(files: DataFrame, output_dir: str, process: Callable[[bytes], str] | None) -> DataFrame:
+    """The job for a folder that has been listed already.
+
+    A scan has a task for every few dozen files. Their records are brought together, or the output would
+    be nearly as many tiny files as the input.
+    """
+    if process is not None:
+        return publish_records(preprocess_files(files, process).hint("rebalance"), output_dir)
+    n_tasks = files.sparkSession.sparkContext.defaultParallelism
+    return publish_records(preprocess_files(files, size_col="length").coalesce(n_tasks), output_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

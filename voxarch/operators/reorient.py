@@ -17,6 +17,9 @@ from voxarch.functions.numeric import all_of, int_div, total
 from voxarch.operators.tiles import TILE_VOXELS
 from voxarch.operators.volumes import INDEX, VOXEL_KEY, explode_voxels
 
+_SLAB = "patient_id string, k_start int, shape array<int>, affine array<double>, voxels array<double>"
+_PART = f"{_SLAB}, corner array<int>, size array<int>"
+
 
 def with_orientation(slabs: DataFrame) -> DataFrame:
     """Add ``mapped`` and, for each new axis, its ``source`` axis, ``flipped`` and ``new_shape``."""
@@ -52,18 +55,16 @@ def reoriented_voxels(slabs: DataFrame) -> DataFrame:
 def reoriented_slabs(slabs: DataFrame, slab_voxels: int = TILE_VOXELS) -> DataFrame:
     """The volumes as new slabs, with a shape and affine that keep every voxel's world position.
 
-    Each slab is turned where it lies and split among the new slabs that it crosses. Where the slice
-    axis changes, a lost slab leaves a gap in every new slice, and that gap is filled with NaN.
+    Where slices stay slices, each slab is turned where it lies. Otherwise it is split among all new slabs,
+    which are put together after a shuffle. A lost slab then leaves a gap in each, filled with NaN.
     """
     new_shape = F.col("new_shape")
     depth = F.greatest(int_div(F.lit(slab_voxels), new_shape[0] * new_shape[1]), F.lit(1))
-    oriented = with_orientation(slabs.where(F.size("voxels") > 0))
-    oriented = oriented.select(
-        "patient_id", "k_start", "shape", "source", "flipped", "new_shape", depth.alias("depth"), _new_affine(), "voxels"
-    )
-    slab = "patient_id string, k_start int, shape array<int>, affine array<double>, voxels array<double>"
-    parts = oriented.mapInArrow(_turn_and_split, f"{slab}, depth int, corner array<int>, size array<int>")
-    return parts.groupBy("patient_id", "k_start").applyInArrow(_paste, slab)
+    oriented = with_orientation(slabs.where(F.size("voxels") > 0)).withColumns({"depth": depth, "affine": _new_affine()})
+    keeps_slices = F.col("source")[2] == 2
+    whole, parts = (oriented.where(side).mapInArrow(_turn_and_split, _PART) for side in (keeps_slices, ~keeps_slices))
+    pasted = parts.groupBy("patient_id", "k_start").applyInArrow(_paste, _SLAB)
+    return whole.select(*pasted.columns).union(pasted)
 
 
 def _new_affine() -> Column:
@@ -74,7 +75,7 @@ def _new_affine() -> Column:
         far_ends = [F.when(flipped[w], steps[w] * (F.col("new_shape")[w] - 1)).otherwise(0) for w in range(3)]
         entries += [F.when(flipped[w], 0 - steps[w]).otherwise(steps[w]) for w in range(3)]
         entries.append(start + total(far_ends))
-    return F.concat(F.array(*entries), F.slice(affine, 13, 4)).alias("affine")
+    return F.concat(F.array(*entries), F.slice(affine, 13, 4))
 
 
 def _turn_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,6 @@ def _turn_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     "shape": pa.array([new_shape] * len(parts), integers),
                     "affine": [slab["affine"]] * len(parts),
                     "voxels": [part.ravel(order="F") for part in parts],
-                    "depth": pa.array([part.shape[2] for part in parts], pa.int32()),
                     "corner": pa.array([[i, j]] * len(parts), integers),
                     "size": pa.array([part.shape for part in parts], integers),
                 }
@@ -105,7 +105,7 @@ def _turn_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _paste(parts: pa.Table) -> pa.Table:
     nx, ny, _ = parts["shape"][0].as_py()
-    slab = np.full((nx, ny, parts["depth"][0].as_py()), np.nan, order="F")
+    slab = np.full((nx, ny, parts["size"][0][2].as_py()), np.nan, order="F")
     for (i, j), size, voxels in zip(parts["corner"].to_pylist(), parts["size"].to_pylist(), parts["voxels"]):
         slab[i : i + size[0], j : j + size[1]] = voxels.values.to_numpy().reshape(size, order="F")
     head = parts.select(["patient_id", "k_start", "shape", "affine"]).slice(0, 1)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.functions.paths import swap_suffix
-from voxarch.functions.text import fill, parse_json_object, unicode_upper
+from voxarch.functions.text import fill, unicode_upper
 from voxarch.operators.guarded import safe_map, with_status
 from voxarch.records import FAILED, INFERRED, PREPROCESSED, SUCCESS
+from voxarch.sources.json_lines import parse_json_lines
 
 # The texts of the stages' records and files. Consumers match on them, so they must not change.
 PROCESSED_TEXT = "檔案已處理。內容長度: {n_bytes} 位元組。"
@@ -83,7 +84,7 @@ def validate_stage_lines(lines: DataFrame) -> DataFrame:
         .when(record["file_path"].isNull(), "NO_PATH")
         .otherwise("VALID")
     )
-    parsed = lines.withColumn("record", parse_json_object(line, PREPROCESSED))
+    parsed = parse_json_lines(lines, "raw_line", PREPROCESSED)
     goes_on = record["status"].eqNullSafe(SUCCESS)
     return parsed.select(*lines.columns, verdict.alias("verdict"), "record.*", goes_on.alias("goes_to_inference"))
 

@@ -10,7 +10,7 @@ from voxarch.plans.jaws import POSES
 from voxarch.plans.runs import RECORDS
 from voxarch.plans.storage import ASSETS
 from voxarch.records import INFERRED
-from voxarch.sources.folders import scan_stage_json
+from voxarch.sources.json_lines import scan_stage_json
 from voxarch.sources.scratch import new_folder
 from voxarch.sources.tables import read_table, stream_table
 from voxarch.streaming import monitors

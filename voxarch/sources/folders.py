@@ -1,11 +1,9 @@
-"""Folders of image files and of JSON Lines, on any file system that Spark can reach."""
+"""Folders of image files, on any file system that Spark can reach."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from voxarch.functions.paths import uri_key
-from voxarch.functions.text import parse_json_object
 from voxarch.sources import filesystem
 
 
@@ -34,22 +32,3 @@ def relative_to(spark: SparkSession, folder: str, path: Column) -> Column:
     """A path reported by :func:`scan_binary_files`, without the folder that was scanned."""
     root = filesystem.qualify(spark, folder).rstrip("/") + "/"
     return F.substr(path, F.lit(len(root) + 1))
-
-
-def scan_stage_json(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """The records of a JSON Lines folder.
-
-    With a schema, a line gives a row only if it is exactly one JSON object, absent fields are null
-    and an empty folder gives no rows. Without one, Spark infers it in an extra pass.
-    """
-    pattern = filesystem.escape_glob(folder)
-    if schema is None:
-        return spark.read.json(pattern)
-    lines = spark.read.text(pattern)
-    records = lines.select(F.explode(F.array(parse_json_object(F.col("value"), schema))).alias("record"))
-    return records.where(F.col("record").isNotNull()).select("record.*")
-
-
-def sink_json_overwrite(records: DataFrame, folder: str) -> None:
-    """Replace a folder with the records as JSON Lines, leaving null fields out."""
-    records.write.json(str(folder), mode="overwrite", ignoreNullFields=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from voxarch.operators.stages import filter_failed, filter_successful, infer_records, preprocess_files
-from voxarch.sources.folders import sink_json_overwrite
+from voxarch.sources.json_lines import sink_json_overwrite
 from voxarch.streaming.publishing import checkpointed_writer
 
 
