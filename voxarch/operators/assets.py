@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxarch.functions.numeric import all_of, total
 from voxarch.functions.paths import as_prefix, ascii_lower, file_name
 from voxarch.functions.text import fill
 from voxarch.operators.joins import salted_join
@@ -68,17 +67,19 @@ def stray_study_objects(assets: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def study_readiness(assets: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per patient with an upload, when the first and the last asset came. ``listing`` may be a stream."""
-    arrivals = [F.min(F.when(F.col("asset") == asset, F.col("modified_at"))) for asset in ASSET_PATHS]
-    arrived = [arrival.isNotNull() for arrival in arrivals]
-    return (
-        _study_objects(listing)
-        .join(assets, OBJECT_KEY)
-        .groupBy("patient_id")
-        .agg(
-            total(flag.cast("int") for flag in arrived).alias("n_assets"),
-            F.least(*arrivals).alias("first_at"),
-            F.when(all_of(arrived), F.greatest(*arrivals)).alias("ready_at"),
-        )
+def asset_arrivals(assets: DataFrame, listing: DataFrame) -> DataFrame:
+    """When each expected asset was first seen, as ``(patient_id, asset, arrived_at)``. Takes a stream too.
+
+    Sightings are reduced before the join, so an object that is listed without end burdens no task.
+    """
+    first_seen = _study_objects(listing).groupBy(*OBJECT_KEY).agg(F.min("modified_at").alias("arrived_at"))
+    return first_seen.join(assets, OBJECT_KEY).select("patient_id", "asset", "arrived_at")
+
+
+def study_readiness(arrivals: DataFrame) -> DataFrame:
+    """Per patient in :func:`asset_arrivals`: how many assets came, the first time, and when all were there."""
+    return arrivals.groupBy("patient_id").agg(
+        F.count("*").cast("int").alias("n_assets"),
+        F.min("arrived_at").alias("first_at"),
+        F.when(F.count("*") == len(ASSET_PATHS), F.max("arrived_at")).alias("ready_at"),
     )

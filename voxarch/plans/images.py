@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField
 from voxarch.operators import scoring, series, stages
 from voxarch.operators.guarded import safe_map
 from voxarch.sources.dicom import has_dicom_marker, scan_dicom_headers
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_table, write_table
 
 
@@ -41,7 +41,8 @@ def stage_json_validation(spark: SparkSession, data_dir: str, output_dir: str |
     """A verdict on every line waiting for stage two. Lines that are not valid are quarantined."""
     checked = stages.validate_stage_lines(read_table(spark, data_dir, "stage_lines"))
     rejected = checked.where(F.col("verdict") != "VALID").select("line_id", "source_file", "raw_line", "verdict")
-    write_table(rejected, output_dir or new_folder(spark, "quarantined-lines"))
+    folder = output_folder(spark, data_dir, output_dir, "quarantined-lines")
+    write_table(rejected, folder)
     return checked.drop("source_file", "raw_line")
 
 

@@ -10,7 +10,7 @@ from voxarch.functions.text import fill
 from voxarch.jobs import merges
 from voxarch.operators import components, meshes, nearest, poses
 from voxarch.sources.folders import scan_binary_files
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.stl import scan_stl_meshes, sink_stl_meshes
 from voxarch.sources.tables import read_meshes, read_table
 
@@ -86,7 +86,7 @@ def pose_table_upsert(
 ) -> DataFrame:
     """The current slider settings, kept in a stored table by validating and merging edits as they arrived."""
     edits = read_table(spark, data_dir, "pose_edits")
-    folder = output_dir or new_folder(spark, "pose-settings")
+    folder = output_folder(spark, data_dir, output_dir, "pose-settings")
     return merges.merge_in_arrival_order(edits, merges.merge_pose_edits, folder, n_batches)
 
 
@@ -138,7 +138,7 @@ POSED_MESH_HEAD_SQL = f"WITH {POSED_POINTS} SELECT * FROM posed WHERE point_id <
 
 def posed_mesh_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every posed jaw as ``{patient_id}_{jaw}.stl``, and report each file as it reads back."""
-    folder = output_dir or new_folder(spark, "posed-jaws")
+    folder = output_folder(spark, data_dir, output_dir, "posed-jaws")
     jaws = read_meshes(spark, data_dir).where((F.size("points") > 0) & (F.size("faces") > 0))
     name = fill("{patient_id}_{jaw}.stl", patient_id=F.col("patient_id"), jaw=F.col("jaw"))
     sink_stl_meshes(meshes.with_pose(jaws, latest_pose(spark, data_dir)).withColumn("file_name", name), folder)

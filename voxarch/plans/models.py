@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxarch.learning import anomalies, findings, jaw_sides, teeth, tissues
 from voxarch.plans.jaws import latest_pose
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_meshes, read_slabs, read_table
 
 
 def finding_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save a detector of metal restorations, and score every volume without its own label."""
     slabs, patients = read_slabs(spark, data_dir), read_table(spark, data_dir, "patients")
-    return findings.finding_classifier(slabs, patients, output_dir or new_folder(spark, "finding-model"))
+    folder = output_folder(spark, data_dir, output_dir, "finding-model")
+    return findings.finding_classifier(slabs, patients, folder)
 
 
 def voxel_tissue_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save a tissue model, and segment every volume without its own marks."""
     slabs, labels = read_slabs(spark, data_dir), read_table(spark, data_dir, "voxel_labels")
-    return tissues.voxel_tissue_classifier(slabs, labels, output_dir or new_folder(spark, "tissue-model"))
+    folder = output_folder(spark, data_dir, output_dir, "tissue-model")
+    return tissues.voxel_tissue_classifier(slabs, labels, folder)
 
 
 def jaw_side_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

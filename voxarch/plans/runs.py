@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voxarch.jobs import merges
 from voxarch.operators import run_log
 from voxarch.plans.images import PREPROCESS_RECORDS_SQL
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_table
 
 RECORDS = "records AS (SELECT DISTINCT * FROM run_log)"
@@ -74,7 +74,7 @@ def file_status_merge(
 ) -> DataFrame:
     """Each file's current status per stage, kept in a stored table by merging records as they arrived."""
     log = read_table(spark, data_dir, "run_log")
-    folder = output_dir or new_folder(spark, "file-status")
+    folder = output_folder(spark, data_dir, output_dir, "file-status")
     return merges.merge_in_arrival_order(log, merges.merge_file_status, folder, n_batches)
 
 
@@ -90,7 +90,8 @@ QUALIFY row_number() OVER (PARTITION BY file_path, stage ORDER BY logged_at DESC
 def incremental_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage one for just the files that are new, changed or failed last time, merged into a status table."""
     files, log = read_table(spark, data_dir, "raw_images"), read_table(spark, data_dir, "run_log")
-    return merges.preprocess_pending(files, log, output_dir or new_folder(spark, "preprocess-status"))
+    folder = output_folder(spark, data_dir, output_dir, "preprocess-status")
+    return merges.preprocess_pending(files, log, folder)
 
 
 INCREMENTAL_PREPROCESS_SQL = f"""

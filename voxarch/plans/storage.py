@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voxarch.jobs.preflight import run_preflight
 from voxarch.operators import assets, storage
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_table
 
 
@@ -50,7 +50,8 @@ SELECT *, level <> 'ERROR' AS passed FROM checked
 def storage_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The verdict on each group of checks and on all of them. The single checks are stored as a report."""
     manifest, listing = read_table(spark, data_dir, "path_manifest"), read_table(spark, data_dir, "object_listing")
-    report, passed = run_preflight(manifest, listing, output_dir or new_folder(spark, "preflight"))
+    folder = output_folder(spark, data_dir, output_dir, "preflight")
+    report, passed = run_preflight(manifest, listing, folder)
     return storage.audit_summary(report).withColumn("all_passed", F.lit(passed))
 
 

@@ -5,13 +5,14 @@ Given the same ``output_dir`` again, each resumes and reads only the files that
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxarch.operators.assets import study_readiness
 from voxarch.operators.poses import edit_sessions
 from voxarch.plans.jaws import POSES
 from voxarch.plans.runs import RECORDS
 from voxarch.plans.storage import ASSETS
 from voxarch.records import INFERRED
 from voxarch.sources.json_lines import scan_stage_json
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_table, stream_table
 from voxarch.streaming import monitors
 from voxarch.streaming.images import start_image_inference
@@ -19,7 +20,7 @@ from voxarch.streaming.images import start_image_inference
 
 def stream_image_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both stages on image files as they arrive, each file exactly once."""
-    folder = output_dir or new_folder(spark, "image-stream")
+    folder = output_folder(spark, data_dir, output_dir, "image-stream")
     start_image_inference(stream_table(spark, data_dir, "raw_images"), folder).awaitTermination()
     return scan_stage_json(spark, f"{folder}/results", INFERRED)
 
@@ -27,7 +28,8 @@ def stream_image_inference(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_latest_pose(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every jaw's current pose, kept up to date from the stream of slider edits."""
     edits = stream_table(spark, data_dir, "pose_edits")
-    return monitors.track_poses(edits, output_dir or new_folder(spark, "live-poses")).final()
+    folder = output_folder(spark, data_dir, output_dir, "live-poses")
+    return monitors.track_poses(edits, folder).final()
 
 
 STREAM_LATEST_POSE_SQL = f"WITH {POSES} SELECT * FROM poses"
@@ -36,7 +38,8 @@ STREAM_LATEST_POSE_SQL = f"WITH {POSES} SELECT * FROM poses"
 def stream_edit_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Manual alignment effort as sittings of slider edits per patient."""
     edits = stream_table(spark, data_dir, "pose_edits")
-    return edit_sessions(monitors.track_edit_spans(edits, output_dir or new_folder(spark, "edit-spans")).final())
+    folder = output_folder(spark, data_dir, output_dir, "edit-spans")
+    return edit_sessions(monitors.track_edit_spans(edits, folder).final())
 
 
 STREAM_EDIT_SESSIONS_SQL = f"""
@@ -55,7 +58,8 @@ FROM sittings GROUP BY patient_id, sitting
 def stream_failure_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each stage's hourly failure rate, from the stream of run records."""
     log = stream_table(spark, data_dir, "run_log")
-    return monitors.track_failure_rates(log, output_dir or new_folder(spark, "failure-rates")).final()
+    folder = output_folder(spark, data_dir, output_dir, "failure-rates")
+    return monitors.track_failure_rates(log, folder).final()
 
 
 STREAM_FAILURE_WINDOWS_SQL = f"""
@@ -71,7 +75,8 @@ FROM records GROUP BY stage, window_start
 def stream_stage_handoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each preprocessed file with its inference record and waiting time, or still without a result."""
     log = stream_table(spark, data_dir, "run_log")
-    return monitors.track_handoffs(log, output_dir or new_folder(spark, "handoffs")).final()
+    folder = output_folder(spark, data_dir, output_dir, "handoffs")
+    return monitors.track_handoffs(log, folder).final()
 
 
 STREAM_STAGE_HANDOFF_SQL = f"""
@@ -87,7 +92,8 @@ WHERE p.stage = 'preprocess' AND p.status = 'SUCCESS'
 def stream_study_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """When each patient's three files were all there, from the stream of uploads."""
     listing, patients = stream_table(spark, data_dir, "object_listing"), read_table(spark, data_dir, "patients")
-    return monitors.track_study_readiness(listing, patients, output_dir or new_folder(spark, "readiness")).final()
+    folder = output_folder(spark, data_dir, output_dir, "readiness")
+    return study_readiness(monitors.track_arrivals(listing, patients, folder).final())
 
 
 STREAM_STUDY_READINESS_SQL = f"""

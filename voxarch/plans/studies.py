@@ -12,7 +12,7 @@ from voxarch.operators.stages import filter_failed, filter_successful
 from voxarch.operators.studies import load_studies
 from voxarch.operators.volumes import dimensions, slice_checksums
 from voxarch.sources.nifti import scan_nifti_headers
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_table
 
 
@@ -25,7 +25,8 @@ def study_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all CT files as slabs, and report checksums per stored slice and a row per unreadable file."""
     files = read_table(spark, data_dir, "study_files")
-    stored = ingest.ingest_volumes(files, output_dir or new_folder(spark, "volumes"))
+    folder = output_folder(spark, data_dir, output_dir, "volumes")
+    stored = ingest.ingest_volumes(files, folder)
     checksums = slice_checksums(filter_successful(stored))
     sizes = named(dimensions(), "nx", "ny", "nz")
     slices = checksums.select("file_path", "k", "status", *sizes, "n_finite", "value_sum", "i_moment", "j_moment")
@@ -39,7 +40,8 @@ def mesh_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     A file that is unreadable or has no triangles gives one row with ``point_id`` -1.
     """
     files = read_table(spark, data_dir, "study_files")
-    stored = ingest.ingest_meshes(files, output_dir or new_folder(spark, "meshes"))
+    folder = output_folder(spark, data_dir, output_dir, "meshes")
+    stored = ingest.ingest_meshes(files, folder)
     n_faces = F.nullif(F.array_size("faces"), F.lit(0)).cast("long").alias("n_faces")
     corners = stored.select("*", n_faces, F.explode_outer(F.flatten("faces")).alias("corner"))
     point_id = F.coalesce("corner", F.lit(-1)).cast("long").alias("point_id")
@@ -66,5 +68,6 @@ def nifti_affine_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every CT file scored by the newest voxel model, by way of a stored table of features."""
     model = newest_model(read_table(spark, data_dir, "model_weights"), "voxels")
-    files, folder = read_table(spark, data_dir, "study_files"), output_dir or new_folder(spark, "volume-scores")
+    files = read_table(spark, data_dir, "study_files")
+    folder = output_folder(spark, data_dir, output_dir, "volume-scores")
     return ingest.infer_volumes(files, model, f"{folder}/features", f"{folder}/results")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxarch.operators import components, denoise, preview, reorient, resample, surface, volumes
-from voxarch.sources.scratch import new_folder
+from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_slabs, read_table, write_table
 
 VOXELS = """
@@ -169,7 +169,8 @@ FROM lit GROUP BY patient_id, i, j
 def volume_reorient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every volume in the standard axis order, and report each voxel's old and new index."""
     slabs = read_slabs(spark, data_dir)
-    write_table(reorient.reoriented_slabs(slabs), output_dir or new_folder(spark, "reoriented"))
+    folder = output_folder(spark, data_dir, output_dir, "reoriented")
+    write_table(reorient.reoriented_slabs(slabs), folder)
     return reorient.reoriented_voxels(slabs)
 
 
@@ -217,7 +218,8 @@ FROM voxels v LEFT JOIN medians USING (patient_id, i, j, k)
 def hard_tissue_surface(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the surface of every volume's bone and teeth as triangles, and report its size and centre."""
     patches = surface.surface_patches(read_slabs(spark, data_dir))
-    return surface.surface_summary(write_table(patches, output_dir or new_folder(spark, "surfaces")))
+    folder = output_folder(spark, data_dir, output_dir, "surfaces")
+    return surface.surface_summary(write_table(patches, folder))
 
 
 def hard_tissue_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,12 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder when the application ends. Only for folders that this run has made."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything under a folder."""
     filesystem, location = _resolve(spark, path)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxarch.sources import filesystem
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,6 +26,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, label: str) -> str:
+    """Where a job over ``data_dir`` stores things: the caller's folder, or else a new one in the shared folder."""
+    if output_dir is None:
+        return new_folder(spark, label)
+    filesystem.require_apart(spark, output_dir, data_dir)
+    return str(output_dir)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_root(rows.sparkSession)
@@ -31,7 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: readers prune columns and see the true size."""
-    folder = new_folder(rows.sparkSession, label)
+    """Like :func:`checkpoint`, but as Parquet, so that readers prune columns and see the true size.
+
+    The folder is new, and goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    filesystem.delete_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))

@@ -1,13 +1,16 @@
 """Live tables over the streams of slider edits, run records and uploads.
 
 Each runs the same operator as its batch counterpart. Rows arrive days late and all of them count, so
-there are no watermarks. Poses and readiness keep one state row per jaw or patient. The counting
+there are no watermarks. Poses and arrivals keep one state row per jaw or object. The counting
 monitors must also remember the key of every record, or they would count a repeated one twice.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voxarch.operators.assets import patient_asset_paths, study_readiness
+from voxarch.operators.assets import asset_arrivals, patient_asset_paths
 from voxarch.operators.poses import JAW_KEY, edit_spans, latest_pose
 from voxarch.operators.run_log import hourly_failures, stage_handoff
 from voxarch.streaming.publishing import LiveTable, publish_changes
@@ -24,12 +27,12 @@ def track_edit_spans(edits: DataFrame, folder: str, every: str | None = None) ->
     Storing spans means that a late edit which joins two sittings changes one row and retracts none,
     and that a busy patient is spread over many state keys.
     """
-    return publish_changes(edit_spans(edits), ["patient_id", "period"], folder, every)
+    return publish_changes(edit_spans(_thin_copies(edits)), ["patient_id", "period"], folder, every)
 
 
 def track_failure_rates(log: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Each stage's hourly failure rate."""
-    return publish_changes(hourly_failures(log), ["stage", "window_start"], folder, every)
+    return publish_changes(hourly_failures(_thin_copies(log)), ["stage", "window_start"], folder, every)
 
 
 def track_handoffs(log: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -37,6 +40,20 @@ def track_handoffs(log: DataFrame, folder: str, every: str | None = None) -> Liv
     return publish_changes(stage_handoff(log), ["run_id", "file_path"], folder, every)
 
 
-def track_study_readiness(listing: DataFrame, patients: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """How many of each patient's assets have been uploaded, and when the study became complete."""
-    return publish_changes(study_readiness(patient_asset_paths(patients), listing), ["patient_id"], folder, every)
+def track_arrivals(listing: DataFrame, patients: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+    """When each patient's assets were uploaded. Read it through ``study_readiness`` to get the studies."""
+    arrivals = asset_arrivals(patient_asset_paths(patients), listing)
+    return publish_changes(arrivals, ["patient_id", "asset"], folder, every)
+
+
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
