@@ -1,12 +1,20 @@
 """Points and triangles inside a task: between Arrow's nested columns and NumPy, never element by element."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    """Each row as Arrow scalars, whose lists are views and not copies."""
+    for batch in batches:
+        yield from zip(*batch.columns)
+
+
 def to_xyz(points: pa.StructArray) -> np.ndarray:
     """Point structs as an ``n × 3`` array."""
-    return np.column_stack([points.field(axis).to_numpy() for axis in "xyz"])
+    return np.array([points.field(axis).to_numpy() for axis in "xyz"]).T
 
 
 def from_xyz(xyz: np.ndarray, **leading: np.ndarray) -> pa.StructArray:

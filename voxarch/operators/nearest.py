@@ -5,9 +5,9 @@ numbers form a tree of bounding boxes. Each query block descends that tree by jo
 box that cannot hold a nearest point, and meets only the points of the boxes that remain.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from voxarch.sources.scratch import stash
 BLOCK_POINTS = 512
 BLOCK_SCHEMA = "block bigint, points array<struct<point_id: bigint, x: double, y: double, z: double>>"
 
-# Boxes under one box of the tree, and also the most target blocks that a task holds at once.
+# Boxes under one box of the tree, and also the most target blocks that a search holds at once.
 FANOUT = 64
 
 # Targets this close to the least distance are tied, and the lowest id wins.
@@ -33,6 +33,22 @@ TIE_MM = 1e-9
 
 _PRUNING_MARGIN_MM = 1e-6
 _QUERY_KEY = [*JAW_KEY, "query_block"]
+_MATCH = (
+    "patient_id string, jaw string, point_id bigint, x double, y double, z double,"
+    " target_id bigint, target_x double, target_y double, target_z double, distance double"
+)
+
+
+def jaw_clearance(
+    meshes: DataFrame, poses: DataFrame, block_points: int = BLOCK_POINTS, fanout: int = FANOUT
+) -> DataFrame:
+    """For every point of a posed lower jaw, the nearest point of the posed upper jaw and the gap to it."""
+    upper = F.col("jaw") == "upper"
+    blocks = store_blocks(mesh_blocks(with_pose(meshes, poses), upper, block_points))
+    matches = PointIndex.over(blocks.where(upper), fanout).nearest(blocks.where(F.col("jaw") == "lower"))
+    return matches.select(
+        "patient_id", "point_id", F.col("target_id").alias("upper_point_id"), F.col("distance").alias("clearance")
+    )
 
 
 def cut_blocks(xyz: np.ndarray, ids: np.ndarray, block_points: int = BLOCK_POINTS) -> pa.ListArray:
@@ -59,73 +75,62 @@ def mesh_blocks(meshes: DataFrame, merge_equal: Column, block_points: int = BLOC
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for patient_id, jaw, points, pose, merge in zip(*batch.columns):
-                xyz = arrays.to_xyz(points.values)
-                ids = arrays.number_rows(xyz)[1] if merge.as_py() else np.arange(len(xyz))
-                blocks = cut_blocks(arrays.transform(arrays.to_matrix(pose), xyz[ids]), ids, block_points)
-                keys = {"patient_id": pa.repeat(patient_id, len(blocks)), "jaw": pa.repeat(jaw, len(blocks))}
-                yield pa.record_batch({**keys, "block": np.arange(len(blocks)), "points": blocks})
+        for patient_id, jaw, points, pose, merge in arrays.rows_of(batches):
+            xyz = arrays.to_xyz(points.values)
+            ids = arrays.number_rows(xyz)[1] if merge.as_py() else np.arange(len(xyz))
+            blocks = cut_blocks(arrays.transform(arrays.to_matrix(pose), xyz[ids]), ids, block_points)
+            keys = {"patient_id": pa.repeat(patient_id, len(blocks)), "jaw": pa.repeat(jaw, len(blocks))}
+            yield pa.record_batch({**keys, "block": np.arange(len(blocks)), "points": blocks})
 
     selected = meshes.where(F.size("points") > 0).select(*JAW_KEY, "points", "pose", merge_equal.alias("merge"))
     return selected.mapInArrow(cut, f"patient_id string, jaw string, {BLOCK_SCHEMA}")
 
 
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Keep blocks in the shared folder with their size and box, which can then be read without the points."""
+    summary = {**bounding_box(), "witness": F.col("points")[0], "n_points": F.size("points")}
+    return stash(blocks.withColumns(summary), "points")
+
+
 @dataclass(frozen=True)
 class PointIndex:
-    """Each patient's target points, stored in the shared folder for any number of searches."""
+    """The tree of boxes over each patient's target points."""
 
     blocks: DataFrame
     height: int
     fanout: int
 
     @classmethod
-    def build(cls, blocks: DataFrame, fanout: int = FANOUT) -> "PointIndex":
-        """Index blocks ``(patient_id, block, points)``."""
-        summary = {**bounding_box(), "witness": F.col("points")[0], "n_points": F.size("points")}
-        stored = stash(blocks.select("patient_id", "block", "points").withColumns(summary), "targets")
-        last_block, height = stored.agg(F.max("block")).first()[0] or 0, 1
+    def over(cls, stored_blocks: DataFrame, fanout: int = FANOUT) -> "PointIndex":
+        """The index of blocks from :func:`store_blocks`."""
+        last_block, height = stored_blocks.agg(F.max("block")).first()[0] or 0, 1
         while fanout**height <= last_block:
             height += 1
-        return cls(stored, height, fanout)
+        return cls(stored_blocks, height, fanout)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Each point of the blocks ``(patient_id, jaw, block, points)`` with its nearest target.
 
         The columns added to the point are ``target_id``, ``target_x|y|z`` and ``distance``. Patients
-        without targets give no rows. ``queries`` is read twice.
+        without targets give no rows. A query block's candidates stream past it, nearest first.
         """
         queries = queries.select(*JAW_KEY, F.col("block").alias("query_block"), "points")
         targets = self.blocks.select("patient_id", F.col("block").alias("node"), "points")
-        place = F.row_number().over(Window.partitionBy(*_QUERY_KEY).orderBy("node")) - 1
-        searches = (
-            self._candidates(queries)
-            .select(*_QUERY_KEY, "node", int_div(place, self.fanout).alias("batch"))
-            .join(targets.hint("merge"), ["patient_id", "node"])
-            .repartition(*_QUERY_KEY)
-            .groupBy(*_QUERY_KEY, "batch")
-            .agg(F.collect_list("points").alias("targets"))
-            .join(queries.hint("merge"), _QUERY_KEY)
-        )
-        contenders = searches.select(*JAW_KEY, "points", "targets").mapInArrow(
-            _search,
-            "patient_id string, jaw string, point_id bigint, x double, y double, z double,"
-            " target_id bigint, target_x double, target_y double, target_z double, distance double",
-        )
-        point = Window.partitionBy(*POINT_KEY)
+        visits = self._candidates(queries).join(targets.hint("merge"), ["patient_id", "node"])
         return (
-            contenders.withColumn("least", F.min("distance").over(point))
-            .where(F.col("distance") <= F.col("least") + TIE_MM)
-            .withColumn("place", F.row_number().over(point.orderBy("target_id")))
-            .where(F.col("place") == 1)
-            .select(*contenders.columns[:-1], F.col("least").alias("distance"))
+            queries.withColumn("gap", F.lit(-1.0))
+            .union(visits.select(*queries.columns, "gap"))
+            .repartition(*_QUERY_KEY)
+            .sortWithinPartitions(*_QUERY_KEY, "gap")
+            .drop("gap")
+            .mapInArrow(_search, _MATCH)
         )
 
     def _candidates(self, queries: DataFrame) -> DataFrame:
         """Each query block with every target block, as ``node``, that may hold one of its nearest points.
 
         A box's witness is a real target, so no query point is farther from its nearest target than the
-        query box's far corner is from any witness. Boxes wholly beyond that reach are dropped.
+        query box's far corner is from any witness. Boxes whose ``gap`` exceeds that reach are dropped.
         """
         query_box = bounding_box("query_")
         (low, high), (node_low, node_high) = box_corners("query_"), box_corners()
@@ -136,56 +141,60 @@ class PointIndex:
         for level in reversed(range(self.height)):
             pairs = (
                 pairs.join(self._boxes(level), ["patient_id", "node"])
-                .withColumn("reach", F.min(reach).over(Window.partitionBy(*_QUERY_KEY)))
-                .where(gap <= F.col("reach") + _PRUNING_MARGIN_MM)
-                .select(*_QUERY_KEY, *query_box, F.col("child").alias("node"))
+                .withColumns({"gap": gap, "reach": F.min(reach).over(Window.partitionBy(*_QUERY_KEY))})
+                .where(F.col("gap") <= F.col("reach") + _PRUNING_MARGIN_MM)
+                .select(*_QUERY_KEY, *query_box, "gap", F.col("child").alias("node"))
             )
         return pairs
 
     def _boxes(self, level: int) -> DataFrame:
         """The tree's boxes at a level, as ``child`` under their parent ``node``. Level 0 holds the blocks."""
-        child = int_div(F.col("block"), self.fanout**level).alias("child")
-        boxes = self.blocks.groupBy("patient_id", child).agg(
-            *[F.min(f"min_{axis}").alias(f"min_{axis}") for axis in AXES],
-            *[F.max(f"max_{axis}").alias(f"max_{axis}") for axis in AXES],
-            F.min("witness").alias("witness"),
+        boxes = self.blocks.select(
+            "patient_id", int_div(F.col("block"), self.fanout**level).alias("child"), *bounding_box(), "witness"
         )
+        if level > 0:
+            boxes = boxes.groupBy("patient_id", "child").agg(
+                *[F.min(f"min_{axis}").alias(f"min_{axis}") for axis in AXES],
+                *[F.max(f"max_{axis}").alias(f"max_{axis}") for axis in AXES],
+                F.min("witness").alias("witness"),
+            )
         return boxes.withColumn("node", int_div(F.col("child"), self.fanout))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each key are a query block and then its target blocks."""
     names = [*POINT_KEY, *AXES, "target_id", *(f"target_{axis}" for axis in AXES), "distance"]
-    for batch in batches:
-        for patient_id, jaw, points, blocks in zip(*batch.columns):
-            targets = blocks.values.flatten()
-            starts = np.append(0, np.cumsum(blocks.values.value_lengths()))
-            row, target, distance = _closest(arrays.to_xyz(points.values), arrays.to_xyz(targets), starts)
-            keys = [pa.repeat(patient_id, len(row)), pa.repeat(jaw, len(row))]
-            columns = [*keys, *points.values.take(row).flatten(), *targets.take(target).flatten(), distance]
-            yield pa.record_batch(columns, names=names)
-
-
-def _closest(points: np.ndarray, targets: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """``(point, target, distance)`` for all targets tied for nearest, in blocks that begin at ``starts``.
+    for (patient_id, jaw, _), rows in groupby(arrays.rows_of(batches), key=lambda row: row[:-1]):
+        blocks = (row[-1].values for row in rows)
+        queries = next(blocks)
+        least, tied = np.full(len(queries), np.inf), []
+        for some_blocks in batched(blocks, FANOUT):
+            found = pa.concat_tables([*tied, *_contenders(arrays.to_xyz(queries), some_blocks, least)])
+            tied = [found.filter(found["distance"].to_numpy() <= least[found["row"].to_numpy()] + TIE_MM)]
+        if tied:
+            row, targets = tied[0]["row"].to_numpy(), tied[0]["target"].combine_chunks()
+            by_id = np.argsort(targets.field("point_id").to_numpy())
+            winners = targets.take(by_id[np.unique(row[by_id], return_index=True)[1]])
+            keys = [pa.repeat(patient_id, len(queries)), pa.repeat(jaw, len(queries))]
+            yield pa.record_batch([*keys, *queries.flatten(), *winners.flatten(), least], names=names)
+
+
+def _contenders(points: np.ndarray, blocks: Sequence[pa.StructArray], least: np.ndarray) -> Iterator[pa.Table]:
+    """Targets that may be a point's nearest. Lowers ``least``, the distances found so far, in place.
 
     A point first searches the block with the nearest box, and then only blocks that could do better.
     """
-    low, high = np.minimum.reduceat(targets, starts[:-1]), np.maximum.reduceat(targets, starts[:-1])
-    gaps = np.sqrt(sum((p - np.clip(p, a[:, None], b[:, None])) ** 2 for p, a, b in zip(points.T, low.T, high.T)))
+    targets = [arrays.to_xyz(block) for block in blocks]
+    gaps = np.array([np.linalg.norm(points - points.clip(t.min(axis=0), t.max(axis=0)), axis=1) for t in targets])
     is_home = gaps.argmin(axis=0) == np.arange(len(gaps))[:, None]
-    least, found = np.full(len(points), np.inf), []
     for turn in (is_home, ~is_home):
-        for block, (start, end) in enumerate(pairwise(starts)):
-            rows = np.flatnonzero(turn[block] & (gaps[block] <= least + _PRUNING_MARGIN_MM))
+        for block, xyz, gap, due in zip(blocks, targets, gaps, turn):
+            rows = np.flatnonzero(due & (gap <= least + _PRUNING_MARGIN_MM))
             if len(rows):
-                row, column = _shortlist(points[rows] - targets[start], targets[start:end] - targets[start])
-                row, target = rows[row], start + column
-                distance = np.linalg.norm(points[row] - targets[target], axis=1)
-                np.minimum.at(least, row, distance)
-                found.append((row, target, distance))
-    row, target, distance = map(np.concatenate, zip(*found))
-    tied = distance <= least[row] + TIE_MM
-    return [row[tied], target[tied], distance[tied]]
+                row, column = _shortlist(points[rows] - xyz[0], xyz - xyz[0])
+                distance = np.linalg.norm(points[rows[row]] - xyz[column], axis=1)
+                np.minimum.at(least, rows[row], distance)
+                yield pa.table({"row": rows[row], "target": block.take(column), "distance": distance})
 
 
 def _shortlist(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,15 +206,3 @@ def _shortlist(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.
     extent = np.linalg.norm(points, axis=1) + np.sqrt(target_squares.max())
     slack = extent * (_PRUNING_MARGIN_MM + 1e-14 * extent)
     return np.divmod(np.flatnonzero(bracket <= (bracket.min(axis=1) + slack)[:, None]), len(targets))
-
-
-def jaw_clearance(
-    meshes: DataFrame, poses: DataFrame, block_points: int = BLOCK_POINTS, fanout: int = FANOUT
-) -> DataFrame:
-    """For every point of a posed lower jaw, the nearest point of the posed upper jaw and the gap to it."""
-    upper = F.col("jaw") == "upper"
-    blocks = stash(mesh_blocks(with_pose(meshes, poses), upper, block_points), "jaws")
-    matches = PointIndex.build(blocks.where(upper), fanout).nearest(blocks.where(F.col("jaw") == "lower"))
-    return matches.select(
-        "patient_id", "point_id", F.col("target_id").alias("upper_point_id"), F.col("distance").alias("clearance")
-    )

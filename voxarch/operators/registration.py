@@ -1,11 +1,16 @@
 """Fit jaw scans rigidly to hard tissue by iterative closest points (Besl and McKay, 1992).
 
 Every point is matched to the nearest hard voxel, the jaw makes the rigid move that is best for those
-matches, and this repeats until a move would gain too little. All points and all hard voxels count.
+matches, and this repeats until a move would gain too little.
+
+Each jaw first iterates inside one task, on as many points and voxels as fit there. If that was all of
+them, it is done. Otherwise the outcome is only a *draft*, a head start for distributed iterations in
+which every point and every hard voxel counts.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +22,21 @@ from voxarch.functions.affine import apply_affine, named
 from voxarch.functions.rigid import AXES, identity_affine, pose_parameters
 from voxarch.operators.joins import attach, fits_broadcast
 from voxarch.operators.meshes import coordinates, with_pose
-from voxarch.operators.nearest import BLOCK_POINTS, BLOCK_SCHEMA, PointIndex, cut_blocks, mesh_blocks
+from voxarch.operators.nearest import BLOCK_POINTS, BLOCK_SCHEMA, PointIndex, cut_blocks, mesh_blocks, store_blocks
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
 from voxarch.operators.volumes import with_finite_range
-from voxarch.sources.scratch import stash
+from voxarch.sources.scratch import checkpoint, stash
 
 # A jaw has settled when the best move would lower its error by less than this share plus this length.
 MIN_GAIN = 0.005
 MIN_GAIN_MM = 5e-7
 
-# A jaw with at most this many points × targets, and this many targets, iterates inside one task.
-TASK_PAIRS = 1 << 26
+# The targets, and the points × targets, that one task iterates on.
 TASK_TARGETS = 1 << 18
+TASK_PAIRS = 1 << 26
 
-_DISTANCES_PER_STEP = 1 << 17
+_DISTANCES_PER_STEP = 1 << 18
 _FIT = "patient_id string, jaw string, rms_before double, pose array<double>, rms_after double"
 
 
@@ -40,25 +45,26 @@ def jaw_auto_registration(
     poses: DataFrame,
     slabs: DataFrame,
     *,
+    task_targets: int = TASK_TARGETS,
     task_pairs: int = TASK_PAIRS,
     block_points: int = BLOCK_POINTS,
     tile_voxels: int = TILE_VOXELS,
 ) -> DataFrame:
     """Each jaw's refined pose, and its root mean square distance to hard tissue before and after.
 
-    Small jaws finish in one task each. For the others every iteration is a distributed search, shared
-    by all jaws that are still moving. Patients without hard voxels give no rows.
+    Patients without hard voxels give no rows.
     """
     cut = partial(_hard_voxel_blocks, block_points=block_points)
-    targets = PointIndex.build(map_tiles(with_finite_range(slabs), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
-    sizes = targets.blocks.groupBy("patient_id").agg(F.sum("n_points").alias("n_targets"))
-    jaws = attach(with_pose(meshes.where(F.size("points") > 0), poses), sizes, ["patient_id"])
-
-    few_targets = F.col("n_targets") <= TASK_TARGETS
-    small = few_targets & (F.size("points") * F.col("n_targets") <= task_pairs)
-    small_volumes = targets.blocks.join(sizes.where(few_targets), "patient_id", "left_semi")
-    fits = [_fit_in_task(jaws.where(small), small_volumes), *_fit_across_tasks(jaws.where(~small), targets, block_points)]
-    fitted = reduce(DataFrame.unionByName, fits)
+    targets = store_blocks(map_tiles(with_finite_range(slabs), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
+    jaws = with_pose(meshes.where(F.size("points") > 0), poses)
+    local = checkpoint(_fit_in_task(jaws, _thinned(targets, task_targets), task_pairs))
+
+    fits, drafts = [local.where("complete")], local.where(~F.col("complete"))
+    if not drafts.isEmpty():
+        unfinished = attach(meshes, drafts.select(*JAW_KEY, identity_affine().alias("pose")), JAW_KEY)
+        scans = stash(mesh_blocks(unfinished, F.lit(False), block_points).hint("rebalance"), "points")
+        fits += _fit_across_tasks(drafts, scans, PointIndex.over(targets))
+    fitted = reduce(DataFrame.union, (fit.select(*JAW_KEY, "rms_before", "pose", "rms_after") for fit in fits))
     return fitted.select(*JAW_KEY, "rms_before", *pose_parameters(F.col("pose")), "rms_after")
 
 
@@ -66,8 +72,9 @@ def _hard_voxel_blocks(tile: Tile, block_points: int) -> Iterator[Columns]:
     index = np.argwhere(tile.hard())
     if len(index):
         blocks = cut_blocks(arrays.transform(tile.affine, index + tile.start), tile.flat_index(index), block_points)
-        most_blocks = 2 * -(-tile.shape[0] * tile.facts["edge"] ** 2 // block_points)
-        yield {"block": tile.number * most_blocks + np.arange(len(blocks)), "points": blocks}
+        # Halving leaves every block at least half full, so no tile can outgrow its run of numbers.
+        numbers_per_tile = 2 * ceil(tile.shape[0] * tile.facts["edge"] ** 2 / block_points)
+        yield {"block": tile.number * numbers_per_tile + np.arange(len(blocks)), "points": blocks}
 
 
 def _best_move(
@@ -84,32 +91,51 @@ def _best_move(
     return moved
 
 
-def _fit_in_task(jaws: DataFrame, target_blocks: DataFrame) -> DataFrame:
-    """Both inputs hold only what has been checked to fit a task."""
+def _thinned(blocks: DataFrame, task_targets: int) -> DataFrame:
+    """Each patient's ``targets`` in one row: all of them, or an even share of about ``task_targets``."""
+    strides = blocks.groupBy("patient_id").agg(F.ceil(F.sum("n_points") / task_targets).alias("stride"))
+    kept = F.filter("points", lambda point: F.pmod(F.xxhash64(point["point_id"]), "stride") == 0)
+    return (
+        attach(blocks, strides, ["patient_id"], spread_by=["block"])
+        .groupBy("patient_id", (F.col("stride") == 1).alias("all_targets"))
+        .agg(F.flatten(F.sort_array(F.collect_list(kept))).alias("targets"))
+    )
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n, (points, pose, targets) in enumerate(zip(batch["points"], batch["pose"], batch["targets"])):
-                steps = list(_iterate(arrays.to_xyz(points.values), arrays.to_matrix(pose), arrays.to_xyz(targets.values)))
-                result = {"rms_before": [steps[0][1]], "pose": [steps[-1][0].ravel()], "rms_after": [steps[-1][1]]}
-                yield pa.record_batch({**{key: batch[key].slice(n, 1) for key in JAW_KEY}, **result})
 
-    volumes = target_blocks.groupBy("patient_id").agg(F.flatten(F.sort_array(F.collect_list("points"))).alias("targets"))
-    paired = jaws.join(volumes.hint("merge"), "patient_id")
-    return paired.select(*JAW_KEY, "points", "pose", "targets").mapInArrow(fit, _FIT)
+def _fit_in_task(jaws: DataFrame, volumes: DataFrame, task_pairs: int) -> DataFrame:
+    """A fit per jaw, with its ``start`` pose. It is ``complete`` if no point and no target was left out."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for patient_id, jaw, points, start, targets, all_targets in arrays.rows_of(batches):
+            stride = ceil(len(points) * len(targets) / task_pairs)
+            some_points = arrays.to_xyz(points.values)[::stride]
+            poses, errors = zip(*_iterate(some_points, arrays.to_matrix(start), arrays.to_xyz(targets.values)))
+            result = {
+                "patient_id": patient_id.as_py(),
+                "jaw": jaw.as_py(),
+                "rms_before": errors[0],
+                "pose": poses[-1].ravel(),
+                "rms_after": errors[-1],
+                "start": poses[0].ravel(),
+                "complete": stride == 1 and all_targets.as_py(),
+            }
+            yield pa.RecordBatch.from_pylist([result])
+
+    paired = jaws.join(volumes.hint("merge"), "patient_id").select(*JAW_KEY, "points", "pose", "targets", "all_targets")
+    return paired.mapInArrow(fit, f"{_FIT}, start array<double>, complete boolean")
 
 
 def _iterate(points: np.ndarray, pose: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """Poses with ever lower errors, starting with the given one."""
     centre = targets.mean(axis=0)
-    # |p - t|² = |p|² + (|t|² - 2 p·t), and only the bracket decides which target is nearest.
-    bracket = np.vstack([-2 * (targets - centre).T, np.sum((targets - centre) ** 2, axis=1)])
-    n_steps = -(-len(points) * len(targets) // _DISTANCES_PER_STEP)
+    # (p, 1) times a column of this matrix is |p - t|² - |p|², which is least for the nearest target.
+    ranking = np.vstack([-2 * (targets - centre).T, np.sum((targets - centre) ** 2, axis=1)])
+    n_steps = ceil(len(points) * len(targets) / _DISTANCES_PER_STEP)
     last_rms = np.inf
     while pose is not None:
         posed = arrays.transform(pose, points)
         parts = np.array_split(np.column_stack([posed - centre, np.ones(len(posed))]), n_steps)
-        matched = targets[np.concatenate([(part @ bracket).argmin(axis=1) for part in parts])]
+        matched = targets[np.concatenate([(part @ ranking).argmin(axis=1) for part in parts])]
         rms = np.sqrt(np.sum((posed - matched) ** 2) / len(posed))
         if rms >= last_rms:
             return
@@ -119,51 +145,55 @@ def _iterate(points: np.ndarray, pose: np.ndarray, targets: np.ndarray) -> Itera
         pose, last_rms = _best_move(pose, rms, *means, covariance), rms
 
 
-def _fit_across_tasks(jaws: DataFrame, targets: PointIndex, block_points: int) -> Iterator[DataFrame]:
-    """The jaws that settle in each iteration. The state between iterations is one stored row per jaw."""
+def _fit_across_tasks(drafts: DataFrame, scans: DataFrame, targets: PointIndex) -> Iterator[DataFrame]:
+    """The jaws that settle in each iteration. One search serves all jaws that are still moving.
+
+    Between iterations a jaw is one stored row: its best pose so far, the ``trial`` to measure next, and a
+    ``spare`` pose, first the draft and then the ordinary move that stands by in case the draft is no good.
+    """
     unknown = F.lit(None).cast("double")
-    moving = jaws.select(
-        *JAW_KEY, unknown.alias("rms_before"), "pose", unknown.alias("rms_after"), F.col("pose").alias("trial")
+    moving = drafts.withColumns(
+        {"rms_before": unknown, "rms_after": unknown, "trial": F.col("start"), "spare": F.col("pose")}
     )
-    if moving.isEmpty():
-        return
-    moving = stash(moving, "fits")
     few_jaws = fits_broadcast(moving)
-    blocks = stash(mesh_blocks(jaws.withColumn("pose", identity_affine()), F.lit(False), block_points), "jaws")
 
     def move(point: Column) -> Column:
         moved = apply_affine(F.col("trial"), coordinates(point))
         return F.struct(point["point_id"].alias("point_id"), *named(moved, *AXES))
 
+    moved_points = F.transform("points", move)
+    moments = [
+        F.sqrt(F.avg(F.col("distance") ** 2)).alias("rms"),
+        F.array(*[F.avg(axis) for axis in AXES]).alias("point_mean"),
+        F.array(*[F.avg(f"target_{axis}") for axis in AXES]).alias("target_mean"),
+        F.array(*[F.array(*[F.covar_pop(p, f"target_{q}") for q in AXES]) for p in AXES]).alias("covariance"),
+    ]
     while not moving.isEmpty():
-        tried = attach(blocks, moving.select(*JAW_KEY, "trial"), JAW_KEY, spread_by=["block"], fits=few_jaws)
-        moments = (
-            targets.nearest(tried.withColumn("points", F.transform("points", move)))
-            .groupBy(*JAW_KEY)
-            .agg(
-                F.sqrt(F.avg(F.col("distance") ** 2)).alias("rms"),
-                F.array(*[F.avg(axis) for axis in AXES]).alias("point_mean"),
-                F.array(*[F.avg(f"target_{axis}") for axis in AXES]).alias("target_mean"),
-                F.array(*[F.covar_pop(p, f"target_{q}") for p in AXES for q in AXES]).alias("covariance"),
-            )
-        )
-        state = stash(moving.join(moments, JAW_KEY).mapInArrow(_advance, f"{_FIT}, trial array<double>"), "fits")
-        yield state.where(F.col("trial").isNull()).drop("trial")
+        tried = attach(scans, moving.select(*JAW_KEY, "trial"), JAW_KEY, spread_by=["block"], fits=few_jaws)
+        measured = targets.nearest(tried.withColumn("points", moved_points)).groupBy(*JAW_KEY).agg(*moments)
+        state = moving.join(measured, JAW_KEY).mapInArrow(_advance, f"{_FIT}, trial array<double>, spare array<double>")
+        state = stash(state, "fits")
+        yield state.where(F.col("trial").isNull())
         moving = state.where(F.col("trial").isNotNull())
 
 
 def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Accept each jaw's ``trial`` pose if it lowered the error, and propose the next one if there is any."""
+    names = [*JAW_KEY, "rms_before", "pose", "rms_after", "trial", "spare"]
     for batch in batches:
-        jaws = batch.to_pylist()
-        for jaw in jaws:
-            trial, rms, jaw["trial"] = jaw["trial"], jaw["rms"], None
-            if jaw["rms_before"] is None:
-                jaw["rms_before"] = rms
-            elif rms >= jaw["rms_after"]:
-                continue
-            moments = np.array(jaw["point_mean"]), np.array(jaw["target_mean"]), np.reshape(jaw["covariance"], (3, 3))
-            following = _best_move(np.reshape(trial, (3, 4)), rms, *moments)
-            jaw.update(pose=trial, rms_after=rms, trial=None if following is None else following.ravel())
-        names = [*JAW_KEY, "rms_before", "pose", "rms_after", "trial"]
+        jaws = [jaw | _after_trial(jaw) for jaw in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(jaws, pa.schema((name, batch[name].type) for name in names))
+
+
+def _after_trial(jaw: dict) -> dict:
+    """The changes to a jaw's state once its trial pose has been measured."""
+    first, rms = jaw["rms_before"] is None, jaw["rms"]
+    if not first and rms >= jaw["rms_after"]:
+        return {"trial": jaw["spare"], "spare": None}
+    moments = (np.array(jaw[name]) for name in ("point_mean", "target_mean", "covariance"))
+    move = _best_move(np.reshape(jaw["trial"], (3, 4)), rms, *moments)
+    accepted = {"rms_before": rms if first else jaw["rms_before"], "pose": jaw["trial"], "rms_after": rms}
+    if move is None:
+        return accepted | {"trial": None}
+    if first:
+        return accepted | {"trial": jaw["spare"], "spare": move.ravel()}
+    return accepted | {"trial": move.ravel(), "spare": None}

@@ -35,11 +35,10 @@ def sink_stl_meshes(meshes: DataFrame, folder: str) -> int:
     """Write each ``(file_name, points, faces, pose)`` as binary STL, moved by the affine ``pose``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, points, faces, pose in zip(*batch.columns):
-                posed = arrays.transform(arrays.to_matrix(pose), arrays.to_xyz(points.values))
-                content = _encode(posed[arrays.to_triangles(faces.values)])
-                yield pa.record_batch({"file_name": [name.as_py()], "content": [content]})
+        for name, points, faces, pose in arrays.rows_of(batches):
+            posed = arrays.transform(arrays.to_matrix(pose), arrays.to_xyz(points.values))
+            content = _encode(posed[arrays.to_triangles(faces.values)])
+            yield pa.record_batch({"file_name": [name.as_py()], "content": [content]})
 
     selected = meshes.select("file_name", "points", "faces", "pose")
     return sink_named_files(selected.mapInArrow(encode, "file_name string, content binary"), folder)
