@@ -200,7 +200,10 @@ def path_manifest() -> list[tuple]:
     keys = ["", "/", "/a", "/a/", "/a/b", "/a/b/", "///a/bc/x?v=1#f", "/a/bc/xy", "/marker/", "/rooted", "/a%2Fbc"]
     uris = [f"s3://b{key}" for key in keys] + ["//a_b/病例 1", "s3://none/", "file:/a/b", "s3:///a", "1x://b/a", "", None]
     checks = itertools.product(uris, (True, False, None))
-    return [(n, {True: "files", False: uri and uri[:4], None: None}[kind], uri, kind) for n, (uri, kind) in enumerate(checks)]
+    return [
+        (n, {True: "files", False: uri and uri[:4], None: None}[is_file], uri, is_file)
+        for n, (uri, is_file) in enumerate(checks)
+    ]
 
 
 def model_weights() -> list[tuple]:

@@ -69,6 +69,15 @@ def write_archive(folder: Path, **tables: list[tuple] | pa.Table) -> str:
     return str(folder)
 
 
+def lay_out(folder: Path, contents: dict[str, bytes]) -> str:
+    """Write files under a folder."""
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import lay_out
 from tests.compare import assert_same
 from voxarch.jobs import catalog, end_to_end, inference, preflight, preprocess, text_files
 from voxarch.sources.json_lines import scan_stage_json
@@ -15,14 +16,6 @@ SKIPPED = {"empty.dcm": b"", "_tmp.dcm": b"x", "_a=1.dcm": b"x", ".part.dcm": b"
 NESTED = {"week=12/x.DCM": b"abc", "retakes/day 1/y.dcm": b"abc"}
 
 
-def lay_out(folder: Path, contents: dict[str, bytes]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 def records_in(folder: Path) -> list[dict]:
     lines = [line for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
     return sorted(map(json.loads, lines), key=lambda record: record.get("file_path", ""))
@@ -154,7 +147,7 @@ def test_catalog_covers_subfolders_and_any_letter_case(spark, raw_dir, tmp_path)
     assert_same(spark.read.parquet(str(tmp_path / "catalog")), expected)
 
 
-def test_preflight_stores_every_check_and_exits_with_its_verdict(spark, awkward_archive, empty_archive, tmp_path, capsys):
+def test_preflight_stores_checks_and_exits_with_its_verdict(spark, awkward_archive, empty_archive, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         preflight.main([awkward_archive, str(tmp_path)])
     assert stopped.value.code == 2

@@ -55,7 +55,8 @@ def test_a_model_is_loaded_once_per_task_and_bad_rows_spare_their_batch(spark, t
         return predict
 
     scored = batch_inference(spark.range(50, numPartitions=2), load, "id", ["id", "id"], RESULT, batch_size=8)
-    assert_same(scored, [(n, None, "FAILED", "unlucky") if n % 7 == 3 else (n, 2 * n, "SUCCESS", None) for n in range(50)])
+    expected = [(n, None, "FAILED", "unlucky") if n % 7 == 3 else (n, 2 * n, "SUCCESS", None) for n in range(50)]
+    assert_same(scored, expected)
     assert loads.read_text() == "xx"
 
 

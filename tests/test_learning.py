@@ -23,7 +23,7 @@ def area_under_curve(scores) -> float:
 
 def test_a_patients_own_labels_never_reach_their_predictions(spark):
     classifier = Classifier("label", (False, True), ("x",), regularization=0.01)
-    rows = spark.range(200).selectExpr("string(id % 20) AS patient_id", "sin(id) AS x", "sin(id) + cos(7 * id) > 0 AS label")
+    rows = spark.range(200).selectExpr("string(id % 20) AS patient_id", "sin(id) AS x", "x + cos(7 * id) > 0 AS label")
     own = F.col("patient_id") == "3"
     flipped = rows.withColumn("label", F.col("label") != own)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import edit_rows, mesh_row, write_archive
+from tests.builders import edit_rows, mesh_row, slab_rows, write_archive
 from tests.compare import assert_same, run_sql
 from voxarch.functions.affine import vector
 from voxarch.functions.rigid import POSE_PARAMS, pose_affine, pose_parameters
@@ -17,7 +17,7 @@ from voxarch.operators.components import BLOCK_POINTS, mesh_components
 from voxarch.operators.graph import connected_components, label_nodes
 from voxarch.operators.meshes import rotate_points
 from voxarch.operators.nearest import jaw_clearance
-from voxarch.plans import jaws
+from voxarch.plans import alignment, jaws
 from voxarch.sources.tables import read_meshes
 
 POSES = st.tuples(*[st.floats(-100, 100)] * 3, *[st.floats(-400, 400)] * 3)
@@ -84,7 +84,9 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, task_edges):
         "random": rng.integers(0, 300, (160, 2)).tolist(),
     }
     links = spark.createDataFrame([(g, *edge) for g, edges in graphs.items() for edge in edges], ["g", "node", "other"])
-    expected = [(g, *pair) for g, edges in graphs.items() for pair in lowest_connected(edges).items() if pair[0] != pair[1]]
+    expected = [
+        (g, node, root) for g, edges in graphs.items() for node, root in lowest_connected(edges).items() if node != root
+    ]
     assert_same(connected_components(links, ["g"], task_edges), expected)
 
 
@@ -133,3 +135,17 @@ def test_exported_files_hold_all_posed_triangles_in_order(spark, awkward_archive
         corners = brute_force.read_stl((tmp_path / f"{patient_id}_{jaw}.stl").read_bytes())
         expected = brute_force.posed(points, poses[patient_id, jaw])[np.ravel(faces)]
         np.testing.assert_allclose(corners, expected, atol=1e-5)
+
+
+def test_contours_are_whole_even_where_a_slice_runs_through_corners(spark, tmp_path):
+    octahedron = [(2, 0, 2), (0, 2, 2), (-2, 0, 2), (0, -2, 2), (0, 0, 0), (0, 0, 4)]
+    faces = [(n, (n + 1) % 4, tip) for n in range(4) for tip in (4, 5)]
+    data_dir = write_archive(
+        tmp_path,
+        jaw_meshes=[mesh_row("p", "lower", octahedron, faces)],
+        volume_slabs=slab_rows("p", np.zeros((1, 1, 3))),
+        pose_edits=[],
+    )
+    length = F.sum(F.hypot(F.col("end_i") - F.col("start_i"), F.col("end_j") - F.col("start_j")))
+    outlines = alignment.jaw_slice_contours(spark, data_dir).groupBy("k").agg(F.count("*"), length)
+    assert_same(outlines, [(k, 4, 4 * k * 2**0.5) for k in range(3)])

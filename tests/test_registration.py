@@ -42,11 +42,13 @@ def test_every_jaw_with_targets_reaches_a_local_optimum(spark, archive):
     assert_local_optima(alignment.jaw_auto_registration(spark, archive).collect(), archive)
 
 
-def test_large_jaws_are_fitted_across_tasks_with_the_same_outcome(spark, tmp_path):
+@pytest.fixture
+def nudged_jaws(tmp_path) -> str:
+    """Scans that are taken from hard voxels, the first of them exactly, and then posed a little off."""
     rng = np.random.default_rng(0)
     volume = brute_force.Volume((rng.random((8, 9, 10)) > 0.8).astype(float), OBLIQUE)
     on_tissue = volume.world(np.argwhere(volume.hard()))
-    data_dir = write_archive(
+    return write_archive(
         tmp_path,
         volume_slabs=slab_rows("p", *volume) + slab_rows("q", *volume),
         jaw_meshes=[
@@ -56,9 +58,22 @@ def test_large_jaws_are_fitted_across_tasks_with_the_same_outcome(spark, tmp_pat
         ],
         pose_edits=edit_rows({("p", "lower"): {"tx": 1.2, "rz": 2}, ("p", "upper"): {"ty": -1, "rx": 3}}),
     )
+
+
+def register(spark, data_dir: str, **limits: int) -> list:
     inputs = read_meshes(spark, data_dir), jaws.latest_pose(spark, data_dir), read_slabs(spark, data_dir)
-    spread = sorted(jaw_auto_registration(*inputs, task_pairs=1000, block_points=16, tile_voxels=200).collect())
-    assert_local_optima(spread, data_dir)
+    return sorted(jaw_auto_registration(*inputs, **limits).collect())
+
+
+def test_large_jaws_are_fitted_across_tasks_with_the_same_outcome(spark, nudged_jaws):
+    spread = register(spark, nudged_jaws, task_pairs=1000, block_points=16, tile_voxels=200)
+    assert_local_optima(spread, nudged_jaws)
     np.testing.assert_allclose(spread[0][3:], 0, atol=1e-6)
-    in_task = sorted(jaw_auto_registration(*inputs).collect())
+    in_task = register(spark, nudged_jaws)
     np.testing.assert_allclose([fit[2:] for fit in spread], [fit[2:] for fit in in_task], atol=1e-6)
+
+
+def test_a_misleading_draft_from_too_few_targets_is_discarded(spark, nudged_jaws):
+    fits = register(spark, nudged_jaws, task_targets=8)
+    assert_local_optima(fits, nudged_jaws)
+    np.testing.assert_allclose(fits[0][3:], 0, atol=1e-6)

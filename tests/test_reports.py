@@ -46,9 +46,11 @@ STATEMENTS = {
     jaws.posed_mesh_export: jaws.POSED_MESH_EXPORT_SQL,
     jaws.mesh_quality_report: jaws.MESH_QUALITY_REPORT_SQL,
     jaws.mesh_point_normals: jaws.MESH_POINT_NORMALS_SQL,
+    jaws.mesh_decimation: jaws.MESH_DECIMATION_SQL,
     jaws.jaw_clearance: jaws.JAW_CLEARANCE_SQL,
     alignment.mesh_intensity_probe: alignment.MESH_INTENSITY_PROBE_SQL,
     alignment.jaw_alignment_score: alignment.JAW_ALIGNMENT_SCORE_SQL,
+    alignment.jaw_slice_contours: alignment.JAW_SLICE_CONTOURS_SQL,
     alignment.jaw_region_crop: alignment.JAW_REGION_CROP_SQL,
     streams.stream_image_inference: images.INFERENCE_RECORDS_SQL,
     streams.stream_latest_pose: streams.STREAM_LATEST_POSE_SQL,

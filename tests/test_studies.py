@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 
 from tests import brute_force
-from tests.builders import read_rows
+from tests.builders import lay_out, read_rows
 from tests.compare import assert_same
+from voxarch.jobs import import_studies
 from voxarch.plans import studies
 
 
@@ -95,3 +96,32 @@ def test_volume_inference_uses_the_newest_voxel_model(spark, archive, tmp_path):
         expected.append((path, model["model_id"], score, score >= model["cutoff"], "SUCCESS"))
     assert_same(without_messages(studies.volume_inference(spark, archive, str(tmp_path))), expected)
     assert spark.read.parquet(str(tmp_path / "features")).count() == len(expected)
+
+
+def test_import_accounts_for_every_asset(spark, archive):
+    sizes = {path: volume and volume[0].values.size for path, volume in decoded(archive, ".nii.gz").items()}
+    for path, corners in decoded(archive, ".stl").items():
+        sizes[path] = None if corners is None else len(set(corners))
+    endings = {"cbct": "_cbct.nii.gz", "lower": "_LowerJawScan.stl", "upper": "_UpperJawScan.stl"}
+    expected = [
+        (path.split("/")[0], asset, "FAILED" if size is None else "SUCCESS", size)
+        for path, size in sizes.items()
+        for asset, ending in endings.items()
+        if path.endswith(ending)
+    ]
+    assert_same(studies.study_import(spark, archive), expected)
+
+
+def test_a_folder_of_studies_becomes_an_archive(spark, awkward_archive, tmp_path):
+    contents = {row["path"]: row["content"] or b"" for row in read_rows(awkward_archive, "study_files")}
+    import_studies.main([lay_out(tmp_path / "studies", contents), str(tmp_path)])
+
+    volumes, meshes = brute_force.volumes(str(tmp_path)), brute_force.meshes(str(tmp_path))
+    assert sorted(volumes) == ["oblique", "speckled", "unfetched", "void"]
+    for name, volume in volumes.items():
+        original, _ = brute_force.read_nifti(contents[f"{name}/{name}_cbct/{name}_cbct.nii.gz"])
+        np.testing.assert_array_equal(volume.values, original.values)
+        np.testing.assert_allclose(volume.affine, original.affine)
+    points, faces = meshes["oblique", "upper"]
+    corners = brute_force.read_stl(contents["oblique/oblique_ios/oblique_UpperJawScan.stl"])
+    np.testing.assert_array_equal(points[np.ravel(faces)], corners)

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from voxarch.functions.paths import file_name
 from voxarch.jobs.command import arguments, command_session
 from voxarch.sources.filesystem import require_apart
-from voxarch.sources.folders import relative_to, scan_binary_files
+from voxarch.sources.folders import scan_file_table
 from voxarch.sources.tables import write_table
 
 
 def image_folder_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Relative path, size and SHA-256 of every visible, non-empty ``.dcm`` file, in any letter case."""
-    files = scan_binary_files(spark, folder, glob="*.[dD][cC][mM]", recursive=True)
-    path = relative_to(spark, folder, F.col("path"))
-    return files.select(
+    path = F.col("path")
+    return scan_file_table(spark, folder, glob="*.[dD][cC][mM]").select(
         path.alias("file_path"),
         F.regexp_extract(path, "(?s)^(.*)/", 1).alias("folder"),
         file_name(path).alias("file_name"),

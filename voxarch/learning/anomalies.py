@@ -67,7 +67,8 @@ def volume_traits(slabs: DataFrame) -> DataFrame:
         "log_voxel_mm3": F.log(voxel_mm3 + 1e-6),
         "log_field_mm3": F.log1p(voxel_mm3 * nx * ny * nz),
     }
-    return volume_headers(slabs).join(measured, "patient_id", "left").withColumns(geometry).select("patient_id", *TRAITS)
+    volumes = volume_headers(slabs).join(measured, "patient_id", "left")
+    return volumes.withColumns(geometry).select("patient_id", *TRAITS)
 
 
 def volume_anomaly_scores(slabs: DataFrame, patients: DataFrame) -> DataFrame:

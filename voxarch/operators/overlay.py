@@ -34,6 +34,17 @@ from voxarch.operators.volumes import (
 BORDER_SLACK = 1e-9
 
 
+def with_voxel_frame(meshes: DataFrame, headers: DataFrame, few_volumes: bool | None = None) -> DataFrame:
+    """Add the volume's ``shape`` and ``to_index``, which takes a stored point through its ``pose`` to an index.
+
+    Meshes whose patient has no volume with an invertible affine are left out.
+    """
+    affine = F.col("affine")
+    frames = headers.where(A.is_invertible(affine)).select("patient_id", "shape", A.invert(affine).alias("inverse"))
+    framed = attach(meshes, frames, ["patient_id"], fits=few_volumes)
+    return framed.withColumn("to_index", A.compose(F.col("inverse"), F.col("pose"))).drop("inverse")
+
+
 def mesh_intensity_probe(meshes: DataFrame, poses: DataFrame, slabs: DataFrame) -> DataFrame:
     """The voxel under every posed point, for patients whose volume has an invertible affine.
 
@@ -65,10 +76,7 @@ def _probe(meshes: DataFrame, headers: DataFrame, slabs: DataFrame, *keep: str)
     within a scan's bounding box are shuffled at all.
     """
     few_volumes = fits_broadcast(headers)
-    affine, to_index = A.vector("affine", "to_index")
-    frames = headers.where(A.is_invertible(affine)).select("patient_id", "shape", A.invert(affine).alias("inverse"))
-    meshes = attach(meshes, frames, ["patient_id"], fits=few_volumes)
-    meshes = meshes.withColumn("to_index", A.compose(F.col("inverse"), F.col("pose")))
+    meshes, to_index = with_voxel_frame(meshes, headers, few_volumes), F.col("to_index")
 
     nearest = [F.floor(n + (0.5 + BORDER_SLACK)) for n in A.apply_affine(to_index, A.vector(*AXES))]
     inside = all_of(n.between(0, size - 1) for n, size in zip(A.vector(*INDEX), dimensions()))
@@ -105,7 +113,8 @@ def voxels_in_boxes(slabs: DataFrame, boxes: DataFrame, margin: float, few_boxes
     strips = strips.where(F.greatest(*A.subtract(first, high), *A.subtract(low, last)) <= reach)
 
     voxels = strip_voxels(strips).withColumns(dict(zip(AXES, A.apply_affine(affine, A.vector(*INDEX)))))
-    return voxels.where(all_of(F.abs(p - (a + b) / 2) <= (b - a) / 2 + reach for p, a, b in zip(A.vector(*AXES), low, high)))
+    within = [F.abs(F.col(axis) - (a + b) / 2) <= (b - a) / 2 + reach for axis, a, b in zip(AXES, low, high)]
+    return voxels.where(all_of(within))
 
 
 def jaw_region_crop(meshes: DataFrame, poses: DataFrame, slabs: DataFrame, margin: float) -> DataFrame:

@@ -60,7 +60,8 @@ def reoriented_slabs(slabs: DataFrame, slab_voxels: int = TILE_VOXELS) -> DataFr
     """
     new_shape = F.col("new_shape")
     depth = F.greatest(int_div(F.lit(slab_voxels), new_shape[0] * new_shape[1]), F.lit(1))
-    oriented = with_orientation(slabs.where(F.size("voxels") > 0)).withColumns({"depth": depth, "affine": _new_affine()})
+    oriented = with_orientation(slabs.where(F.size("voxels") > 0))
+    oriented = oriented.withColumns({"depth": depth, "affine": _new_affine()})
     keeps_slices = F.col("source")[2] == 2
     whole, parts = (oriented.where(side).mapInArrow(_turn_and_split, _PART) for side in (keeps_slices, ~keeps_slices))
     pasted = parts.groupBy("patient_id", "k_start").applyInArrow(_paste, _SLAB)

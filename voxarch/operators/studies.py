@@ -17,35 +17,49 @@ from voxarch.sources.stl import scan_stl_meshes
 READY, MISSING = "READY", "MISSING"
 
 
+def with_assets(files: DataFrame) -> DataFrame:
+    """The ``(path, content)`` inside study folders, with their ``patient_id`` and which ``asset`` they are, if any."""
+    path, patient_id = F.col("path"), F.substring_index("path", "/", 1)
+    asset = asset_at(patient_id, path).alias("asset")
+    return files.where(path.contains("/")).select(patient_id.alias("patient_id"), asset, path, "content")
+
+
+def decode_study_volumes(files: DataFrame) -> DataFrame:
+    """The readable volumes among the study files, as slabs."""
+    slabs = scan_nifti_volumes(with_assets(files).where(F.col("asset") == "cbct"))
+    return filter_successful(slabs).select("patient_id", "k_start", "shape", "affine", "voxels")
+
+
+def decode_study_meshes(files: DataFrame) -> DataFrame:
+    """The readable scans among the study files, as meshes."""
+    meshes = scan_stl_meshes(with_assets(files).where(F.col("asset").isin(*JAWS)))
+    return filter_successful(meshes).select("patient_id", F.col("asset").alias("jaw"), "points", "faces")
+
+
 def load_studies(files: DataFrame, poses: DataFrame) -> DataFrame:
     """Per top-level folder of ``(path, content)``: its volume's grid and range, and its posed jaws' centres.
 
     A study is ``MISSING`` if one of its three assets is absent and ``FAILED`` if one is unreadable.
     Only a ``READY`` study has numbers. Files are reduced where they are read, so no bytes are shuffled.
     """
-    path = F.col("path")
-    files = files.where(path.contains("/")).select(F.substring_index(path, "/", 1).alias("patient_id"), path, "content")
-    files = files.withColumn("asset", asset_at(F.col("patient_id"), path))
-    folders = files.groupBy("patient_id").agg(F.count("asset").alias("n_assets"))
-    volumes = _measure_volumes(files.where(F.col("asset") == "cbct"))
-    jaws = _centre_jaws(files.where(F.col("asset").isin(*JAWS)).withColumnRenamed("asset", "jaw"), poses)
-
-    readable = volumes.join(jaws, "patient_id")
-    status = F.when(F.col("n_assets") < len(ASSET_PATHS), MISSING).when(F.col("nx").isNull(), FAILED).otherwise(READY)
-    return folders.join(readable, "patient_id", "left").select("patient_id", status.alias("status"), *readable.columns[1:])
+    folders = with_assets(files).groupBy("patient_id").agg(F.count("asset").alias("n_assets"))
+    volumes = decode_study_volumes(files).groupBy("patient_id", "shape", "affine").agg(*intensity_extremes())
+    volumes = volumes.select("patient_id", *grid_geometry(), "min_value", "max_value")
+    readable = volumes.join(_posed_centres(decode_study_meshes(files), poses), "patient_id")
 
-
-def _measure_volumes(files: DataFrame) -> DataFrame:
-    slabs = filter_successful(scan_nifti_volumes(files))
-    volumes = slabs.groupBy("patient_id", "shape", "affine").agg(*intensity_extremes())
-    return volumes.select("patient_id", *grid_geometry(), "min_value", "max_value")
+    status = F.when(F.col("n_assets") < len(ASSET_PATHS), MISSING).when(F.col("nx").isNull(), FAILED).otherwise(READY)
+    studies = folders.join(readable, "patient_id", "left")
+    return studies.select("patient_id", status.alias("status"), *readable.columns[1:])
 
 
-def _centre_jaws(files: DataFrame, poses: DataFrame) -> DataFrame:
-    """One row per patient with both scans readable. A rigid move takes a mean to the mean of the moved points."""
-    points = filter_successful(scan_stl_meshes(files)).select(*JAW_KEY, F.inline_outer("points"))
+def _posed_centres(meshes: DataFrame, poses: DataFrame) -> DataFrame:
+    """One row per patient with both scans. A rigid move takes a mean to the mean of the moved points."""
+    points = meshes.select(*JAW_KEY, F.inline_outer("points"))
     centres = with_pose(points.groupBy(*JAW_KEY).agg(*[F.avg(axis).alias(axis) for axis in AXES]), poses)
-    posed = dict(zip(AXES, apply_affine(F.col("pose"), vector(*AXES))))
-    columns = [F.max(F.when(F.col("jaw") == jaw, posed[axis])).alias(f"{jaw}_{axis}") for jaw in JAWS for axis in AXES]
+    columns = [
+        F.max(F.when(F.col("jaw") == jaw, coordinate)).alias(f"{jaw}_{axis}")
+        for jaw in JAWS
+        for axis, coordinate in zip(AXES, apply_affine(F.col("pose"), vector(*AXES)))
+    ]
     patients = centres.groupBy("patient_id").agg(F.count("*").alias("n_jaws"), *columns)
     return patients.where(F.col("n_jaws") == len(JAWS)).drop("n_jaws")

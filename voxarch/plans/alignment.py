@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxarch.operators import overlay, registration
+from voxarch.operators import contours, overlay, registration
 from voxarch.plans.jaws import POSED_POINTS, latest_pose
 from voxarch.plans.volumes import VOXELS
-from voxarch.sources.tables import read_meshes, read_slabs
+from voxarch.sources.tables import read_meshes, read_slabs, read_table
 
 
 def _scene(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -23,9 +23,9 @@ positions AS (
 ), solved AS (
     SELECT *, [x - a[4], y - a[8], z - a[12]]::DOUBLE[3] AS p, [a[1], a[5], a[9]]::DOUBLE[3] AS ci,
            [a[2], a[6], a[10]]::DOUBLE[3] AS cj, [a[3], a[7], a[11]]::DOUBLE[3] AS ck,
-           floor(array_dot_product(p, array_cross_product(cj, ck)) / det + 0.5 + 1e-9) AS fi,
-           floor(array_dot_product(p, array_cross_product(ck, ci)) / det + 0.5 + 1e-9) AS fj,
-           floor(array_dot_product(p, array_cross_product(ci, cj)) / det + 0.5 + 1e-9) AS fk,
+           array_dot_product(p, array_cross_product(cj, ck)) / det AS ei, floor(ei + 0.5 + 1e-9) AS fi,
+           array_dot_product(p, array_cross_product(ck, ci)) / det AS ej, floor(ej + 0.5 + 1e-9) AS fj,
+           array_dot_product(p, array_cross_product(ci, cj)) / det AS ek, floor(ek + 0.5 + 1e-9) AS fk,
            least(fi, fj, fk) >= 0 AND fi < nx AND fj < ny AND fk < nz AS inside
     FROM positions JOIN headers USING (patient_id) WHERE det <> 0
 ), probes AS (
@@ -55,6 +55,32 @@ FROM probes LEFT JOIN finite USING (patient_id, i, j, k) GROUP BY patient_id, ja
 """
 
 
+def jaw_slice_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of each posed scan on every CT slice, as line segments to draw over the image."""
+    slabs = read_table(spark, data_dir, "volume_slabs")
+    return contours.jaw_slice_contours(read_meshes(spark, data_dir), latest_pose(spark, data_dir), slabs)
+
+
+JAW_SLICE_CONTOURS_SQL = f"""
+WITH {_PROBES},
+corners AS (
+    SELECT patient_id, jaw, face_id, nz, ei, ej, ek,
+           row_number() OVER (PARTITION BY patient_id, jaw, face_id ORDER BY ek, ei, ej) AS place
+    FROM (SELECT *, unnest(face) AS point_id FROM triangles) JOIN solved USING (patient_id, jaw, point_id)
+    WHERE is_posed
+), cuts AS (
+    SELECT patient_id, jaw, face_id, k, b.place - a.place = 2 AS is_start,
+           a.ei + (b.ei - a.ei) * (k - a.ek) / (b.ek - a.ek) AS i,
+           a.ej + (b.ej - a.ej) * (k - a.ek) / (b.ek - a.ek) AS j
+    FROM (SELECT *, unnest(range(nz)) AS k FROM corners) a JOIN corners b USING (patient_id, jaw, face_id)
+    WHERE a.ek <= k AND k < b.ek
+)
+SELECT patient_id, jaw, k::INT AS k, face_id, max(i) FILTER (is_start) AS start_i,
+       max(j) FILTER (is_start) AS start_j, max(i) FILTER (NOT is_start) AS end_i, max(j) FILTER (NOT is_start) AS end_j
+FROM cuts GROUP BY ALL
+"""
+
+
 def jaw_region_crop(spark: SparkSession, data_dir: str, margin: float = 2.0) -> DataFrame:
     """The voxels around each aligned jaw, cut out of the patient's volume."""
     return overlay.jaw_region_crop(*_scene(spark, data_dir), margin)

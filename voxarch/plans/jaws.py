@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxarch.functions.paths import file_name
 from voxarch.functions.text import fill
 from voxarch.jobs import merges
-from voxarch.operators import components, meshes, nearest, poses
+from voxarch.operators import components, decimation, meshes, nearest, poses
 from voxarch.sources.folders import scan_binary_files
 from voxarch.sources.scratch import output_folder
 from voxarch.sources.stl import scan_stl_meshes, sink_stl_meshes
@@ -38,7 +38,7 @@ meshes AS (
     SELECT patient_id, jaw, unnest(range(len(points))) AS point_id, unnest(points, recursive := true)
     FROM meshes
 ), triangles AS (
-    SELECT patient_id, jaw, unnest(faces) AS face FROM meshes
+    SELECT patient_id, jaw, unnest(range(len(faces))) AS face_id, unnest(faces) AS face FROM meshes
 )"""
 
 POSED_POINTS = f"""{POSES}, {POINTS},
@@ -217,6 +217,29 @@ FROM stored_points LEFT JOIN sums USING (patient_id, jaw, point_id)
 """
 
 
+def mesh_decimation(spark: SparkSession, data_dir: str, cell_mm: float = 5.0) -> DataFrame:
+    """Every scan reduced to few triangles, light enough to preview and to drag about."""
+    return decimation.decimate_meshes(read_meshes(spark, data_dir), cell_mm)
+
+
+MESH_DECIMATION_SQL = f"""
+WITH {POINTS},
+merged AS (
+    SELECT patient_id, jaw, point_id, min(point_id) OVER cell AS cell_id,
+           avg(x) OVER cell AS x, avg(y) OVER cell AS y, avg(z) OVER cell AS z
+    FROM stored_points p WINDOW cell AS (PARTITION BY patient_id, jaw, floor(p.x / 5), floor(p.y / 5), floor(p.z / 5))
+), moved AS (
+    SELECT patient_id, jaw, face_id, list_sort(list(cell_id)) AS cells, flatten(list([x, y, z] ORDER BY corner)) AS v
+    FROM (SELECT *, unnest(face) AS point_id, unnest([1, 2, 3]) AS corner FROM triangles)
+    JOIN merged USING (patient_id, jaw, point_id)
+    GROUP BY patient_id, jaw, face_id HAVING count(DISTINCT cell_id) = 3
+)
+SELECT patient_id, jaw, face_id, v[1] AS ax, v[2] AS ay, v[3] AS az, v[4] AS bx, v[5] AS "by", v[6] AS bz,
+       v[7] AS cx, v[8] AS cy, v[9] AS cz
+FROM moved QUALIFY face_id = min(face_id) OVER (PARTITION BY patient_id, jaw, cells)
+"""
+
+
 def mesh_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan's main surface and its loose debris."""
     return components.mesh_components(read_meshes(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voxarch.functions.affine import named
 from voxarch.jobs import ingest
+from voxarch.jobs.import_studies import import_studies
 from voxarch.operators.assets import VOLUME_SUFFIX
 from voxarch.operators.poses import latest_pose
 from voxarch.operators.scoring import newest_model
@@ -22,6 +23,12 @@ def study_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_studies(read_table(spark, data_dir, "study_files"), poses)
 
 
+def study_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the intake folder's studies an archive of their own, and report what became of each asset."""
+    folder = output_folder(spark, data_dir, output_dir, "imported-studies")
+    return import_studies(read_table(spark, data_dir, "study_files"), folder)
+
+
 def volume_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all CT files as slabs, and report checksums per stored slice and a row per unreadable file."""
     files = read_table(spark, data_dir, "study_files")

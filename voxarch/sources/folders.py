@@ -32,3 +32,14 @@ def relative_to(spark: SparkSession, folder: str, path: Column) -> Column:
     """A path reported by :func:`scan_binary_files`, without the folder that was scanned."""
     root = filesystem.qualify(spark, folder).rstrip("/") + "/"
     return F.substr(path, F.lit(len(root) + 1))
+
+
+def scan_file_table(spark: SparkSession, folder: str, *, glob: str = "*") -> DataFrame:
+    """A whole folder tree in the layout of ``raw_images`` and ``study_files``: relative paths and UTC times."""
+    local_time = F.col("modificationTime").cast("timestamp_ntz")
+    return scan_binary_files(spark, folder, glob=glob, recursive=True).select(
+        relative_to(spark, folder, F.col("path")).alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modification_time"),
+        "length",
+        "content",
+    )
