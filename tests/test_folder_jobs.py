@@ -11,7 +11,7 @@ from tests.compare import assert_same
 from voxarch.jobs import catalog, end_to_end, inference, preflight, preprocess, text_files
 from voxarch.sources.json_lines import scan_stage_json
 
-TAKEN = {"image_001.dcm": b"dummy_image_data_001", "a b+c%20[1]#?.dcm": b"\xff\xfe", "掃描": "牙".encode()}
+TAKEN = {"image_001.dcm": b"dummy_image_data_001", "a b+c%20[1]#?:.dcm": b"\xff\xfe", "掃描": "牙".encode()}
 SKIPPED = {"empty.dcm": b"", "_tmp.dcm": b"x", "_a=1.dcm": b"x", ".part.dcm": b"x", "_old/x.dcm": b"x"}
 NESTED = {"week=12/x.DCM": b"abc", "retakes/day 1/y.dcm": b"abc"}
 

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 HOUR = 3600
 
 
+def from_epoch(seconds: int) -> Column:
+    """The moment so many seconds after the start of 1970, as a constant that scans can filter by."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.lit(seconds))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, as an exact decimal."""
     return (end - start).cast("decimal(20, 6)")
@@ -13,7 +18,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def period_index(moment: Column, seconds: int) -> Column:
     """Number of the period of the given length that holds a moment, counted from 1970."""
-    return F.floor((moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long") / seconds)
+    return F.floor((moment - from_epoch(0)).cast("long") / seconds)
 
 
 def hour_start(moment: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from voxarch.functions.timestamps import period_index
+from voxarch.functions.timestamps import from_epoch, period_index
 from voxarch.operators.joins import attach
 from voxarch.operators.poses import SETTING_KEY, latest_settings, rejected_edits
 from voxarch.operators.run_log import FILE_KEY, current_status, pending_files
@@ -32,19 +32,18 @@ def merge_in_arrival_order(rows: DataFrame, merge: Merge, folder: str, n_batches
     After each batch a marker in ``folder`` names the first second that is still open, and another call,
     after a stop or with more rows, starts there. The newest second stays open, as rows may yet join it.
     """
-    spark = rows.sparkSession
-    second = period_index(F.col("received_at"), 1)
+    spark, received_at = rows.sparkSession, F.col("received_at")
     markers = filesystem.matching(spark, f"{filesystem.escape_glob(folder)}/_progress/*")
     if markers:
-        rows = rows.where(second >= max(int(marker.rsplit("/", 1)[1]) for marker in markers))
+        rows = rows.where(received_at >= from_epoch(max(int(marker.rsplit("/", 1)[1]) for marker in markers)))
 
-    shares = [n / n_batches for n in range(1, n_batches + 1)]
-    first, ends = rows.agg(F.min(second), F.percentile_approx(second, shares, 100)).first()
+    second, shares = period_index(received_at, 1), [n / n_batches for n in range(1, n_batches + 1)]
+    first, lasts = rows.agg(F.min(second), F.percentile_approx(second, shares, 100)).first()
     if first is None:
         return merge(rows, folder).read()
-    for after, until in pairwise([first - 1, *sorted(set(ends))]):
-        table = merge(rows.where((second > after) & (second <= until)), folder)
-        filesystem.touch(spark, f"{folder}/_progress/{min(until + 1, ends[-1])}")
+    for start, end in pairwise([first - 1, *sorted({last + 1 for last in lasts})]):
+        table = merge(rows.where((received_at >= from_epoch(start)) & (received_at < from_epoch(end))), folder)
+        filesystem.touch(spark, f"{folder}/_progress/{min(end, lasts[-1])}")
     return table.read()
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from voxarch.functions.paths import uri_key
 from voxarch.sources import filesystem
 
+# Hadoop's usual local file system looks for a checksum file beside each file, and fails on a name with a colon.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def scan_binary_files(
     spark: SparkSession, folder: str, *, glob: str = "*", recursive: bool = False
@@ -18,7 +21,7 @@ def scan_binary_files(
     root = filesystem.qualify(spark, folder)
     # Always look recursively: otherwise a subfolder named like ``week=12`` passes for a partition
     # and hides the files beside it.
-    files = spark.read.load(
+    files = spark.read.options(**_PLAIN_LOCAL_FILES).load(
         filesystem.escape_glob(root), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
     )
     root_depth = len([name for name in filesystem.split_uri(root).path.split("/") if name])

@@ -41,6 +41,8 @@ SCHEMAS = {
 # Below this many bytes per core a scan leaves cores idle, and a shuffle is what spreads the work.
 WIDE_SCAN_BYTES_PER_CORE = 8 << 20
 
+ROW_GROUP_BYTES = 16 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table is stored."""
@@ -49,23 +51,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as stored, repeated rows included."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(filesystem.escape_glob(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a stream of its files. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``."""
     # The file source takes a lone file only through a pattern, hence the one-way alternation.
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))
+    pattern = table_path(filesystem.escape_glob(data_dir), f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet folder with the rows, and return them as stored.
 
-    Parquet normally checks its buffers only every hundred rows or more, which is far too seldom
-    for rows that hold megabytes of voxels or points.
+    A row may hold megabytes of voxels or points, and a reader decodes a whole row group at once. Row
+    groups are therefore kept small, and their size is checked after every row and not every hundred.
     """
-    writer = rows.write.mode("overwrite").option("parquet.page.size.row.check.min", 1)
-    writer.partitionBy(*partition_by).parquet(folder)
+    limits = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+    rows.write.mode("overwrite").options(**limits).partitionBy(*partition_by).parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
 
