@@ -1,5 +1,7 @@
 """Comparing results as unordered tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order. ``expected`` may be a list of row tuples."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -12,7 +12,8 @@ from voxarch.sources.tables import SCHEMAS
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that tests can have one fail as if its executor were lost.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

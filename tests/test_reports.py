@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, physical_plan, run_sql
 from voxarch.__main__ import main, reports
 from voxarch.plans import alignment, images, jaws, runs, sites, storage, streams, volumes
 
@@ -81,7 +81,7 @@ SIZE_CHECKED = [
 def test_report_equals_its_sql_without_a_cross_join(spark, archive, report):
     result = report(spark, archive)
     assert_same(result, run_sql(STATEMENTS[report], archive))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
@@ -89,7 +89,7 @@ def test_report_equals_its_sql_without_a_cross_join(spark, archive, report):
 def test_report_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_archive, no_broadcasts, report):
     result = report(spark, awkward_archive)
     assert_same(result, run_sql(STATEMENTS[report], awkward_archive))
-    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in physical_plan(result)
 
 
 @pytest.mark.parametrize("name", reports())

@@ -3,12 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from tests import awkward
 from tests.builders import write_archive
-from tests.compare import assert_same
+from tests.compare import assert_same, physical_plan
 from voxarch.sources import scratch, tables
 from voxarch.sources.keyed_table import KeyedTable
 from voxarch.sources.named_files import sink_named_files
@@ -25,6 +26,19 @@ def test_named_files_are_stored_as_they_are_and_nothing_else_is_touched(spark, t
     assert (tmp_path / "a.gz").read_bytes() == (tmp_path / "b" / "c d").read_bytes() == b"data"
 
 
+def test_a_task_that_dies_halfway_and_is_retried_leaves_each_file_once(spark, tmp_path):
+    def die_once(batches):
+        for batch in batches:
+            yield batch.slice(0, 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost for the test")
+            yield batch.slice(2)
+
+    files = named(spark, *"abcde").coalesce(1)
+    assert sink_named_files(files.mapInArrow(die_once, files.schema), str(tmp_path)) == 5
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == dict.fromkeys("abcde", b"data")
+
+
 @pytest.mark.parametrize("name", ["../escaped", "a/b", "", None])
 def test_a_name_may_not_leave_the_folder(spark, tmp_path, name):
     with pytest.raises(PythonException, match="does not name a file"):
@@ -72,7 +86,14 @@ def test_a_large_table_loses_its_copies_without_shuffling_voxels(spark, tmp_path
     monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", 0)
     slabs = tables.read_slabs(spark, data_dir)
     assert_same(slabs.select("patient_id", "k_start"), list({row[:2] for row in rows}))
-    assert "Exchange hashpartitioning" not in slabs._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in physical_plan(slabs)
+
+
+def test_too_many_copies_to_broadcast_are_dropped_by_a_shuffle(spark, awkward_archive, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", 0)
+    meshes = tables.read_meshes(spark, awkward_archive)
+    assert_same(meshes.select("patient_id", "jaw"), list({row[:2] for row in awkward.jaw_meshes()}))
+    assert "Broadcast" not in physical_plan(meshes)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

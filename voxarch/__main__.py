@@ -29,8 +29,7 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     argv = sys.argv[1:] if argv is None else argv
     if list(argv) == ["list"]:
-        for name, report in reports().items():
-            print(f"{name:26}{inspect.getdoc(report).splitlines()[0]}")
+        print("\n".join(f"{name:26}{inspect.getdoc(report).splitlines()[0]}" for name, report in reports().items()))
         return
 
     name, data_dir, output_dir = arguments("voxarch", argv, "report", "data_dir", "output_dir")

@@ -9,7 +9,7 @@ from voxarch.operators.assets import ASSET_PATHS, asset_at
 from voxarch.operators.meshes import with_pose
 from voxarch.operators.poses import JAW_KEY, JAWS
 from voxarch.operators.stages import filter_successful
-from voxarch.operators.volumes import grid_geometry, intensity_extremes
+from voxarch.operators.volumes import grid_geometry, volume_intensity_range
 from voxarch.records import FAILED
 from voxarch.sources.nifti import scan_nifti_volumes
 from voxarch.sources.stl import scan_stl_meshes
@@ -43,7 +43,7 @@ def load_studies(files: DataFrame, poses: DataFrame) -> DataFrame:
     Only a ``READY`` study has numbers. Files are reduced where they are read, so no bytes are shuffled.
     """
     folders = with_assets(files).groupBy("patient_id").agg(F.count("asset").alias("n_assets"))
-    volumes = decode_study_volumes(files).groupBy("patient_id", "shape", "affine").agg(*intensity_extremes())
+    volumes = volume_intensity_range(decode_study_volumes(files), "shape", "affine")
     volumes = volumes.select("patient_id", *grid_geometry(), "min_value", "max_value")
     readable = volumes.join(_posed_centres(decode_study_meshes(files), poses), "patient_id")
 

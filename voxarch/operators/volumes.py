@@ -110,17 +110,29 @@ def is_hard() -> Column:
     return is_finite(F.col("intensity")) & (F.col("intensity") > F.col("threshold"))
 
 
-def volume_intensity_range(slabs: DataFrame) -> DataFrame:
-    """Voxel count and extremes per volume."""
-    n_voxels = F.coalesce(F.sum(F.array_size("voxels")), F.lit(0)).alias("n_voxels")
-    return slabs.groupBy("patient_id").agg(n_voxels, *intensity_extremes())
+def volume_intensity_range(slabs: DataFrame, *keep: str) -> DataFrame:
+    """Voxel count and extremes per volume, with its columns in ``keep``. One NaN makes both extremes NaN.
 
-
-def intensity_extremes() -> list[Column]:
-    """Aggregates ``min_value`` and ``max_value`` over slabs. As in NumPy, one NaN makes both NaN."""
-    highest = F.max(F.array_max("voxels"))
-    lowest = F.when(F.isnan(highest), highest).otherwise(F.min(F.array_min("voxels")))
-    return [lowest.alias("min_value"), highest.alias("max_value")]
+    Each slab is reduced where it is read, so copies do no harm.
+    """
+    summaries = slabs.select(
+        "patient_id",
+        *keep,
+        "k_start",
+        F.array_size("voxels").alias("size"),
+        F.array_min("voxels").alias("low"),
+        F.array_max("voxels").alias("high"),
+    )
+    highest = F.max("high")
+    return (
+        summaries.distinct()
+        .groupBy("patient_id", *keep)
+        .agg(
+            F.coalesce(F.sum("size"), F.lit(0)).alias("n_voxels"),
+            F.when(F.isnan(highest), highest).otherwise(F.min("low")).alias("min_value"),
+            highest.alias("max_value"),
+        )
+    )
 
 
 def grid_geometry() -> list[Column]:

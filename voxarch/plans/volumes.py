@@ -34,7 +34,7 @@ headers AS (
 
 def volume_intensity_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest and highest voxel value of every volume."""
-    return volumes.volume_intensity_range(read_slabs(spark, data_dir))
+    return volumes.volume_intensity_range(read_table(spark, data_dir, "volume_slabs"))
 
 
 VOLUME_INTENSITY_RANGE_SQL = f"""
