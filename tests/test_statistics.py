@@ -11,7 +11,9 @@ from tests.builders import read_rows, slab_rows, write_archive
 from tests.compare import assert_same
 from voxarch.operators import run_log
 from voxarch.operators.joins import salted_join
+from voxarch.operators.sites import site_intensity_quantiles
 from voxarch.plans import runs, sites
+from voxarch.sources.tables import read_table
 
 
 def expected_levels(data_dir: str) -> list[tuple]:
@@ -46,6 +48,18 @@ def test_quantiles_are_voxel_values_within_a_thousandth_of_their_rank(spark, arc
         assert (values[site] <= intensity).mean() >= pct / 100 - 0.001
 
 
+def test_quantiles_hold_for_millions_of_distinct_values_in_many_tasks(spark, empty_archive):
+    slabs = spark.range(40, numPartitions=20).selectExpr(
+        "'p' AS patient_id",
+        "int(id) AS k_start",
+        "array(250, 200, 40) AS shape",
+        "cast(sequence(id * 50000, id * 50000 + 49999) AS array<double>) AS voxels",
+    )
+    rows = site_intensity_quantiles(slabs, read_table(spark, empty_archive, "patients")).collect()
+    assert [row.n_voxels for row in rows] == [2_000_000] * 7
+    assert [row.intensity for row in rows] == pytest.approx([20_000 * row.pct for row in rows], abs=2000)
+
+
 def test_histogram_bins_hold_for_negative_and_vast_values(spark, tmp_path):
     volume = np.array([[[-64.5, -0.0, 63.9, 1e300]]])
     data_dir = write_archive(tmp_path, volume_slabs=slab_rows("p", volume), patients=[])

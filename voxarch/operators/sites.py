@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from voxarch.functions.numeric import is_finite
 from voxarch.operators.joins import attach, fits_broadcast
+from voxarch.operators.volumes import explode_voxels
 from voxarch.sources.scratch import checkpoint
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# At this size a sketch's rank error is below 0.02% in 99 cases of 100, and falls off like a normal tail.
+SKETCH_SIZE = 1 << 14
+MERGE_LANES = 1024
+
 # Typical intensities of air, soft tissue, bone and teeth.
 TISSUE_LEVELS = (-1000.0, 0.0, 800.0, 1600.0)
 
@@ -47,17 +52,25 @@ def site_intensity_histogram(slabs: DataFrame, patients: DataFrame, bin_width: f
 
 
 def site_intensity_quantiles(
-    slabs: DataFrame, patients: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4000
+    slabs: DataFrame, patients: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Intensity percentiles per site, from a mergeable sketch with a rank error of ``1 / accuracy``."""
-    sketch = F.percentile_approx("value", [pct / 100 for pct in percentiles], accuracy)
+    """Intensity percentiles per site. Each is a real voxel value, within 0.1% of its rank.
+
+    Every task makes one KLL sketch per site. They are merged in two steps, since a large site has a
+    sketch from nearly every task.
+    """
+    voxels = explode_voxels(with_site(slabs, patients)).where(is_finite(F.col("intensity")))
     sites = (
-        _finite_values(with_site(slabs, patients), "site")
+        voxels.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("site", "lane")
+        .agg(F.kll_sketch_agg_double("intensity", SKETCH_SIZE).alias("sketch"))
         .groupBy("site")
-        .agg(F.count("*").alias("n_voxels"), sketch.alias("intensity"), F.lit(list(percentiles)).alias("pct"))
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
     )
-    levels = sites.select("site", "n_voxels", F.inline(F.arrays_zip("pct", "intensity")))
-    return levels.select("site", "pct", "n_voxels", "intensity")
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
+    levels = F.inline(F.arrays_zip(F.lit(list(percentiles)), values)).alias("pct", "intensity")
+    counted = sites.withColumn("n_voxels", F.kll_sketch_get_n_double("sketch"))
+    return counted.select("site", "n_voxels", levels).select("site", "pct", "n_voxels", "intensity")
 
 
 def site_tissue_levels(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voxarch.operators.joins import attach
 from voxarch.sources import filesystem
 
 
@@ -33,12 +34,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._stored(self._live_versions()))
+        live = self._live_versions()
+        return self._newest(self._stored(live)) if len(live) > 1 else self._stored(live).drop("version")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``."""
-        wanted = rows.select(*self.keys).distinct()
-        return self._newest(self._stored(self._live_versions()).join(wanted, list(self.keys), "left_semi"))
+        """The current rows whose keys occur in ``rows``. For a small batch the table is scanned but not shuffled."""
+        stored, wanted = self._stored(self._live_versions()), rows.select(*self.keys).distinct()
+        return self._newest(attach(stored, wanted, self.keys, how="left_semi"))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` must hold at most one row per key."""
