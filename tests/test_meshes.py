@@ -14,9 +14,9 @@ from tests.compare import assert_same, run_sql
 from voxarch.functions.affine import vector
 from voxarch.functions.rigid import POSE_PARAMS, pose_affine, pose_parameters
 from voxarch.operators.components import BLOCK_POINTS, mesh_components
+from voxarch.operators.gaps import jaw_clearance
 from voxarch.operators.graph import connected_components, label_nodes
 from voxarch.operators.meshes import rotate_points
-from voxarch.operators.nearest import jaw_clearance
 from voxarch.plans import alignment, jaws
 from voxarch.sources.tables import read_meshes
 

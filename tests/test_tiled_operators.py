@@ -11,13 +11,14 @@ from tests.builders import slab_rows, write_archive
 from tests.compare import assert_same, run_sql
 from voxarch.operators.components import hard_tissue_components
 from voxarch.operators.denoise import volume_denoise
+from voxarch.operators.gaps import jaw_surface_deviation
 from voxarch.operators.preview import volume_preview_render
 from voxarch.operators.reorient import reoriented_slabs
 from voxarch.operators.resample import volume_resample
 from voxarch.operators.surface import surface_patches, surface_summary
 from voxarch.operators.tiles import TILE_VOXELS
-from voxarch.plans import volumes
-from voxarch.sources.tables import read_slabs
+from voxarch.plans import jaws, volumes
+from voxarch.sources.tables import read_meshes, read_slabs
 
 
 @pytest.fixture(params=[("sample_archive", TILE_VOXELS), ("awkward_archive", 50), ("awkward_archive", 1)], ids=str)
@@ -88,6 +89,19 @@ def test_surface_points_are_stored_once_and_triangles_join_them(spark, tiling):
     assert_same(surface_summary(patches), summaries)
 
 
+def test_deviation_of_scans_from_the_surface(spark, tiling):
+    data_dir, tile_voxels = tiling
+    surfaces = {name: brute_force.surface_points(volume) for name, volume in brute_force.volumes(data_dir).items()}
+    poses, expected = brute_force.poses(data_dir), []
+    for jaw, (points, _) in brute_force.meshes(data_dir).items():
+        if surface := surfaces.get(jaw[0]):
+            offsets = brute_force.posed(points, poses[jaw])[:, None] - np.array(list(surface.values()))
+            gaps = np.linalg.norm(offsets, axis=2).min(axis=1)
+            expected.append((*jaw, len(gaps), gaps.mean(), np.sqrt((gaps**2).mean()), gaps.max(), (gaps <= 2).mean()))
+    scene = read_meshes(spark, data_dir), jaws.latest_pose(spark, data_dir), read_slabs(spark, data_dir)
+    assert_same(jaw_surface_deviation(*scene, tolerance=2.0, tile_voxels=tile_voxels), expected)
+
+
 def triangles_of(spark, tmp_path, volume, matrix, tile_voxels):
     slabs = read_slabs(spark, write_archive(tmp_path, volume_slabs=slab_rows("p", volume, matrix)))
     patches = surface_patches(slabs, tile_voxels).collect()

@@ -62,26 +62,9 @@ def tooth_segmentation(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, la
     few_jaws = fits_broadcast(arches)
 
     sized = slabs.withColumn("mm3", F.abs(determinant(F.col("affine"))))
-    near = voxels_in_boxes(sized, arches, REACH_MM, few_jaws)
-    voxel_sectors = (
-        classify_voxels(near, [fit_tissue_model(slabs, labels)])
-        .where((F.col("predicted") == "tooth") & ((F.col("z") >= F.col("bite_z")) == (F.col("arch") == "upper")))
-        .groupBy(*JAW_KEY, "arch", _sector())
-        .agg(
-            F.count("*").alias("n_voxels"),
-            F.count_if(F.col("intensity") > BRIGHT).alias("n_metal"),
-            *[F.sum(name).alias(name) for name in ("mm3", "intensity", *AXES)],
-        )
-    )
-    scan_sectors = (
-        attach(points, arches, JAW_KEY, spread_by=["point_id"], fits=few_jaws)
-        .groupBy(*JAW_KEY, "arch", _sector())
-        .agg(
-            F.count("*").alias("n_scan_points"),
-            F.max(F.when(F.col("arch") == "upper", -F.col("z")).otherwise(F.col("z"))).alias("crest"),
-            *[F.sum(axis).alias(f"scan_{axis}") for axis in AXES],
-        )
-    )
+    voxels = classify_voxels(voxels_in_boxes(sized, arches, REACH_MM, few_jaws), [fit_tissue_model(slabs, labels)])
+    voxel_sectors = _tooth_mass(voxels)
+    scan_sectors = _scan_relief(attach(points, arches, JAW_KEY, spread_by=["point_id"], fits=few_jaws))
     sectors = (
         arches.select(*JAW_KEY, "arch", F.explode(F.sequence(F.lit(0), F.lit(SECTORS - 1))).alias("sector"))
         .join(voxel_sectors, _SECTOR_KEY, "left")
@@ -129,6 +112,29 @@ def _sector() -> Column:
     return F.least(F.greatest(sector, F.lit(0)), F.lit(SECTORS - 1)).cast("int").alias("sector")
 
 
+def _tooth_mass(voxels: DataFrame) -> DataFrame:
+    """Sums per sector over the tooth voxels on the arch's own side of the bite."""
+    own_side = (F.col("z") >= F.col("bite_z")) == (F.col("arch") == "upper")
+    return (
+        voxels.where((F.col("predicted") == "tooth") & own_side)
+        .groupBy(*JAW_KEY, "arch", _sector())
+        .agg(
+            F.count("*").alias("n_voxels"),
+            F.count_if(F.col("intensity") > BRIGHT).alias("n_metal"),
+            *[F.sum(name).alias(name) for name in ("mm3", "intensity", *AXES)],
+        )
+    )
+
+
+def _scan_relief(points: DataFrame) -> DataFrame:
+    """Sums per sector over the scan's points, and its ``crest``: how far it reaches towards the other jaw."""
+    return points.groupBy(*JAW_KEY, "arch", _sector()).agg(
+        F.count("*").alias("n_scan_points"),
+        F.max(F.when(F.col("arch") == "upper", -F.col("z")).otherwise(F.col("z"))).alias("crest"),
+        *[F.sum(axis).alias(f"scan_{axis}") for axis in AXES],
+    )
+
+
 def _expected_borders(arch: str) -> list[float]:
     """For each sector, the nearest place where average crowns would meet."""
     widths = CROWN_WIDTHS[arch]

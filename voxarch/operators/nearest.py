@@ -8,6 +8,7 @@ box that cannot hold a nearest point, and meets only the points of the boxes tha
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from voxarch import arrays
 from voxarch.functions.affine import norm
 from voxarch.functions.numeric import int_div
 from voxarch.functions.rigid import AXES
-from voxarch.operators.meshes import POINT_KEY, bounding_box, box_corners, coordinates, with_pose
+from voxarch.operators.meshes import POINT_KEY, bounding_box, box_corners, coordinates
 from voxarch.operators.poses import JAW_KEY
+from voxarch.operators.tiles import Columns, Tile
 from voxarch.sources.scratch import stash
 
 BLOCK_POINTS = 512
@@ -39,18 +41,6 @@ _MATCH = (
 )
 
 
-def jaw_clearance(
-    meshes: DataFrame, poses: DataFrame, block_points: int = BLOCK_POINTS, fanout: int = FANOUT
-) -> DataFrame:
-    """For every point of a posed lower jaw, the nearest point of the posed upper jaw and the gap to it."""
-    upper = F.col("jaw") == "upper"
-    blocks = store_blocks(mesh_blocks(with_pose(meshes, poses), upper, block_points))
-    matches = PointIndex.over(blocks.where(upper), fanout).nearest(blocks.where(F.col("jaw") == "lower"))
-    return matches.select(
-        "patient_id", "point_id", F.col("target_id").alias("upper_point_id"), F.col("distance").alias("clearance")
-    )
-
-
 def cut_blocks(xyz: np.ndarray, ids: np.ndarray, block_points: int = BLOCK_POINTS) -> pa.ListArray:
     """Halve points along their widest axis until the parts fit. A block starts with its most central point."""
 
@@ -67,7 +57,16 @@ def cut_blocks(xyz: np.ndarray, ids: np.ndarray, block_points: int = BLOCK_POINT
     return arrays.as_lists(arrays.from_xyz(xyz[order], point_id=ids[order]), [len(rows) for rows in blocks])
 
 
-def mesh_blocks(meshes: DataFrame, merge_equal: Column, block_points: int = BLOCK_POINTS) -> DataFrame:
+def tile_blocks(tile: Tile, xyz: np.ndarray, ids: np.ndarray, block_points: int) -> Iterator[Columns]:
+    """Blocks of points found in a tile, at most three per voxel, numbered within the tile's own run."""
+    if len(xyz):
+        blocks = cut_blocks(xyz, ids, block_points)
+        # Halving leaves every block at least half full.
+        run = 2 * ceil(3 * tile.capacity / block_points)
+        yield {"block": tile.number * run + np.arange(len(blocks)), "points": blocks}
+
+
+def mesh_blocks(meshes: DataFrame, block_points: int = BLOCK_POINTS, merge_equal: Column | bool = False) -> DataFrame:
     """Blocks of each mesh's points, moved by its ``pose``.
 
     Where ``merge_equal`` holds, only the first of several equal points is kept, which is all that a
@@ -82,7 +81,7 @@ def mesh_blocks(meshes: DataFrame, merge_equal: Column, block_points: int = BLOC
             keys = {"patient_id": pa.repeat(patient_id, len(blocks)), "jaw": pa.repeat(jaw, len(blocks))}
             yield pa.record_batch({**keys, "block": np.arange(len(blocks)), "points": blocks})
 
-    selected = meshes.where(F.size("points") > 0).select(*JAW_KEY, "points", "pose", merge_equal.alias("merge"))
+    selected = meshes.where(F.size("points") > 0).select(*JAW_KEY, "points", "pose", F.lit(merge_equal).alias("merge"))
     return selected.mapInArrow(cut, f"patient_id string, jaw string, {BLOCK_SCHEMA}")
 
 

@@ -22,7 +22,7 @@ from voxarch.functions.affine import apply_affine, named
 from voxarch.functions.rigid import AXES, identity_affine, pose_parameters
 from voxarch.operators.joins import attach, fits_broadcast
 from voxarch.operators.meshes import coordinates, with_pose
-from voxarch.operators.nearest import BLOCK_POINTS, BLOCK_SCHEMA, PointIndex, cut_blocks, mesh_blocks, store_blocks
+from voxarch.operators.nearest import BLOCK_POINTS, BLOCK_SCHEMA, PointIndex, mesh_blocks, store_blocks, tile_blocks
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
 from voxarch.operators.volumes import with_finite_range
@@ -62,7 +62,7 @@ def jaw_auto_registration(
     fits, drafts = [local.where("complete")], local.where(~F.col("complete"))
     if not drafts.isEmpty():
         unfinished = attach(meshes, drafts.select(*JAW_KEY, identity_affine().alias("pose")), JAW_KEY)
-        scans = stash(mesh_blocks(unfinished, F.lit(False), block_points).hint("rebalance"), "points")
+        scans = stash(mesh_blocks(unfinished, block_points).hint("rebalance"), "points")
         fits += _fit_across_tasks(drafts, scans, PointIndex.over(targets))
     fitted = reduce(DataFrame.union, (fit.select(*JAW_KEY, "rms_before", "pose", "rms_after") for fit in fits))
     return fitted.select(*JAW_KEY, "rms_before", *pose_parameters(F.col("pose")), "rms_after")
@@ -70,11 +70,7 @@ def jaw_auto_registration(
 
 def _hard_voxel_blocks(tile: Tile, block_points: int) -> Iterator[Columns]:
     index = np.argwhere(tile.hard())
-    if len(index):
-        blocks = cut_blocks(arrays.transform(tile.affine, index + tile.start), tile.flat_index(index), block_points)
-        # Halving leaves every block at least half full, so no tile can outgrow its run of numbers.
-        numbers_per_tile = 2 * ceil(tile.shape[0] * tile.facts["edge"] ** 2 / block_points)
-        yield {"block": tile.number * numbers_per_tile + np.arange(len(blocks)), "points": blocks}
+    return tile_blocks(tile, arrays.transform(tile.affine, index + tile.start), tile.flat_index(index), block_points)
 
 
 def _best_move(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voxarch import arrays
 from voxarch.functions import affine as A
-from voxarch.functions.numeric import all_of, int_div, total
+from voxarch.functions.numeric import int_div, total
 from voxarch.operators.tiles import TILE_VOXELS
 from voxarch.operators.volumes import INDEX, VOXEL_KEY, explode_voxels
 
@@ -23,15 +23,17 @@ _PART = f"{_SLAB}, corner array<int>, size array<int>"
 
 def with_orientation(slabs: DataFrame) -> DataFrame:
     """Add ``mapped`` and, for each new axis, its ``source`` axis, ``flipped`` and ``new_shape``."""
-    affine = F.col("affine")
-    extents = [F.array(*map(F.abs, column)) for column in zip(*A.linear_rows(affine))]
-    targets = F.array(*[F.array_position(extent, F.array_max(extent)) - 1 for extent in extents])
-    distinct = F.size(F.array_distinct("targets")) == 3
-    mapped, source = F.col("mapped"), F.col("source")
-    sources = [F.when(mapped, F.array_position("targets", w) - 1).otherwise(w).cast("int") for w in range(3)]
+    affine, targets, mapped, source = A.vector("affine", "targets", "mapped", "source")
+
+    def world_axis(step: A.Vector) -> Column:
+        """Along which an index axis runs most, with ties going to x and then y. -1 if it does not run at all."""
+        x, y, z = map(F.abs, step)
+        return F.when(z > F.greatest(x, y), 2).when(y > x, 1).when(x > 0, 0).otherwise(-1)
+
+    sources = [F.when(mapped, F.array_position(targets, w) - 1).otherwise(w).cast("int") for w in range(3)]
     return (
-        slabs.withColumn("targets", targets)
-        .withColumn("mapped", distinct & all_of(F.array_max(extent) > 0 for extent in extents))
+        slabs.withColumn("targets", F.array(*map(world_axis, zip(*A.linear_rows(affine)))))
+        .withColumn("mapped", F.sort_array(targets) == F.lit([0, 1, 2]))
         .withColumn("source", F.array(*sources))
         .withColumn("flipped", F.array(*[mapped & (affine[4 * w + source[w]] < 0) for w in range(3)]))
         .withColumn("new_shape", F.array(*[F.col("shape")[source[w]] for w in range(3)]))

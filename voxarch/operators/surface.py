@@ -31,7 +31,7 @@ def surface_patches(slabs: DataFrame, tile_voxels: int = TILE_VOXELS) -> DataFra
     Every point is in exactly one patch, and faces may name points of the volume's other patches.
     Faces wind counter-clockwise as seen from outside the hard tissue.
     """
-    return map_tiles(with_finite_range(slabs), _march, _PATCH, halo=1, tile_voxels=tile_voxels)
+    return map_tiles(with_finite_range(slabs), _patch, _PATCH, halo=1, tile_voxels=tile_voxels)
 
 
 def surface_summary(patches: DataFrame) -> DataFrame:
@@ -45,41 +45,47 @@ def surface_summary(patches: DataFrame) -> DataFrame:
     return points.join(faces, "patient_id")
 
 
-def _march(tile: Tile) -> Iterator[Columns]:
-    values, hard = tile.values[1:, 1:, 1:], tile.hard()[1:, 1:, 1:]
-    finite = ~np.isnan(values)
+def surface_points(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """World positions and ids of the surface points that follow a tile's own voxels. The tile needs a halo."""
+    finite, hard = ~np.isnan(tile.values), tile.hard()
+    own_finite, own_hard = tile.shifted(finite, _CORNERS[0]), tile.shifted(hard, _CORNERS[0])
+    crossed = [own_finite & tile.shifted(finite, step) & (own_hard != tile.shifted(hard, step)) for step in _STEPS]
+    axis, *index = np.nonzero(crossed)
+    return _crossings(tile, np.column_stack(index), axis)
 
-    def shifted(array: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        return array[tuple(map(slice, offset, offset + tile.size))]
 
-    def position(index: np.ndarray, axis: np.ndarray) -> np.ndarray:
-        near, far = values[tuple(index.T)], values[tuple((index + _STEPS[axis]).T)]
-        fraction = (tile.facts["threshold"] - near) / (far - near)
-        return arrays.transform(tile.affine, tile.start + index + fraction[:, None] * _STEPS[axis])
+def _crossings(tile: Tile, index: np.ndarray, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the threshold is reached between each voxel and the next along its axis, and that point's id."""
+    values = tile.values[1:, 1:, 1:]
+    near, far = values[tuple(index.T)], values[tuple((index + _STEPS[axis]).T)]
+    fraction = (tile.threshold - near) / (far - near)
+    position = arrays.transform(tile.affine, tile.start + index + fraction[:, None] * _STEPS[axis])
+    return position, 3 * tile.flat_index(index) + axis
 
-    own_finite, own_hard = shifted(finite, _CORNERS[0]), shifted(hard, _CORNERS[0])
-    crossings = np.argwhere([own_finite & shifted(finite, s) & (own_hard != shifted(hard, s)) for s in _STEPS])
-    point_axis, point_index = crossings[:, 0], crossings[:, 1:]
 
-    whole = np.all([shifted(finite, offset) for offset in _CORNERS], axis=0)
-    cases = sum(shifted(hard, offset).astype(np.uint8) << corner for corner, offset in enumerate(_CORNERS))
+def _triangles(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """Corner positions and point ids of the triangles in the cubes that start at a tile's own voxels."""
+    finite, hard = ~np.isnan(tile.values), tile.hard().astype(np.uint8)
+    whole = np.all([tile.shifted(finite, offset) for offset in _CORNERS], axis=0)
+    cases = sum(tile.shifted(hard, offset) << corner for corner, offset in enumerate(_CORNERS))
     cubes = np.argwhere(whole & (cases > 0) & (cases < 255))
     slots = _TRIANGLES[cases[tuple(cubes.T)]]
     cube, slot = np.nonzero(slots[:, :, 0] >= 0)
-    corner, face_axis = np.divmod(slots[cube, slot].ravel(), 3)
-    face_index = np.repeat(cubes[cube], 3, axis=0) + _CORNERS[corner]
-    if not len(crossings) and not len(cube):
-        return
-
-    faces = (3 * tile.flat_index(face_index) + face_axis).reshape(-1, 3)
     mirrored = np.linalg.det(tile.affine[:, :3]) < 0
-    a, b, c = position(face_index, face_axis).reshape(-1, 3, 3).swapaxes(0, 1)
-    point_ids = 3 * tile.flat_index(point_index) + point_axis
-    yield {
-        "points": arrays.as_lists(arrays.from_xyz(position(point_index, point_axis), point_id=point_ids)),
-        "faces": arrays.as_lists(arrays.from_triangles(faces[:, ::-1] if mirrored else faces)),
-        "area": [np.linalg.norm(np.cross(b - a, c - a), axis=1).sum() / 2],
-    }
+    corner, axis = np.divmod(slots[cube, slot, :: -1 if mirrored else 1].ravel(), 3)
+    positions, ids = _crossings(tile, np.repeat(cubes[cube], 3, axis=0) + _CORNERS[corner], axis)
+    return positions.reshape(-1, 3, 3), ids.reshape(-1, 3)
+
+
+def _patch(tile: Tile) -> Iterator[Columns]:
+    (xyz, point_ids), (corners, faces) = surface_points(tile), _triangles(tile)
+    if len(xyz) or len(faces):
+        a, b, c = corners.swapaxes(0, 1)
+        yield {
+            "points": arrays.as_lists(arrays.from_xyz(xyz, point_id=point_ids)),
+            "faces": arrays.as_lists(arrays.from_triangles(faces)),
+            "area": [np.linalg.norm(np.cross(b - a, c - a), axis=1).sum() / 2],
+        }
 
 
 def _cube_sides() -> list[list[tuple[int, int]]]:

@@ -6,6 +6,7 @@ plus a thin halo. Joining voxel rows with their neighbours would move each of th
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ class Tile(NamedTuple):
     """The slabs' other columns, which must be the same throughout a volume."""
     number: int
     """Place among the volume's tiles. Tiles with close numbers lie close together."""
+    capacity: int
+    """The most voxels that any tile of this volume has."""
     start: np.ndarray
     """Index of the tile's first own voxel."""
     size: np.ndarray
@@ -44,10 +47,19 @@ class Tile(NamedTuple):
     stored: np.ndarray
     """For each own slice, false if it is lost."""
 
+    @property
+    def threshold(self) -> float:
+        """Where hard tissue starts. The slabs must have come through ``with_finite_range``."""
+        return np.inf if self.facts["threshold"] is None else self.facts["threshold"]
+
     def hard(self) -> np.ndarray:
-        """Which ``values`` are hard tissue. The slabs must carry their ``threshold``."""
-        threshold = self.facts["threshold"]
-        return self.values > (np.inf if threshold is None else threshold)
+        """Which ``values`` are hard tissue."""
+        return self.values > self.threshold
+
+    def shifted(self, array: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Of an array shaped like ``values``, the entry at an offset from each own voxel."""
+        first = (array.shape - self.size) // 2 + offset
+        return array[tuple(map(slice, first, first + self.size))]
 
     def flat_index(self, own_index: np.ndarray) -> np.ndarray:
         """``(i × ny + j) × nz + k`` in the whole volume, for indices counted from ``start``."""
@@ -137,7 +149,8 @@ def _assemble(strips: pa.Table, halo: int) -> Tile:
         shape=shape,
         affine=arrays.to_matrix(strips["affine"][0]),
         facts=head,
-        number=int(start[2] // edge * -(-shape[1] // edge) + start[1] // edge),
+        number=int(start[2] // edge * ceil(shape[1] / edge) + start[1] // edge),
+        capacity=int(shape[0]) * edge**2,
         start=start,
         size=size,
         values=values,

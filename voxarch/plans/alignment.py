@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxarch.operators import contours, overlay, registration
+from voxarch.operators import contours, gaps, overlay, registration
 from voxarch.plans.jaws import POSED_POINTS, latest_pose
 from voxarch.plans.volumes import VOXELS
 from voxarch.sources.tables import read_meshes, read_slabs, read_table
@@ -55,6 +55,11 @@ FROM probes LEFT JOIN finite USING (patient_id, i, j, k) GROUP BY patient_id, ja
 """
 
 
+def jaw_surface_deviation(spark: SparkSession, data_dir: str, tolerance: float = 2.0) -> DataFrame:
+    """Each alignment measured in millimetres: how far the posed scan lies from the surface of the hard tissue."""
+    return gaps.jaw_surface_deviation(*_scene(spark, data_dir), tolerance)
+
+
 def jaw_slice_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outline of each posed scan on every CT slice, as line segments to draw over the image."""
     slabs = read_table(spark, data_dir, "volume_slabs")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxarch.functions.paths import file_name
 from voxarch.functions.text import fill
 from voxarch.jobs import merges
-from voxarch.operators import components, decimation, meshes, nearest, poses
+from voxarch.operators import components, decimation, gaps, meshes, poses
 from voxarch.sources.folders import scan_binary_files
 from voxarch.sources.scratch import output_folder
 from voxarch.sources.stl import scan_stl_meshes, sink_stl_meshes
@@ -247,7 +247,7 @@ def mesh_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaw_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's bite: the gap from every point of the posed lower jaw to the posed upper jaw."""
-    return nearest.jaw_clearance(read_meshes(spark, data_dir), latest_pose(spark, data_dir))
+    return gaps.jaw_clearance(read_meshes(spark, data_dir), latest_pose(spark, data_dir))
 
 
 JAW_CLEARANCE_SQL = f"""
