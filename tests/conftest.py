@@ -47,9 +47,21 @@ def archive(request) -> str:
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcasts(set_conf, monkeypatch):
     """Every join takes the way that it would take with tables too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same, physical_plan, run_sql
 from voxarch.__main__ import main, reports
-from voxarch.plans import alignment, images, jaws, runs, sites, storage, streams, volumes
+from voxarch.plans import alignment, images, jaws, models, runs, sites, storage, streams, volumes
 
 STATEMENTS = {
     images.preprocess_records: images.PREPROCESS_RECORDS_SQL,
@@ -65,6 +65,9 @@ SIZE_CHECKED = [
     runs.file_status_merge,
     runs.incremental_preprocess,
     storage.audit_paths,
+    storage.stray_study_objects,
+    streams.stream_study_readiness,
+    jaws.pose_table_upsert,
     volumes.voxel_opacity,
     volumes.hard_tissue_summary,
     volumes.volume_preview_render,
@@ -92,6 +95,21 @@ def test_report_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_archive
     assert "Broadcast" not in physical_plan(result)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        jaws.mesh_components,
+        alignment.jaw_auto_registration,
+        models.volume_anomaly_scores,
+        models.voxel_tissue_classifier,
+    ],
+)
+def test_a_report_without_sql_does_not_depend_on_broadcasts_either(spark, awkward_archive, request, report):
+    expected = report(spark, awkward_archive).toArrow()
+    request.getfixturevalue("no_broadcasts")
+    assert_same(report(spark, awkward_archive), expected)
+
+
 @pytest.mark.parametrize("name", reports())
 def test_empty_tables_give_an_empty_report(spark, empty_archive, name):
     assert reports()[name](spark, empty_archive).collect() == []

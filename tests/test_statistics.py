@@ -90,17 +90,14 @@ def test_the_estimate_holds_for_many_files(spark):
     assert estimates == pytest.approx([200_000, 400_000, 400_000], rel=0.03)
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, no_broadcasts):
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, no_broadcasts, set_conf):
     rows = spark.range(600_000).select("id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
     facts = spark.range(0, 300_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("fact"))
     joined = salted_join(rows, facts, ["key"], ["id"], "left")
     wrong = ~F.col("fact").eqNullSafe(F.when(F.col("key") < 300_000, F.col("key") + 1))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_if(wrong).alias("wrong"))
     # Partitions this small would be merged again, which would hide how the rows were dealt.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        tasks = per_task.collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = per_task.collect()
     assert sum(task.n for task in tasks) == 600_000 and not any(task.wrong for task in tasks)
     assert max(task.n for task in tasks) < 150_000

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voxarch.functions.paths import as_prefix, ascii_lower, file_name
 from voxarch.functions.text import fill
-from voxarch.operators.joins import salted_join
+from voxarch.operators.joins import attach, salted_join
 from voxarch.operators.storage import OBJECT_KEY
 
 VOLUME_SUFFIX = ".nii.gz"
@@ -59,7 +59,7 @@ def stray_study_objects(assets: DataFrame, listing: DataFrame) -> DataFrame:
     """
     name = ascii_lower(file_name(F.col("object_key"))).alias("name")
     objects = _study_objects(listing).select(*OBJECT_KEY).distinct()
-    strays = objects.join(assets, OBJECT_KEY, "left_anti").select(*OBJECT_KEY, name)
+    strays = attach(objects, assets, OBJECT_KEY, how="left_anti").select(*OBJECT_KEY, name)
     first_owner = F.min(F.struct("patient_id", "asset", "stored")).alias("owner")
     owners = _with_stored(assets, listing).groupBy(name).agg(first_owner)
     return salted_join(strays, owners, ["name"], OBJECT_KEY, "left").select(
@@ -73,7 +73,7 @@ def asset_arrivals(assets: DataFrame, listing: DataFrame) -> DataFrame:
     Sightings are reduced before the join, so an object that is listed without end burdens no task.
     """
     first_seen = _study_objects(listing).groupBy(*OBJECT_KEY).agg(F.min("modified_at").alias("arrived_at"))
-    return first_seen.join(assets, OBJECT_KEY).select("patient_id", "asset", "arrived_at")
+    return attach(first_seen, assets, OBJECT_KEY).select("patient_id", "asset", "arrived_at")
 
 
 def study_readiness(arrivals: DataFrame) -> DataFrame:

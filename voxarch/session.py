@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Compression and explode make size estimates far too low, so only measured sizes may cause a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few megabytes of shuffled slabs or meshes turn into seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
