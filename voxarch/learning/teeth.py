@@ -7,6 +7,7 @@ widths expect them. Patient space is taken to be NIfTI's: +x right, +y forward a
 """
 
 import math
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from voxarch.operators.joins import attach, fits_broadcast
 from voxarch.operators.meshes import apply_jaw_poses, box_of_points
 from voxarch.operators.overlay import voxels_in_boxes
 from voxarch.operators.poses import JAW_KEY
+from voxarch.operators.volumes import INDEX
 from voxarch.sources.scratch import checkpoint
 
 # Average crown widths in millimetres, from the central incisor to the second molar.
@@ -50,34 +52,27 @@ _FULL_DIP_MM = 4.0
 _SECTOR_KEY = [*JAW_KEY, "arch", "sector"]
 
 
-def tooth_segmentation(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per tooth found along a posed scan, with its FDI number, size, centre and share of metal.
+@dataclass(frozen=True)
+class Dentition:
+    """The teeth along every posed scan, as a summary or as labels on voxels and scan points.
 
-    ``jaw`` is the scan as filed. The number follows the anatomy, even if two scans were swapped.
-    ``scan_offset`` is the distance between the tooth's centre in the volume and in the scan, and is
-    large where the alignment is poor. Jaws that nobody has posed give no rows.
+    ``jaw`` is the scan as filed. ``tooth_number`` is the FDI number and follows the anatomy, even if a
+    patient's two scans were swapped. Jaws that nobody has posed give no rows.
     """
-    points = apply_jaw_poses(meshes, poses)
-    arches = checkpoint(_arches(points, poses))
-    few_jaws = fits_broadcast(arches)
 
-    sized = slabs.withColumn("mm3", F.abs(determinant(F.col("affine"))))
-    voxels = classify_voxels(voxels_in_boxes(sized, arches, REACH_MM, few_jaws), [fit_tissue_model(slabs, labels)])
-    voxel_sectors = _tooth_mass(voxels)
-    scan_sectors = _scan_relief(attach(points, arches, JAW_KEY, spread_by=["point_id"], fits=few_jaws))
-    sectors = (
-        arches.select(*JAW_KEY, "arch", F.explode(F.sequence(F.lit(0), F.lit(SECTORS - 1))).alias("sector"))
-        .join(voxel_sectors, _SECTOR_KEY, "left")
-        .join(scan_sectors, _SECTOR_KEY, "left")
-        .fillna(0, ["mm3", "n_scan_points"])
-    )
+    sectors: DataFrame
+    tooth_voxels: DataFrame
+    points: DataFrame
 
-    centre = [F.try_divide(F.sum(axis), F.sum("n_voxels")) for axis in AXES]
-    scan_centre = [F.try_divide(F.sum(f"scan_{axis}"), F.sum("n_scan_points")) for axis in AXES]
-    return (
-        _number_sectors(sectors)
-        .groupBy(*JAW_KEY, "tooth_number")
-        .agg(
+    def teeth(self) -> DataFrame:
+        """One row per tooth, with its size, centre and share of metal.
+
+        ``scan_offset`` is the distance between its centres in the volume and in the scan, and is large
+        where the alignment is poor.
+        """
+        centre = [F.try_divide(F.sum(axis), F.sum("n_voxels")) for axis in AXES]
+        scan_centre = [F.try_divide(F.sum(f"scan_{axis}"), F.sum("n_scan_points")) for axis in AXES]
+        return self.sectors.groupBy(*JAW_KEY, "tooth_number").agg(
             F.sum("n_voxels").alias("n_voxels"),
             F.sum("mm3").alias("tooth_mm3"),
             F.try_divide(F.sum("intensity"), F.sum("n_voxels")).alias("mean_value"),
@@ -86,8 +81,40 @@ def tooth_segmentation(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, la
             F.sum("n_scan_points").alias("n_scan_points"),
             norm(subtract(centre, scan_centre)).alias("scan_offset"),
         )
-        .where(F.col("tooth_mm3") >= MIN_TOOTH_MM3)
+
+    def voxel_labels(self) -> DataFrame:
+        """Every voxel of a tooth, with its number."""
+        return self._numbered(self.tooth_voxels, *INDEX)
+
+    def point_labels(self) -> DataFrame:
+        """Every scan point that lies over a tooth, with its number."""
+        return self._numbered(self.points, "point_id")
+
+    def _numbered(self, rows: DataFrame, *key: str) -> DataFrame:
+        numbers = checkpoint(self.sectors.select(*_SECTOR_KEY, "tooth_number"))
+        return attach(rows, numbers, _SECTOR_KEY, spread_by=key).select(*JAW_KEY, *key, "tooth_number")
+
+
+def find_teeth(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, labels: DataFrame) -> Dentition:
+    """Learn tooth tissue from the marked voxels, and part it into teeth along the posed scans."""
+    posed = apply_jaw_poses(meshes, poses)
+    arches = checkpoint(_arches(posed, poses))
+    few_jaws = fits_broadcast(arches)
+    points = attach(posed, arches, JAW_KEY, spread_by=["point_id"], fits=few_jaws).withColumn("sector", _sector())
+
+    sized = slabs.withColumn("mm3", F.abs(determinant(F.col("affine"))))
+    voxels = classify_voxels(voxels_in_boxes(sized, arches, REACH_MM, few_jaws), [fit_tissue_model(slabs, labels)])
+    own_side = (F.col("z") >= F.col("bite_z")) == (F.col("arch") == "upper")
+    tooth_voxels = voxels.where((F.col("predicted") == "tooth") & own_side).withColumn("sector", _sector())
+
+    sectors = (
+        arches.select(*JAW_KEY, "arch", F.explode(F.sequence(F.lit(0), F.lit(SECTORS - 1))).alias("sector"))
+        .join(_tooth_mass(tooth_voxels), _SECTOR_KEY, "left")
+        .join(_scan_relief(points), _SECTOR_KEY, "left")
+        .fillna(0, ["mm3", "n_scan_points"])
     )
+    present = F.sum("mm3").over(Window.partitionBy(*JAW_KEY, "tooth_number")) >= MIN_TOOTH_MM3
+    return Dentition(_number_sectors(sectors).withColumn("present", present).where("present"), tooth_voxels, points)
 
 
 def _arches(points: DataFrame, poses: DataFrame) -> DataFrame:
@@ -109,26 +136,21 @@ def _sector() -> Column:
     sideways = F.try_divide(2 * F.col("x") - F.col("min_x") - F.col("max_x"), F.col("max_x") - F.col("min_x"))
     forward = F.try_divide(F.col("y") - F.col("min_y"), F.col("max_y") - F.col("min_y"))
     sector = F.floor((F.atan2(sideways, forward) / math.pi + 0.5) * SECTORS)
-    return F.least(F.greatest(sector, F.lit(0)), F.lit(SECTORS - 1)).cast("int").alias("sector")
+    return F.least(F.greatest(sector, F.lit(0)), F.lit(SECTORS - 1)).cast("int")
 
 
 def _tooth_mass(voxels: DataFrame) -> DataFrame:
-    """Sums per sector over the tooth voxels on the arch's own side of the bite."""
-    own_side = (F.col("z") >= F.col("bite_z")) == (F.col("arch") == "upper")
-    return (
-        voxels.where((F.col("predicted") == "tooth") & own_side)
-        .groupBy(*JAW_KEY, "arch", _sector())
-        .agg(
-            F.count("*").alias("n_voxels"),
-            F.count_if(F.col("intensity") > BRIGHT).alias("n_metal"),
-            *[F.sum(name).alias(name) for name in ("mm3", "intensity", *AXES)],
-        )
+    """Sums per sector over its tooth voxels."""
+    return voxels.groupBy(*_SECTOR_KEY).agg(
+        F.count("*").alias("n_voxels"),
+        F.count_if(F.col("intensity") > BRIGHT).alias("n_metal"),
+        *[F.sum(name).alias(name) for name in ("mm3", "intensity", *AXES)],
     )
 
 
 def _scan_relief(points: DataFrame) -> DataFrame:
     """Sums per sector over the scan's points, and its ``crest``: how far it reaches towards the other jaw."""
-    return points.groupBy(*JAW_KEY, "arch", _sector()).agg(
+    return points.groupBy(*_SECTOR_KEY).agg(
         F.count("*").alias("n_scan_points"),
         F.max(F.when(F.col("arch") == "upper", -F.col("z")).otherwise(F.col("z"))).alias("crest"),
         *[F.sum(axis).alias(f"scan_{axis}") for axis in AXES],

@@ -35,4 +35,4 @@ def volume_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tooth_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered teeth in each patient's volume and aligned scans."""
     slabs, labels = read_slabs(spark, data_dir), read_table(spark, data_dir, "voxel_labels")
-    return teeth.tooth_segmentation(slabs, read_meshes(spark, data_dir), latest_pose(spark, data_dir), labels)
+    return teeth.find_teeth(slabs, read_meshes(spark, data_dir), latest_pose(spark, data_dir), labels).teeth()
