@@ -8,7 +8,7 @@ them, it is done. Otherwise the outcome is only a *draft*, a head start for dist
 which every point and every hard voxel counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from math import ceil
 
@@ -32,6 +32,9 @@ from voxarch.sources.scratch import checkpoint, stash
 MIN_GAIN = 0.005
 MIN_GAIN_MM = 5e-7
 
+# A draft goes on for longer. Its iterations are cheap, and each that it leaves undone takes a whole search.
+DRAFT_GAIN = MIN_GAIN / 50
+
 # The targets, and the points × targets, that one task iterates on.
 TASK_TARGETS = 1 << 18
 TASK_PAIRS = 1 << 26
@@ -73,14 +76,13 @@ def _hard_voxel_blocks(tile: Tile, block_points: int) -> Iterator[Columns]:
     return tile_blocks(tile, arrays.transform(tile.affine, index + tile.start), tile.flat_index(index), block_points)
 
 
-def _best_move(
-    pose: np.ndarray, rms: float, point_mean: np.ndarray, target_mean: np.ndarray, covariance: np.ndarray
-) -> np.ndarray | None:
+def _best_move(pose: np.ndarray, rms: float, moments: Iterable[np.ndarray], min_gain: float) -> np.ndarray | None:
     """The pose that best fits the current matches (Kabsch, 1976), or None if it gains too little."""
+    point_mean, target_mean, covariance = moments
     u, _, vt = np.linalg.svd(covariance)
     rotation = (vt.T * [1, 1, np.sign(np.linalg.det(u @ vt))]) @ u.T
     saved = np.sum((target_mean - point_mean) ** 2) + 2 * np.trace((rotation - np.eye(3)) @ covariance)
-    if rms - np.sqrt(max(rms**2 - saved, 0)) <= MIN_GAIN * rms + MIN_GAIN_MM:
+    if rms - np.sqrt(max(rms**2 - saved, 0)) <= min_gain * rms + MIN_GAIN_MM:
         return None
     moved = rotation @ pose
     moved[:, 3] += target_mean - rotation @ point_mean
@@ -103,9 +105,12 @@ def _fit_in_task(jaws: DataFrame, volumes: DataFrame, task_pairs: int) -> DataFr
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for patient_id, jaw, points, start, targets, all_targets in arrays.rows_of(batches):
-            stride = ceil(len(points) * len(targets) / task_pairs)
-            some_points = arrays.to_xyz(points.values)[::stride]
-            poses, errors = zip(*_iterate(some_points, arrays.to_matrix(start), arrays.to_xyz(targets.values)))
+            xyz, n_kept = arrays.to_xyz(points.values), ceil(task_pairs / len(targets))
+            complete = all_targets.as_py() and len(xyz) <= n_kept
+            if len(xyz) > n_kept:
+                xyz = np.random.default_rng(0).choice(xyz, n_kept, replace=False)
+            gain = MIN_GAIN if complete else DRAFT_GAIN
+            poses, errors = zip(*_iterate(xyz, arrays.to_matrix(start), arrays.to_xyz(targets.values), gain))
             result = {
                 "patient_id": patient_id.as_py(),
                 "jaw": jaw.as_py(),
@@ -113,7 +118,7 @@ def _fit_in_task(jaws: DataFrame, volumes: DataFrame, task_pairs: int) -> DataFr
                 "pose": poses[-1].ravel(),
                 "rms_after": errors[-1],
                 "start": poses[0].ravel(),
-                "complete": stride == 1 and all_targets.as_py(),
+                "complete": complete,
             }
             yield pa.RecordBatch.from_pylist([result])
 
@@ -121,7 +126,9 @@ def _fit_in_task(jaws: DataFrame, volumes: DataFrame, task_pairs: int) -> DataFr
     return paired.mapInArrow(fit, f"{_FIT}, start array<double>, complete boolean")
 
 
-def _iterate(points: np.ndarray, pose: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+def _iterate(
+    points: np.ndarray, pose: np.ndarray, targets: np.ndarray, min_gain: float
+) -> Iterator[tuple[np.ndarray, float]]:
     """Poses with ever lower errors, starting with the given one."""
     centre = targets.mean(axis=0)
     # (p, 1) times a column of this matrix is |p - t|² - |p|², which is least for the nearest target.
@@ -138,7 +145,7 @@ def _iterate(points: np.ndarray, pose: np.ndarray, targets: np.ndarray) -> Itera
         yield pose, rms
         means = posed.mean(axis=0), matched.mean(axis=0)
         covariance = (posed - means[0]).T @ (matched - means[1]) / len(posed)
-        pose, last_rms = _best_move(pose, rms, *means, covariance), rms
+        pose, last_rms = _best_move(pose, rms, (*means, covariance), min_gain), rms
 
 
 def _fit_across_tasks(drafts: DataFrame, scans: DataFrame, targets: PointIndex) -> Iterator[DataFrame]:
@@ -186,7 +193,7 @@ def _after_trial(jaw: dict) -> dict:
     if not first and rms >= jaw["rms_after"]:
         return {"trial": jaw["spare"], "spare": None}
     moments = (np.array(jaw[name]) for name in ("point_mean", "target_mean", "covariance"))
-    move = _best_move(np.reshape(jaw["trial"], (3, 4)), rms, *moments)
+    move = _best_move(np.reshape(jaw["trial"], (3, 4)), rms, moments, MIN_GAIN)
     accepted = {"rms_before": rms if first else jaw["rms_before"], "pose": jaw["trial"], "rms_after": rms}
     if move is None:
         return accepted | {"trial": None}
