@@ -16,7 +16,7 @@ SETTINGS = {
     # Writing successes and failures side by side spares a sort of all decoded voxels.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site per operator triples the time to build geometry expressions.
+    # Recording a Python call site per operator makes the long geometry expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
