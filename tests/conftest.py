@@ -63,5 +63,5 @@ def set_conf(spark):
 @pytest.fixture
 def no_broadcasts(set_conf, monkeypatch):
     """Every join takes the way that it would take with tables too large to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")

@@ -39,7 +39,7 @@ def connected_components(links: DataFrame, keys: Sequence[str], task_edges: int
         return _label_in_task(edges, keys)
     sized = stash(salted_join(edges, sizes, keys, ["node", "other"]), "links")
     small, large = (sized.where(F.col("small") == side).drop("small") for side in (True, False))
-    return _label_in_task(small, keys).unionByName(_contract_to_stars(large, keys))
+    return _label_in_task(small, keys).unionByName(contract_to_stars(large, keys))
 
 
 def _label_in_task(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,10 +52,11 @@ def _label_in_task(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return edges.groupBy(*keys).applyInArrow(label, edges.withColumnRenamed("other", "root").schema)
 
 
-def _contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Alternate the large-star and small-star steps of Kiveris et al. (2014) until only stars remain.
 
-    The steps grow with the logarithm of a chain's length, and no task ever holds a whole component.
+    ``edges`` are distinct and stored, each with ``node > other``. The steps grow with the logarithm of a
+    chain's length, and no task ever holds a whole component.
     """
     node, other = F.col("node"), F.col("other")
     while not _only_stars(edges, keys):

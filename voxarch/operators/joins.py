@@ -2,19 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Facts are a key and a few numbers, so this many rows stay near 100 MB.
-BROADCAST_ROWS = 500_000
+from voxarch.sources.scratch import checkpoint
+
+BROADCAST_BYTES = 128 << 20
 
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 16
 
 
+def _row_bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes in Spark's row format: a slot of eight bytes, and its padded contents if they vary."""
+    if isinstance(kind, T.StructType):
+        return sum((_row_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _row_bytes(item, kind.elementType))
+        return F.coalesce(total, F.lit(0)) + 24
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
+    return F.lit(8)
+
+
 def fits_broadcast(facts: DataFrame) -> bool:
-    """Count the rows. Spark prunes unused aggregates, so this usually reads only key columns."""
-    return facts.count() <= BROADCAST_ROWS
+    """Whether the rows take at most :data:`BROADCAST_BYTES`. This reads them, so store them first."""
+    return (facts.select(F.sum(_row_bytes(F.struct("*"), facts.schema))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def salted_join(
@@ -22,7 +36,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each key's rows over all partitions by a hash of ``spread_by``.
 
-    A fact is copied only to the salts that its key really has, so rare keys cost nothing extra.
+    A fact is copied only to the salts that its key really has, so rare keys cost nothing extra. Finding
+    those salts reads the key columns of ``rows`` a second time: store rows that are costly to make.
     """
     n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
@@ -39,13 +54,17 @@ def attach(
     how: str = "inner",
     fits: bool | None = None,
 ) -> DataFrame:
-    """Join ``facts`` onto ``rows``, leaving the rows where they are whenever the facts are few.
+    """Join ``facts`` onto ``rows``, leaving the rows where they are whenever the facts are small.
 
-    Beyond :data:`BROADCAST_ROWS` both sides are shuffled. Where one key may own many rows, name the
-    columns that tell them apart in ``spread_by``, and the shuffle is salted. A loop whose facts keep
-    their size can call :func:`fits_broadcast` once and pass the answer as ``fits``.
+    The facts are computed once, stored and measured. Beyond :data:`BROADCAST_BYTES` both sides are
+    shuffled. Where one key may own many rows, name the columns that tell them apart in ``spread_by``,
+    and the shuffle is salted. A caller whose facts are stored already passes :func:`fits_broadcast`'s
+    answer as ``fits``.
     """
-    if fits_broadcast(facts) if fits is None else fits:
+    if fits is None:
+        facts = checkpoint(facts)
+        fits = fits_broadcast(facts)
+    if fits:
         return rows.join(F.broadcast(facts), list(keys), how)
     if spread_by:
         return salted_join(rows, facts, keys, spread_by, how)

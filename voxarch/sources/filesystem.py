@@ -2,9 +2,14 @@
 
 import re
 from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for stores that Arrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class Uri(NamedTuple):
     scheme: str
@@ -28,6 +33,12 @@ def split_uri(qualified: str) -> Uri:
     return Uri(*re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualified, re.DOTALL).groups(""))
 
 
+def connect(location: Uri) -> tuple[FileSystem, str]:
+    """Arrow's client for a store, which also works inside a task, and the location's path in it."""
+    scheme = _ARROW_SCHEMES.get(location.scheme, location.scheme)
+    return FileSystem.from_uri(f"{scheme}://{location.authority}{quote(location.path)}")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

@@ -4,25 +4,15 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.functions.paths import file_name
-from voxarch.sources.filesystem import Uri, qualify, split_uri
+from voxarch.sources.filesystem import connect, qualify, split_uri
 from voxarch.sources.folders import scan_binary_files
 
-# Hadoop's names for stores that Arrow knows under another scheme.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def _connect(folder: Uri) -> tuple[FileSystem, str]:
-    scheme = _ARROW_SCHEMES.get(folder.scheme, folder.scheme)
-    return FileSystem.from_uri(f"{scheme}://{folder.authority}{quote(folder.path)}")
-
 
 def _check_name(name: str | None, subfolders: bool) -> None:
     parts = (name or "").split("/")
@@ -38,11 +28,11 @@ def sink_named_files(files: DataFrame, folder: str, *, subfolders: bool = False)
     alone. A name that would leave the folder fails the job, and so does a name used twice.
     """
     target = split_uri(qualify(files.sparkSession, folder))
-    store, root = _connect(target)
+    store, root = connect(target)
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_store, _ = _connect(target)
+        task_store, _ = connect(target)
         draft = f"{staging}/{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):

@@ -9,13 +9,17 @@ from voxarch.sources import filesystem
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder that goes when it ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="voxarch-")
+        filesystem.delete_on_exit(spark, root)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
