@@ -65,7 +65,7 @@ ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), originals AS (
-    SELECT *, CASE WHEN payload_bytes >= 100
+    SELECT *, CASE WHEN payload_bytes >= 100 AND page_id IS NOT NULL
                    THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
     FROM payloads
 )
