@@ -73,7 +73,15 @@ def test_large_jaws_are_fitted_across_tasks_with_the_same_outcome(spark, nudged_
     np.testing.assert_allclose([fit[2:] for fit in spread], [fit[2:] for fit in in_task], atol=1e-6)
 
 
-def test_a_misleading_draft_from_too_few_targets_is_discarded(spark, nudged_jaws):
-    fits = register(spark, nudged_jaws, task_targets=8)
-    assert_local_optima(fits, nudged_jaws)
-    np.testing.assert_allclose(fits[0][3:], 0, atol=1e-6)
+def test_badly_posed_jaws_on_noise_reach_the_same_poses_under_any_task_limits(spark, tmp_path):
+    """There are local optima everywhere, so leaving out any point or voxel would lead to another."""
+    rng = np.random.default_rng(1)
+    data_dir = write_archive(
+        tmp_path,
+        volume_slabs=[row for name in "pq" for row in slab_rows(name, rng.random((8, 9, 10)) ** 9, OBLIQUE)],
+        jaw_meshes=[mesh_row(name, "lower", rng.normal(0, 9, (size, 3))) for name, size in (("p", 150), ("q", 12))],
+        pose_edits=edit_rows({("p", "lower"): {"tx": 4, "rz": 25}}),
+    )
+    spread = register(spark, data_dir, task_targets=8, block_points=16)
+    assert_local_optima(spread, data_dir)
+    np.testing.assert_allclose([fit[2:] for fit in spread], [fit[2:] for fit in register(spark, data_dir)], atol=1e-6)

@@ -96,16 +96,31 @@ class PointIndex:
     """The tree of boxes over each patient's target points."""
 
     blocks: DataFrame
-    height: int
-    fanout: int
+    levels: tuple[DataFrame, ...]
+    """From the blocks upwards, the boxes as ``child`` under their parent ``node``."""
 
     @classmethod
     def over(cls, stored_blocks: DataFrame, fanout: int = FANOUT) -> "PointIndex":
-        """The index of blocks from :func:`store_blocks`."""
-        last_block, height = stored_blocks.agg(F.max("block")).first()[0] or 0, 1
-        while fanout**height <= last_block:
-            height += 1
-        return cls(stored_blocks, height, fanout)
+        """The index of blocks from :func:`store_blocks`. Its upper levels are stored once, for all searches."""
+        parent = int_div(F.col("child"), fanout).alias("node")
+        boxes = stored_blocks.select("patient_id", F.col("block").alias("child"), *bounding_box(), "witness")
+        last_block, levels = boxes.agg(F.max("child")).first()[0] or 0, [boxes.select("*", parent)]
+        while fanout ** len(levels) <= last_block:
+            boxes = levels[-1].groupBy("patient_id", F.col("node").alias("child")).agg(
+                *[F.min(f"min_{axis}").alias(f"min_{axis}") for axis in AXES],
+                *[F.max(f"max_{axis}").alias(f"max_{axis}") for axis in AXES],
+                F.min("witness").alias("witness"),
+            )
+            levels.append(stash(boxes.select("*", parent), "boxes"))
+        return cls(stored_blocks, tuple(levels))
+
+    def only(self, patients: DataFrame, fits: bool) -> "PointIndex":
+        """The part for the given patients. If their ids fit a broadcast, no other's targets reach a shuffle."""
+        if not fits:
+            return self
+        wanted = F.broadcast(patients)
+        blocks, *levels = (rows.join(wanted, "patient_id", "left_semi") for rows in (self.blocks, *self.levels))
+        return PointIndex(blocks, tuple(levels))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Each point of the blocks ``(patient_id, jaw, block, points)`` with its nearest target.
@@ -137,28 +152,15 @@ class PointIndex:
         reach = norm([F.greatest(w - a, b - w) for a, b, w in zip(low, high, coordinates(F.col("witness")))])
 
         pairs = queries.withColumns(query_box).drop("points").withColumn("node", F.lit(0).cast("long"))
-        for level in reversed(range(self.height)):
+        for boxes in reversed(self.levels):
             pairs = (
-                pairs.join(self._boxes(level), ["patient_id", "node"])
+                pairs.join(boxes, ["patient_id", "node"])
                 .withColumns({"gap": gap, "reach": F.min(reach).over(Window.partitionBy(*_QUERY_KEY))})
                 .where(F.col("gap") <= F.col("reach") + _PRUNING_MARGIN_MM)
                 .select(*_QUERY_KEY, *query_box, "gap", F.col("child").alias("node"))
             )
         return pairs
 
-    def _boxes(self, level: int) -> DataFrame:
-        """The tree's boxes at a level, as ``child`` under their parent ``node``. Level 0 holds the blocks."""
-        boxes = self.blocks.select(
-            "patient_id", int_div(F.col("block"), self.fanout**level).alias("child"), *bounding_box(), "witness"
-        )
-        if level > 0:
-            boxes = boxes.groupBy("patient_id", "child").agg(
-                *[F.min(f"min_{axis}").alias(f"min_{axis}") for axis in AXES],
-                *[F.max(f"max_{axis}").alias(f"max_{axis}") for axis in AXES],
-                F.min("witness").alias("witness"),
-            )
-        return boxes.withColumn("node", int_div(F.col("child"), self.fanout))
-
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each key are a query block and then its target blocks."""
@@ -196,6 +198,15 @@ def _contenders(points: np.ndarray, blocks: Sequence[pa.StructArray], least: np.
                 yield pa.table({"row": rows[row], "target": block.take(column), "distance": distance})
 
 
+def nearest_rows(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Within one task, the row of each point's nearest target. Ties go to the lowest row."""
+    row, column = _shortlist(points - targets[0], targets - targets[0])
+    distance = np.linalg.norm(points[row] - targets[column], axis=1)
+    firsts = np.flatnonzero(np.diff(row, prepend=-1))
+    tied = distance <= np.minimum.reduceat(distance, firsts)[row] + TIE_MM
+    return np.minimum.reduceat(np.where(tied, column, len(targets)), firsts)
+
+
 def _shortlist(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest targets and their close rivals, by a matrix product that is fast but inexact."""
     target_squares = (targets**2).sum(axis=1)

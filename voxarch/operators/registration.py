@@ -3,9 +3,8 @@
 Every point is matched to the nearest hard voxel, the jaw makes the rigid move that is best for those
 matches, and this repeats until a move would gain too little.
 
-Each jaw first iterates inside one task, on as many points and voxels as fit there. If that was all of
-them, it is done. Otherwise the outcome is only a *draft*, a head start for distributed iterations in
-which every point and every hard voxel counts.
+Every point and every hard voxel counts in every iteration. A jaw that is small enough iterates inside one
+task, and the others in distributed searches. Both take the same steps and reach the same pose.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +21,15 @@ from voxarch.functions.affine import apply_affine, named
 from voxarch.functions.rigid import AXES, identity_affine, pose_parameters
 from voxarch.operators.joins import attach, fits_broadcast
 from voxarch.operators.meshes import coordinates, with_pose
-from voxarch.operators.nearest import BLOCK_POINTS, BLOCK_SCHEMA, PointIndex, mesh_blocks, store_blocks, tile_blocks
+from voxarch.operators.nearest import (
+    BLOCK_POINTS,
+    BLOCK_SCHEMA,
+    PointIndex,
+    mesh_blocks,
+    nearest_rows,
+    store_blocks,
+    tile_blocks,
+)
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
 from voxarch.operators.volumes import with_finite_range
@@ -32,10 +39,7 @@ from voxarch.sources.scratch import checkpoint, stash
 MIN_GAIN = 0.005
 MIN_GAIN_MM = 5e-7
 
-# A draft goes on for longer. Its iterations are cheap, and each that it leaves undone takes a whole search.
-DRAFT_GAIN = MIN_GAIN / 50
-
-# The targets, and the points × targets, that one task iterates on.
+# The most targets, and points × targets, that one task iterates on.
 TASK_TARGETS = 1 << 18
 TASK_PAIRS = 1 << 26
 
@@ -59,14 +63,16 @@ def jaw_auto_registration(
     """
     cut = partial(_hard_voxel_blocks, block_points=block_points)
     targets = store_blocks(map_tiles(with_finite_range(slabs), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
-    jaws = with_pose(meshes.where(F.size("points") > 0), poses)
-    local = checkpoint(_fit_in_task(jaws, _thinned(targets, task_targets), task_pairs))
-
-    fits, drafts = [local.where("complete")], local.where(~F.col("complete"))
-    if not drafts.isEmpty():
-        unfinished = attach(meshes, drafts.select(*JAW_KEY, identity_affine().alias("pose")), JAW_KEY)
-        scans = stash(mesh_blocks(unfinished, block_points).hint("rebalance"), "points")
-        fits += _fit_across_tasks(drafts, scans, PointIndex.over(targets))
+    counts = targets.groupBy("patient_id").agg(F.sum("n_points").alias("n_targets"))
+    jaws = attach(with_pose(meshes.where(F.size("points") > 0), poses), counts, ["patient_id"])
+    small = (F.col("n_targets") <= task_targets) & (F.size("points") * F.col("n_targets") <= task_pairs)
+    starts = checkpoint(jaws.select(*JAW_KEY, "pose", small.alias("small")))
+
+    fits = [_fit_in_task(jaws.where(small), _whole_volumes(targets, starts.where("small")))]
+    if not starts.where(~F.col("small")).isEmpty():
+        unposed = jaws.where(~small).withColumn("pose", identity_affine())
+        scans = stash(mesh_blocks(unposed, block_points).hint("rebalance"), "points")
+        fits += _fit_across_tasks(starts.where(~F.col("small")), scans, PointIndex.over(targets))
     fitted = reduce(DataFrame.union, (fit.select(*JAW_KEY, "rms_before", "pose", "rms_after") for fit in fits))
     return fitted.select(*JAW_KEY, "rms_before", *pose_parameters(F.col("pose")), "rms_after")
 
@@ -76,89 +82,62 @@ def _hard_voxel_blocks(tile: Tile, block_points: int) -> Iterator[Columns]:
     return tile_blocks(tile, arrays.transform(tile.affine, index + tile.start), tile.flat_index(index), block_points)
 
 
-def _best_move(pose: np.ndarray, rms: float, moments: Iterable[np.ndarray], min_gain: float) -> np.ndarray | None:
+def _best_move(pose: np.ndarray, rms: float, moments: Iterable[np.ndarray]) -> np.ndarray | None:
     """The pose that best fits the current matches (Kabsch, 1976), or None if it gains too little."""
     point_mean, target_mean, covariance = moments
-    u, _, vt = np.linalg.svd(covariance)
+    # Where the matches leave a turn open, as when all go to one voxel, this picks the least turn.
+    u, _, vt = np.linalg.svd(covariance + 1e-7 * (1 + np.abs(covariance).max()) * np.eye(3))
     rotation = (vt.T * [1, 1, np.sign(np.linalg.det(u @ vt))]) @ u.T
     saved = np.sum((target_mean - point_mean) ** 2) + 2 * np.trace((rotation - np.eye(3)) @ covariance)
-    if rms - np.sqrt(max(rms**2 - saved, 0)) <= min_gain * rms + MIN_GAIN_MM:
+    if rms - np.sqrt(max(rms**2 - saved, 0)) <= MIN_GAIN * rms + MIN_GAIN_MM:
         return None
     moved = rotation @ pose
     moved[:, 3] += target_mean - rotation @ point_mean
     return moved
 
 
-def _thinned(blocks: DataFrame, task_targets: int) -> DataFrame:
-    """Each patient's ``targets`` in one row: all of them, or an even share of about ``task_targets``."""
-    strides = blocks.groupBy("patient_id").agg(F.ceil(F.sum("n_points") / task_targets).alias("stride"))
-    kept = F.filter("points", lambda point: F.pmod(F.xxhash64(point["point_id"]), "stride") == 0)
-    return (
-        attach(blocks, strides, ["patient_id"], spread_by=["block"])
-        .groupBy("patient_id", (F.col("stride") == 1).alias("all_targets"))
-        .agg(F.flatten(F.sort_array(F.collect_list(kept))).alias("targets"))
-    )
-
+def _whole_volumes(blocks: DataFrame, small_jaws: DataFrame) -> DataFrame:
+    """All ``targets`` of each patient with a small jaw, in one row. Their number has been checked."""
+    own = attach(blocks, small_jaws.select("patient_id").distinct(), ["patient_id"], spread_by=["block"])
+    return own.groupBy("patient_id").agg(F.flatten(F.collect_list("points")).alias("targets"))
 
-def _fit_in_task(jaws: DataFrame, volumes: DataFrame, task_pairs: int) -> DataFrame:
-    """A fit per jaw, with its ``start`` pose. It is ``complete`` if no point and no target was left out."""
 
+def _fit_in_task(jaws: DataFrame, volumes: DataFrame) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for patient_id, jaw, points, start, targets, all_targets in arrays.rows_of(batches):
-            xyz, n_kept = arrays.to_xyz(points.values), ceil(task_pairs / len(targets))
-            complete = all_targets.as_py() and len(xyz) <= n_kept
-            if len(xyz) > n_kept:
-                xyz = np.random.default_rng(0).choice(xyz, n_kept, replace=False)
-            gain = MIN_GAIN if complete else DRAFT_GAIN
-            poses, errors = zip(*_iterate(xyz, arrays.to_matrix(start), arrays.to_xyz(targets.values), gain))
-            result = {
-                "patient_id": patient_id.as_py(),
-                "jaw": jaw.as_py(),
-                "rms_before": errors[0],
-                "pose": poses[-1].ravel(),
-                "rms_after": errors[-1],
-                "start": poses[0].ravel(),
-                "complete": complete,
-            }
-            yield pa.RecordBatch.from_pylist([result])
-
-    paired = jaws.join(volumes.hint("merge"), "patient_id").select(*JAW_KEY, "points", "pose", "targets", "all_targets")
-    return paired.mapInArrow(fit, f"{_FIT}, start array<double>, complete boolean")
-
-
-def _iterate(
-    points: np.ndarray, pose: np.ndarray, targets: np.ndarray, min_gain: float
-) -> Iterator[tuple[np.ndarray, float]]:
+        for patient_id, jaw, points, start, targets in arrays.rows_of(batches):
+            by_id = arrays.to_xyz(targets.values.sort(by="point_id"))
+            poses, errors = zip(*_iterate(arrays.to_xyz(points.values), arrays.to_matrix(start), by_id))
+            outcome = {"rms_before": errors[0], "pose": poses[-1].ravel(), "rms_after": errors[-1]}
+            yield pa.RecordBatch.from_pylist([{"patient_id": patient_id.as_py(), "jaw": jaw.as_py(), **outcome}])
+
+    paired = jaws.join(volumes.hint("merge"), "patient_id").select(*JAW_KEY, "points", "pose", "targets")
+    return paired.mapInArrow(fit, _FIT)
+
+
+def _iterate(points: np.ndarray, pose: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """Poses with ever lower errors, starting with the given one."""
-    centre = targets.mean(axis=0)
-    # (p, 1) times a column of this matrix is |p - t|² - |p|², which is least for the nearest target.
-    ranking = np.vstack([-2 * (targets - centre).T, np.sum((targets - centre) ** 2, axis=1)])
-    n_steps = ceil(len(points) * len(targets) / _DISTANCES_PER_STEP)
+    n_steps = min(len(points), ceil(len(points) * len(targets) / _DISTANCES_PER_STEP))
     last_rms = np.inf
     while pose is not None:
         posed = arrays.transform(pose, points)
-        parts = np.array_split(np.column_stack([posed - centre, np.ones(len(posed))]), n_steps)
-        matched = targets[np.concatenate([(part @ ranking).argmin(axis=1) for part in parts])]
+        matched = targets[np.concatenate([nearest_rows(part, targets) for part in np.array_split(posed, n_steps)])]
         rms = np.sqrt(np.sum((posed - matched) ** 2) / len(posed))
         if rms >= last_rms:
             return
         yield pose, rms
         means = posed.mean(axis=0), matched.mean(axis=0)
         covariance = (posed - means[0]).T @ (matched - means[1]) / len(posed)
-        pose, last_rms = _best_move(pose, rms, (*means, covariance), min_gain), rms
+        pose, last_rms = _best_move(pose, rms, (*means, covariance)), rms
 
 
-def _fit_across_tasks(drafts: DataFrame, scans: DataFrame, targets: PointIndex) -> Iterator[DataFrame]:
-    """The jaws that settle in each iteration. One search serves all jaws that are still moving.
+def _fit_across_tasks(starts: DataFrame, scans: DataFrame, targets: PointIndex) -> Iterator[DataFrame]:
+    """The jaws that settle in each iteration. One search serves all jaws that are still moving, and only those.
 
-    Between iterations a jaw is one stored row: its best pose so far, the ``trial`` to measure next, and a
-    ``spare`` pose, first the draft and then the ordinary move that stands by in case the draft is no good.
+    Between iterations a jaw is one stored row: its best pose so far, and the ``trial`` to measure next.
     """
     unknown = F.lit(None).cast("double")
-    moving = drafts.withColumns(
-        {"rms_before": unknown, "rms_after": unknown, "trial": F.col("start"), "spare": F.col("pose")}
-    )
-    few_jaws = fits_broadcast(moving)
+    moving = starts.withColumns({"rms_before": unknown, "rms_after": unknown, "trial": F.col("pose")})
+    few_jaws = False
 
     def move(point: Column) -> Column:
         moved = apply_affine(F.col("trial"), coordinates(point))
@@ -172,16 +151,17 @@ def _fit_across_tasks(drafts: DataFrame, scans: DataFrame, targets: PointIndex)
         F.array(*[F.array(*[F.covar_pop(p, f"target_{q}") for q in AXES]) for p in AXES]).alias("covariance"),
     ]
     while not moving.isEmpty():
-        tried = attach(scans, moving.select(*JAW_KEY, "trial"), JAW_KEY, spread_by=["block"], fits=few_jaws)
-        measured = targets.nearest(tried.withColumn("points", moved_points)).groupBy(*JAW_KEY).agg(*moments)
-        state = moving.join(measured, JAW_KEY).mapInArrow(_advance, f"{_FIT}, trial array<double>, spare array<double>")
-        state = stash(state, "fits")
+        trials = moving.select(*JAW_KEY, "trial")
+        few_jaws = few_jaws or fits_broadcast(trials)
+        tried = attach(scans, trials, JAW_KEY, spread_by=["block"], fits=few_jaws).withColumn("points", moved_points)
+        measured = targets.only(moving.select("patient_id"), few_jaws).nearest(tried).groupBy(*JAW_KEY).agg(*moments)
+        state = stash(moving.join(measured, JAW_KEY).mapInArrow(_advance, f"{_FIT}, trial array<double>"), "fits")
         yield state.where(F.col("trial").isNull())
         moving = state.where(F.col("trial").isNotNull())
 
 
 def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [*JAW_KEY, "rms_before", "pose", "rms_after", "trial", "spare"]
+    names = [*JAW_KEY, "rms_before", "pose", "rms_after", "trial"]
     for batch in batches:
         jaws = [jaw | _after_trial(jaw) for jaw in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(jaws, pa.schema((name, batch[name].type) for name in names))
@@ -191,12 +171,8 @@ def _after_trial(jaw: dict) -> dict:
     """The changes to a jaw's state once its trial pose has been measured."""
     first, rms = jaw["rms_before"] is None, jaw["rms"]
     if not first and rms >= jaw["rms_after"]:
-        return {"trial": jaw["spare"], "spare": None}
+        return {"trial": None}
     moments = (np.array(jaw[name]) for name in ("point_mean", "target_mean", "covariance"))
-    move = _best_move(np.reshape(jaw["trial"], (3, 4)), rms, moments, MIN_GAIN)
+    move = _best_move(np.reshape(jaw["trial"], (3, 4)), rms, moments)
     accepted = {"rms_before": rms if first else jaw["rms_before"], "pose": jaw["trial"], "rms_after": rms}
-    if move is None:
-        return accepted | {"trial": None}
-    if first:
-        return accepted | {"trial": jaw["spare"], "spare": move.ravel()}
-    return accepted | {"trial": move.ravel(), "spare": None}
+    return accepted | {"trial": None if move is None else move.ravel()}
