@@ -14,6 +14,7 @@ _FILES = {"path": TEXT, "modification_time": TIME, "length": LONG, "content": pa
 COLUMNS = {
     "raw_images": _FILES,
     "study_files": _FILES,
+    "series_files": _FILES,
     "stage_lines": {"line_id": LONG, "source_file": TEXT, "raw_line": TEXT},
     "run_log": {
         "run_id": LONG,
@@ -52,6 +53,7 @@ COLUMNS = {
     "path_manifest": {"check_id": LONG, "check_group": TEXT, "uri": TEXT, "is_file": FLAG},
     "model_weights": {"model_id": LONG, "input_kind": TEXT, "bias": REAL, "weights": pa.list_(REAL), "cutoff": REAL},
 }
+COLUMNS["tooth_slabs"] = COLUMNS["volume_slabs"]
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:

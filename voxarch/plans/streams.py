@@ -1,6 +1,7 @@
 """The streaming jobs, run until they have caught up with an archive's tables.
 
-Given the same ``output_dir`` again, each resumes and reads only the files that were added since.
+Given the same ``output_dir`` again, each resumes and reads only the files that were added since. A backlog
+is taken in micro-batches of about ``trigger_bytes``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,25 @@ from voxarch.plans.storage import ASSETS
 from voxarch.records import INFERRED
 from voxarch.sources.json_lines import scan_stage_json
 from voxarch.sources.scratch import output_folder
-from voxarch.sources.tables import read_table, stream_table
+from voxarch.sources.tables import TRIGGER_BYTES, read_table, stream_table
 from voxarch.streaming import monitors
 from voxarch.streaming.images import start_image_inference
 
 
-def stream_image_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_image_inference(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """Both stages on image files as they arrive, each file exactly once."""
     folder = output_folder(spark, data_dir, output_dir, "image-stream")
-    start_image_inference(stream_table(spark, data_dir, "raw_images"), folder).awaitTermination()
+    start_image_inference(stream_table(spark, data_dir, "raw_images", trigger_bytes), folder).awaitTermination()
     return scan_stage_json(spark, f"{folder}/results", INFERRED)
 
 
-def stream_latest_pose(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_pose(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """Every jaw's current pose, kept up to date from the stream of slider edits."""
-    edits = stream_table(spark, data_dir, "pose_edits")
+    edits = stream_table(spark, data_dir, "pose_edits", trigger_bytes)
     folder = output_folder(spark, data_dir, output_dir, "live-poses")
     return monitors.track_poses(edits, folder).final()
 
@@ -35,9 +40,11 @@ def stream_latest_pose(spark: SparkSession, data_dir: str, output_dir: str | Non
 STREAM_LATEST_POSE_SQL = f"WITH {POSES} SELECT * FROM poses"
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_edit_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """Manual alignment effort as sittings of slider edits per patient."""
-    edits = stream_table(spark, data_dir, "pose_edits")
+    edits = stream_table(spark, data_dir, "pose_edits", trigger_bytes)
     folder = output_folder(spark, data_dir, output_dir, "edit-spans")
     return edit_sessions(monitors.track_edit_spans(edits, folder).final())
 
@@ -55,9 +62,11 @@ FROM sittings GROUP BY patient_id, sitting
 """
 
 
-def stream_failure_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_failure_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """Each stage's hourly failure rate, from the stream of run records."""
-    log = stream_table(spark, data_dir, "run_log")
+    log = stream_table(spark, data_dir, "run_log", trigger_bytes)
     folder = output_folder(spark, data_dir, output_dir, "failure-rates")
     return monitors.track_failure_rates(log, folder).final()
 
@@ -72,9 +81,11 @@ FROM records GROUP BY stage, window_start
 """
 
 
-def stream_stage_handoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_stage_handoff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """Each preprocessed file with its inference record and waiting time, or still without a result."""
-    log = stream_table(spark, data_dir, "run_log")
+    log = stream_table(spark, data_dir, "run_log", trigger_bytes)
     folder = output_folder(spark, data_dir, output_dir, "handoffs")
     return monitors.track_handoffs(log, folder).final()
 
@@ -89,9 +100,12 @@ WHERE p.stage = 'preprocess' AND p.status = 'SUCCESS'
 """
 
 
-def stream_study_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_study_readiness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """When each patient's three files were all there, from the stream of uploads."""
-    listing, patients = stream_table(spark, data_dir, "object_listing"), read_table(spark, data_dir, "patients")
+    listing = stream_table(spark, data_dir, "object_listing", trigger_bytes)
+    patients = read_table(spark, data_dir, "patients")
     folder = output_folder(spark, data_dir, output_dir, "readiness")
     return study_readiness(monitors.track_arrivals(listing, patients, folder).final())
 

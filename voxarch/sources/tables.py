@@ -6,23 +6,24 @@ Schemas are declared, so no read spends a job on inferring them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxarch.operators.joins import fits_broadcast
+from voxarch.operators.joins import attach, fits_broadcast
 from voxarch.sources import filesystem
 from voxarch.sources.scratch import checkpoint
 
 _FILES = "path string, modification_time timestamp_ntz, length bigint, content binary"
+_SLABS = "patient_id string, k_start int, shape array<int>, affine array<double>, voxels array<double>"
 
 SCHEMAS = {
     "raw_images": _FILES,
     "study_files": _FILES,
+    "series_files": _FILES,
     "stage_lines": "line_id bigint, source_file string, raw_line string",
     "run_log": (
         "run_id bigint, stage string, file_path string, status string, error_message string,"
         " logged_at timestamp_ntz, received_at timestamp_ntz"
     ),
-    "volume_slabs": (
-        "patient_id string, k_start int, shape array<int>, affine array<double>, voxels array<double>"
-    ),
+    "volume_slabs": _SLABS,
+    "tooth_slabs": _SLABS,
     "jaw_meshes": (
         "patient_id string, jaw string, points array<struct<x: double, y: double, z: double>>,"
         " faces array<array<int>>"
@@ -43,6 +44,12 @@ WIDE_SCAN_BYTES_PER_CORE = 8 << 20
 
 ROW_GROUP_BYTES = 16 << 20
 
+# A slab is 4 MiB once decoded, however well it compresses, so this keeps a row group within 32 MiB.
+ROW_GROUP_SLABS = 8
+
+# A stream takes a backlog in micro-batches of about this much, and at least one file.
+TRIGGER_BYTES = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table is stored."""
@@ -54,20 +61,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(filesystem.escape_glob(table_path(data_dir, name)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table as a stream of its files. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """A table as a stream of its files, about ``trigger_bytes`` of them in each micro-batch."""
     # The file source takes a lone file only through a pattern, hence the one-way alternation.
     pattern = table_path(filesystem.escape_glob(data_dir), f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", trigger_bytes).parquet(pattern)
 
 
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet folder with the rows, and return them as stored.
 
     A row may hold megabytes of voxels or points, and a reader decodes a whole row group at once. Row
-    groups are therefore kept small, and their size is checked after every row and not every hundred.
+    groups are therefore kept small, and their size is checked after every row and not every hundred. That
+    size counts encoded bytes, which say nothing about a uniform volume, so rows of voxels are counted too.
     """
     limits = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+    if "voxels" in rows.columns:
+        limits["parquet.block.row.count.limit"] = ROW_GROUP_SLABS
     rows.write.mode("overwrite").options(**limits).partitionBy(*partition_by).parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
@@ -77,6 +87,16 @@ def read_slabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_without_copies(spark, data_dir, "volume_slabs", ["patient_id", "k_start"])
 
 
+def read_finest_slabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's volume from the optional table ``tooth_slabs``, or else that from ``volume_slabs``."""
+    slabs = read_slabs(spark, data_dir)
+    if not filesystem.exists(spark, table_path(data_dir, "tooth_slabs")):
+        return slabs
+    fine = _read_without_copies(spark, data_dir, "tooth_slabs", ["patient_id", "k_start"])
+    owners = fine.select("patient_id").distinct()
+    return fine.union(attach(slabs, owners, ["patient_id"], spread_by=["k_start"], how="left_anti"))
+
+
 def read_meshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``jaw_meshes`` with one row for each jaw, as the mesh operators expect it."""
     return _read_without_copies(spark, data_dir, "jaw_meshes", ["patient_id", "jaw"])
@@ -85,18 +105,21 @@ def read_meshes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_without_copies(spark: SparkSession, data_dir: str, name: str, keys: list[str]) -> DataFrame:
     """Keep one of the rows that share a key, if possible without shuffling their payload.
 
-    A scan of the key columns alone finds the repeated keys and picks one copy of each by its place
-    in the files. If that list is short it is broadcast, and the other copies fall out during the scan.
+    A scan of the key columns alone finds the row numbers of the surplus copies in each file. At eight
+    bytes a copy, many millions of them fit a broadcast, and they fall out during the scan.
     """
     rows = read_table(spark, data_dir, name)
     size = filesystem.total_bytes(spark, table_path(data_dir, name))
     if size < WIDE_SCAN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
         return rows.dropDuplicates(keys)
 
-    placed = rows.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
-    counted = placed.groupBy(*keys).agg(F.count("*").alias("n_copies"), F.min("place").alias("kept"))
-    repeated = checkpoint(counted.where(F.col("n_copies") > 1).drop("n_copies"))
-    if not fits_broadcast(repeated):
+    # Row numbers are listed by runs of 1,024, so that no row has to be looked up in a long list.
+    place = {"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+    placed, run = rows.withColumns(place), F.shiftright("row", 10).alias("run")
+    firsts = placed.groupBy(*keys).agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    surplus = placed.select(*place).exceptAll(firsts).groupBy("file", run).agg(F.collect_list("row").alias("surplus"))
+    surplus = checkpoint(surplus)
+    if not fits_broadcast(surplus):
         return rows.dropDuplicates(keys)
-    marked = placed.join(F.broadcast(repeated), keys, "left")
-    return marked.where(F.col("kept").isNull() | (F.col("kept") == F.col("place"))).select(*rows.columns)
+    marked = placed.select("*", run).join(F.broadcast(surplus), ["file", "run"], "left")
+    return marked.where(F.col("surplus").isNull() | ~F.array_contains("surplus", F.col("row"))).select(*rows.columns)
