@@ -21,50 +21,84 @@ from voxarch.sources import filesystem
 from voxarch.sources.keyed_table import KeyedTable
 from voxarch.sources.scratch import checkpoint
 
-Merge = Callable[[DataFrame, str], KeyedTable]
+Merge = Callable[[DataFrame, str], DataFrame]
 
+# The history of run records has one folder for each week of arrival.
+HISTORY_PERIOD_SECONDS = 7 * 24 * 3600
+
+_PROGRESS = StructType().add("file", "string").add("merged_before", "long")
 _PREPROCESS_STATUS = StructType([*PREPROCESSED, StructField("logged_at", TimestampNTZType())])
 
 
 def merge_in_arrival_order(rows: DataFrame, merge: Merge, folder: str, n_batches: int) -> DataFrame:
-    """Feed rows to ``merge`` in batches of about equal size by ``received_at``, and return the table.
+    """Feed a table's files to ``merge`` in batches of about equal size by ``received_at``, and return the result.
 
-    After each batch a marker in ``folder`` names the first second that is still open, and another call,
-    after a stop or with more rows, starts there. The newest second stays open, as rows may yet join it.
+    After each batch, ``{folder}/progress`` records for every input file the second before which it has been
+    merged. Another call, after a stop or with more files, takes only what is left of each. A new or rewritten
+    file is thus merged whole, however early its rows arrived. ``rows`` must come straight from a file scan.
     """
     spark, received_at = rows.sparkSession, F.col("received_at")
-    markers = filesystem.matching(spark, f"{filesystem.escape_glob(folder)}/_progress/*")
-    if markers:
-        rows = rows.where(received_at >= from_epoch(max(int(marker.rsplit("/", 1)[1]) for marker in markers)))
-
-    second, shares = period_index(received_at, 1), [n / n_batches for n in range(1, n_batches + 1)]
-    first, lasts = rows.agg(F.min(second), F.percentile_approx(second, shares, 100)).first()
+    progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, ["file"])
+    modified = F.unix_micros("_metadata.file_modification_time")
+    tagged = rows.withColumn("file", F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified))
+    second = period_index(received_at, 1)
+    if progress.exists():
+        tagged = attach(tagged, progress.read(), ["file"], spread_by=["received_at"], how="left")
+        tagged = tagged.where(F.col("merged_before").isNull() | (second >= F.col("merged_before")))
+
+    shares = [n / n_batches for n in range(1, n_batches + 1)]
+    first, lasts = tagged.agg(F.min(second), F.percentile_approx(second, shares, 100)).first()
     if first is None:
-        return merge(rows, folder).read()
+        return merge(rows.limit(0), folder)
     for start, end in pairwise([first - 1, *sorted({last + 1 for last in lasts})]):
-        table = merge(rows.where((received_at >= from_epoch(start)) & (received_at < from_epoch(end))), folder)
-        filesystem.touch(spark, f"{folder}/_progress/{min(end, lasts[-1])}")
-    return table.read()
+        batch = tagged.where((received_at >= from_epoch(start)) & (received_at < from_epoch(end)))
+        merged = merge(batch.select(*rows.columns), folder)
+        progress.upsert(batch.select("file", F.lit(end).cast("long").alias("merged_before")).distinct())
+    return merged
 
 
-def merge_file_status(records: DataFrame, folder: str) -> KeyedTable:
-    """Merge run records into ``{folder}/status``, which holds one row per file and stage.
+def merge_file_status(records: DataFrame, folder: str) -> DataFrame:
+    """Merge run records into ``{folder}/status``, which holds one row per file and stage, and return its rows.
 
-    Attempts could not be counted from that table alone, since a record may come again in any later
-    batch. Records are therefore also kept in ``{folder}/history``, from which the rows of the batch's
-    files, and only those, are worked out anew.
+    A record may come again in any later batch, so attempts cannot simply be added up. But a copy has its
+    original's ``received_at``. Records are therefore kept in ``{folder}/history`` by week of arrival, and a
+    status row keeps its counts by week. A batch reads and recounts only the weeks that it touches.
     """
     spark, history_dir = records.sparkSession, f"{folder}/history"
-    records.write.mode("append").parquet(history_dir)
-    history = spark.read.schema(records.schema).parquet(filesystem.escape_glob(history_dir))
-    touched = records.select(*FILE_KEY).distinct()
-    changes = current_status(attach(history, touched, FILE_KEY, spread_by=["run_id"], how="left_semi"))
-    table = KeyedTable(spark, f"{folder}/status", changes.schema, FILE_KEY)
-    table.upsert(changes)
-    return table
-
-
-def merge_pose_edits(edits: DataFrame, folder: str) -> KeyedTable:
+    arrived = records.withColumn("week", period_index(F.col("received_at"), HISTORY_PERIOD_SECONDS))
+    weeks = [row.week for row in arrived.select("week").distinct().collect()]
+
+    def history() -> DataFrame:
+        stored = spark.read.schema(arrived.schema).parquet(filesystem.escape_glob(history_dir))
+        return stored.where(F.col("week").isin(weeks))
+
+    unseen = arrived.distinct()
+    if filesystem.exists(spark, history_dir):
+        unseen = unseen.join(history(), ["run_id", *FILE_KEY], "left_anti")
+    unseen.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(history_dir)
+
+    touched = attach(history(), records.select(*FILE_KEY).distinct(), FILE_KEY, spread_by=["run_id"], how="left_semi")
+    recounted = current_status(touched, "week")
+    table = KeyedTable(spark, f"{folder}/status", _across_weeks(recounted).schema, FILE_KEY)
+    known = table.lookup(records).drop("n_attempts", "n_failed").select("*", F.inline("weeks")).drop("weeks")
+    table.upsert(_across_weeks(recounted.unionByName(known)))
+    return table.read().drop("weeks")
+
+
+def _across_weeks(weekly: DataFrame) -> DataFrame:
+    """Status rows from rows per week. A week's counts only grow, so of two versions the greater is the newer."""
+    counts, newest = ["n_attempts", "n_failed"], F.struct("logged_at", "run_id", "status", "error_message")
+    weeks = weekly.groupBy(*FILE_KEY, "week").agg(F.max(newest).alias("last"), *[F.max(n).alias(n) for n in counts])
+    files = weeks.groupBy(*FILE_KEY).agg(
+        F.max("last").alias("last"),
+        *[F.sum(n).alias(n) for n in counts],
+        F.collect_list(F.struct("week", *counts)).alias("weeks"),
+    )
+    last = ["last.run_id", "last.status", "last.error_message", "last.logged_at"]
+    return files.select(*FILE_KEY, *last, *counts, "weeks")
+
+
+def merge_pose_edits(edits: DataFrame, folder: str) -> DataFrame:
     """Merge slider edits into ``{folder}/settings``, and set unusable ones aside in ``{folder}/quarantine``."""
     spark = edits.sparkSession
     rejected = rejected_edits(edits).distinct()
@@ -73,7 +107,7 @@ def merge_pose_edits(edits: DataFrame, folder: str) -> KeyedTable:
     arrived = latest_settings(edits)
     table = KeyedTable(spark, f"{folder}/settings", arrived.schema, SETTING_KEY)
     table.upsert(latest_settings(arrived.unionByName(table.lookup(arrived))))
-    return table
+    return table.read()
 
 
 def preprocess_pending(

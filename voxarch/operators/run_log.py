@@ -113,21 +113,19 @@ def distinct_files_estimate(log: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def current_status(log: DataFrame) -> DataFrame:
-    """Per file and stage, its newest record and how often it was tried and failed."""
-    fields = ["logged_at", "run_id", "status", "error_message"]
+def current_status(log: DataFrame, *also_by: str) -> DataFrame:
+    """Per file and stage, and any further columns, its newest record and how often it was tried and failed."""
+    key, fields = [*FILE_KEY, *also_by], ["logged_at", "run_id", "status", "error_message"]
     return (
-        log.select(*FILE_KEY, *fields)
+        log.select(*key, *fields)
         .distinct()
-        .groupBy(*FILE_KEY)
+        .groupBy(*key)
         .agg(
             F.max(F.struct(*fields)).alias("last"),
             F.count("*").alias("n_attempts"),
             F.count_if(F.col("status") == FAILED).alias("n_failed"),
         )
-        .select(
-            *FILE_KEY, "last.run_id", "last.status", "last.error_message", "last.logged_at", "n_attempts", "n_failed"
-        )
+        .select(*key, "last.run_id", "last.status", "last.error_message", "last.logged_at", "n_attempts", "n_failed")
     )
 
 

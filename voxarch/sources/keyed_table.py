@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts, for clusters without a transactional table format."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,12 +15,14 @@ from voxarch.sources import filesystem
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as numbered folders ``version=N/kind=changes|full``.
+    """One row per key, stored as numbered folders ``version=N/kind=changes|since_M|full``.
 
     An upsert writes only the changed rows, so it costs what the batch costs, and readers take each
     key from its highest version. A version counts once Spark has marked its folder as complete, so
-    a stopped write is invisible and the next one replaces it. Every ``compact_after`` versions the
-    whole table is written out, and older folders are no longer read. One job may write at a time.
+    a stopped write is invisible and the next one replaces it. Once ``compact_after`` versions are in
+    use, the newest are merged into one that stands for all since version M. An older version joins
+    in only if it is no larger than the newer ones together, so small changes never rewrite a large
+    table, and a row is rewritten a logarithmic number of times. One job may write at a time.
     """
 
     spark: SparkSession
@@ -48,18 +51,33 @@ class KeyedTable:
         version = max(live, default=0) + 1
         rows, kind = changes.select(*self.schema.names), "changes"
         if len(live) >= self.compact_after:
-            stacked = rows.withColumn("version", F.lit(version)).unionByName(self._stored(live))
-            rows, kind = self._newest(stacked), "full"
+            merged = self._worth_merging(live)
+            stacked = rows.withColumn("version", F.lit(version)).unionByName(self._stored(merged))
+            untouched = live.keys() - merged.keys()
+            rows, kind = self._newest(stacked), f"since_{max(untouched) + 1}" if untouched else "full"
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/version={version}/kind={kind}")
 
+    def _worth_merging(self, live: dict[int, str]) -> dict[int, str]:
+        """The versions from the oldest one that the newer ones together outweigh, and at least the newest."""
+        first, newer_bytes = max(live), 0
+        for version in sorted(live, reverse=True):
+            size = filesystem.total_bytes(self.spark, f"{self.folder}/version={version}/kind={live[version]}")
+            first = version if size <= newer_bytes else first
+            newer_bytes += size
+        return {version: kind for version, kind in live.items() if version >= first}
+
     def _live_versions(self) -> dict[int, str]:
-        """The kind of each committed version, from the last full one onwards."""
+        """The kind of each committed version that no later one stands for."""
         markers = filesystem.matching(self.spark, f"{filesystem.escape_glob(self.folder)}/version=*/*/_SUCCESS")
         found = (re.search(r"version=(\d+)/kind=(\w+)/_SUCCESS$", marker) for marker in markers)
         kinds = {int(match[1]): match[2] for match in found}
-        start = max((version for version, kind in kinds.items() if kind == "full"), default=0)
-        return {version: kind for version, kind in kinds.items() if version >= start}
+        live, covered_from = {}, math.inf
+        for version, kind in sorted(kinds.items(), reverse=True):
+            if version < covered_from:
+                live[version] = kind
+                covered_from = int({"changes": version, "full": 0}.get(kind, kind.removeprefix("since_")))
+        return live
 
     def _stored(self, versions: dict[int, str]) -> DataFrame:
         if not versions:
