@@ -2,17 +2,21 @@
 
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from tests import awkward
-from tests.builders import write_archive
+from tests.builders import file_rows, nifti, write_archive
 from tests.compare import assert_same, physical_plan
+from voxarch.jobs.ingest import ingest_volumes
+from voxarch.operators import joins
 from voxarch.sources import scratch, tables
 from voxarch.sources.keyed_table import KeyedTable
-from voxarch.sources.named_files import sink_named_files
+from voxarch.sources.named_files import sink_named_files, write_named_files
 
 
 def named(spark, *names):
@@ -39,6 +43,19 @@ def test_a_task_that_dies_halfway_and_is_retried_leaves_each_file_once(spark, tm
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == dict.fromkeys("abcde", b"data")
 
 
+def test_a_file_whose_last_part_never_comes_does_not_appear(spark, tmp_path):
+    def stop_within_the_second_file(batches):
+        yield next(batches)
+        raise ConnectionError("stopped for the test")
+
+    parts = named(spark, *"aab").coalesce(1)
+    with pytest.raises(PythonException, match="stopped for the test"):
+        write_named_files(parts.mapInArrow(stop_within_the_second_file, parts.schema), str(tmp_path), in_parts=True)
+    assert not (tmp_path / "b").exists()
+    assert_same(write_named_files(parts, str(tmp_path), in_parts=True), [("a",), ("b",)])
+    assert (tmp_path / "a").read_bytes() == b"datadata"
+
+
 @pytest.mark.parametrize("name", ["../escaped", "a/b", "", None])
 def test_a_name_may_not_leave_the_folder(spark, tmp_path, name):
     with pytest.raises(PythonException, match="does not name a file"):
@@ -68,6 +85,38 @@ def test_upserts_replace_by_key_before_and_after_compaction(spark, table):
     assert not any("version=1/" in path for path in table.read().inputFiles())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table):
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for n in range(6):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"{n % 4} AS key", f"'change {n}' AS value"))
+    versions = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert "version=1" in versions and len(versions) <= table.compact_after
+    assert_same(table.read().where("value LIKE 'change%'"), [(n % 4, f"change {n}") for n in range(2, 6)])
+
+
+def test_a_uniform_volume_is_stored_in_row_groups_that_are_small_when_decoded(spark, tmp_path):
+    files = file_rows({"air.nii.gz": nifti(np.zeros((512, 512, 40), np.uint8), "u1")})
+    data_dir = write_archive(tmp_path, study_files=files)
+    ingest_volumes(tables.read_table(spark, data_dir, "study_files"), tmp_path / "out")
+    (stored,) = (pq.read_metadata(path) for path in tmp_path.glob("out/*/*.parquet"))
+    assert [stored.row_group(n).num_rows for n in range(stored.num_row_groups)] == [8, 8, 4]
+
+
+def test_facts_are_measured_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    assert joins.fits_broadcast(spark.range(100).selectExpr("id", "string(NULL) AS path"))
+    assert not joins.fits_broadcast(spark.range(2).selectExpr("array(struct(repeat('x', 6000) AS path)) AS paths"))
+
+
+def test_a_flood_of_repeated_keys_is_still_dropped_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rows = [(f"patient {n:08}", 0, [1, 1, 1], [0.0] * 16, [float(n)]) for n in range(5000)]
+    monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10 * len(rows))
+    slabs = tables.read_slabs(spark, write_archive(tmp_path, volume_slabs=rows * 2))
+    assert_same(slabs, rows)
+    assert "hashpartitioning" not in physical_plan(slabs)
+
+
 def test_a_stopped_upsert_is_invisible_and_the_next_one_replaces_it(spark, table):
     table.upsert(spark.createDataFrame([(1, "kept")], table.schema))
     unmarked = spark.createDataFrame([(1, "torn"), (2, "torn")], table.schema).write

@@ -1,5 +1,6 @@
 """Before a run, check every expected file and prefix against the storage inventory."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from voxarch.jobs.command import arguments, command_session
 from voxarch.operators.storage import audit_paths
 from voxarch.sources.filesystem import require_apart
+from voxarch.sources.inventory import list_store
 from voxarch.sources.tables import read_table, write_table
 
 
@@ -17,12 +19,17 @@ def run_preflight(manifest: DataFrame, listing: DataFrame, report_dir: str) -> t
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Exits with status 2 if any check fails, so that a scheduler can hold the run back."""
-    data_dir, report_dir = arguments("preflight", argv, "data_dir", "report_dir")
+    """Exits with status 2 if any check fails, so that a scheduler can hold the run back.
+
+    A third argument names a store, which is then listed afresh in place of the archive's ``object_listing``.
+    """
+    argv = sys.argv[1:] if argv is None else argv
+    optional = ["store_dir"] if len(argv) > 2 else []
+    data_dir, report_dir, *store = arguments("preflight", argv, "data_dir", "report_dir", *optional)
     with command_session("preflight") as spark:
-        require_apart(spark, report_dir, data_dir)
-        manifest = read_table(spark, data_dir, "path_manifest")
-        report, passed = run_preflight(manifest, read_table(spark, data_dir, "object_listing"), report_dir)
+        require_apart(spark, report_dir, data_dir, *store)
+        listing = list_store(spark, *store) if store else read_table(spark, data_dir, "object_listing")
+        report, passed = run_preflight(read_table(spark, data_dir, "path_manifest"), listing, report_dir)
         for level, count in report.groupBy("level").count().orderBy("level").collect():
             print(f"{level}: {count} checks")
     print("preflight passed" if passed else f"preflight failed, see {report_dir}")

@@ -11,27 +11,33 @@ from voxarch.sources.folders import scan_binary_files
 
 
 def preprocess_job(
-    spark: SparkSession, input_dir: str, output_dir: str, process: Callable[[bytes], str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    process: Callable[[bytes], str] | None = None,
+    *,
+    trust_listing: bool = False,
 ) -> DataFrame:
     """Replace ``output_dir`` with a record for each file directly in ``input_dir``.
 
     ``process`` turns a file's bytes into its ``processed_info``. A file on which it raises is logged
-    and recorded as failed. The default only reports sizes, which the listing gives without a read.
+    and recorded as failed. The default reads each file and reports its size. With ``trust_listing`` it
+    takes the listed size instead and opens no file, so an unreadable one goes unnoticed.
     """
     require_apart(spark, output_dir, input_dir)
-    return preprocess_scanned(scan_binary_files(spark, input_dir), output_dir, process)
+    return preprocess_scanned(scan_binary_files(spark, input_dir), output_dir, process, trust_listing)
 
 
-def preprocess_scanned(files: DataFrame, output_dir: str, process: Callable[[bytes], str] | None) -> DataFrame:
+def preprocess_scanned(
+    files: DataFrame, output_dir: str, process: Callable[[bytes], str] | None, trust_listing: bool = False
+) -> DataFrame:
     """The job for a folder that has been listed already.
 
     A scan has a task for every few dozen files. Their records are brought together, or the output would
     be nearly as many tiny files as the input.
     """
-    if process is not None:
-        return publish_records(preprocess_files(files, process).hint("rebalance"), output_dir)
-    n_tasks = files.sparkSession.sparkContext.defaultParallelism
-    return publish_records(preprocess_files(files, size_col="length").coalesce(n_tasks), output_dir)
+    records = preprocess_files(files, process, size_col="length" if trust_listing else None)
+    return publish_records(records.hint("rebalance"), output_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

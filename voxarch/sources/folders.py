@@ -1,14 +1,23 @@
 """Folders of image files, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.functions.paths import uri_key
 from voxarch.sources import filesystem
+from voxarch.sources.inventory import list_files
 
 # Hadoop's usual local file system looks for a checksum file beside each file, and fails on a name with a colon.
 _PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Paths are not patterns, and a subfolder named like ``week=12`` is not a partition.
+_PLAIN_PATHS = {"__globPaths__": "false", "recursiveFileLookup": "true"}
+
 
 def scan_binary_files(
     spark: SparkSession, folder: str, *, glob: str = "*", recursive: bool = False
@@ -19,11 +28,9 @@ def scan_binary_files(
     listing, so other files are never opened, and no file is opened unless ``content`` is used.
     """
     root = filesystem.qualify(spark, folder)
-    # Always look recursively: otherwise a subfolder named like ``week=12`` passes for a partition
-    # and hides the files beside it.
-    files = spark.read.options(**_PLAIN_LOCAL_FILES).load(
-        filesystem.escape_glob(root), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
-    )
+    paths = [root] if recursive else _without_subfolders(root)
+    with _few_listing_tasks(spark):
+        files = spark.read.options(**_PLAIN_LOCAL_FILES, **_PLAIN_PATHS).load(paths, "binaryFile", pathGlobFilter=glob)
     root_depth = len([name for name in filesystem.split_uri(root).path.split("/") if name])
     visible = "[^_./][^/]*"
     subfolders = f"(?:{visible}/)*" if recursive else ""
@@ -31,6 +38,33 @@ def scan_binary_files(
     return files.where(uri_key(F.col("_metadata.file_path")).rlike(wanted))
 
 
+def _without_subfolders(root: str) -> list[str]:
+    """Paths that lead Spark to a folder's own files. Given the folder, it would list everything below it."""
+    try:
+        store, path = filesystem.connect(filesystem.split_uri(root))
+        entries = store.get_file_info(FileSelector(path))
+    except (pa.ArrowException, OSError):
+        # Spark may reach what Arrow cannot, and otherwise reports the error itself.
+        return [root]
+    if all(entry.type == FileType.File for entry in entries):
+        return [root]
+    return [f"{root}/{entry.base_name}" for entry in entries if entry.is_file and entry.base_name[0] not in "_."]
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task for each path that it is given, up to ten thousand."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    unset = spark.conf.get(setting, None) is None
+    if unset:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(setting)
+
+
 def relative_to(spark: SparkSession, folder: str, path: Column) -> Column:
     """A path reported by :func:`scan_binary_files`, without the folder that was scanned."""
     root = filesystem.qualify(spark, folder).rstrip("/") + "/"
@@ -46,3 +80,9 @@ def scan_file_table(spark: SparkSession, folder: str, *, glob: str = "*") -> Dat
         "length",
         "content",
     )
+
+
+def scan_with_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`scan_file_table` and the empty files that Spark's scan skips, for jobs that account for every file."""
+    empty = list_files(spark, folder).where(F.col("length") == 0).withColumn("content", F.lit(b""))
+    return scan_file_table(spark, folder).union(empty)

@@ -3,15 +3,19 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import ExitStack, contextmanager, suppress
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.functions.paths import file_name
 from voxarch.sources.filesystem import connect, qualify, split_uri
 from voxarch.sources.folders import scan_binary_files
+from voxarch.sources.scratch import checkpoint
+
+_READ_BATCH_BYTES = 8 << 20
 
 
 def _check_name(name: str | None, subfolders: bool) -> None:
@@ -20,12 +24,24 @@ def _check_name(name: str | None, subfolders: bool) -> None:
         raise ValueError(f"{name!r} does not name a file in the output folder")
 
 
-def sink_named_files(files: DataFrame, folder: str, *, subfolders: bool = False) -> int:
-    """Write each row's ``content`` to ``{folder}/{file_name}`` and return the number of files.
+@contextmanager
+def _published(store: FileSystem, draft: str, root: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream into a draft that gets its name only if the block ends without an error."""
+    with store.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    if "/" in name:
+        store.create_dir(f"{root}/{posixpath.dirname(name)}")
+    store.move(draft, f"{root}/{name}")
+
+
+def write_named_files(files: DataFrame, folder: str, *, subfolders: bool = False, in_parts: bool = False) -> DataFrame:
+    """Write each row's ``content`` to ``{folder}/{file_name}``, and return the rows without their contents.
 
     Executors write under a private name in a hidden staging folder and then rename, so a file is
     whole or absent however often a task or the job is repeated. Other files in the folder are left
-    alone. A name that would leave the folder fails the job, and so does a name used twice.
+    alone, and a row without content writes nothing. A name that would leave the folder fails the job,
+    and so does a name used twice. With ``in_parts``, consecutive rows of a partition that share a name
+    make one file, and only the first is returned.
     """
     target = split_uri(qualify(files.sparkSession, folder))
     store, root = connect(target)
@@ -33,28 +49,54 @@ def sink_named_files(files: DataFrame, folder: str, *, subfolders: bool = False)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_store, _ = connect(target)
-        draft = f"{staging}/{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                _check_name(name, subfolders)
-                with task_store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if "/" in name:
-                    task_store.create_dir(f"{root}/{posixpath.dirname(name)}")
-                task_store.move(draft, f"{root}/{name}")
-            yield batch.select(["file_name"])
+        draft, open_name = f"{staging}/{uuid.uuid4().hex}", None
+        with ExitStack() as open_file:
+            for batch in batches:
+                firsts = []
+                for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                    firsts.append(not (in_parts and open_name and name == open_name))
+                    if content.is_valid:
+                        if firsts[-1]:
+                            _check_name(name, subfolders)
+                            open_file.close()
+                            stream, open_name = open_file.enter_context(_published(task_store, draft, root, name)), name
+                        stream.write(content.as_buffer())
+                yield batch.drop_columns(["content"]).filter(firsts)
 
     store.create_dir(staging)
     try:
-        written = files.select("file_name", "content").mapInArrow(write, "file_name string")
-        repeated = F.when(F.col("count") > 1, F.col("file_name"))
-        n_files, clash = written.groupBy("file_name").count().agg(F.count("*"), F.min(repeated)).first()
+        written = checkpoint(files.mapInArrow(write, files.drop("content").schema))
     finally:
         with suppress(OSError):
             store.delete_dir(staging)
+    clash = written.groupBy("file_name").count().where(F.col("count") > 1).agg(F.min("file_name")).first()[0]
     if clash is not None:
         raise ValueError(f"several rows are named {clash!r}")
-    return n_files
+    return written
+
+
+def sink_named_files(files: DataFrame, folder: str, *, subfolders: bool = False) -> int:
+    """Like :func:`write_named_files`, but returns just the number of files."""
+    return write_named_files(files.select("file_name", "content"), folder, subfolders=subfolders).count()
+
+
+def read_named_files(names: DataFrame, folder: str) -> DataFrame:
+    """Add to each row the ``content`` of ``{folder}/{file_name}``. Nothing is listed, so no name is hidden."""
+    location = split_uri(qualify(names.sparkSession, folder))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = connect(location)
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, name in enumerate(batch["file_name"].to_pylist(), 1):
+                with store.open_input_file(f"{root}/{name}") as file:
+                    contents.append(file.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _READ_BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    return names.mapInArrow(read, names.withColumn("content", F.lit(None).cast("binary")).schema)
 
 
 def scan_text_artifacts(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
