@@ -2,12 +2,12 @@
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tests.builders import read_rows
+from tests.builders import file_rows, read_rows, write_archive
 from tests.compare import assert_same
 from voxarch.operators.guarded import batch_inference, report_failure, safe_map
-from voxarch.plans.images import character_counts
+from voxarch.plans.images import character_counts, model_version_comparison
 
 RESULT = StructField("result", LongType())
 
@@ -26,6 +26,28 @@ def test_errors_and_results_of_the_wrong_type_fail_only_their_row(spark):
     assert [row.error_message for row in rows[:3]] == [None, "KeyError", "bad ? byte"]
 
 
+@pytest.mark.parametrize(
+    ("kind", "fitting", "lossy"),
+    [
+        ("long", 2.0, 0.7),
+        ("array<string>", ("abc",), "abc"),
+        ("struct<counts: array<int>>", {"counts": [1, None]}, {"counts": [1.5]}),
+        ("struct<a: int>", {}, {"b": 1}),
+    ],
+)
+def test_a_result_that_would_lose_something_in_conversion_fails(spark, kind, fitting, lossy):
+    field = StructType.fromDDL(f"result {kind}")[0]
+    rows = safe_map(spark.range(2, numPartitions=1), lambda n: [fitting, lossy][n], "id", ["id"], field).collect()
+    assert [row.status for row in rows] == ["SUCCESS", "FAILED"]
+
+
+def test_any_number_of_model_versions_can_be_compared(spark, tmp_path):
+    releases = [(n, "bytes", n - 10.5, [0.0] * 16, 0.5) for n in range(65)]
+    data_dir = write_archive(tmp_path, raw_images=file_rows({"a": b"abc"}), model_weights=releases)
+    pairs = model_version_comparison(spark, data_dir).collect()
+    assert len(pairs) == 65 * 64 // 2 and sum(pair.n_new_only for pair in pairs) == 11 * 54
+
+
 def test_every_row_may_fail(spark):
     assert safe_map(spark.range(5), lambda n: n / 0, "id", ["id"], RESULT).where("status = 'FAILED'").count() == 5
 

@@ -99,7 +99,7 @@ def volume_anomaly_scores(slabs: DataFrame, patients: DataFrame) -> DataFrame:
     scored = compared.select(
         "patient_id",
         "clinic.site",
-        F.round(norm([F.col(trait) for trait in TRAITS]), 2).alias("anomaly_score"),
+        norm([F.col(trait) for trait in TRAITS]).alias("anomaly_score"),
         top["trait"].alias("top_trait"),
         top["deviation"].alias("top_deviation"),
     )

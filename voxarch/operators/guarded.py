@@ -1,9 +1,11 @@
 """Run a user's own code or model over a table so that an error fails one row, not the job."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime, time
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -103,6 +105,30 @@ def _predict(model: Model, columns: list[pa.Array]) -> list[Any]:
     return _predict(model, [c[:half] for c in columns]) + _predict(model, [c[half:] for c in columns])
 
 
+def _require_lossless(value: Any, kind: pa.DataType) -> None:
+    """Refuse what Arrow would convert silently, but only by cutting it off or taking it apart."""
+    if value is None:
+        return
+    if pa.types.is_integer(kind) and value != int(value):
+        raise TypeError(f"{value!r} is not a whole number")
+    if pa.types.is_date(kind) and isinstance(value, datetime) and value.time() != time():
+        raise TypeError(f"{value!r} is not a whole day")
+    if pa.types.is_list(kind):
+        if isinstance(value, (str, bytes, bytearray, Mapping)):
+            raise TypeError(f"a {type(value).__name__} is not a list")
+        all_whole = isinstance(value, np.ndarray) and value.dtype.kind in "iu"
+        if not all_whole and not pa.types.is_floating(kind.value_type):
+            for item in value:
+                _require_lossless(item, kind.value_type)
+    if pa.types.is_map(kind):
+        for key, item in dict(value).items():
+            _require_lossless(key, kind.key_type)
+            _require_lossless(item, kind.item_type)
+    if pa.types.is_struct(kind):
+        for name, item in value.items() if isinstance(value, Mapping) else enumerate(value):
+            _require_lossless(item, kind.field(name).type)
+
+
 def _run_guarded(
     rows: DataFrame,
     start: Callable[[], Callable[[list[pa.Array]], list[Any]]],
@@ -117,7 +143,9 @@ def _run_guarded(
     types = [rows.schema[key].dataType, result_field.dataType, StringType()]
 
     def to_arrow(outcomes: list[Any]) -> pa.Array:
-        return pa.array([on_failure if isinstance(o, Exception) else o for o in outcomes], result_type)
+        values = [on_failure if isinstance(outcome, Exception) else outcome for outcome in outcomes]
+        _require_lossless(values, pa.list_(result_type))
+        return pa.array(values, result_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evaluate = start()

@@ -1,20 +1,32 @@
 """Ranking within groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxarch.operators.joins import salted_join
+from voxarch.operators.joins import attach, salted_join
+from voxarch.sources.scratch import checkpoint
 
 
-def rank_descending(rows: DataFrame, group: str, score: str, name: str) -> DataFrame:
-    """Add ``name``: one plus the number of the group's rows with a higher score.
+def with_total_above(levels: DataFrame, group: Sequence[str], score: str, amount: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the group's rows with a higher score. Scores must be distinct.
 
-    Only the distinct scores are sorted, never the rows, so give it a count or a coarse score. A null
-    group is a group like any other.
+    No group is sorted whole. Scores fall into bands of a tenth of a percent, each band is sorted by its exact
+    scores, and only the bands' totals are added up across a group. A null group is a group like any other.
     """
-    keyed = rows.withColumn("_level", F.struct(group, score))
-    levels = keyed.groupBy("_level").count()
-    higher = Window.partitionBy(f"_level.{group}").orderBy(F.desc(f"_level.{score}"))
-    n_higher = F.sum("count").over(higher) - F.col("count")
-    ranks = levels.select("_level", (n_higher + 1).cast("int").alias(name))
-    return salted_join(keyed, ranks, ["_level"], rows.columns).drop("_level")
+    band = F.floor(F.signum(score) * F.log1p(F.abs(score)) * 1000)
+    banded = checkpoint(levels.withColumn("_band", F.struct(*group, band.alias("number"))))
+    higher_bands = Window.partitionBy(*[f"_band.{column}" for column in group]).orderBy(F.desc("_band.number"))
+    totals = banded.groupBy("_band").agg(F.sum(amount).alias("total"))
+    totals = totals.select("_band", (F.sum("total").over(higher_bands) - F.col("total")).alias(name))
+    in_band = F.sum(amount).over(Window.partitionBy("_band").orderBy(F.desc(score))) - amount
+    return attach(banded, totals, ["_band"]).withColumn(name, F.col(name) + in_band).drop("_band")
+
+
+def rank_descending(rows: DataFrame, group: str, score: str, name: str) -> DataFrame:
+    """Add ``name``: one plus the number of the group's rows with a higher score. Ties are counted, never sorted."""
+    levels = with_total_above(rows.groupBy(group, score).count(), [group], score, F.col("count"), name)
+    level = F.struct(group, score).alias("_level")
+    ranks = levels.select(level, (F.col(name) + 1).cast("int").alias(name))
+    return salted_join(rows.select("*", level), ranks, ["_level"], rows.columns).drop("_level")

@@ -1,6 +1,5 @@
 """Scoring files and volumes with the released linear models, which read 16-bin histograms."""
 
-import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,9 +19,6 @@ N_BINS = 16
 FIRST_BIN_START = -1024
 BIN_WIDTH = 256
 
-# Versions are compared in pairs and shipped to every task. Beyond this, the caller must choose.
-MAX_COMPARED_VERSIONS = 64
-
 
 class LinearModel(NamedTuple):
     """A row of ``model_weights``. A score of at least ``cutoff`` is a detection."""
@@ -33,25 +29,17 @@ class LinearModel(NamedTuple):
     cutoff: float
 
 
-def _newest_models(releases: DataFrame, input_kind: str, count: int) -> list[LinearModel]:
-    rows = releases.where(F.col("input_kind") == input_kind).orderBy(F.desc("model_id"))
-    models = [LinearModel(*row) for row in rows.select(*LinearModel._fields).take(count)]
-    if not models:
+def all_models(releases: DataFrame, input_kind: str) -> list[LinearModel]:
+    """Every release for ``bytes`` or ``voxels``, oldest first. Releases do not grow with the archive."""
+    rows = releases.where(F.col("input_kind") == input_kind).select(*LinearModel._fields).collect()
+    if not rows:
         raise ValueError(f"no model has been released for {input_kind}")
-    return models
+    return sorted(LinearModel(*row) for row in rows)
 
 
 def newest_model(releases: DataFrame, input_kind: str) -> LinearModel:
-    """The latest release for ``bytes`` or ``voxels``."""
-    return _newest_models(releases, input_kind, 1)[0]
-
-
-def all_models(releases: DataFrame, input_kind: str) -> list[LinearModel]:
-    """Every release for an input kind, oldest first."""
-    models = _newest_models(releases, input_kind, MAX_COMPARED_VERSIONS + 1)
-    if len(models) > MAX_COMPARED_VERSIONS:
-        raise ValueError(f"more than {MAX_COMPARED_VERSIONS} versions: filter the releases first")
-    return models[::-1]
+    """The latest release for an input kind."""
+    return all_models(releases, input_kind)[-1]
 
 
 def _byte_scores(files: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
@@ -95,14 +83,14 @@ def score_files(files: DataFrame, model: LinearModel) -> DataFrame:
 def compare_models(files: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """For each older and newer model, on how many non-empty files their verdicts agree and differ."""
     scored = _byte_scores(files.where(F.octet_length("content") > 0), models)
-    pairs = F.lit([list(pair) for pair in itertools.combinations(range(len(models)), 2)]).cast("array<array<int>>")
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
     cutoffs = F.lit([model.cutoff for model in models])
 
-    scores, old, new = F.col("scores"), F.col("pair")[0], F.col("pair")[1]
+    scores, old, new = F.col("scores"), F.col("old"), F.col("new")
     by_old, by_new = scores[old] >= cutoffs[old], scores[new] >= cutoffs[new]
     return (
-        scored.withColumn("pair", F.explode(pairs))
+        scored.withColumn("new", F.explode(F.lit(list(range(1, len(models)))).cast("array<int>")))
+        .withColumn("old", F.explode(F.sequence(F.lit(0), new - 1)))
         .groupBy(ids[old].alias("old_model_id"), ids[new].alias("new_model_id"))
         .agg(
             F.count_if(by_old & by_new).alias("n_both"),
@@ -114,26 +102,34 @@ def compare_models(files: DataFrame, models: Sequence[LinearModel]) -> DataFrame
     )
 
 
-def intensity_features(decoded: DataFrame) -> DataFrame:
-    """Per decoded volume file, ``features``: the share of its finite voxels in each intensity bin.
-
-    A file that could not be decoded keeps its failure, and one without a finite voxel fails here.
-    """
+def intensity_shares(slabs: DataFrame, *key: str) -> DataFrame:
+    """Per key, ``features``: the share of its finite voxels in each intensity bin, or null if it has none."""
     value = F.col("value")
     position = F.least(F.greatest((value - FIRST_BIN_START) / BIN_WIDTH, F.lit(0)), F.lit(N_BINS - 1))
     counts = (
-        decoded.select("file_path", "error_message", F.explode_outer("voxels").alias("value"))
-        .groupBy("file_path", "error_message", F.when(is_finite(value), F.floor(position)).alias("bin"))
+        slabs.select(*key, F.explode_outer("voxels").alias("value"))
+        .groupBy(*key, F.when(is_finite(value), F.floor(position)).alias("bin"))
         .count()
     )
     n_finite = F.sum(F.when(F.col("bin").isNotNull(), F.col("count")))
     shares = [F.sum(F.when(F.col("bin") == n, F.col("count")).otherwise(0)) / n_finite for n in range(N_BINS)]
-    error = F.coalesce(F.max("error_message"), F.when(n_finite.isNull(), "the volume has no finite voxel"))
-    features = F.when(n_finite.isNotNull(), F.array(*shares))
-    return with_status(counts.groupBy("file_path").agg(features.alias("features"), error.alias("error_message")))
+    return counts.groupBy(*key).agg(F.when(n_finite.isNotNull(), F.array(*shares)).alias("features"))
+
+
+def intensity_features(decoded: DataFrame) -> DataFrame:
+    """Per decoded volume file, its :func:`intensity_shares`.
+
+    A file that could not be decoded keeps its failure, and one without a finite voxel fails here.
+    """
+    error = F.coalesce("error_message", F.when(F.col("features").isNull(), "the volume has no finite voxel"))
+    return with_status(intensity_shares(decoded, "file_path", "error_message").withColumn("error_message", error))
+
+
+def logit(model: LinearModel) -> Column:
+    """The model's weighted sum over a row's ``features``."""
+    return model.bias + total(weight * F.col("features")[n] for n, weight in enumerate(model.weights))
 
 
 def score_features(features: DataFrame, model: LinearModel) -> DataFrame:
     """Score the successful feature records. Failed ones pass through without a score."""
-    logit = model.bias + total(weight * F.col("features")[n] for n, weight in enumerate(model.weights))
-    return _verdicts(features, F.when(F.col("status") == SUCCESS, sigmoid(logit)), model)
+    return _verdicts(features, F.when(F.col("status") == SUCCESS, sigmoid(logit(model))), model)
