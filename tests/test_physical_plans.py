@@ -16,6 +16,15 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", 0)
 
 
+@pytest.fixture
+def whole_plan(spark, awkward_archive, monkeypatch):
+    """A report's plan together with those of the intermediate results that it stores on the way."""
+    plans, frame_type = [], type(spark.range(0))
+    store = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    return lambda report: physical_plan(report(spark, awkward_archive)) + "".join(plans)
+
+
 def shuffled_columns(plan: str) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", " ".join(re.findall(r"\) Exchange\nInput .*", plan))))
 
@@ -55,14 +64,28 @@ def test_row_wise_reports_neither_shuffle_nor_enter_python(spark, awkward_archiv
         alignment.jaw_region_crop,
     ],
 )
-def test_payloads_are_reduced_before_any_shuffle(spark, awkward_archive, report):
-    shuffled = shuffled_columns(physical_plan(report(spark, awkward_archive)))
+def test_payloads_are_reduced_before_any_shuffle(whole_plan, report):
+    shuffled = shuffled_columns(whole_plan(report))
     assert shuffled and shuffled.isdisjoint({"content", "voxels", "intensity", "points", "faces"})
 
 
 @pytest.mark.parametrize("report", [volumes.volume_geometry, volumes.volume_world_bounds, alignment.jaw_slice_contours])
-def test_geometry_reads_no_voxels(spark, awkward_archive, report):
-    assert "voxels" not in physical_plan(report(spark, awkward_archive))
+def test_geometry_reads_no_voxels(whole_plan, report):
+    assert "voxels" not in whole_plan(report)
+
+
+@pytest.mark.parametrize(
+    ("report", "column", "n_scans"),
+    [
+        (jaws.apply_jaw_poses, "new_value", 1),
+        (alignment.jaw_alignment_score, "new_value", 1),
+        (alignment.jaw_alignment_score, "voxels", 2),
+        (alignment.jaw_region_crop, "new_value", 1),
+        (volumes.hard_tissue_summary, "voxels", 2),
+    ],
+)
+def test_small_facts_are_computed_once(whole_plan, report, column, n_scans):
+    assert len(re.findall(rf"ReadSchema: .*\b{column}:", whole_plan(report))) == n_scans
 
 
 @pytest.mark.parametrize(
@@ -73,8 +96,8 @@ def test_geometry_reads_no_voxels(spark, awkward_archive, report):
         (studies.nifti_affine_catalog, "StringEndsWith(path,.nii.gz)"),
     ],
 )
-def test_filters_reach_the_scan(spark, awkward_archive, report, pushed):
-    assert pushed in physical_plan(report(spark, awkward_archive))
+def test_filters_reach_the_scan(whole_plan, report, pushed):
+    assert pushed in whole_plan(report)
 
 
 def test_a_large_mesh_and_slab_are_not_copied_for_each_of_their_elements(spark, tmp_path):

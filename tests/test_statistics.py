@@ -10,9 +10,12 @@ from tests import brute_force
 from tests.builders import read_rows, slab_rows, write_archive
 from tests.compare import assert_same
 from voxarch.operators import run_log
+from voxarch.operators import sites as site_operators
 from voxarch.operators.joins import salted_join
+from voxarch.operators.ranking import rank_descending
 from voxarch.operators.sites import site_intensity_quantiles
 from voxarch.plans import runs, sites
+from voxarch.sources.scratch import checkpoint
 from voxarch.sources.tables import read_table
 
 
@@ -37,6 +40,22 @@ def test_tissue_levels_break_ties_downwards_without_broadcasts(spark, tmp_path,
     assert_same(sites.site_tissue_levels(spark, data_dir), expected)
 
 
+def test_levels_of_continuous_values_are_exact_without_a_row_for_each_voxel(spark, tmp_path, monkeypatch):
+    rng, stored = np.random.default_rng(0), []
+    volume = rng.choice([-1000, 40, 800, 1650], (50, 50, 80)) + rng.normal(0, 200, (50, 50, 80))
+    data_dir = write_archive(tmp_path, volume_slabs=slab_rows("p", volume), patients=[])
+    monkeypatch.setattr(site_operators, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    assert_same(sites.site_tissue_levels(spark, data_dir), expected_levels(data_dir))
+    assert max(rows.count() for rows in stored if "total" in rows.columns) < volume.size / 20
+
+
+def test_ranks_follow_exact_scores_within_and_across_bands(spark):
+    ranks = {1e300: 1, 2.0000002: 2, 2.0000001: 4, 2.0: 5, 0.0: 6, -3.0: 7}
+    rows = [(None, score) for score in [*ranks, 2.0000002]] + [("other", 2.0)]
+    ranked = rank_descending(spark.createDataFrame(rows, "site string, score double"), "site", "score", "place")
+    assert_same(ranked, [(site, score, 1 if site else ranks[score]) for site, score in rows])
+
+
 def test_quantiles_are_voxel_values_within_a_thousandth_of_their_rank(spark, archive):
     values = brute_force.site_values(archive)
     rows = sites.site_intensity_quantiles(spark, archive).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxarch.functions import affine as A
 from voxarch.functions.numeric import all_of
 from voxarch.functions.rigid import AXES, identity_affine
-from voxarch.operators.joins import attach, fits_broadcast
+from voxarch.operators.joins import attach
 from voxarch.operators.meshes import (
     POINT_KEY,
     apply_jaw_poses,
@@ -34,14 +34,14 @@ from voxarch.operators.volumes import (
 BORDER_SLACK = 1e-9
 
 
-def with_voxel_frame(meshes: DataFrame, headers: DataFrame, few_volumes: bool | None = None) -> DataFrame:
+def with_voxel_frame(meshes: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the volume's ``shape`` and ``to_index``, which takes a stored point through its ``pose`` to an index.
 
     Meshes whose patient has no volume with an invertible affine are left out.
     """
     affine = F.col("affine")
     frames = headers.where(A.is_invertible(affine)).select("patient_id", "shape", A.invert(affine).alias("inverse"))
-    framed = attach(meshes, frames, ["patient_id"], fits=few_volumes)
+    framed = attach(meshes, frames, ["patient_id"])
     return framed.withColumn("to_index", A.compose(F.col("inverse"), F.col("pose"))).drop("inverse")
 
 
@@ -73,10 +73,9 @@ def _probe(meshes: DataFrame, headers: DataFrame, slabs: DataFrame, *keep: str)
     """Each point of meshes with a ``pose``, with the index and ``intensity`` of its nearest voxel.
 
     Points meet their strip in a join and index into it. Voxels never become rows, and only the strips
-    within a scan's bounding box are shuffled at all.
+    within a scan's bounding box are shuffled at all. Poses, frames and boxes are each computed once.
     """
-    few_volumes = fits_broadcast(headers)
-    meshes, to_index = with_voxel_frame(meshes, headers, few_volumes), F.col("to_index")
+    meshes, to_index = with_voxel_frame(meshes, headers), F.col("to_index")
 
     nearest = [F.floor(n + (0.5 + BORDER_SLACK)) for n in A.apply_affine(to_index, A.vector(*AXES))]
     inside = all_of(n.between(0, size - 1) for n, size in zip(A.vector(*INDEX), dimensions()))
@@ -94,14 +93,17 @@ def _probe(meshes: DataFrame, headers: DataFrame, slabs: DataFrame, *keep: str)
         .agg(F.array(*map(F.min, low)).alias("first"), F.array(*map(F.max, high)).alias("last"))
     )
     j_start, first, last = A.vector("j_start", "first", "last")
-    strips = explode_strips(attach(slabs, reach, ["patient_id"], spread_by=["k_start"], fits=few_volumes)).where(
+    strips = explode_strips(attach(slabs, reach, ["patient_id"], spread_by=["k_start"])).where(
         j_start.between(first[1] - STRIP_LINES, last[1] + 1) & F.col("k").between(first[2] - 1, last[2] + 1)
     )
     offset = (F.col("j") - j_start) * dimensions()[0] + F.col("i")
-    return probes.join(strips.hint("merge"), STRIP_KEY, "left").withColumn("intensity", F.get("voxels", offset))
+    # Points outside the volume get negative slices of their own, or all of a patient's would share one key.
+    joined = probes.withColumn("k", F.coalesce("k", (-1 - F.col("point_id")).cast("int")))
+    joined = joined.join(strips.hint("merge"), STRIP_KEY, "left")
+    return joined.withColumns({"k": F.when(F.col("k") >= 0, F.col("k")), "intensity": F.get("voxels", offset)})
 
 
-def voxels_in_boxes(slabs: DataFrame, boxes: DataFrame, margin: float, few_boxes: bool) -> DataFrame:
+def voxels_in_boxes(slabs: DataFrame, boxes: DataFrame, margin: float) -> DataFrame:
     """Each box's columns with every voxel of the same patient whose position ``(x, y, z)`` is in or near it.
 
     Strips that miss a box are dropped before their voxels become rows.
@@ -109,7 +111,7 @@ def voxels_in_boxes(slabs: DataFrame, boxes: DataFrame, margin: float, few_boxes
     affine, j_start, k = A.vector("affine", "j_start", "k")
     (low, high), reach = box_corners(), margin + BORDER_SLACK
     first, last = A.image_bounds(affine, [F.lit(0), j_start, k], [dimensions()[0] - 1, j_start + STRIP_LINES - 1, k])
-    strips = explode_strips(attach(slabs, boxes, ["patient_id"], spread_by=["k_start"], fits=few_boxes))
+    strips = explode_strips(attach(slabs, boxes, ["patient_id"], spread_by=["k_start"]))
     strips = strips.where(F.greatest(*A.subtract(first, high), *A.subtract(low, last)) <= reach)
 
     voxels = strip_voxels(strips).withColumns(dict(zip(AXES, A.apply_affine(affine, A.vector(*INDEX)))))
@@ -120,4 +122,4 @@ def voxels_in_boxes(slabs: DataFrame, boxes: DataFrame, margin: float, few_boxes
 def jaw_region_crop(meshes: DataFrame, poses: DataFrame, slabs: DataFrame, margin: float) -> DataFrame:
     """The voxels within ``margin`` millimetres of each posed jaw's bounding box along the world axes."""
     boxes = apply_jaw_poses(meshes, poses).groupBy(*JAW_KEY).agg(*box_of_points())
-    return voxels_in_boxes(slabs, boxes, margin, fits_broadcast(meshes)).select(*JAW_KEY, *INDEX, "intensity")
+    return voxels_in_boxes(slabs, boxes, margin).select(*JAW_KEY, *INDEX, "intensity")

@@ -5,7 +5,7 @@ Only finite voxels count. Volumes of unknown patients and of patients without a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.functions.numeric import is_finite
@@ -78,31 +78,63 @@ def site_tissue_levels(
 ) -> DataFrame:
     """Each site's typical intensity per tissue, by k-means on its voxels, for all sites at once.
 
-    Voxels are read once and counted by exact value. Scanners emit a few thousand distinct values, so
-    the iterations run on a small table and still lose nothing. Ties go to the lower level, and a
-    centre without voxels stays where it is.
+    The iterations run on a count and a sum for each whole intensity, a few thousand rows for each site. That
+    is exact while no border between two levels runs through a bin. If one does, which takes fractional
+    voxels, only such bins and their neighbours are read again by exact value, and the iterations are
+    repeated. Ties go to the lower level, and a centre without voxels stays where it is.
     """
-    counts = _finite_values(with_site(slabs, patients), "site").groupBy("site", "value").count()
-    counts = checkpoint(counts.select(F.struct("site").alias("clinic"), "value", "count"))
-    centres = [f"centre_{level}" for level in range(len(start))]
-    sizes = [f"size_{level}" for level in range(len(start))]
-
-    value, count = F.col("value"), F.col("count")
-    distances = F.array(*[F.abs(value - F.col(centre)) for centre in centres])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    updates = []
-    for level, (centre, size) in enumerate(zip(centres, sizes)):
-        weight = F.when(F.col("level") == level, count).otherwise(0)
-        mean = F.try_divide(F.sum(weight * value), F.sum(weight))
-        updates += [F.coalesce(mean, F.first(centre)).alias(centre), F.sum(weight).alias(size)]
-
-    state = counts.select("clinic").distinct().withColumns(dict(zip(centres, map(F.lit, start))))
-    few_sites = fits_broadcast(state)
+    voxels = _finite_values(with_site(slabs, patients), "site").withColumn("bin", F.rint("value"))
+    bins = checkpoint(_summed(voxels))
+    while True:
+        state = _k_means(bins, start, iterations)
+        crossed = state.select("clinic", F.explode("crossed").alias("bin"))
+        if crossed.isEmpty():
+            break
+        nearby = F.explode(F.array(*[F.col("bin") + shift for shift in (-1, 0, 1)]))
+        wanted, key = crossed.select("clinic", nearby.alias("bin")).distinct(), ["clinic", "bin"]
+        keyed = voxels.withColumn("clinic", F.struct("site"))
+        inside = attach(keyed, wanted, key, spread_by=["value"], how="left_semi")
+        bins = checkpoint(bins.join(wanted, key, "left_anti").unionByName(_summed(inside, "value")))
+
+    levels = F.posexplode(F.arrays_zip("centres", "sizes")).alias("tissue_level", "level")
+    rows = state.select("clinic.site", levels).select("site", "tissue_level", "level.*")
+    return rows.withColumnsRenamed({"centres": "centre", "sizes": "n_voxels"})
+
+
+def _summed(voxels: DataFrame, *finer: str) -> DataFrame:
+    """The count, total and extremes of the voxels by clinic and bin, and by any ``finer`` columns."""
+    sums = {"count": F.count("*"), "total": F.sum("value"), "lowest": F.min("value"), "highest": F.max("value")}
+    summed = voxels.groupBy("site", "bin", *finer).agg(*[column.alias(name) for name, column in sums.items()])
+    return summed.select(F.struct("site").alias("clinic"), "bin", *sums)
+
+
+def _k_means(bins: DataFrame, start: Sequence[float], iterations: int) -> DataFrame:
+    """Each clinic's ``centres`` and their ``sizes``, and the bins that a border has ``crossed`` on the way."""
+
+    def nearest(value: str) -> Column:
+        distances = F.array(*[F.abs(F.col(value) - F.col("centres")[level]) for level in range(len(start))])
+        return F.array_position(distances, F.array_min(distances)) - 1
+
+    def own_sum(level: int, column: str) -> Column:
+        return F.sum(F.when(F.col("level") == level, F.col(column)).otherwise(0))
+
+    sizes = [own_sum(level, "count") for level in range(len(start))]
+    centres = [
+        F.coalesce(F.try_divide(own_sum(level, "total"), size), F.first(F.col("centres")[level]))
+        for level, size in enumerate(sizes)
+    ]
+    split = F.collect_set(F.when(F.col("level") != nearest("highest"), F.col("bin")))
+    updates = [
+        F.array(*centres).alias("centres"),
+        F.array(*sizes).alias("sizes"),
+        F.array_union(F.first("crossed"), split).alias("crossed"),
+    ]
+
+    initial = {"centres": F.lit(list(map(float, start))), "crossed": F.array().cast("array<double>")}
+    state, level = bins.select("clinic").distinct().withColumns(initial), nearest("lowest")
+    largest_state = state.withColumn("crossed", F.array_repeat(F.lit(0.0), iterations * len(start)))
+    few_sites = fits_broadcast(largest_state)
     for _ in range(iterations):
-        current = state.select("clinic", *centres)
-        joined = attach(counts, current, ["clinic"], spread_by=["value"], fits=few_sites)
-        state = checkpoint(joined.withColumn("level", nearest).groupBy("clinic").agg(*updates))
-
-    levels = [F.struct(F.col(c).alias("centre"), F.col(n).alias("n_voxels")) for c, n in zip(centres, sizes)]
-    rows = state.select("clinic.site", F.posexplode(F.array(*levels)).alias("tissue_level", "level"))
-    return rows.select("site", "tissue_level", "level.*")
+        joined = attach(bins, state.select("clinic", *initial), ["clinic"], spread_by=["lowest"], fits=few_sites)
+        state = checkpoint(joined.withColumn("level", level).groupBy("clinic").agg(*updates))
+    return state

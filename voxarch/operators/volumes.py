@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from voxarch.functions import affine as A
 from voxarch.functions.numeric import finite_max, finite_min, int_div, is_finite, sigmoid
-from voxarch.operators.joins import attach
+from voxarch.operators.joins import attach, fits_broadcast
+from voxarch.sources.scratch import checkpoint
 
 INDEX = ("i", "j", "k")
 VOXEL_KEY = ["patient_id", *INDEX]
@@ -244,13 +245,14 @@ def slice_checksums(slabs: DataFrame) -> DataFrame:
 
 def hard_tissue_summary(slabs: DataFrame) -> DataFrame:
     """Amount, mean intensity and centre in patient space of each volume's hard tissue."""
+    ranges = checkpoint(finite_ranges(slabs))
     measured = (
-        explode_voxels(with_finite_range(slabs))
+        explode_voxels(attach(slabs, ranges, ["patient_id"], spread_by=["k_start"], fits=fits_broadcast(ranges)))
         .where(is_hard())
         .groupBy("patient_id")
         .agg(F.count("*").alias("n_hard"), *[F.avg(name).alias(name) for name in ("intensity", *INDEX)])
     )
-    volumes = volume_headers(slabs).join(finite_ranges(slabs), "patient_id").join(measured, "patient_id", "left")
+    volumes = volume_headers(slabs).join(ranges, "patient_id").join(measured, "patient_id", "left")
     affine = F.col("affine")
     return volumes.fillna(0, ["n_hard"]).select(
         "patient_id",
