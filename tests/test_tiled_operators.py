@@ -9,11 +9,13 @@ from tests import brute_force
 from tests.awkward import FLIPPED, OBLIQUE
 from tests.builders import slab_rows, write_archive
 from tests.compare import assert_same, run_sql
+from voxarch.operators.boxes import whole_slabs
 from voxarch.operators.components import hard_tissue_components
 from voxarch.operators.denoise import volume_denoise
 from voxarch.operators.gaps import jaw_surface_deviation
 from voxarch.operators.preview import volume_preview_render
-from voxarch.operators.reorient import reoriented_slabs
+from voxarch.operators.heatmaps import score_maps, voxel_scores
+from voxarch.operators.reorient import reoriented_boxes
 from voxarch.operators.resample import volume_resample
 from voxarch.operators.surface import surface_patches, surface_summary
 from voxarch.operators.tiles import TILE_VOXELS
@@ -126,14 +128,46 @@ def test_triangles_face_outwards_and_enclose_the_tissue(spark, tmp_path, matrix)
     assert enclosed == pytest.approx(4 / 3 * np.pi * 7.3**3 * abs(np.linalg.det(matrix)), rel=0.02)
 
 
-def test_reoriented_volumes_keep_every_voxel_at_its_world_position(spark, tiling):
+def test_reoriented_volumes_keep_every_voxel_at_its_world_position_and_add_none(spark, tiling):
     data_dir, slab_voxels = tiling
-    slabs = reoriented_slabs(read_slabs(spark, data_dir), slab_voxels).toArrow().to_pylist()
-    before, after = brute_force.volumes(data_dir), brute_force.assemble(slabs)
+    slabs = read_slabs(spark, data_dir)
+    boxes = reoriented_boxes(slabs)
+    assert boxes.selectExpr("sum(size(voxels))").first() == slabs.selectExpr("sum(array_size(voxels))").first()
+
+    before, after = brute_force.volumes(data_dir), {}
+    for box in boxes.collect():
+        blank = brute_force.Volume(np.ma.masked_all(box.shape), np.reshape(box.affine, (4, 4)))
+        place = tuple(map(slice, box.corner, np.add(box.corner, box.size)))
+        after.setdefault(box.patient_id, blank).values[place] = np.reshape(box.voxels, box.size, order="F")
     moves = run_sql(volumes.VOLUME_REORIENT_SQL, data_dir).to_pandas().groupby("patient_id")
     assert set(after) == set(moves.groups)
     for patient_id, voxels in moves:
         old, new = voxels[["i", "j", "k"]].to_numpy(), voxels[["new_i", "new_j", "new_k"]].to_numpy()
-        np.testing.assert_array_equal(after[patient_id].values[tuple(new.T)], voxels["intensity"])
+        np.testing.assert_array_equal(after[patient_id].values[tuple(new.T)].compressed(), voxels["intensity"])
         np.testing.assert_allclose(after[patient_id].world(new), before[patient_id].world(old), atol=1e-9)
-        assert after[patient_id].finite().size == before[patient_id].finite().size
+
+    n_slices = Counter()
+    for slab in whole_slabs(boxes, slab_voxels).collect():
+        values = np.reshape(slab.voxels, (*slab.shape[:2], -1), order="F")
+        stored = after[slab.patient_id].values[:, :, slab.k_start : slab.k_start + values.shape[2]]
+        np.testing.assert_array_equal(values.ravel(), stored.compressed())
+        n_slices[slab.patient_id] += values.shape[2]
+    assert n_slices == Counter({name: np.sum(~v.values.mask.any(axis=(0, 1))) for name, v in after.items()})
+
+
+@pytest.mark.parametrize(("size", "stride"), [(5, 2), (3, 3)])
+def test_a_callers_model_sees_whole_tiles_across_slabs_and_blocks(spark, tmp_path, size, stride):
+    volume = np.random.default_rng(0).random((6, 11, 9))
+    volume[1, 2, 3], volume[:, :, 4:6] = np.inf, np.nan
+    rows = [row for row in slab_rows("p", volume) if row[1] != 4]
+    total, n_tiles, finite = np.zeros(volume.shape), np.zeros(volume.shape, int), np.isfinite(volume)
+    for corner in np.argwhere(np.ones(volume[::stride, ::stride, ::stride].shape)) * stride:
+        tile = tuple(map(slice, corner, corner + size))
+        total[tile] += volume[tile].max(where=finite[tile], initial=0)
+        n_tiles[tile] += 1
+
+    slabs = read_slabs(spark, write_archive(tmp_path, volume_slabs=rows))
+    maps = score_maps(slabs, lambda tiles: np.nanmax(tiles, axis=(1, 2, 3)), size, stride, block_voxels=100)
+    scores = zip(np.argwhere(finite).tolist(), n_tiles[finite], (total / n_tiles)[finite])
+    expected = [("p", *index, n, score, score >= 0.97) for index, n, score in scores]
+    assert_same(voxel_scores(maps, size, stride, 0.97), expected)

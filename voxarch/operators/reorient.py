@@ -4,8 +4,6 @@ Each index axis goes to the world axis along which it runs most. A volume whose
 three different world axes is left as it is. Voxels are only renumbered, never blended.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,12 +11,9 @@ from pyspark.sql import functions as F
 
 from voxarch import arrays
 from voxarch.functions import affine as A
-from voxarch.functions.numeric import int_div, total
-from voxarch.operators.tiles import TILE_VOXELS
-from voxarch.operators.volumes import INDEX, VOXEL_KEY, explode_voxels
-
-_SLAB = "patient_id string, k_start int, shape array<int>, affine array<double>, voxels array<double>"
-_PART = f"{_SLAB}, corner array<int>, size array<int>"
+from voxarch.functions.numeric import total
+from voxarch.operators.boxes import explode_boxes
+from voxarch.operators.volumes import INDEX, dimensions, slice_count
 
 
 def with_orientation(slabs: DataFrame) -> DataFrame:
@@ -41,33 +36,46 @@ def with_orientation(slabs: DataFrame) -> DataFrame:
     )
 
 
-def reoriented_voxels(slabs: DataFrame) -> DataFrame:
-    """Every voxel with its old and its new index."""
-    i, j, k = A.vector(*INDEX)
+def reoriented_boxes(slabs: DataFrame) -> DataFrame:
+    """Each slab turned where it lies, with a shape and affine that keep every voxel's world position.
 
-    def new_index(axis: int) -> Column:
-        source = F.col("source")[axis]
-        index = F.when(source == 0, i).when(source == 1, j).otherwise(k)
-        return F.when(F.col("flipped")[axis], F.col("new_shape")[axis] - 1 - index).otherwise(index)
-
-    new = A.named([new_index(axis) for axis in range(3)], "new_i", "new_j", "new_k")
-    return explode_voxels(with_orientation(slabs)).select(*VOXEL_KEY, *new, "intensity", "mapped")
+    A turned slab need not hold whole slices any more, so the rows are :mod:`~voxarch.operators.boxes`. Nothing
+    is shuffled, and a lost slab is simply a box that is not there. ``whole_slabs`` makes slabs of them again.
+    """
 
+    @F.arrow_udf("array<double>")
+    def turn(voxels: pa.Array, sizes: pa.Array, sources: pa.Array, flips: pa.Array) -> pa.Array:
+        turned = []
+        for slab, size, source, flipped in zip(voxels, sizes.to_pylist(), sources.to_pylist(), flips.to_pylist()):
+            block = slab.values.to_numpy().reshape(size, order="F").transpose(source)
+            turned.append(np.flip(block, np.flatnonzero(flipped)).ravel(order="F"))
+        return arrays.as_lists(np.concatenate(turned), list(map(len, turned)))
+
+    source, flipped, new_shape = A.vector("source", "flipped", "new_shape")
+    old_size = F.array(*dimensions()[:2], slice_count())
+    size = [old_size[source[w]] for w in range(3)]
+    near = [F.when(source[w] == 2, F.col("k_start")).otherwise(0) for w in range(3)]
+    corner = [F.when(flipped[w], new_shape[w] - near[w] - size[w]).otherwise(near[w]) for w in range(3)]
+    return with_orientation(slabs.where(F.size("voxels") > 0)).select(
+        "patient_id",
+        new_shape.alias("shape"),
+        _new_affine().alias("affine"),
+        F.array(*corner).alias("corner"),
+        F.array(*size).alias("size"),
+        turn("voxels", old_size, source, flipped).alias("voxels"),
+        "mapped",
+        "source",
+        "flipped",
+    )
 
-def reoriented_slabs(slabs: DataFrame, slab_voxels: int = TILE_VOXELS) -> DataFrame:
-    """The volumes as new slabs, with a shape and affine that keep every voxel's world position.
 
-    Where slices stay slices, each slab is turned where it lies. Otherwise it is split among all new slabs,
-    which are put together after a shuffle. A lost slab then leaves a gap in each, filled with NaN.
-    """
-    new_shape = F.col("new_shape")
-    depth = F.greatest(int_div(F.lit(slab_voxels), new_shape[0] * new_shape[1]), F.lit(1))
-    oriented = with_orientation(slabs.where(F.size("voxels") > 0))
-    oriented = oriented.withColumns({"depth": depth, "affine": _new_affine()})
-    keeps_slices = F.col("source")[2] == 2
-    whole, parts = (oriented.where(side).mapInArrow(_turn_and_split, _PART) for side in (keeps_slices, ~keeps_slices))
-    pasted = parts.groupBy("patient_id", "k_start").applyInArrow(_paste, _SLAB)
-    return whole.select(*pasted.columns).union(pasted)
+def voxel_moves(boxes: DataFrame) -> DataFrame:
+    """Every voxel of :func:`reoriented_boxes` with its old and its new index."""
+    new, source, flipped = A.vector(*INDEX), F.col("source"), F.col("flipped")
+    unflipped = [F.when(flipped[w], size - 1 - new[w]).otherwise(new[w]) for w, size in enumerate(dimensions())]
+    old = [F.coalesce(*[F.when(source[w] == axis, unflipped[w]) for w in range(3)]) for axis in range(3)]
+    moves = [*A.named(old, *INDEX), *A.named(new, "new_i", "new_j", "new_k")]
+    return explode_boxes(boxes).select("patient_id", *moves, "intensity", "mapped")
 
 
 def _new_affine() -> Column:
@@ -79,37 +87,3 @@ def _new_affine() -> Column:
         entries += [F.when(flipped[w], 0 - steps[w]).otherwise(steps[w]) for w in range(3)]
         entries.append(start + total(far_ends))
     return F.concat(F.array(*entries), F.slice(affine, 13, 4))
-
-
-def _turn_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for slab, voxels in zip(batch.drop_columns(["voxels"]).to_pylist(), batch["voxels"]):
-            source, flipped, new_shape = slab["source"], slab["flipped"], slab["new_shape"]
-            block = voxels.values.to_numpy().reshape((*slab["shape"][:2], -1), order="F")
-            block = np.flip(block.transpose(source), tuple(np.flatnonzero(flipped)))
-            corner = np.array([0, 0, slab["k_start"]])[source]
-            i, j, k = np.where(flipped, new_shape - corner - block.shape, corner)
-            # Slices that stay slices keep their slab. Otherwise the block runs through all new slices.
-            depth = block.shape[2] if source[2] == 2 else slab["depth"]
-            parts = [block[:, :, first : first + depth] for first in range(0, block.shape[2], depth)]
-            integers = pa.list_(pa.int32())
-            yield pa.record_batch(
-                {
-                    "patient_id": [slab["patient_id"]] * len(parts),
-                    "k_start": pa.array(k + depth * np.arange(len(parts)), pa.int32()),
-                    "shape": pa.array([new_shape] * len(parts), integers),
-                    "affine": [slab["affine"]] * len(parts),
-                    "voxels": [part.ravel(order="F") for part in parts],
-                    "corner": pa.array([[i, j]] * len(parts), integers),
-                    "size": pa.array([part.shape for part in parts], integers),
-                }
-            )
-
-
-def _paste(parts: pa.Table) -> pa.Table:
-    nx, ny, _ = parts["shape"][0].as_py()
-    slab = np.full((nx, ny, parts["size"][0][2].as_py()), np.nan, order="F")
-    for (i, j), size, voxels in zip(parts["corner"].to_pylist(), parts["size"].to_pylist(), parts["voxels"]):
-        slab[i : i + size[0], j : j + size[1]] = voxels.values.to_numpy().reshape(size, order="F")
-    head = parts.select(["patient_id", "k_start", "shape", "affine"]).slice(0, 1)
-    return head.append_column("voxels", arrays.as_lists(slab.ravel(order="F")))

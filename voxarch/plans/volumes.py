@@ -168,10 +168,8 @@ FROM lit GROUP BY patient_id, i, j
 
 def volume_reorient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every volume in the standard axis order, and report each voxel's old and new index."""
-    slabs = read_slabs(spark, data_dir)
     folder = output_folder(spark, data_dir, output_dir, "reoriented")
-    write_table(reorient.reoriented_slabs(slabs), folder)
-    return reorient.reoriented_voxels(slabs)
+    return reorient.voxel_moves(write_table(reorient.reoriented_boxes(read_slabs(spark, data_dir)), folder))
 
 
 VOLUME_REORIENT_SQL = f"""
