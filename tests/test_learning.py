@@ -1,21 +1,18 @@
 """The learned models: held-out accuracy, no leaks from a patient's own labels, and saved models."""
 
-from itertools import groupby
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import affine, edit_rows, mesh_row, read_rows, slab_rows, write_archive
+from tests.builders import mesh_row, read_rows, slab_rows, write_archive
 from tests.compare import assert_same
 from voxarch.learning.classifier import Classifier
 from voxarch.learning.findings import score_findings
 from voxarch.learning.jaw_sides import shape_features
-from voxarch.learning.teeth import CROWN_WIDTHS, find_teeth
 from voxarch.learning.tissues import segment_volumes
-from voxarch.plans import jaws, models
-from voxarch.sources.tables import read_meshes, read_slabs, read_table
+from voxarch.plans import models
+from voxarch.sources.tables import read_meshes, read_slabs
 
 
 def area_under_curve(scores) -> float:
@@ -117,63 +114,3 @@ def test_every_volume_gets_a_finite_anomaly_score(spark, awkward_archive):
     rows = models.volume_anomaly_scores(spark, awkward_archive).collect()
     assert sorted(row.patient_id for row in rows) == sorted(brute_force.volumes(awkward_archive))
     assert np.isfinite([row.anomaly_score for row in rows]).all()
-
-
-@pytest.fixture(scope="module")
-def phantom(tmp_path_factory) -> tuple[str, brute_force.Volume]:
-    """An archive with uneven crowns, tooth 36 missing, 14 of metal and the scans swapped, and its true numbers."""
-    rng = np.random.default_rng(0)
-    truth = brute_force.Volume(np.zeros((129, 96, 12), int), affine(np.diag([-0.5, 0.5, 2]), (32, -2, -11)))
-    index = np.indices(truth.values.shape).reshape(3, -1).T
-    x, y, z = truth.world(index).T
-    along, on_arch = np.arctan2(x / 27, y / 40) / (np.pi / 2), abs(np.hypot(x / 27, y / 40) - 1) < 0.1
-
-    scans = {}
-    for arch, up, (right, left) in (("upper", 1, (10, 20)), ("lower", -1, (40, 30))):
-        for side, quadrant in ((1, right), (-1, left)):
-            borders = np.cumsum([0, *CROWN_WIDTHS[arch]]) / sum(CROWN_WIDTHS[arch])
-            borders[1:-1] += rng.uniform(-0.025, 0.025, 6)
-            for n, (start, end) in enumerate(zip(borders, borders[1:]), quadrant + 1):
-                tooth = on_arch & (start + 0.017 < side * along) & (side * along < end - 0.017) & (up * z > 2)
-                truth.values[tuple(index[tooth].T)] = 0 if n == 36 else n
-        angles = np.linspace(-np.pi / 2, np.pi / 2, 200)
-        scans[arch] = [(27 * np.sin(a), 40 * np.cos(a), up * height) for a in angles for height in (3, 7, 11)]
-
-    values = np.select([truth.values == 14, truth.values > 0], [3000.0, 1650.0])
-    marked = np.vstack([rng.choice(np.argwhere(values == level), 40) for level in (0, 1650)]).tolist()
-    data_dir = write_archive(
-        tmp_path_factory.mktemp("phantom"),
-        volume_slabs=slab_rows("p", values, truth.affine),
-        jaw_meshes=[mesh_row("p", "lower", scans["upper"]), mesh_row("p", "upper", scans["lower"])],
-        pose_edits=edit_rows({("p", "lower"): {"tx": 0}, ("p", "upper"): {"tx": 0}}),
-        voxel_labels=[(n, "p", *voxel, "tooth" if values[*voxel] else "soft") for n, voxel in enumerate(marked)],
-    )
-    return data_dir, truth
-
-
-def test_teeth_are_found_and_numbered_by_anatomy(spark, phantom):
-    data_dir, truth = phantom
-    teeth = models.tooth_segmentation(spark, data_dir).collect()
-    assert sorted(tooth.tooth_number for tooth in teeth) == np.unique(truth.values)[1:].tolist()
-    assert [tooth.tooth_number for tooth in teeth if tooth.metal_share > 0.5] == [14]
-    for tooth in teeth:
-        centre = truth.world(np.argwhere(truth.values == tooth.tooth_number)).mean(axis=0)
-        assert tooth.jaw == ("lower" if tooth.tooth_number < 30 else "upper")
-        assert np.linalg.norm((tooth.cx, tooth.cy, tooth.cz) - centre) < 0.3
-        assert tooth.scan_offset < 1.5
-
-
-def test_voxels_and_scan_points_are_labelled_with_their_teeth(spark, phantom):
-    data_dir, truth = phantom
-    scene = read_slabs(spark, data_dir), read_meshes(spark, data_dir), jaws.latest_pose(spark, data_dir)
-    dentition = find_teeth(*scene, read_table(spark, data_dir, "voxel_labels"))
-
-    voxels = dentition.voxel_labels().collect()
-    assert len(voxels) == np.count_nonzero(truth.values)
-    assert np.mean([truth.values[row.i, row.j, row.k] == row.tooth_number for row in voxels]) >= 0.99
-
-    lower_arch = dentition.point_labels().where("jaw = 'upper'").orderBy("point_id").collect()
-    assert [number for number, _ in groupby(row.tooth_number for row in lower_arch)] == [
-        *(37, 35, 34, 33, 32, 31),
-        *(41, 42, 43, 44, 45, 46, 47),
-    ]

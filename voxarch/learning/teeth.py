@@ -1,190 +1,231 @@
-"""Find and number the teeth of every aligned jaw.
+"""Find and number the teeth in every volume, and carry the numbers over to the posed jaw scans.
 
-The tissue model finds tooth voxels, and the posed scan says where the arch runs. Neighbouring crowns
-touch, so connectivity cannot part them. Instead each arch is cut into thin sectors, and the borders
-between teeth are put where the tooth mass narrows and the scan's crest dips, near where average crown
-widths expect them. Patient space is taken to be NIfTI's: +x right, +y forward and +z up.
+The tissue model picks the tooth voxels in one pass over the slabs. Two reductions follow. Summed into
+coarse cells, the voxels show where each patient's arches lie. Summed by station along an arch, they show
+where its teeth begin and end. These few numbers go back to the voxels and scans, which are never shuffled.
 """
 
-import math
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxarch.functions.affine import determinant, norm, subtract
+from voxarch import arrays
+from voxarch.functions import affine as A
 from voxarch.functions.rigid import AXES
+from voxarch.learning.arches import bite_plane, fit_arch, is_upper, locate
 from voxarch.learning.findings import BRIGHT
-from voxarch.learning.tissues import classify_voxels, fit_tissue_model
-from voxarch.operators.joins import attach, fits_broadcast
-from voxarch.operators.meshes import apply_jaw_poses, box_of_points
-from voxarch.operators.overlay import voxels_in_boxes
-from voxarch.operators.poses import JAW_KEY
-from voxarch.operators.volumes import INDEX
-from voxarch.sources.scratch import checkpoint
+from voxarch.learning.numbering import STATION_MM, number_teeth
+from voxarch.learning.tissues import IntensityBands
+from voxarch.operators.joins import attach
+from voxarch.operators.meshes import with_pose
+from voxarch.operators.poses import JAW_KEY, JAWS
+from voxarch.operators.volumes import INDEX, dimensions, volume_headers
+from voxarch.sources.scratch import checkpoint, stash
 
-# Average crown widths in millimetres, from the central incisor to the second molar.
-CROWN_WIDTHS = {
-    "upper": (8.5, 6.5, 7.5, 7.0, 7.0, 10.0, 9.0),
-    "lower": (5.0, 5.5, 7.0, 7.0, 7.0, 11.0, 10.5),
-}
+# Tissue and scan points farther than this from an arch belong to none of its teeth.
+REACH_MM = 8.0
 
-# The first digit of a tooth's FDI number, for the patient's right and left side.
-QUADRANTS = {"upper": (1, 2), "lower": (4, 3)}
+# Cells of 3 × 3 × 1 mm, at most so many to either side of a volume's centre, bound a patient's task.
+_CELL_MM, _CELL_REACH = (3, 3, 1), (40, 40, 80)
 
-# Sectors of about a millimetre along the arch.
-SECTORS = 120
+_TISSUE = "patient_id string, affine array<double>, indices array<int>, intensities array<double>"
+_PLACED = "jaw string, station int, tooth_number int, x double, y double, z double"
 
-# How far tooth voxels may lie outside the scan's box, and how far past its crest.
-REACH_MM = 6.0
-PLAY_MM = 1.5
 
-# Less tooth tissue than this is noise in a gap.
-MIN_TOOTH_MM3 = 60.0
+class Dentition(NamedTuple):
+    """``jaw`` follows the anatomy throughout, even if a patient's scans were filed as each other."""
 
-# A border this many sectors from its expected place costs as much as a complete gap gains.
-_DRIFT_SECTORS = 4.0
-
-# A dip of the crest by this much counts like a complete gap.
-_FULL_DIP_MM = 4.0
-
-_SECTOR_KEY = [*JAW_KEY, "arch", "sector"]
-
-
-@dataclass(frozen=True)
-class Dentition:
-    """The teeth along every posed scan, as a summary or as labels on voxels and scan points.
-
-    ``jaw`` is the scan as filed. ``tooth_number`` is the FDI number and follows the anatomy, even if a
-    patient's two scans were swapped. Jaws that nobody has posed give no rows.
-    """
-
-    sectors: DataFrame
-    tooth_voxels: DataFrame
+    numbering: DataFrame
+    """``(patient_id, jaw, tooth_number, guessed_border)``, with FDI numbers."""
+    voxels: DataFrame
+    """Every voxel of tooth tissue, with its ``tooth_number`` or null."""
     points: DataFrame
-
-    def teeth(self) -> DataFrame:
-        """One row per tooth, with its size, centre and share of metal.
-
-        ``scan_offset`` is the distance between its centres in the volume and in the scan, and is large
-        where the alignment is poor.
-        """
-        centre = [F.try_divide(F.sum(axis), F.sum("n_voxels")) for axis in AXES]
-        scan_centre = [F.try_divide(F.sum(f"scan_{axis}"), F.sum("n_scan_points")) for axis in AXES]
-        return self.sectors.groupBy(*JAW_KEY, "tooth_number").agg(
-            F.sum("n_voxels").alias("n_voxels"),
-            F.sum("mm3").alias("tooth_mm3"),
-            F.try_divide(F.sum("intensity"), F.sum("n_voxels")).alias("mean_value"),
-            F.try_divide(F.sum("n_metal"), F.sum("n_voxels")).alias("metal_share"),
-            *[value.alias(f"c{axis}") for value, axis in zip(centre, AXES)],
-            F.sum("n_scan_points").alias("n_scan_points"),
-            norm(subtract(centre, scan_centre)).alias("scan_offset"),
-        )
-
-    def voxel_labels(self) -> DataFrame:
-        """Every voxel of a tooth, with its number."""
-        return self._numbered(self.tooth_voxels, *INDEX)
-
-    def point_labels(self) -> DataFrame:
-        """Every scan point that lies over a tooth, with its number."""
-        return self._numbered(self.points, "point_id")
-
-    def _numbered(self, rows: DataFrame, *key: str) -> DataFrame:
-        numbers = checkpoint(self.sectors.select(*_SECTOR_KEY, "tooth_number"))
-        return attach(rows, numbers, _SECTOR_KEY, spread_by=key).select(*JAW_KEY, *key, "tooth_number")
-
-
-def find_teeth(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, labels: DataFrame) -> Dentition:
-    """Learn tooth tissue from the marked voxels, and part it into teeth along the posed scans."""
-    posed = apply_jaw_poses(meshes, poses)
-    arches = checkpoint(_arches(posed, poses))
-    few_jaws = fits_broadcast(arches)
-    points = attach(posed, arches, JAW_KEY, spread_by=["point_id"], fits=few_jaws).withColumn("sector", _sector())
-
-    sized = slabs.withColumn("mm3", F.abs(determinant(F.col("affine"))))
-    voxels = classify_voxels(voxels_in_boxes(sized, arches, REACH_MM, few_jaws), [fit_tissue_model(slabs, labels)])
-    own_side = (F.col("z") >= F.col("bite_z")) == (F.col("arch") == "upper")
-    tooth_voxels = voxels.where((F.col("predicted") == "tooth") & own_side).withColumn("sector", _sector())
-
-    sectors = (
-        arches.select(*JAW_KEY, "arch", F.explode(F.sequence(F.lit(0), F.lit(SECTORS - 1))).alias("sector"))
-        .join(_tooth_mass(tooth_voxels), _SECTOR_KEY, "left")
-        .join(_scan_relief(points), _SECTOR_KEY, "left")
-        .fillna(0, ["mm3", "n_scan_points"])
+    """Every point of the scans of patients with such tissue, with its ``tooth_number`` or null."""
+
+
+def find_teeth(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, bands: IntensityBands) -> Dentition:
+    """Part each volume's tooth tissue into numbered teeth. A scan without a pose stays where it is."""
+    tissue = stash(_tooth_tissue(slabs, bands), "tooth-tissue")
+    headers = volume_headers(slabs)
+    arches = checkpoint(_arches(tissue, headers))
+    teeth = checkpoint(_teeth(_label_voxels(tissue, arches), headers))
+    spans = teeth.groupBy("patient_id").agg(F.collect_list(F.struct("jaw", "start", "stop", "number")).alias("spans"))
+    layout = arches.join(spans, "patient_id", "left")
+    return Dentition(
+        teeth.select(*JAW_KEY, F.col("number").alias("tooth_number"), F.col("guessed").alias("guessed_border")),
+        _label_voxels(tissue, layout).drop("station"),
+        _label_points(with_pose(meshes.where(F.size("points") > 0), poses), layout).drop("station"),
     )
-    present = F.sum("mm3").over(Window.partitionBy(*JAW_KEY, "tooth_number")) >= MIN_TOOTH_MM3
-    return Dentition(_number_sectors(sectors).withColumn("present", present).where("present"), tooth_voxels, points)
 
 
-def _arches(points: DataFrame, poses: DataFrame) -> DataFrame:
-    """Each posed scan's box, which ``arch`` it really is, and ``bite_z``, the height where its teeth end.
+def tooth_report(dentition: Dentition, slabs: DataFrame, meshes: DataFrame) -> DataFrame:
+    """One row per tooth, with its size, centre and share of metal, and a ``status`` for all that is no tooth.
 
-    That is midway between the crests of a patient's two scans, or just past the crest of a lone one.
+    Tissue that belongs to no tooth, such as bright specks, makes one ``UNNUMBERED`` row per jaw. A jaw with
+    no tissue at all has a row ``NO_TOOTH_TISSUE``, ``SINGULAR_AFFINE`` or, if its patient has only scans,
+    ``NO_VOLUME``. ``scan_offset`` lies between a tooth's centres in the volume and in the scan.
     """
-    boxes = points.groupBy(*JAW_KEY).agg(*box_of_points(), F.avg("z").alias("height"))
-    patient = Window.partitionBy("patient_id")
-    height, middle = F.col("height"), F.avg("height").over(patient)
-    arch = F.when(height > middle, "upper").when(height < middle, "lower").otherwise(F.col("jaw"))
-    past_crest = F.when(F.col("arch") == "upper", F.col("min_z") - PLAY_MM).otherwise(F.col("max_z") + PLAY_MM)
-    posed = boxes.join(poses, JAW_KEY, "left_semi")
-    return posed.withColumn("arch", arch).withColumn("bite_z", F.avg(past_crest).over(patient))
-
-
-def _sector() -> Column:
-    """The sector of ``(x, y)`` on the half ellipse that fills the scan's box, from left to right."""
-    sideways = F.try_divide(2 * F.col("x") - F.col("min_x") - F.col("max_x"), F.col("max_x") - F.col("min_x"))
-    forward = F.try_divide(F.col("y") - F.col("min_y"), F.col("max_y") - F.col("min_y"))
-    sector = F.floor((F.atan2(sideways, forward) / math.pi + 0.5) * SECTORS)
-    return F.least(F.greatest(sector, F.lit(0)), F.lit(SECTORS - 1)).cast("int")
-
-
-def _tooth_mass(voxels: DataFrame) -> DataFrame:
-    """Sums per sector over its tooth voxels."""
-    return voxels.groupBy(*_SECTOR_KEY).agg(
+    tooth, value = [*JAW_KEY, "tooth_number"], F.col("intensity")
+    measured = dentition.voxels.groupBy(*tooth).agg(
         F.count("*").alias("n_voxels"),
-        F.count_if(F.col("intensity") > BRIGHT).alias("n_metal"),
-        *[F.sum(name).alias(name) for name in ("mm3", "intensity", *AXES)],
+        F.avg(value).alias("mean_value"),
+        F.avg((value > BRIGHT).cast("double")).alias("metal_share"),
+        *[F.avg(axis).alias(f"c{axis}") for axis in AXES],
     )
-
-
-def _scan_relief(points: DataFrame) -> DataFrame:
-    """Sums per sector over the scan's points, and its ``crest``: how far it reaches towards the other jaw."""
-    return points.groupBy(*_SECTOR_KEY).agg(
-        F.count("*").alias("n_scan_points"),
-        F.max(F.when(F.col("arch") == "upper", -F.col("z")).otherwise(F.col("z"))).alias("crest"),
-        *[F.sum(axis).alias(f"scan_{axis}") for axis in AXES],
+    scan_centre = A.named(map(F.avg, AXES), *AXES)
+    scanned = dentition.points.groupBy(*tooth).agg(F.count("*").alias("n_scan_points"), *scan_centre)
+    patients = volume_headers(slabs).join(meshes.select("patient_id").distinct(), "patient_id", "full")
+    rows = patients.withColumn("jaw", F.explode(F.lit(list(JAWS)))).join(measured, JAW_KEY, "left")
+    rows = rows.join(dentition.numbering, tooth, "left").join(scanned, tooth, "left")
+
+    affine, centre = F.col("affine"), A.vector("cx", "cy", "cz")
+    status = (
+        F.when(F.col("tooth_number").isNotNull(), "FOUND")
+        .when(F.col("n_voxels") > 0, "UNNUMBERED")
+        .when(affine.isNull(), "NO_VOLUME")
+        .when(A.is_invertible(affine), "NO_TOOTH_TISSUE")
+        .otherwise("SINGULAR_AFFINE")
+    )
+    return rows.fillna(0, ["n_voxels", "n_scan_points"]).select(
+        *tooth,
+        status.alias("status"),
+        "guessed_border",
+        "n_voxels",
+        (F.col("n_voxels") * F.abs(A.determinant(affine))).alias("tooth_mm3"),
+        "mean_value",
+        "metal_share",
+        *centre,
+        "n_scan_points",
+        A.norm(A.subtract(centre, A.vector(*AXES))).alias("scan_offset"),
     )
 
 
-def _expected_borders(arch: str) -> list[float]:
-    """For each sector, the nearest place where average crowns would meet."""
-    widths = CROWN_WIDTHS[arch]
-    distances = [0, *accumulate(widths[:-1])]
-    borders = [(1 + side * distance / sum(widths)) * SECTORS / 2 for distance in distances for side in (-1, 1)]
-    return [min(borders, key=lambda border: abs(border - sector)) for sector in range(SECTORS)]
-
-
-def _number_sectors(sectors: DataFrame) -> DataFrame:
-    """Add ``tooth_number``. Each expected border moves to the best of the sectors nearest to it."""
-    along = Window.partitionBy(*JAW_KEY).orderBy("sector")
-    at_border, around = along.rowsBetween(-1, 0), along.rowsBetween(-5, 4)
-    upper, sector = F.col("arch") == "upper", F.col("sector")
-    expected = F.when(upper, F.lit(_expected_borders("upper"))).otherwise(F.lit(_expected_borders("lower")))[sector]
-
-    mass = F.coalesce(F.try_divide(F.avg("mm3").over(at_border), F.avg("mm3").over(around)), F.lit(0.0))
-    rise = F.coalesce(F.avg("crest").over(at_border) - F.avg("crest").over(around), F.lit(0.0))
-    cost = mass + rise / _FULL_DIP_MM + ((sector - F.col("expected")) / _DRIFT_SECTORS) ** 2
-    cheapest = F.row_number().over(Window.partitionBy(*JAW_KEY, "expected").orderBy("cost", "sector")) == 1
-
-    per_side = len(CROWN_WIDTHS["upper"])
-    place = F.count_if("starts_tooth").over(along)
-    on_right = place >= per_side
-    quadrants = F.when(upper, F.lit(list(QUADRANTS["upper"]))).otherwise(F.lit(list(QUADRANTS["lower"])))
-    number = F.when(on_right, 10 * quadrants[0] + place - per_side + 1).otherwise(10 * quadrants[1] + per_side - place)
-    return (
-        sectors.withColumn("expected", expected)
-        .withColumn("cost", cost)
-        .withColumn("starts_tooth", cheapest)
-        .withColumn("tooth_number", number.cast("int"))
+def _tooth_tissue(slabs: DataFrame, bands: IntensityBands) -> DataFrame:
+    """Each slab reduced to its tooth voxels: their indices, three by three, and their intensities."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, sizes = batch["voxels"].flatten().to_numpy(), batch["voxels"].value_lengths().to_numpy()
+            found = np.flatnonzero(bands.holds("tooth", values))
+            slab = np.searchsorted(sizes.cumsum(), found, "right")
+            nx, ny, _ = batch["shape"].flatten().to_numpy().reshape(-1, 3)[slab].T
+            line, i = np.divmod(found - (sizes.cumsum() - sizes)[slab], nx)
+            indices = np.column_stack([i, line % ny, line // ny + batch["k_start"].to_numpy()[slab]]).astype(np.int32)
+            counts = np.bincount(slab, minlength=len(batch))
+            rows = batch.select(["patient_id", "affine"])
+            rows = rows.append_column("indices", arrays.as_lists(indices.ravel(), 3 * counts))
+            yield rows.append_column("intensities", arrays.as_lists(values[found], counts)).filter(counts > 0)
+
+    return slabs.where((F.size("voxels") > 0) & A.is_invertible(F.col("affine"))).mapInArrow(extract, _TISSUE)
+
+
+def _voxel_mm(*axes: int) -> Column:
+    """The longest step between neighbouring voxels, as far as it runs along the given world axes."""
+    return F.greatest(*[A.norm([step[axis] for axis in axes]) for step in zip(*A.linear_rows(F.col("affine")))])
+
+
+def _arches(tissue: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each patient's bite ``plane`` and ``lower`` and ``upper`` arch."""
+    affine, n = F.col("affine"), F.col("n")
+    centre = F.array(*A.apply_affine(affine, [(size - 1) / 2 for size in dimensions()]))
+    frames = headers.select("patient_id", centre.alias("centre"), _voxel_mm(2).alias("voxel_mm"))
+    world = A.apply_affine(affine, [F.col("indices")[3 * n + axis] for axis in range(3)])
+    voxels = attach(tissue, frames, ["patient_id"], spread_by=["indices"])
+    voxels = voxels.withColumn("n", F.explode(F.sequence(F.lit(0), F.size("intensities") - 1)))
+    cell = [
+        F.least(F.greatest(F.floor((F.col(axis) - F.col("centre")[a]) / _CELL_MM[a]), F.lit(-reach)), F.lit(reach))
+        for a, (axis, reach) in enumerate(zip(AXES, _CELL_REACH))
+    ]
+    cells = (
+        voxels.withColumns(dict(zip(AXES, world)))
+        .groupBy("patient_id", "voxel_mm", F.col("centre")[2].alias("centre_z"), *A.named(cell, *INDEX))
+        .agg(F.count("*").alias("mass"), *A.named(map(F.avg, AXES), *AXES))
     )
+
+    def fit(own: pa.Table) -> pa.Table:
+        own = own.sort_by([(name, "ascending") for name in INDEX])
+        xyz, mass = np.column_stack([own[axis].to_numpy() for axis in AXES]), own["mass"].to_numpy()
+        plane = bite_plane(xyz, mass, own["voxel_mm"][0].as_py(), own["centre_z"][0].as_py())
+        both, upper = fit_arch(xyz, mass), is_upper(plane, xyz)
+        arches = {jaw: [fit_arch(xyz[side], mass[side], both)] for jaw, side in (("lower", ~upper), ("upper", upper))}
+        return pa.table({"patient_id": own["patient_id"][:1], "plane": [plane], **arches})
+
+    schema = "patient_id string, plane array<double>, lower array<double>, upper array<double>"
+    return _by_patient(cells).groupBy("patient_id").applyInArrow(fit, schema)
+
+
+def _by_patient(rows: DataFrame) -> DataFrame:
+    """These rows are small but cost a fit for each patient, so adaptive execution must not merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "patient_id")
+
+
+def _teeth(voxels: DataFrame, headers: DataFrame) -> DataFrame:
+    """``(patient_id, jaw, start, stop, number, guessed)``: each tooth's stations along its arch."""
+    mm3 = F.abs(A.determinant(F.col("affine"))).alias("voxel_mm3")
+    profile = voxels.where(F.col("station").isNotNull()).groupBy(*JAW_KEY, "station").count()
+    profile = profile.join(headers.select("patient_id", mm3, _voxel_mm(0, 1).alias("voxel_mm")), "patient_id")
+    fields = [("start", pa.int32()), ("stop", pa.int32()), ("number", pa.int32()), ("guessed", pa.bool_())]
+    row_type = pa.struct([("patient_id", pa.string()), ("jaw", pa.string()), *fields])
+
+    def number(own: pa.Table) -> pa.Table:
+        head = own.slice(0, 1).to_pylist()[0]
+        mass = own["count"].to_numpy() * head["voxel_mm3"]
+        teeth = number_teeth(head["jaw"], own["station"].to_numpy(), mass, head["voxel_mm"])
+        return pa.Table.from_struct_array(pa.array([(head["patient_id"], head["jaw"], *t) for t in teeth], row_type))
+
+    schema = "patient_id string, jaw string, start int, stop int, number int, guessed boolean"
+    return _by_patient(profile).groupBy(*JAW_KEY).applyInArrow(number, schema)
+
+
+def _place(layout: dict, xyz: np.ndarray, upper: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """The columns of ``_PLACED``. Without ``spans`` in the layout, no point has a number yet."""
+    stations, numbers = np.zeros((2, len(xyz)), np.int32)
+    near = np.zeros(len(xyz), bool)
+    for jaw, side in (("lower", ~upper), ("upper", upper)):
+        way, distance = locate(np.array(layout[jaw]), xyz[side])
+        # No jaw is longer, and this bounds the number of stations.
+        near[side] = (distance <= REACH_MM) & (np.abs(way) <= 120)
+        stations[side] = np.floor(np.where(near[side], way, 0) / STATION_MM)
+    for span in layout.get("spans") or []:
+        own = near & (upper == (span["jaw"] == "upper")) & (stations >= span["start"]) & (stations < span["stop"])
+        numbers[own] = span["number"]
+    return {
+        "jaw": pa.array(["lower", "upper"]).take(upper.view(np.int8)),
+        "station": pa.array(stations, mask=~near),
+        "tooth_number": pa.array(numbers, mask=numbers == 0),
+        **dict(zip(AXES, xyz.T)),
+    }
+
+
+def _with_layout(rows: DataFrame, layout: DataFrame, *columns: str) -> DataFrame:
+    packed = layout.select("patient_id", F.struct(*layout.drop("patient_id").columns).alias("layout"))
+    return attach(rows, packed, ["patient_id"], spread_by=columns[:1]).select("patient_id", "layout", *columns)
+
+
+def _label_voxels(tissue: DataFrame, layout: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for patient_id, own, indices, intensities, affine in arrays.rows_of(batches):
+            own, index = own.as_py(), indices.values.to_numpy().reshape(-1, 3)
+            xyz = arrays.transform(arrays.to_matrix(affine), index)
+            voxel = {"patient_id": pa.repeat(patient_id, len(xyz)), **dict(zip(INDEX, index.T))}
+            placed = _place(own, xyz, is_upper(np.array(own["plane"]), xyz))
+            yield pa.record_batch({**voxel, "intensity": intensities.values, **placed})
+
+    rows = _with_layout(tissue, layout, "indices", "intensities", "affine")
+    return rows.mapInArrow(label, f"patient_id string, i int, j int, k int, intensity double, {_PLACED}")
+
+
+def _label_points(posed: DataFrame, layout: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for patient_id, own, filed_as, points, pose in arrays.rows_of(batches):
+            own, xyz = own.as_py(), arrays.transform(arrays.to_matrix(pose), arrays.to_xyz(points.values))
+            upper = np.full(len(xyz), is_upper(np.array(own["plane"]), xyz).mean() > 0.5)
+            scan = {"patient_id": pa.repeat(patient_id, len(xyz)), "filed_as": pa.repeat(filed_as, len(xyz))}
+            yield pa.record_batch({**scan, "point_id": np.arange(len(xyz)), **_place(own, xyz, upper)})
+
+    rows = _with_layout(posed, layout, "jaw", "points", "pose")
+    return rows.mapInArrow(label, f"patient_id string, filed_as string, point_id bigint, {_PLACED}")

@@ -1,6 +1,7 @@
 """Segment volumes into air, soft tissue, bone and teeth, learning from hand-marked voxels."""
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voxarch.functions.numeric import is_finite
 from voxarch.learning.classifier import Classifier, by_fold
-from voxarch.operators.joins import attach, fits_broadcast
+from voxarch.operators.joins import attach
 from voxarch.operators.volumes import (
     STRIP_KEY,
     VOXEL_KEY,
@@ -28,13 +29,38 @@ _RAMPS = {f"ramp_{n}": span for n, span in enumerate(pairwise(_KNOTS))}
 TISSUES = Classifier("marked", ("air", "soft", "bone", "tooth"), tuple(_RAMPS), regularization=0.001)
 
 
+class IntensityBands(NamedTuple):
+    """A model's verdict on each whole intensity, as a few comparisons in place of a matrix product per voxel."""
+
+    borders: list[int]
+    tissues: list[str]
+    """The tissue below each border, and then the one above the last."""
+
+    @classmethod
+    def of(cls, model: LogisticRegressionModel) -> "IntensityBands":
+        levels = np.arange(_KNOTS[0], _KNOTS[-1] + 1)
+        features = np.column_stack([np.interp(levels, span, (0, 1)) for span in _RAMPS.values()])
+        best = (features @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray()).argmax(axis=1)
+        firsts = np.flatnonzero(np.diff(best, prepend=-1))
+        return cls(levels[firsts[1:]].tolist(), [TISSUES.classes[number] for number in best[firsts]])
+
+    def predicted(self) -> Column:
+        """The tissue of a row's ``intensity``."""
+        below = [F.when(F.col("intensity") < border, tissue) for border, tissue in zip(self.borders, self.tissues)]
+        return F.coalesce(*below, F.lit(self.tissues[-1]))
+
+    def holds(self, tissue: str, values: np.ndarray) -> np.ndarray:
+        """Which of the values are finite and of this tissue."""
+        return (np.array(self.tissues) == tissue)[np.searchsorted(self.borders, values, "right")] & np.isfinite(values)
+
+
 def voxel_tissue_classifier(slabs: DataFrame, labels: DataFrame, model_dir: str) -> DataFrame:
     """Every finite voxel with its mark, if any, and the tissue predicted without its volume's marks.
 
     A model of all marks is saved for :func:`segment_volumes`.
     """
+    models = TISSUES.cross_fit(_marked_voxels(slabs, labels), model_dir)
     strips = _marked_strips(slabs, labels)
-    models = TISSUES.cross_fit(_marked_voxels(strips), model_dir)
     voxels = classify_voxels(strip_voxels(strips.withColumn("marks", _by_offset(F.col("marks")))), models)
     return voxels.select(*VOXEL_KEY, F.get("marks", "offset").alias("marked"), "predicted")
 
@@ -45,27 +71,20 @@ def segment_volumes(slabs: DataFrame, model_dir: str) -> DataFrame:
     return classify_voxels(explode_voxels(slabs), [model]).select(*VOXEL_KEY, "predicted")
 
 
-def fit_tissue_model(slabs: DataFrame, labels: DataFrame) -> LogisticRegressionModel:
-    """One model of all marks."""
-    return TISSUES.fit(_marked_voxels(_marked_strips(slabs, labels)))
+def fit_tissue_bands(slabs: DataFrame, labels: DataFrame) -> IntensityBands:
+    """What one model of all marks makes of each intensity."""
+    return IntensityBands.of(TISSUES.fit(_marked_voxels(slabs, labels)))
 
 
 def classify_voxels(voxels: DataFrame, models: list[LogisticRegressionModel]) -> DataFrame:
     """The rows with a finite ``intensity``, and their ``predicted`` tissue."""
-    predicted = by_fold([_tissue_by_intensity(model) for model in models])
+    predicted = by_fold([IntensityBands.of(model).predicted() for model in models])
     return voxels.where(is_finite(F.col("intensity"))).withColumn("predicted", predicted)
 
 
-def _tissue_by_intensity(model: LogisticRegressionModel) -> Column:
-    """The model's verdict on each whole intensity, as a few comparisons in place of a matrix product per voxel."""
-    levels = np.arange(_KNOTS[0], _KNOTS[-1] + 1)
-    features = np.column_stack([np.interp(levels, span, (0, 1)) for span in _RAMPS.values()])
-    best = (features @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray()).argmax(axis=1)
-    bands = [
-        F.when(F.col("intensity") < int(levels[last + 1]), TISSUES.classes[best[last]])
-        for last in np.flatnonzero(np.diff(best))
-    ]
-    return F.coalesce(*bands, F.lit(TISSUES.classes[best[-1]]))
+def _newest_marks(labels: DataFrame) -> DataFrame:
+    known = labels.where(F.col("tissue").isin(*TISSUES.classes))
+    return known.groupBy(*VOXEL_KEY).agg(F.max_by("tissue", "label_id").alias("marked"))
 
 
 def _marked_strips(slabs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -73,10 +92,8 @@ def _marked_strips(slabs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Marks join strips and not voxels, so that no voxel is ever shuffled as a row.
     """
-    labels = labels.where(F.col("tissue").isin(*TISSUES.classes))
     per_strip = (
-        labels.groupBy(*VOXEL_KEY)
-        .agg(F.max_by("tissue", "label_id").alias("marked"))
+        _newest_marks(labels)
         .groupBy("patient_id", "k", strip_start(F.col("j")).alias("j_start"))
         .agg(F.sort_array(F.collect_list(F.struct("j", "i", "marked"))).alias("marks"))
     )
@@ -89,18 +106,33 @@ def _marked_strips(slabs: DataFrame, labels: DataFrame) -> DataFrame:
         offset = (mark["j"] - F.col("j_start")) * nx + mark["i"]
         return F.struct(offset.alias("offset"), mark["marked"].alias("marked"))
 
-    strips = attach(explode_strips(slabs), per_strip, STRIP_KEY, how="left", fits=fits_broadcast(labels))
+    strips = attach(explode_strips(slabs), per_strip, STRIP_KEY, how="left")
     return strips.withColumn("marks", F.transform(F.filter("marks", is_inside), placed))
 
 
-def _marked_voxels(strips: DataFrame) -> DataFrame:
-    """The training examples: marks on finite voxels, with their features."""
+def _marked_voxels(slabs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The training examples: marks on finite voxels, with their features.
+
+    Each mark finds its slab among the keys alone and then indexes into it, so no slab is cut up.
+    """
+    nx, ny, nz = dimensions()
+    i, j, k = F.col("i"), F.col("j"), F.col("k")
+    starts = slabs.groupBy("patient_id", "shape").agg(F.collect_set("k_start").alias("starts"))
+    offset = ((k - F.col("k_start")).cast("long") * ny + j) * nx + i
+    per_slab = (
+        attach(_newest_marks(labels), starts, ["patient_id"], spread_by=["i", "j", "k"])
+        .where(i.between(0, nx - 1) & j.between(0, ny - 1) & k.between(0, nz - 1))
+        .withColumn("k_start", F.array_max(F.filter("starts", lambda start: start <= k)))
+        .groupBy("patient_id", "k_start")
+        .agg(F.collect_list(F.struct(offset.try_cast("int").alias("offset"), "marked")).alias("marks"))
+    )
     value = F.get("voxels", "offset")
     ramps = {
         name: F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
         for name, (low, high) in _RAMPS.items()
     }
-    return strips.select("patient_id", "voxels", F.inline("marks")).where(is_finite(value)).withColumns(ramps)
+    marked = attach(slabs, per_slab, ["patient_id", "k_start"]).select("patient_id", "voxels", F.inline("marks"))
+    return marked.where(is_finite(value)).withColumns(ramps)
 
 
 def _by_offset(marks: Column) -> Column:

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxarch.learning import anomalies, findings, jaw_sides, teeth, tissues
+from voxarch.operators import heatmaps
+from voxarch.operators.evaluation import evaluate_by_site
+from voxarch.operators.scoring import all_models, newest_model
 from voxarch.plans.jaws import latest_pose
+from voxarch.plans.volumes import VOXELS
 from voxarch.sources.scratch import output_folder
-from voxarch.sources.tables import read_meshes, read_slabs, read_table
+from voxarch.sources.tables import read_finest_slabs, read_meshes, read_slabs, read_table, write_table
 
 
 def finding_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +36,74 @@ def volume_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.volume_anomaly_scores(read_slabs(spark, data_dir), read_table(spark, data_dir, "patients"))
 
 
-def tooth_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered teeth in each patient's volume and aligned scans."""
-    slabs, labels = read_slabs(spark, data_dir), read_table(spark, data_dir, "voxel_labels")
-    return teeth.find_teeth(slabs, read_meshes(spark, data_dir), latest_pose(spark, data_dir), labels).teeth()
+def tooth_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The numbered teeth in each patient's finest volume and posed scans, or why a jaw has none.
+
+    The number of every tooth voxel and scan point is stored in ``voxel_labels`` and ``point_labels``.
+    """
+    folder = output_folder(spark, data_dir, output_dir, "teeth")
+    bands = tissues.fit_tissue_bands(read_slabs(spark, data_dir), read_table(spark, data_dir, "voxel_labels"))
+    slabs, meshes = read_finest_slabs(spark, data_dir), read_meshes(spark, data_dir)
+    numbering, voxels, points = teeth.find_teeth(slabs, meshes, latest_pose(spark, data_dir), bands)
+    voxels, points = write_table(voxels, f"{folder}/voxel_labels"), write_table(points, f"{folder}/point_labels")
+    return teeth.tooth_report(teeth.Dentition(numbering, voxels, points), slabs, meshes)
+
+
+def finding_heatmaps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: heatmaps.TileModel | None = None,
+    size: int = 8,
+    stride: int = 4,
+) -> DataFrame:
+    """Store a map of every volume that shows where a model sees a finding, and report each voxel's score.
+
+    The newest released voxel model gives the cutoff, and also the scores unless ``model`` is given.
+    """
+    released = newest_model(read_table(spark, data_dir, "model_weights"), "voxels")
+    maps = heatmaps.score_maps(read_slabs(spark, data_dir), model or heatmaps.histogram_model(released), size, stride)
+    stored = write_table(maps, output_folder(spark, data_dir, output_dir, "heatmaps"))
+    return heatmaps.voxel_scores(stored, size, stride, released.cutoff)
+
+
+_WEIGHT = "weights[1 + least(greatest(floor((intensity + 1024) / 256), 0), 15)::INT]"
+
+FINDING_HEATMAPS_SQL = f"""
+WITH {VOXELS},
+members AS (
+    SELECT patient_id, i, j, k, cutoff,
+           bias + avg({_WEIGHT}) OVER (PARTITION BY patient_id, i // 4 - di, j // 4 - dj, k // 4 - dk) AS z
+    FROM voxels, range(2) di(di), range(2) dj(dj), range(2) dk(dk),
+         (FROM model_weights WHERE input_kind = 'voxels' ORDER BY model_id DESC LIMIT 1)
+    WHERE isfinite(intensity) AND i // 4 >= di AND j // 4 >= dj AND k // 4 >= dk
+)
+SELECT patient_id, i, j, k, count(*)::INT AS n_tiles, avg(1 / (1 + exp(-z))) AS score, score >= cutoff AS detected
+FROM members GROUP BY patient_id, i, j, k, cutoff
+"""
+
+
+def model_site_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every released volume model against the readers' findings, clinic by clinic."""
+    models = all_models(read_table(spark, data_dir, "model_weights"), "voxels")
+    return evaluate_by_site(read_slabs(spark, data_dir), read_table(spark, data_dir, "patients"), models)
+
+
+MODEL_SITE_EVALUATION_SQL = f"""
+WITH {VOXELS},
+scored AS (
+    SELECT model_id, site, finding, bias + avg({_WEIGHT}) AS z, 1 / (1 + exp(-z)) >= cutoff AS detected
+    FROM voxels JOIN patients USING (patient_id), model_weights
+    WHERE isfinite(intensity) AND finding IS NOT NULL AND input_kind = 'voxels'
+    GROUP BY model_id, bias, cutoff, patient_id, site, finding
+)
+SELECT model_id, site,
+       count(*) FILTER (detected AND finding) AS n_true_positive,
+       count(*) FILTER (detected AND NOT finding) AS n_false_positive,
+       count(*) FILTER (NOT detected AND finding) AS n_false_negative,
+       count(*) FILTER (NOT detected AND NOT finding) AS n_true_negative,
+       (SELECT avg((sign(round(t.z, 9) - round(f.z, 9)) + 1) / 2) FROM scored t, scored f
+        WHERE t.finding AND NOT f.finding AND t.model_id = s.model_id AND f.model_id = s.model_id
+          AND t.site IS NOT DISTINCT FROM s.site AND f.site IS NOT DISTINCT FROM s.site) AS auc
+FROM scored s GROUP BY model_id, site
+"""
