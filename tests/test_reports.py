@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same, physical_plan, run_sql
 from voxarch.__main__ import main, reports
-from voxarch.plans import alignment, images, jaws, models, runs, sites, storage, streams, volumes
+from voxarch.plans import alignment, images, jaws, models, runs, sites, storage, streams, studies, volumes
 
 STATEMENTS = {
     images.preprocess_records: images.PREPROCESS_RECORDS_SQL,
@@ -58,6 +58,9 @@ STATEMENTS = {
     streams.stream_failure_windows: streams.STREAM_FAILURE_WINDOWS_SQL,
     streams.stream_stage_handoff: streams.STREAM_STAGE_HANDOFF_SQL,
     streams.stream_study_readiness: streams.STREAM_STUDY_READINESS_SQL,
+    models.finding_heatmaps: models.FINDING_HEATMAPS_SQL,
+    models.model_site_evaluation: models.MODEL_SITE_EVALUATION_SQL,
+    studies.volume_export: studies.VOLUME_EXPORT_SQL,
 }
 
 SIZE_CHECKED = [

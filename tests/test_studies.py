@@ -109,7 +109,9 @@ def test_import_accounts_for_every_asset(spark, archive):
         for asset, ending in endings.items()
         if path.endswith(ending)
     ]
-    assert_same(studies.study_import(spark, archive), expected)
+    outcomes = studies.study_import(spark, archive)
+    assert_same(outcomes.drop("reason", "error_message"), expected)
+    assert all(bool(row.reason and row.error_message) == (row.status == "FAILED") for row in outcomes.collect())
 
 
 def test_a_folder_of_studies_becomes_an_archive(spark, awkward_archive, tmp_path):

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.jobs.command import arguments, command_session
-from voxarch.operators.studies import decode_study_meshes, decode_study_volumes, with_assets
+from voxarch.jobs.study_failures import print_failures
+from voxarch.operators.joins import attach
+from voxarch.operators.studies import decode_study_meshes, decode_study_volumes, study_failures, with_assets
 from voxarch.records import FAILED, SUCCESS
-from voxarch.sources.filesystem import require_apart
-from voxarch.sources.folders import scan_file_table
+from voxarch.sources.filesystem import escape_glob, require_apart
+from voxarch.sources.folders import scan_with_empty_files
+from voxarch.sources.scratch import checkpoint
 from voxarch.sources.tables import table_path, write_table
 
 
 def import_studies(files: DataFrame, data_dir: str) -> DataFrame:
     """Replace ``volume_slabs`` and ``jaw_meshes`` in ``data_dir`` with the readable assets among the files.
 
-    Returns each asset that was found, with its status and the number of voxels or points stored.
+    Absent and unreadable assets go to the table ``study_failures``. Returns each asset that was found, with
+    its status and either the number of voxels or points stored or the reason why there are none.
     """
     slabs = write_table(decode_study_volumes(files), table_path(data_dir, "volume_slabs"))
     meshes = write_table(decode_study_meshes(files), table_path(data_dir, "jaw_meshes"))
@@ -25,17 +29,23 @@ def import_studies(files: DataFrame, data_dir: str) -> DataFrame:
     volumes = slabs.select("patient_id", F.lit("cbct"), shape[0] * shape[1] * shape[2]).distinct()
     stored = volumes.union(meshes.select("patient_id", "jaw", F.size("points"))).toDF("patient_id", "asset", "n_stored")
     status = F.when(F.col("n_stored").isNull(), FAILED).otherwise(SUCCESS).alias("status")
-    found = with_assets(files).where(F.col("asset").isNotNull())
-    return found.join(stored, ["patient_id", "asset"], "left").select("patient_id", "asset", status, "n_stored")
+    key, found = ["patient_id", "asset"], with_assets(files).where(F.col("asset").isNotNull())
+    found = checkpoint(found.join(stored, key, "left").select(*key, "path", status, "n_stored"))
+
+    # Only the few files that gave no rows are decoded again, to learn why.
+    suspects = attach(files, found.where(F.col("status") == FAILED).select("path"), ["path"], how="left_semi")
+    failures = write_table(study_failures(files, suspects), table_path(data_dir, "study_failures"))
+    return found.drop("path").join(failures.drop("file_path"), key, "left")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     studies_dir, data_dir = arguments("import_studies", argv, "studies_dir", "data_dir")
     with command_session("import_studies") as spark:
-        for name in ("volume_slabs", "jaw_meshes"):
+        for name in ("volume_slabs", "jaw_meshes", "study_failures"):
             require_apart(spark, table_path(data_dir, name), studies_dir)
-        outcomes = import_studies(scan_file_table(spark, studies_dir), data_dir)
+        outcomes = import_studies(scan_with_empty_files(spark, studies_dir), data_dir)
         outcomes.groupBy("asset", "status").count().orderBy("asset", "status").show()
+        print_failures(spark.read.parquet(escape_glob(table_path(data_dir, "study_failures"))))
 
 
 if __name__ == "__main__":

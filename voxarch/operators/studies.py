@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from voxarch.functions.affine import apply_affine, vector
 from voxarch.functions.rigid import AXES
+from voxarch.functions.text import fill
 from voxarch.operators.assets import ASSET_PATHS, asset_at
 from voxarch.operators.meshes import with_pose
 from voxarch.operators.poses import JAW_KEY, JAWS
-from voxarch.operators.stages import filter_successful
+from voxarch.operators.stages import filter_failed, filter_successful
 from voxarch.operators.volumes import grid_geometry, volume_intensity_range
 from voxarch.records import FAILED
-from voxarch.sources.nifti import scan_nifti_volumes
+from voxarch.sources.nifti import scan_nifti_headers, scan_nifti_volumes
 from voxarch.sources.stl import scan_stl_meshes
 
 READY, MISSING = "READY", "MISSING"
@@ -36,6 +37,28 @@ def decode_study_meshes(files: DataFrame) -> DataFrame:
     return filter_successful(meshes).select("patient_id", F.col("asset").alias("jaw"), "points", "faces")
 
 
+def study_failures(files: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+    """``(patient_id, asset, file_path, reason, error_message)`` for every asset that is absent or unreadable.
+
+    Each top-level folder of ``(path, content)`` is a study. A caller who knows that only some of the files
+    can be unreadable passes these as ``suspects``, and no other is decoded.
+    """
+    present, patient_id = with_assets(files).drop("content"), F.col("patient_id")
+    paths = F.array(*[F.struct(F.lit(asset), fill(where, id=patient_id)) for asset, where in ASSET_PATHS.items()])
+    missing = (
+        present.groupBy("patient_id")
+        .agg(F.collect_set("asset").alias("present"))
+        .select("*", F.inline(paths).alias("asset", "file_path"))
+        .where(~F.array_contains("present", F.col("asset")))
+        .withColumns({"reason": F.lit(MISSING), "error_message": F.lit("there is no file at this path")})
+        .drop("present")
+    )
+    assets, asset = with_assets(files if suspects is None else suspects), F.col("asset")
+    volumes, scans = scan_nifti_headers(assets.where(asset == "cbct")), scan_stl_meshes(assets.where(asset.isin(*JAWS)))
+    unreadable = filter_failed(volumes.unionByName(scans, allowMissingColumns=True))
+    return missing.union(unreadable.select(missing.columns))
+
+
 def load_studies(files: DataFrame, poses: DataFrame) -> DataFrame:
     """Per top-level folder of ``(path, content)``: its volume's grid and range, and its posed jaws' centres.
 

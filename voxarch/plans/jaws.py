@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxarch.functions.paths import file_name
 from voxarch.functions.text import fill
 from voxarch.jobs import merges
 from voxarch.operators import components, decimation, gaps, meshes, poses
-from voxarch.sources.folders import scan_binary_files
+from voxarch.sources.named_files import read_named_files
 from voxarch.sources.scratch import output_folder
 from voxarch.sources.stl import scan_stl_meshes, sink_stl_meshes
 from voxarch.sources.tables import read_meshes, read_table
@@ -141,13 +140,12 @@ def posed_mesh_export(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, data_dir, output_dir, "posed-jaws")
     jaws = read_meshes(spark, data_dir).where((F.size("points") > 0) & (F.size("faces") > 0))
     name = fill("{patient_id}_{jaw}.stl", patient_id=F.col("patient_id"), jaw=F.col("jaw"))
-    sink_stl_meshes(meshes.with_pose(jaws, latest_pose(spark, data_dir)).withColumn("file_name", name), folder)
-
-    written = scan_stl_meshes(scan_binary_files(spark, folder, glob="*.stl").drop("modificationTime"))
-    return written.select(
-        file_name(F.col("file_path")).alias("file_name"),
+    posed = meshes.with_pose(jaws, latest_pose(spark, data_dir)).withColumn("file_name", name)
+    files = read_named_files(sink_stl_meshes(posed, folder), folder).toDF("path", "content")
+    return scan_stl_meshes(files.withColumn("n_bytes", F.octet_length("content").cast("long"))).select(
+        F.col("file_path").alias("file_name"),
         F.size("faces").cast("long").alias("n_faces"),
-        F.col("length").alias("n_bytes"),
+        "n_bytes",
         *[F.array_min(f"points.{axis}").alias(f"min_{axis}") for axis in "xyz"],
         *[F.array_max(f"points.{axis}").alias(f"max_{axis}") for axis in "xyz"],
     )

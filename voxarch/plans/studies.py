@@ -1,20 +1,33 @@
-"""Jobs and reports over the intake folder of patient studies."""
+"""Jobs and reports over the files of patient studies and CT series, on their way in and out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.functions.affine import named
+from voxarch.functions.text import fill
 from voxarch.jobs import ingest
+from voxarch.jobs.assemble_series import assemble_series
+from voxarch.jobs.deidentify import audit_copies, deidentify
 from voxarch.jobs.import_studies import import_studies
-from voxarch.operators.assets import VOLUME_SUFFIX
+from voxarch.operators.assets import ASSET_PATHS, VOLUME_SUFFIX
 from voxarch.operators.poses import latest_pose
 from voxarch.operators.scoring import newest_model
 from voxarch.operators.stages import filter_failed, filter_successful
-from voxarch.operators.studies import load_studies
+from voxarch.operators.studies import load_studies, study_failures
 from voxarch.operators.volumes import dimensions, slice_checksums
-from voxarch.sources.nifti import scan_nifti_headers
+from voxarch.plans.volumes import VOXELS
+from voxarch.records import SUCCESS
+from voxarch.sources.named_files import read_named_files
+from voxarch.sources.nifti import scan_nifti_headers, scan_nifti_volumes, sink_nifti_volumes
 from voxarch.sources.scratch import output_folder
-from voxarch.sources.tables import read_table
+from voxarch.sources.tables import read_slabs, read_table, write_table
+
+# This is public, so pseudonyms made with it protect nobody.
+TRIAL_SECRET = b"trial run"
+
+
+def _affine_entries() -> list[Column]:
+    return [F.col("affine")[4 * row + column].alias(f"a{row}{column}") for row in range(3) for column in range(4)]
 
 
 def study_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +79,8 @@ def mesh_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def nifti_affine_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each readable CT file is stored, and the matrix that places it in patient space."""
     files = ingest.files_ending(read_table(spark, data_dir, "study_files"), VOLUME_SUFFIX)
-    entries = [F.col("affine")[4 * row + column].alias(f"a{row}{column}") for row in range(3) for column in range(4)]
-    return filter_successful(scan_nifti_headers(files)).select(
-        "file_path", "big_endian", "datatype", *named(dimensions(), "nx", "ny", "nz"), "affine_source", *entries
-    )
+    sizes, headers = named(dimensions(), "nx", "ny", "nz"), filter_successful(scan_nifti_headers(files))
+    return headers.select("file_path", "big_endian", "datatype", *sizes, "affine_source", *_affine_entries())
 
 
 def volume_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,3 +89,72 @@ def volume_inference(spark: SparkSession, data_dir: str, output_dir: str | None
     files = read_table(spark, data_dir, "study_files")
     folder = output_folder(spark, data_dir, output_dir, "volume-scores")
     return ingest.infer_volumes(files, model, f"{folder}/features", f"{folder}/results")
+
+
+def study_failure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Why studies cannot be opened: every missing or unreadable volume and scan, stored with its cause."""
+    folder = output_folder(spark, data_dir, output_dir, "study-failures")
+    return write_table(study_failures(read_table(spark, data_dir, "study_files")), folder)
+
+
+def dicom_deidentification(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: bytes = TRIAL_SECRET
+) -> DataFrame:
+    """A trial of de-identification: copy every series file under pseudonyms, and report what each copy holds.
+
+    Copies that are to leave the clinic need a ``secret`` of its own, which ``voxarch.jobs.deidentify`` demands.
+    """
+    folder = output_folder(spark, data_dir, output_dir, "deidentified")
+    links = deidentify(read_table(spark, data_dir, "series_files"), f"{folder}/copies", f"{folder}/links", secret)
+    return audit_copies(links, f"{folder}/copies")
+
+
+def dicom_volume_assembly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each consistent DICOM series as a volume, and report checksums per slice and a row per other series."""
+    folder = output_folder(spark, data_dir, output_dir, "assembled-series")
+    slabs, _, rejected = assemble_series(read_table(spark, data_dir, "series_files"), folder)
+    slices = slice_checksums(slabs).select(
+        "series_uid",
+        "k",
+        F.lit(SUCCESS).alias("status"),
+        F.col("owner_id").alias("patient_id"),
+        *named(dimensions(), "nx", "ny", "nz"),
+        "value_sum",
+        "i_moment",
+        "j_moment",
+        *_affine_entries(),
+    )
+    return slices.unionByName(rejected.withColumn("k", F.lit(-1)), allowMissingColumns=True)
+
+
+def volume_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every complete volume as NIfTI in the layout of a study folder, and report each as it reads back."""
+    folder = output_folder(spark, data_dir, output_dir, "exported-volumes")
+    name = fill(ASSET_PATHS["cbct"], id=F.col("patient_id"))
+    written = sink_nifti_volumes(read_slabs(spark, data_dir).withColumn("file_name", name), folder)
+
+    slices = slice_checksums(scan_nifti_volumes(read_named_files(written, folder).toDF("path", "content")))
+    files = slices.groupBy("file_path", "shape", "affine").agg(
+        *[F.sum(column).alias(column) for column in ("n_finite", "value_sum", "i_moment", "j_moment")],
+        F.sum(F.col("k") * F.col("value_sum")).alias("k_moment"),
+    )
+    patients = read_table(spark, data_dir, "volume_slabs").select("patient_id").distinct()
+    status = F.when(F.col("file_path").isNull(), "INCOMPLETE").otherwise(SUCCESS).alias("status")
+    sizes, joined = named(dimensions(), "nx", "ny", "nz"), patients.join(files, name == F.col("file_path"), "left")
+    return joined.select("patient_id", status, "file_path", *sizes, *_affine_entries(), *files.columns[3:])
+
+
+_STORED_AFFINE = ", ".join(f"a[{n + 1}]::FLOAT::DOUBLE AS a{n // 4}{n % 4}" for n in range(12))
+
+VOLUME_EXPORT_SQL = f"""
+WITH {VOXELS},
+files AS (
+    SELECT patient_id, printf('%s/%s_cbct/%s_cbct.nii.gz', patient_id, patient_id, patient_id) AS file_path,
+           nx, ny, nz, {_STORED_AFFINE}, count(*) FILTER (isfinite(intensity)) AS n_finite,
+           sum(value) AS value_sum, sum(i * value) AS i_moment, sum(j * value) AS j_moment, sum(k * value) AS k_moment
+    FROM (SELECT *, if(isfinite(intensity), intensity, 0) AS value FROM voxels) JOIN headers USING (patient_id)
+    GROUP BY patient_id, nx, ny, nz, a HAVING count(*) = nx * ny * nz
+)
+SELECT patient_id, if(file_path IS NULL, 'INCOMPLETE', 'SUCCESS') AS status, files.* EXCLUDE (patient_id)
+FROM headers LEFT JOIN files USING (patient_id)
+"""

@@ -11,15 +11,24 @@ from pyspark.sql.types import StructType
 from voxarch.operators.guarded import report_failure, with_status
 
 
+class Unreadable(ValueError):
+    """A decoder's error, with a ``reason`` by which such failures can be counted."""
+
+    def __init__(self, reason: str, message: str) -> None:
+        super().__init__(message)
+        self.reason = reason
+
+
 def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str, Any]]], schema: str) -> DataFrame:
     """Replace each file's ``content`` with the rows that ``decode`` makes of it, and add a status.
 
     ``path`` becomes ``file_path``, and other columns are repeated on every row. ``decode`` must raise
     before it returns, not while its rows are read, so that a file gives either data or a failure.
     Rows leave the task one at a time, and a value may be a ready-made Arrow array of length one.
+    A failure's ``reason`` is ``NOT_FETCHED``, ``EMPTY``, that of an :class:`Unreadable`, or else ``INCOMPLETE``.
     """
     files = files.withColumnRenamed("path", "file_path")
-    decoded = StructType.fromDDL(f"{schema}, error_message string")
+    decoded = StructType.fromDDL(f"{schema}, reason string, error_message string")
     fields = list(to_arrow_schema(decoded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,10 +38,13 @@ def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str,
             for n, content in enumerate(batch["content"]):
                 try:
                     if not content.is_valid:
-                        raise ValueError("the file could not be fetched")
+                        raise Unreadable("NOT_FETCHED", "the file could not be fetched")
+                    if not content.as_buffer().size:
+                        raise Unreadable("EMPTY", "the file is empty")
                     rows = decode(content.as_py())
                 except Exception as error:
-                    rows = [{"error_message": report_failure(batch["file_path"][n], error)}]
+                    reason = error.reason if isinstance(error, Unreadable) else "INCOMPLETE"
+                    rows = [{"reason": reason, "error_message": report_failure(batch["file_path"][n], error)}]
                 for row in rows:
                     cells = [_cell(row.get(field.name), field.type) for field in fields]
                     yield pa.record_batch(kept.slice(n, 1).columns + cells, names=names)

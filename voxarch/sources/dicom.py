@@ -1,24 +1,38 @@
 """Slice files in DICOM, explicit VR little endian, with elements of defined length."""
 
+import math
 import re
 import struct
-from typing import Any
+from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from voxarch import arrays
 from voxarch.operators.guarded import safe_map
 
 Tag = tuple[int, int]
 
 # Tags and codes of the DICOM standard.
+META_LENGTH = (0x0002, 0x0000)
 TRANSFER_SYNTAX = (0x0002, 0x0010)
+INSTANCE_UID = (0x0008, 0x0018)
 PATIENT_ID = (0x0010, 0x0020)
 SERIES_UID = (0x0020, 0x000E)
 INSTANCE_NUMBER = (0x0020, 0x0013)
+POSITION = (0x0020, 0x0032)
+ORIENTATION = (0x0020, 0x0037)
 ROWS = (0x0028, 0x0010)
 COLUMNS = (0x0028, 0x0011)
+SPACING = (0x0028, 0x0030)
+BITS_ALLOCATED = (0x0028, 0x0100)
+SIGNED = (0x0028, 0x0103)
+INTERCEPT = (0x0028, 0x1052)
+SLOPE = (0x0028, 0x1053)
+PIXELS = (0x7FE0, 0x0010)
 EXPLICIT_VR_LITTLE_ENDIAN = "1.2.840.10008.1.2.1"
 PREAMBLE_BYTES = 128
 MARKER = b"DICM"
@@ -28,6 +42,18 @@ _LONG_FORMS = {b"OB", b"OD", b"OF", b"OL", b"OV", b"OW", b"SQ", b"SV", b"UC", b"
 _UNDEFINED_LENGTH = 0xFFFFFFFF
 
 _HEADER = "patient_id string, series_uid string, instance_number int, n_rows int, n_columns int"
+_SLICE = (
+    "series_uid string, instance_uid string, patient_id string, n_rows int, n_columns int,"
+    " position array<double>, orientation array<double>, spacing array<double>"
+)
+_DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+
+
+class Element(NamedTuple):
+    """A value with its representation, such as ``b"UI"``."""
+
+    form: bytes
+    value: bytes | memoryview
 
 
 def has_dicom_marker(content: Column) -> Column:
@@ -42,18 +68,73 @@ def scan_dicom_headers(files: DataFrame) -> DataFrame:
     return records.select("file_path", "status", "header.*", "error_message")
 
 
+def scan_slice_headers(files: DataFrame) -> DataFrame:
+    """Where each ``(path, content)`` belongs in its series, or the reason why it is no complete CT slice."""
+    header = StructField("header", StructType.fromDDL(_SLICE))
+    files = files.withColumnRenamed("path", "file_path")
+    records = safe_map(files, lambda content: _read_slice(content)[0], "file_path", ["content"], header)
+    return records.select("file_path", "status", "header.*", "error_message")
+
+
+def scan_slice_pixels(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of files that :func:`scan_slice_headers` accepts with their rescaled ``voxels``."""
+
+    @F.arrow_udf("array<double>")
+    def decode(contents: pa.Array) -> pa.Array:
+        slices = [stored * slope + intercept for _, stored, slope, intercept in map(_read_slice, contents.to_pylist())]
+        return arrays.as_lists(np.concatenate(slices), list(map(len, slices)))
+
+    return files.withColumn("voxels", decode("content")).drop("content")
+
+
+def encode_file(elements: dict[Tag, Element]) -> bytes:
+    """A file of these elements with a blank preamble. The length of group 0002 is worked out anew."""
+
+    def encode(tag: Tag, form: bytes, value: bytes | memoryview) -> bytes:
+        return struct.pack("<HH2s2xI" if form in _LONG_FORMS else "<HH2sH", *tag, form, len(value)) + value
+
+    encoded = {tag: encode(tag, *elements[tag]) for tag in sorted(elements.keys() - {META_LENGTH})}
+    meta_bytes = struct.pack("<I", sum(len(part) for tag, part in encoded.items() if tag[0] == META_LENGTH[0]))
+    return b"".join([bytes(PREAMBLE_BYTES), MARKER, encode(META_LENGTH, b"UL", meta_bytes), *encoded.values()])
+
+
+def _read_slice(content: bytes | None) -> tuple[dict[str, Any], np.ndarray, float, float]:
+    """A slice's header, its stored pixels, and their slope and intercept."""
+    elements = top_level_elements(content)
+    header = {
+        "series_uid": text_of(elements.get(SERIES_UID)),
+        "instance_uid": text_of(elements.get(INSTANCE_UID)),
+        "patient_id": text_of(elements.get(PATIENT_ID)),
+        "n_rows": _unsigned_short(elements.get(ROWS)),
+        "n_columns": _unsigned_short(elements.get(COLUMNS)),
+        "position": _decimals(text_of(elements.get(POSITION)), 3),
+        "orientation": _decimals(text_of(elements.get(ORIENTATION)), 6),
+        "spacing": _decimals(text_of(elements.get(SPACING)), 2, above=0),
+    }
+    slope = _decimals(text_of(elements.get(SLOPE)) or "1", 1)
+    intercept = _decimals(text_of(elements.get(INTERCEPT)) or "0", 1)
+    if faulty := [name for name, value in {**header, "slope": slope, "intercept": intercept}.items() if not value]:
+        raise ValueError(f"missing or malformed: {', '.join(faulty)}")
+    if _unsigned_short(elements.get(BITS_ALLOCATED)) != 16:
+        raise ValueError("the pixels do not have 16 bits")
+    if PIXELS not in elements or len(elements[PIXELS].value) != 2 * header["n_rows"] * header["n_columns"]:
+        raise ValueError("the pixel data does not match the rows and columns")
+    kind = "<i2" if _unsigned_short(elements.get(SIGNED)) == 1 else "<u2"
+    return header, np.frombuffer(elements[PIXELS].value, kind), *slope, *intercept
+
+
 def _read_header(content: bytes | None) -> dict[str, Any]:
-    elements = _top_level_elements(content)
+    elements = top_level_elements(content)
     return {
-        "patient_id": _text(elements.get(PATIENT_ID)),
-        "series_uid": _text(elements.get(SERIES_UID)),
-        "instance_number": _integer(_text(elements.get(INSTANCE_NUMBER))),
+        "patient_id": text_of(elements.get(PATIENT_ID)),
+        "series_uid": text_of(elements.get(SERIES_UID)),
+        "instance_number": _integer(text_of(elements.get(INSTANCE_NUMBER))),
         "n_rows": _unsigned_short(elements.get(ROWS)),
         "n_columns": _unsigned_short(elements.get(COLUMNS)),
     }
 
 
-def _top_level_elements(content: bytes | None) -> dict[Tag, memoryview]:
+def top_level_elements(content: bytes | None) -> dict[Tag, Element]:
     """Views of the element values. The walk must end exactly where the file ends."""
     if content is None:
         raise ValueError("the file could not be fetched")
@@ -61,7 +142,8 @@ def _top_level_elements(content: bytes | None) -> dict[Tag, memoryview]:
         raise ValueError("not a DICOM file")
     view, position, elements = memoryview(content), PREAMBLE_BYTES + len(MARKER), {}
     while position < len(content):
-        layout = "<HH4xI" if content[position + 4 : position + 6] in _LONG_FORMS else "<HH2xH"
+        form = content[position + 4 : position + 6]
+        layout = "<HH4xI" if form in _LONG_FORMS else "<HH2xH"
         start = position + struct.calcsize(layout)
         if start > len(content):
             break
@@ -69,8 +151,8 @@ def _top_level_elements(content: bytes | None) -> dict[Tag, memoryview]:
         if length == _UNDEFINED_LENGTH:
             raise ValueError(f"element ({group:04X},{number:04X}) has no defined length")
         position = start + length
-        elements.setdefault((group, number), view[start:position])
-    syntax = _text(elements.get(TRANSFER_SYNTAX))
+        elements.setdefault((group, number), Element(form, view[start:position]))
+    syntax = text_of(elements.get(TRANSFER_SYNTAX))
     if syntax != EXPLICIT_VR_LITTLE_ENDIAN:
         raise ValueError(f"unsupported transfer syntax {syntax}")
     if position != len(content):
@@ -78,8 +160,9 @@ def _top_level_elements(content: bytes | None) -> dict[Tag, memoryview]:
     return elements
 
 
-def _text(value: memoryview | None) -> str | None:
-    raw = bytes(value or b"").rstrip(b" \0")
+def text_of(element: Element | None) -> str | None:
+    """An element's text without its padding. An empty one counts as absent."""
+    raw = bytes(element.value if element else b"").rstrip(b" \0")
     try:
         return raw.decode() or None
     except UnicodeDecodeError:
@@ -92,5 +175,10 @@ def _integer(text: str | None) -> int | None:
     return number if number is not None and -(2**31) <= number < 2**31 else None
 
 
-def _unsigned_short(value: memoryview | None) -> int | None:
-    return int.from_bytes(value[:2], "little") if value is not None and len(value) >= 2 else None
+def _decimals(text: str | None, count: int, above: float = -math.inf) -> list[float] | None:
+    numbers = [float(part) + 0.0 if _DECIMAL.fullmatch(part) else math.nan for part in (text or "").split("\\")]
+    return numbers if len(numbers) == count and all(above < number < math.inf for number in numbers) else None
+
+
+def _unsigned_short(element: Element | None) -> int | None:
+    return int.from_bytes(element.value[:2], "little") if element and len(element.value) >= 2 else None

@@ -1,22 +1,30 @@
-"""CT volumes in gzipped single-file NIfTI-1, decoded into slabs."""
+"""CT volumes in gzipped single-file NIfTI-1, decoded into slabs and written from them."""
 
 import gzip
 import io
 import math
+import struct
+import zlib
 from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain, groupby
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from voxarch.sources.decoding import decode_files
+from voxarch import arrays
+from voxarch.sources.decoding import Unreadable, decode_files
+from voxarch.sources.named_files import write_named_files
 
 # Voxels per slab, unless one slice has more: 4 MiB of doubles, or two slices of a 512³ volume.
 SLAB_VOXELS = 1 << 19
 
 # A volume up to this size is held while its checksum is verified. A larger one is inflated twice.
-HOLD_BYTES = 512 << 20
+HOLD_BYTES = 64 << 20
 
 HEADER_BYTES = 348
 
@@ -26,10 +34,12 @@ _HEADER = np.dtype(
         "sizeof_hdr": ("<i4", 0),
         "dim": ("<8i2", 40),
         "datatype": ("<i2", 70),
+        "bitpix": ("<i2", 72),
         "pixdim": ("<8f4", 76),
         "vox_offset": ("<f4", 108),
         "scl_slope": ("<f4", 112),
         "scl_inter": ("<f4", 116),
+        "xyzt_units": ("u1", 123),
         "qform_code": ("<i2", 252),
         "sform_code": ("<i2", 254),
         "quatern": ("<3f4", 256),
@@ -41,6 +51,7 @@ _HEADER = np.dtype(
 
 # The NIfTI-1 codes of the real-valued voxel types.
 _VOXEL_TYPES = {2: "u1", 4: "i2", 8: "i4", 16: "f4", 64: "f8", 256: "i1", 512: "u2", 768: "u4"}
+_MILLIMETRES = 2
 
 
 def scan_nifti_volumes(files: DataFrame, slab_voxels: int = SLAB_VOXELS) -> DataFrame:
@@ -78,19 +89,108 @@ def scan_nifti_headers(files: DataFrame) -> DataFrame:
     return decode_files(files, decode, schema)
 
 
+def sink_nifti_volumes(slabs: DataFrame, folder: str) -> DataFrame:
+    """Write the slabs that share a ``file_name`` as one file of exact doubles, and return the names written.
+
+    A volume with a lost slice gets no file. Each slab is deflated where it lies, so that the pieces can be
+    joined into one gzip stream. Only these pieces are shuffled, and no task holds a whole volume.
+    """
+
+    @F.arrow_udf("deflated binary, crc bigint")
+    def deflate(voxels: pa.Array) -> pa.Array:
+        raws = (slab.values.to_numpy().astype("<f8", copy=False) for slab in voxels)
+        return pa.array([{"deflated": _deflate(raw), "crc": zlib.crc32(raw)} for raw in raws])
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in groupby(arrays.rows_of(batches), key=lambda row: row[0].as_py()):
+            _, shape, affine, *_ = first = next(rows)
+            pieces = ([cell.as_py() for cell in row[3:]] for row in chain([first], rows))
+            for content in _gzip_stream(_new_header(shape.as_py(), arrays.to_matrix(affine)), pieces):
+                yield pa.record_batch({"file_name": [name], "content": [content]})
+
+    shape, n_bytes = F.col("shape").cast("array<bigint>"), (8 * F.size("voxels").cast("long")).alias("n_bytes")
+    pieces = (
+        slabs.where(F.size("voxels") > 0)
+        .select("file_name", "k_start", "shape", "affine", deflate("voxels").alias("piece"), n_bytes)
+        .withColumn("total", F.sum("n_bytes").over(Window.partitionBy("file_name")))
+        .where(F.col("total") == 8 * shape[0] * shape[1] * shape[2])
+        .sortWithinPartitions("file_name", "k_start")
+        .select("file_name", "shape", "affine", "piece.*", "n_bytes")
+    )
+    parts = pieces.mapInArrow(join_pieces, "file_name string, content binary")
+    return write_named_files(parts, folder, subfolders=True, in_parts=True)
+
+
+def _new_header(shape: list[int], affine: np.ndarray) -> bytes:
+    if max(shape) >= 1 << 15:
+        raise ValueError(f"NIfTI-1 cannot hold a volume of shape {shape}")
+    raw = bytearray(HEADER_BYTES + 4)
+    fields = {
+        "sizeof_hdr": HEADER_BYTES,
+        "dim": [3, *shape, 1, 1, 1, 1],
+        "datatype": 64,
+        "bitpix": 64,
+        "pixdim": [1, *np.linalg.norm(affine[:, :3], axis=0), 1, 1, 1, 1],
+        "vox_offset": len(raw),
+        "xyzt_units": _MILLIMETRES,
+        "sform_code": 1,
+        "srow": affine,
+        "magic": b"n+1",
+    }
+    for name, value in fields.items():
+        np.frombuffer(raw, _HEADER, 1)[name] = value
+    return bytes(raw)
+
+
+def _deflate(raw: bytes | np.ndarray) -> bytes:
+    """Deflate blocks that end on a byte and are not final, so that any others may follow them."""
+    deflater = zlib.compressobj(1, wbits=-15)
+    return deflater.compress(raw) + deflater.flush(zlib.Z_FULL_FLUSH)
+
+
+def _gzip_stream(header: bytes, pieces: Iterator[list]) -> Iterator[bytes]:
+    """One gzip member of the header and the pieces, each given with the CRC and size of its plain bytes."""
+    crc, size = zlib.crc32(header), len(header)
+    yield gzip.compress(b"", mtime=0)[:10] + _deflate(header)
+    for deflated, own_crc, n_bytes in pieces:
+        # A CRC is linear: running the earlier one on over zeros lets the piece's own be added to it.
+        zeros = bytes(n_bytes)
+        crc, size = zlib.crc32(zeros, crc) ^ zlib.crc32(zeros) ^ own_crc, size + n_bytes
+        yield deflated
+    yield zlib.compress(b"", wbits=-15) + struct.pack("<II", crc, size % (1 << 32))
+
+
+@contextmanager
+def _inflated(content: bytes) -> Iterator[gzip.GzipFile]:
+    try:
+        with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+            yield stream
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+        raise Unreadable("BAD_GZIP", str(error)) from None
+
+
 def _read_header(content: bytes) -> np.void:
-    raw = gzip.GzipFile(fileobj=io.BytesIO(content)).read(HEADER_BYTES)
+    with _inflated(content) as stream:
+        try:
+            return _checked_header(stream.read(HEADER_BYTES))
+        except ValueError:
+            # Damage to the gzip stream would be the cause of a bad header, and is reported instead.
+            stream.seek(0, io.SEEK_END)
+            raise
+
+
+def _checked_header(raw: bytes) -> np.void:
     if len(raw) < HEADER_BYTES:
-        raise ValueError("too short for a NIfTI-1 header")
+        raise Unreadable("BAD_HEADER", "too short for a NIfTI-1 header")
     header = np.frombuffer(raw, _HEADER)[0]
     if header["sizeof_hdr"] != HEADER_BYTES:
         header = np.frombuffer(raw, _HEADER.newbyteorder(">"))[0]
     if header["sizeof_hdr"] != HEADER_BYTES or header["magic"] != b"n+1":
-        raise ValueError("not a single-file NIfTI-1 volume")
+        raise Unreadable("BAD_HEADER", "not a single-file NIfTI-1 volume")
     if header["dim"][0] != 3 or header["dim"][1:4].min() < 1:
-        raise ValueError(f"not a three-dimensional volume: dim is {header['dim'].tolist()}")
+        raise Unreadable("UNSUPPORTED", f"not a three-dimensional volume: dim is {header['dim'].tolist()}")
     if header["datatype"] not in _VOXEL_TYPES:
-        raise ValueError(f"unsupported datatype {header['datatype']}")
+        raise Unreadable("UNSUPPORTED", f"unsupported datatype {header['datatype']}")
     if not 0 <= header["vox_offset"] < math.inf:
         raise ValueError(f"invalid voxel offset {header['vox_offset']}")
     return header
@@ -107,7 +207,7 @@ def _voxel_type(header: np.void) -> np.dtype:
 def _stored_blocks(content: bytes, header: np.void, block_voxels: int) -> Iterator[np.ndarray]:
     """The voxels as stored. Raises, perhaps only at the end, if the file is short or damaged."""
     kind, n_voxels = _voxel_type(header), math.prod(header["dim"][1:4].tolist())
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+    with _inflated(content) as stream:
         stream.seek(int(header["vox_offset"]))
         for start in range(0, n_voxels, block_voxels):
             n_bytes = min(block_voxels, n_voxels - start) * kind.itemsize

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voxarch import arrays
-from voxarch.sources.decoding import decode_files
-from voxarch.sources.named_files import sink_named_files
+from voxarch.sources.decoding import Unreadable, decode_files
+from voxarch.sources.named_files import write_named_files
 
 # Binary STL: free text, a 32-bit triangle count, then one record per triangle.
 _TEXT_BYTES = 80
@@ -31,8 +31,8 @@ def scan_stl_meshes(files: DataFrame) -> DataFrame:
     return decode_files(files, _decode, schema)
 
 
-def sink_stl_meshes(meshes: DataFrame, folder: str) -> int:
-    """Write each ``(file_name, points, faces, pose)`` as binary STL, moved by the affine ``pose``."""
+def sink_stl_meshes(meshes: DataFrame, folder: str) -> DataFrame:
+    """Write each ``(file_name, points, faces, pose)`` as binary STL, moved by ``pose``, and return the names."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, points, faces, pose in arrays.rows_of(batches):
@@ -41,7 +41,7 @@ def sink_stl_meshes(meshes: DataFrame, folder: str) -> int:
             yield pa.record_batch({"file_name": [name.as_py()], "content": [content]})
 
     selected = meshes.select("file_name", "points", "faces", "pose")
-    return sink_named_files(selected.mapInArrow(encode, "file_name string, content binary"), folder)
+    return write_named_files(selected.mapInArrow(encode, "file_name string, content binary"), folder)
 
 
 def _decode(content: bytes) -> list[dict[str, pa.Array]]:
@@ -53,7 +53,7 @@ def _decode(content: bytes) -> list[dict[str, pa.Array]]:
         with np.errstate(over="ignore"):
             corners = np.fromiter(_ascii_coordinates(content), float).astype(np.float32).reshape(-1, 3)
     if not np.isfinite(corners).all():
-        raise ValueError("a vertex is not finite")
+        raise Unreadable("BAD_VERTEX", "a vertex is not finite")
 
     point_ids, first_corners = arrays.number_rows(corners)
     points, triangles = arrays.from_xyz(corners[first_corners].astype(float)), point_ids.reshape(-1, 3)
