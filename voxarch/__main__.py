@@ -4,43 +4,19 @@ The report goes to ``{output_dir}/result`` as Parquet. Whatever else it stores,
 model or exported files, goes to ``{output_dir}/stored``. ``python -m voxarch list`` names the reports.
 """
 
-import inspect
-import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from voxarch.jobs.command import arguments, command_session
+from voxarch.jobs.reporting import Report, reports_in, run_report
 from voxarch.plans import alignment, images, jaws, models, runs, sites, storage, streams, studies, volumes
-from voxarch.sources.filesystem import require_apart
-from voxarch.sources.tables import write_table
 
 
-def reports() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`voxarch.plans`, by name."""
-    return {
-        name: function
-        for module in (images, runs, storage, studies, volumes, sites, jaws, alignment, streams, models)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def reports() -> dict[str, Report]:
+    """The reports of :mod:`voxarch.plans`, by name."""
+    return reports_in(images, runs, storage, studies, volumes, sites, jaws, alignment, streams, models)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    argv = sys.argv[1:] if argv is None else argv
-    if list(argv) == ["list"]:
-        print("\n".join(f"{name:26}{inspect.getdoc(report).splitlines()[0]}" for name, report in reports().items()))
-        return
-
-    name, data_dir, output_dir = arguments("voxarch", argv, "report", "data_dir", "output_dir")
-    report = reports().get(name)
-    if report is None:
-        raise SystemExit(f"there is no report {name!r}; 'voxarch list' names them all")
-    stores = "output_dir" in inspect.signature(report).parameters
-    with command_session(name) as spark:
-        require_apart(spark, output_dir, data_dir)
-        result = report(spark, data_dir, output_dir=f"{output_dir}/stored") if stores else report(spark, data_dir)
-        write_table(result, f"{output_dir}/result")
+    run_report("voxarch", reports(), argv)
 
 
 if __name__ == "__main__":

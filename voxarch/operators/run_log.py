@@ -6,7 +6,7 @@ A record may be delivered many times and counts once. One run or one file may ow
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxarch.functions.timestamps import HOUR, hour_start, period_index, seconds_between
+from voxarch.functions.timestamps import hour_start, period_index, seconds_between
 from voxarch.operators.joins import attach
 from voxarch.operators.ranking import rank_descending
 from voxarch.operators.stages import filter_failed, filter_successful
@@ -19,33 +19,33 @@ FILE_KEY = ["file_path", "stage"]
 SKETCH_BITS = 14
 
 
-def failure_log(log: DataFrame) -> DataFrame:
+def failure_log(log: DataFrame, period_seconds: int = 60) -> DataFrame:
     """Every failure, with ``resolved_at``: the next success of the same file in the same stage.
 
-    A file's history is searched hour by hour, so even a file that fails without end is never sorted
-    in one task. Each hour learns the first success of all later hours from a one-row summary.
+    A file's history is searched period by period, so even a file that fails without end is never sorted
+    in one task. Each period learns the first success of all later periods from a one-row summary.
     """
     failures = filter_failed(log).select(*RECORD_KEY, "error_message", "logged_at")
     successes = filter_successful(log).select(*FILE_KEY, "logged_at", F.col("logged_at").alias("success_at"))
     failed_files = failures.select(*FILE_KEY).distinct()
     successes = attach(successes, failed_files, FILE_KEY, spread_by=["logged_at"], how="left_semi")
     timeline = failures.unionByName(successes, allowMissingColumns=True)
-    timeline = timeline.withColumn("hour", period_index(F.col("logged_at"), HOUR))
+    timeline = timeline.withColumn("period", period_index(F.col("logged_at"), period_seconds))
 
-    later_hours = Window.partitionBy(*FILE_KEY).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = timeline.groupBy(*FILE_KEY, "hour").agg(F.min("success_at").alias("first_success"))
-    hours = hours.select(*FILE_KEY, "hour", F.min("first_success").over(later_hours).alias("later_success"))
+    later_periods = Window.partitionBy(*FILE_KEY).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    periods = timeline.groupBy(*FILE_KEY, "period").agg(F.min("success_at").alias("first_success"))
+    periods = periods.select(*FILE_KEY, "period", F.min("first_success").over(later_periods).alias("later_success"))
 
     # At equal times the failure comes first, so only strictly later successes precede it.
-    later_in_hour = (
-        Window.partitionBy(*FILE_KEY, "hour")
+    later_in_period = (
+        Window.partitionBy(*FILE_KEY, "period")
         .orderBy(F.desc("logged_at"), F.asc_nulls_first("success_at"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         timeline.distinct()
-        .join(hours, [*FILE_KEY, "hour"])
-        .withColumn("resolved_at", F.coalesce(F.min("success_at").over(later_in_hour), "later_success"))
+        .join(periods, [*FILE_KEY, "period"])
+        .withColumn("resolved_at", F.coalesce(F.min("success_at").over(later_in_period), "later_success"))
         .where(F.col("success_at").isNull())
         .select(*failures.columns, "resolved_at")
     )
