@@ -7,10 +7,12 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, frame
 from voxarch.llm import chat_template, queries
+from voxarch.llm.__main__ import main
 from voxarch.llm.chat_template import format_conversations, parse, read_conversations
 from voxarch.llm.reply_trees import best_paths
 
@@ -84,9 +86,19 @@ def test_text_off_the_template_is_refused(formatted):
 def test_digests_of_turns_with_nulls_ties_and_repeats(spark):
     rows = [(7, None, "user", "z"), (7, 5, "assistant", "é"), (7, 5, "assistant", "é"), (7, 0, None, None)]
     (row,) = queries.conversation_digests(frame(spark, TURNS, rows)).collect()
-    digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("\n\nassistant\né\nassistant\né\nuser\nz\n", "éé")]
+    transcript = "\n\nassistant\né\nassistant\né\nuser\nz\n"
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, "éé")]
     assert row == (7, 4, digests[0], 2, digests[1], 3 + 19 + 11 + 11 + 14)
 
 
 def test_no_turns_give_no_conversations(spark):
     assert queries.conversation_digests(frame(spark, TURNS, [])).collect() == []
+
+
+def test_the_command_stores_every_conversation_as_a_training_text(spark, sample_archive, tmp_path):
+    main(["chat_transcripts", sample_archive, str(tmp_path)])
+    expected = {}
+    for row in pq.read_table(f"{sample_archive}/conversations.parquet").sort_by("turn").to_pylist():
+        expected.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
+    stored = pq.read_table(tmp_path / "result").to_pylist()
+    assert {row["conv_id"]: parse(row["formatted"]) for row in stored} == expected

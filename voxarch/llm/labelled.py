@@ -26,7 +26,8 @@ def training_set(
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and several for one
     document are averaged. Documents are drawn, and returned, in the order of a hash of their id, so the
-    set does not depend on how the tables are partitioned. The corpus is scanned once and not shuffled.
+    set does not depend on how the tables are partitioned. A text that alone would take over a quarter of
+    ``max_bytes`` is passed over. The corpus is scanned once and not shuffled.
     """
     draw = F.xxhash64(F.col("doc_id").cast("long"), F.lit("training")).alias("draw")
     usable = labels.where(F.col("label").cast("double").isin(0, 1) & F.col("doc_id").isNotNull())

@@ -39,6 +39,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans that the loss applies to."""
+    return format_conversations(chain_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)``, read the result back, and digest its turns and its loss mask."""
     line = F.lit("\n")
