@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import edit_rows, mesh_row, slab_rows, write_archive
 from tests.compare import physical_plan
-from voxarch.plans import alignment, images, jaws, runs, sites, storage, studies, volumes
+from voxarch.plans import alignment, images, jaws, models, runs, sites, storage, studies, volumes
 from voxarch.sources import tables
 
 
@@ -62,6 +62,7 @@ def test_row_wise_reports_neither_shuffle_nor_enter_python(spark, awkward_archiv
         jaws.apply_jaw_poses,
         jaws.mesh_point_normals,
         alignment.jaw_region_crop,
+        models.model_site_evaluation,
     ],
 )
 def test_payloads_are_reduced_before_any_shuffle(whole_plan, report):

@@ -1,7 +1,7 @@
 """Stack consistent DICOM series into the volume table that all volume reports read.
 
-Series are checked and ordered from their headers alone. Each slice's place then goes back to its file,
-which becomes one slab where it is read, so pixels are not shuffled while the places fit a broadcast.
+Series are checked and ordered from their headers alone. One row for each series then goes back to the
+files, and each becomes a slab where it is read. Pixels are not shuffled while those rows fit a broadcast.
 """
 
 from collections.abc import Sequence
@@ -26,6 +26,9 @@ from voxarch.sources.tables import table_path, write_table
 MIN_STEP_MM = 0.001
 MAX_STRAY = 0.1
 
+# DICOM's x and y run against those of patient space.
+_TO_WORLD = (-1, -1, 1)
+
 _TABLES = ("volume_slabs", "rejected_files", "rejected_series")
 
 
@@ -41,8 +44,12 @@ def _triple(column: str, first: int = 0) -> A.Vector:
     return [F.col(column)[first + axis] for axis in range(3)]
 
 
+def _dot(a: A.Vector, b: A.Vector) -> Column:
+    return total(x * y for x, y in zip(a, b))
+
+
 def _along_normal(vector: A.Vector) -> Column:
-    return total(a * b for a, b in zip(vector, A.cross(_triple("orientation"), _triple("orientation", 3))))
+    return _dot(vector, A.cross(_triple("orientation"), _triple("orientation", 3)))
 
 
 def place_slices(headers: DataFrame) -> DataFrame:
@@ -74,8 +81,7 @@ def place_slices(headers: DataFrame) -> DataFrame:
     uneven = (_along_normal(step) < MIN_STEP_MM) | (F.max(stray).over(series) > MAX_STRAY * A.norm(step))
     status = F.when(F.col("mixed"), "MIXED").when(nz == 1, "SINGLE").when(uneven, "UNEVEN").otherwise(SUCCESS)
 
-    # DICOM's x and y run against those of patient space.
-    spacing, directions = F.col("spacing"), zip((-1, -1, 1), _triple("orientation"), _triple("orientation", 3))
+    spacing, directions = F.col("spacing"), zip(_TO_WORLD, _triple("orientation"), _triple("orientation", 3))
     rows = [
         sign * entry + 0.0
         for (sign, u, v), s, start in zip(directions, step, bottom)
@@ -102,6 +108,13 @@ def _named_volumes(placed: DataFrame) -> DataFrame:
     return volumes.join(mains, "series_uid", "left").withColumn("patient_id", name)
 
 
+def _slice_index() -> Column:
+    """How many steps a slice lies from its volume's first. In an even series, rounding this gives its ``k``."""
+    step = [row[2] for row in A.linear_rows(F.col("affine"))]
+    world = [sign * coordinate for sign, coordinate in zip(_TO_WORLD, _triple("position"))]
+    return F.rint(_dot(A.subtract(world, A.origin(F.col("affine"))), step) / _dot(step, step)).cast("int")
+
+
 def assemble_series(files: DataFrame, data_dir: str) -> Assembly:
     """Replace ``volume_slabs`` in ``data_dir`` with the consistent series among the files ``(path, content)``.
 
@@ -109,11 +122,11 @@ def assemble_series(files: DataFrame, data_dir: str) -> Assembly:
     """
     headers = stash(scan_slice_headers(files), "slice-headers")
     placed = stash(place_slices(filter_successful(headers)), "slice-places")
-    good = filter_successful(placed)
 
-    places = good.select(F.col("file_path").alias("path"), "series_uid", F.col("k").alias("k_start"))
-    chosen = attach(files.select("path", "content"), places, ["path"])
-    slabs = scan_slice_pixels(attach(chosen, _named_volumes(good), ["series_uid"], spread_by=["k_start"]))
+    unused = headers.join(placed, "file_path", "left_anti").select(F.col("file_path").alias("path"))
+    pixels = scan_slice_pixels(attach(files.select("path", "content"), unused, ["path"], how="left_anti"))
+    slabs = attach(pixels, _named_volumes(filter_successful(placed)), ["series_uid"])
+    slabs = slabs.withColumn("k_start", _slice_index())
     tables = (
         slabs.select("patient_id", "k_start", "shape", "affine", "voxels", "series_uid", "owner_id"),
         filter_failed(headers).select("file_path", "error_message"),

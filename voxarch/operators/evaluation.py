@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.functions.numeric import sigmoid
-from voxarch.operators.joins import attach
 from voxarch.operators.ranking import with_total_above
 from voxarch.operators.scoring import LinearModel, intensity_shares, logit
 
@@ -18,7 +17,7 @@ def evaluate_by_site(slabs: DataFrame, patients: DataFrame, models: Sequence[Lin
     that agree to nine decimals are tied and count half, and a site with one kind of finding has no area.
     """
     read = patients.where(F.col("finding").isNotNull()).select("patient_id", "site", "finding")
-    volumes = intensity_shares(attach(slabs, read, ["patient_id"], spread_by=["k_start"]), *read.columns)
+    volumes = intensity_shares(slabs, "patient_id").join(read, "patient_id")
 
     def verdict(model: LinearModel) -> Column:
         z = logit(model)

@@ -6,13 +6,12 @@ import struct
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from voxarch import arrays
 from voxarch.operators.guarded import safe_map
+from voxarch.sources.decoding import decode_files
 
 Tag = tuple[int, int]
 
@@ -77,14 +76,13 @@ def scan_slice_headers(files: DataFrame) -> DataFrame:
 
 
 def scan_slice_pixels(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of files that :func:`scan_slice_headers` accepts with their rescaled ``voxels``."""
+    """Each slice's ``series_uid`` and ``position`` with its rescaled ``voxels``, and a status."""
 
-    @F.arrow_udf("array<double>")
-    def decode(contents: pa.Array) -> pa.Array:
-        slices = [stored * slope + intercept for _, stored, slope, intercept in map(_read_slice, contents.to_pylist())]
-        return arrays.as_lists(np.concatenate(slices), list(map(len, slices)))
+    def decode(content: bytes) -> list[dict[str, Any]]:
+        header, stored, slope, intercept = _read_slice(content)
+        return [header | {"voxels": stored * slope + intercept}]
 
-    return files.withColumn("voxels", decode("content")).drop("content")
+    return decode_files(files, decode, "series_uid string, position array<double>, voxels array<double>")
 
 
 def encode_file(elements: dict[Tag, Element]) -> bytes:
