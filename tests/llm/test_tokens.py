@@ -43,7 +43,8 @@ def test_encoding_by_pretoken_equals_encoding_whole_texts(encoder, texts):
 
 
 def test_plain_prose_is_split_into_its_pretokens(encoder):
-    assert encoder.split(pa.array(["It's 42 élan, so."]))[0].to_pylist() == ["It", "'s", " 42", " élan", ",", " so", "."]
+    pieces, _ = encoder.split(pa.array(["It's 42 élan, so."]))
+    assert pieces.to_pylist() == ["It", "'s", " 42", " élan", ",", " so", "."]
 
 
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
@@ -52,7 +53,14 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
     assert pretokens.Splitter(spec).split(pa.array(["a b", "", "c."]))[0].to_pylist() == ["a b", "c."]
 
 
-def test_the_worker_cache_stays_bounded(encoder, monkeypatch):
+def test_every_letter_is_spelled_as_the_library_spells_it(encoder):
+    for letter in map(chr, range(0x600)):
+        for word in (letter, f" {letter}{letter}", f"Ab{letter}"):
+            assert encoder.encode(word) == encoder.tokenizer.encode(word).ids
+
+
+def test_the_worker_cache_stays_bounded(monkeypatch):
+    encoder = CachedEncoder(Path(tokenizer_file(queries.STORE_TOKENIZER)).read_text(), list)
     monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 50)
     for seed in range(4):
         words = prose(seed, 200).split()

@@ -10,6 +10,7 @@ the library's own. A tokenizer with an unknown pattern gets whole texts.
 import itertools
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -20,10 +21,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from voxarch.llm import ragged
-
 # A worker remembers at most twice this many pre-tokens, each of at most so many characters.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 250_000
 CACHE_KEY_CHARS = 48
 
 # The split pattern of lower-casing word tokenizers. It parts ASCII letters, digits and marks just as
@@ -46,7 +45,8 @@ _KNOWN_NORMALIZERS = [
 # The bytes that a white-space character can start with in UTF-8.
 _SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
-_ENCODE_CHARS = 1 << 16
+# Latin, Greek and Cyrillic end here. No two of their letters combine under normalization.
+_ALPHABETS_END = 0x530
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -109,6 +109,24 @@ def string_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the library's own steps before the merges make of a word's leading space and of each letter."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    within_word = {point: prepared(f"a{chr(point)}a") for point in range(_ALPHABETS_END) if chr(point).isalpha()}
+    letters = {point: pieces[0][1:-1] for point, pieces in within_word.items() if len(pieces) == 1}
+    return {ord(" "): prepared(" a")[0][:-1]} | letters
+
+
+def _settings(spec: str) -> dict:
+    """A tokenizer's file without its vocabulary."""
+    parsed = json.loads(spec)
+    return parsed | {"model": {"dropout": parsed["model"].get("dropout")}}
+
+
 class CachedEncoder:
     """A tokenizer that remembers what ``summarize`` made of the ids of recently seen pre-tokens.
 
@@ -116,31 +134,34 @@ class CachedEncoder:
     in use survives and memory stays bounded.
     """
 
-    def __init__(self, spec: str, summarize: Callable[[list[int]], Any]) -> None:
-        self.tokenizer = Tokenizer.from_str(spec)
+    def __init__(self, spec: str, summarize: Callable[[list[int]], Any], settings: dict | None = None) -> None:
+        self.tokenizer, settings = Tokenizer.from_str(spec), settings or _settings(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.split = Splitter(json.loads(spec)).split
-        self.summarize = summarize
+        self.split, self.model, self.summarize = Splitter(settings).split, self.tokenizer.model, summarize
+        self.spelling = _spelling(self.tokenizer) if _has_known_splits(settings) else {}
+        letters = "".join(map(chr, self.spelling)).strip()
+        self.plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         self.newer: dict[str, Any] = {}
         self.older: dict[str, Any] = {}
 
+    def encode(self, pretoken: str) -> list[int]:
+        """The library's ids. A plain word goes straight to its merges, which is three times as fast."""
+        if self.plain_word.fullmatch(pretoken):
+            return [token.id for token in self.model.tokenize(pretoken.translate(self.spelling))]
+        return self.tokenizer.encode_batch_fast([pretoken], add_special_tokens=False)[0].ids
+
     def look_up(self, pretokens: Sequence[str]) -> list:
         """The summary of each pre-token, from the cache or else from the library."""
         found = list(map(self.newer.get, pretokens))
-        absent = [n for n, summary in enumerate(found) if summary is None]
-        for n in absent:
-            found[n] = self.older.get(pretokens[n])
-        misses = [n for n in absent if found[n] is None]
-        for part in ragged.slices([len(pretokens[n]) for n in misses], _ENCODE_CHARS):
-            encoded = self.tokenizer.encode_batch_fast([pretokens[n] for n in misses[part]], add_special_tokens=False)
-            for n, encoding in zip(misses[part], encoded):
-                found[n] = self.summarize(encoding.ids)
-
-        fresh = [n for n in absent if len(pretokens[n]) <= CACHE_KEY_CHARS][:CACHE_ENTRIES]
-        if len(self.newer) + len(fresh) > CACHE_ENTRIES:
-            self.older, self.newer = self.newer, {}
-        self.newer.update((pretokens[n], found[n]) for n in fresh)
+        for n in [n for n, summary in enumerate(found) if summary is None]:
+            pretoken = pretokens[n]
+            summary = self.older.get(pretoken)
+            found[n] = self.summarize(self.encode(pretoken)) if summary is None else summary
+            if len(pretoken) <= CACHE_KEY_CHARS:
+                if len(self.newer) >= CACHE_ENTRIES:
+                    self.older, self.newer = self.newer, {}
+                self.newer[pretoken] = found[n]
         return found
 
 
@@ -152,14 +173,15 @@ def worker_encoder(
     The tokenizer's file is read here and broadcast, so executors need no copy. A worker keeps a
     broadcast's value from task to task, and the encoder is stored in that value.
     """
-    shared = spark.sparkContext.broadcast({"spec": Path(tokenizer_path).read_text(encoding="utf-8")})
+    spec = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"spec": spec, "settings": _settings(spec)})
 
     def encoder() -> CachedEncoder:
         state = shared.value
         if "encoder" not in state:
             # Spark already runs one task on each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["encoder"] = CachedEncoder(state["spec"], summarize)
+            state["encoder"] = CachedEncoder(state["spec"], summarize, state["settings"])
         return state["encoder"]
 
     return encoder
