@@ -59,7 +59,7 @@ def test_few_weights_catch_an_insult_across_a_skipped_word():
         return " ".join(filler)
 
     texts, labels = pa.array(map(example, range(1200))), np.arange(1200) % 2
-    model = toxicity.fit(pa.table({"text": texts[:1000], "label": labels[:1000]}), 3, 8.0, 0.1, 1.0, 0.001)
+    model = toxicity.fit(pa.table({"text": texts[:1000], "label": labels[:1000]}))
     assert ((model.probabilities(texts[1000:]) >= 0.5) == labels[1000:]).mean() >= 0.97
     assert len(model.weights) < 0.02 * len(np.unique(toxicity.featurize(texts)[0]))
 

@@ -6,7 +6,7 @@ The L1 penalty leaves nearly all weights exactly zero, and only the others are k
 weight may be negative, so no choice of harmless words cancels an insult.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,23 @@ GRAM_BITS = 21
 N_COORDINATES = len(GRAMS) << GRAM_BITS
 
 
+@dataclass(frozen=True)
+class Training:
+    """A coordinate's rate is ``alpha / (beta + √Σ gradient²)``, and ``l1`` and ``l2`` are the penalties.
+
+    Each step hides the share ``dropout`` of its features. Otherwise a rare insult that always comes with a
+    known one would never be needed, and so never be learnt. A feature that carries most of a text's evidence
+    is never hidden, or harmless words would take the blame.
+    """
+
+    epochs: int = 5
+    alpha: float = 8.0
+    beta: float = 0.1
+    l1: float = 1.3
+    l2: float = 0.001
+    dropout: float = 0.3
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The non-zero ``weights`` at their rising ``coordinates``: at most 48 MiB, and usually a few kilobytes."""
@@ -61,8 +78,10 @@ def featurize(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
     return coordinates.astype(np.int32), values.astype(np.float32), np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def fit(examples: pa.Table, epochs: int, alpha: float, beta: float, l1: float, l2: float) -> ToxicityModel:
+def fit(examples: pa.Table, training: Training = Training()) -> ToxicityModel:
     """Run FTRL-Proximal over ``(text, label)``, one example at a time."""
+    epochs, alpha, beta, l1, l2, dropout = astuple(training)
+    rng = np.random.default_rng(0)
     z, squares = np.zeros((2, N_COORDINATES), np.float32)
 
     def weights_at(coordinates: np.ndarray) -> np.ndarray:
@@ -75,6 +94,8 @@ def fit(examples: pa.Table, epochs: int, alpha: float, beta: float, l1: float, l
         for label, start, stop in zip(labels, offsets, offsets[1:]):
             coordinates, values = all_coordinates[start:stop].astype(np.intp), all_values[start:stop]
             weights = weights_at(coordinates)
+            evidence = weights * values
+            values = values * ((rng.random(len(values)) >= dropout) | (evidence > evidence.sum() / 2))
             error = float(sigmoid(bias + (weights * values).sum())) - label
             gradient, before = error * values, squares[coordinates]
             squares[coordinates] = after = before + gradient**2
@@ -84,28 +105,23 @@ def fit(examples: pa.Table, epochs: int, alpha: float, beta: float, l1: float, l
             bias -= alpha * error / (beta + bias_squares**0.5)
 
     kept = np.flatnonzero(z < -l1).astype(np.int32)
-    return ToxicityModel(bias, kept, weights_at(kept))
+    return ToxicityModel(bias, kept, weights_at(kept) * (1 - dropout))
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
+    training: Training = Training(),
     *,
-    epochs: int = 3,
-    alpha: float = 8.0,
-    beta: float = 0.1,
-    l1: float = 1.0,
-    l2: float = 0.001,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
 ) -> ToxicityModel:
     """Learn ``labels`` (``doc_id``, ``label``; 1 is toxic) from the texts alone.
 
-    A coordinate's rate is ``alpha / (beta + √Σ gradient²)``. The fit uses at most ``max_rows`` labelled
-    documents and ``max_bytes`` of their texts, as :func:`~voxarch.llm.labelled.training_set` draws them.
-    Without any label, every score is 0.5.
+    The fit uses at most ``max_rows`` labelled documents and ``max_bytes`` of their texts, as
+    :func:`~voxarch.llm.labelled.training_set` draws them. Without any label, every score is 0.5.
     """
-    return fit(training_set(docs, labels, max_rows, max_bytes), epochs, alpha, beta, l1, l2)
+    return fit(training_set(docs, labels, max_rows, max_bytes), training)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
