@@ -7,6 +7,7 @@ fingerprint has to visit the rest of the index.
 """
 
 import itertools
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,22 +31,30 @@ HASH_SEED = 42
 # The most fingerprints under one upper node, and so in one row, however many share their leading bits.
 PAGE_SIZE = 1 << 14
 
-_BLOCK_SHINGLES = 1 << 15
+# A long text is hashed 64 KiB at a time, each block running on to the end of its last word.
+_BLOCK = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _PAGE = "gray_order int, page_id long, open_lead long, mask long, pattern long, bits array<long>, ids array<long>"
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All of a text's shingles, block by block."""
+    carried, long_enough = [], False
+    for block in _BLOCK.finditer(text):
+        words = carried + block[0].lower().split()
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+        carried = words[max(len(words) - shingle_words + 1, 0) :]
+        long_enough |= len(words) >= shingle_words
+    if carried and not long_enough:
+        yield [b" ".join(carried)]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(itertools.islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _BLOCK_SHINGLES):
-        bits = np.unpackbits(hashes[start : start + _BLOCK_SHINGLES].view(np.uint8), bitorder="little")
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles, bitorder="little"), "little", signed=True)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
