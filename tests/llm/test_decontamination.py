@@ -83,9 +83,9 @@ def test_the_report_and_the_filter_agree_on_repeated_rows(spark, items):
 
 
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
-    texts = ["One. Is it 3.5? Yes, it is. ", "No second sentence.", None]
+    texts = ["One 🙂🙂. Is it 3.5? Yes, it is. ", "No second sentence.", None]
     split = split_items(frame(spark, "item_id long, text string", list(enumerate(texts))))
-    assert_same(split, [(0, "One. Is it 3.5?", "Yes, it is. "), (1, texts[1], ""), (2, "", "")])
+    assert_same(split, [(0, "One 🙂🙂. Is it 3.5?", "Yes, it is. "), (1, texts[1], ""), (2, "", "")])
 
 
 def test_the_report_flags_exactly_the_documents_that_hold_an_item(spark, sample_archive):

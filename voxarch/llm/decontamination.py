@@ -59,12 +59,9 @@ class Thresholds:
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """``(item_id, question, answer)`` from items that are one ``text``. The last sentence is the answer."""
-    text = F.col("text")
-    cut = F.regexp_instr(text, F.lit(r"(?<=[.?!])\s++[^.?!]++[.?!\s]*+\z"))
-    cut = F.when(cut > 0, cut).otherwise(F.length(text) + 1)
-    return benchmark.select("item_id", whole_text()).select(
-        "item_id", F.left(text, cut - 1).alias("question"), F.substr(text, cut + 1).alias("answer")
-    )
+    text, last_sentence = whole_text(), r"(?<=[.?!])\s++([^.?!]++[.?!\s]*+)\z"
+    question, answer = F.regexp_replace(text, last_sentence, ""), F.regexp_extract(text, last_sentence, 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def _entries(words: np.ndarray, n_question: int) -> list[np.ndarray]:
