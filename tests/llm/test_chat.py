@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, frame
 from voxarch.llm import chat_template, queries
 from voxarch.llm.__main__ import main
 from voxarch.llm.chat_template import format_conversations, parse, read_conversations
-from voxarch.llm.reply_trees import best_paths
+from voxarch.llm.reply_trees import best_paths, reply_links
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -41,14 +41,15 @@ def test_the_best_branches_equal_a_walk_over_every_leaf(spark):
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
         expected |= {(conv_id, branch): path for branch, path in enumerate(paths[:3], 1)}
-    assert paths_of(best_paths(frame(spark, MESSAGES, rows), top_k=3).collect()) == expected
+    assert paths_of(best_paths(reply_links(frame(spark, MESSAGES, rows)), top_k=3).collect()) == expected
 
 
 def test_orphans_cycles_repeats_and_missing_scores(spark):
     links = [(1, 99, None), (2, 1, math.nan), (2, 1, math.nan), (3, 1, -1.0), (4, 5, 9.0), (5, 4, 9.0), (6, 5, 9.0)]
     rows = [(1, message, parent, None, None, score) for message, parent, score in [*links, (7, 7, 9.0), (None, 2, 9.0)]]
     rows.append((None, 1, None, "user", "nobody's", 0.0))
-    assert paths_of(best_paths(frame(spark, MESSAGES, rows), top_k=9).collect()) == {(1, 1): [1, 2], (1, 2): [1, 3]}
+    paths = best_paths(reply_links(frame(spark, MESSAGES, rows)), top_k=9)
+    assert paths_of(paths.collect()) == {(1, 1): [1, 2], (1, 2): [1, 3]}
 
 
 def test_the_better_answer_is_formatted_and_masked(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxarch.llm.reply_trees import best_paths
+from voxarch.llm.reply_trees import best_paths, chain_links, reply_links, with_texts
 from voxarch.llm.texts import sliced
 
 BEGIN = "<s>"
@@ -41,11 +41,20 @@ def unescape(text: str) -> str:
 
 
 def format_conversations(messages: DataFrame, top_k: int = 1) -> DataFrame:
-    """``(conv_id, branch, branch_score, formatted, loss_spans)`` for the best paths of each reply tree.
+    """The ``top_k`` best paths of each reply tree, as :mod:`~voxarch.llm.reply_trees` chooses them, formatted."""
+    return format_paths(with_texts(best_paths(reply_links(messages), top_k), messages))
 
-    :func:`~voxarch.llm.reply_trees.best_paths` says how paths are chosen and what becomes of odd rows. Roles
-    may come in any order, and an empty text is still a turn. ``loss_spans`` are the ranges of code points,
-    ``start`` included and ``stop`` not, of the assistant's texts. A path becomes one row, so it must fit one.
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """The same for rows ``(conv_id, turn, role, text)``, in which each turn replies to the one before."""
+    return format_paths(with_texts(best_paths(chain_links(turns)), turns))
+
+
+def format_paths(paths: DataFrame) -> DataFrame:
+    """``(conv_id, branch, branch_score, formatted, loss_spans)``. A path becomes one row, so it must fit one.
+
+    Roles may come in any order, and an empty text is still a turn. ``loss_spans`` are the ranges of code
+    points, ``start`` included and ``stop`` not, of the assistant's texts.
     """
     role, position = F.col("role"), F.col("position")
     opening, closing = F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_TEXT)), F.lit(ROLE_CLOSE)
@@ -53,7 +62,7 @@ def format_conversations(messages: DataFrame, top_k: int = 1) -> DataFrame:
         opening = F.when(role == name, opens).otherwise(opening)
         closing = F.when(role == name, closes).otherwise(closing)
     parts = {"opening": opening, "body": escape(F.col("text")), "closing": closing}
-    turns = best_paths(messages, top_k).withColumns(parts)
+    turns = paths.withColumns(parts)
 
     piece = F.concat(*parts)
     so_far = F.sum(F.length(piece)).over(Window.partitionBy("conv_id", "branch").orderBy(position))

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.llm import decontamination, mixing, simhash, warc
-from voxarch.llm.chat_template import format_conversations, read_conversations
+from voxarch.llm.chat_template import format_turns, read_conversations
 from voxarch.llm.labelled import is_held_out
 from voxarch.llm.prefix_forest import nearest_neighbours
 from voxarch.llm.pretokens import tokenizer_file
 from voxarch.llm.quality import QualityModel, quality_score, train_quality_model
-from voxarch.llm.reply_trees import chain_turns
 from voxarch.llm.tables import read_corpus_table, read_documents
 from voxarch.llm.token_counts import count_tokens
 from voxarch.llm.token_store import read_token_store, write_token_store
@@ -41,14 +40,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as one training text, with the spans that the loss applies to."""
-    return format_conversations(chain_turns(read_corpus_table(spark, data_dir, "conversations")))
+    return format_turns(read_corpus_table(spark, data_dir, "conversations"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)``, read the result back, and digest its turns and its loss mask."""
     line = F.lit("\n")
     transcript = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], line, turn["text"], line)), "")
-    return read_conversations(format_conversations(chain_turns(turns))).select(
+    return read_conversations(format_turns(turns)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(transcript, 256).alias("turns_sha256"),

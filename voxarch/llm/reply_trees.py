@@ -1,11 +1,12 @@
 """From trees of replies to conversations: find the root-to-leaf paths, rank them, and keep the best.
 
 Paths are followed by self-joins in which each message's pointer doubles its reach, so a depth of a
-thousand takes ten joins. These carry ids and scores only, and texts join just the chosen paths. Joins are
-keyed by message and not by tree, and adaptive execution splits the replies to one very popular message.
+thousand takes ten joins. They run on *links*, in which a digest stands for the role and text, and
+texts join just the chosen paths. Joins are keyed by message and not by tree, and adaptive execution splits
+the replies to one very popular message.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxarch.llm.texts import whole_text
@@ -14,24 +15,40 @@ from voxarch.sources.scratch import stash
 _KEY = ["conv_id", "message_id"]
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows ``(conv_id, turn, role, text)`` as trees without branches: each replies to the turn before.
+def _content() -> Column:
+    role, text = whole_text("role"), whole_text()
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("content")
 
-    Null turns come last, and ties go by role and then text. Every row is kept, repeated ones too.
+
+def reply_links(messages: DataFrame) -> DataFrame:
+    """The links of rows ``(conv_id, message_id, parent_id, role, text, score)``. A null or NaN score is 0.
+
+    Rows that repeat a message's id count once, as the one that sorts first. Rows without both ids are left out.
+    """
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+    first = F.min(F.struct("parent_id", score, _content())).alias("first")
+    return messages.dropna(subset=_KEY).groupBy(*_KEY).agg(first).select(*_KEY, "first.*")
+
+
+def chain_links(turns: DataFrame) -> DataFrame:
+    """The links of rows ``(conv_id, turn, role, text)``: trees without branches, each turn replying to the last.
+
+    Null turns come last, and ties go by role and then by digest. Every row with a ``conv_id`` is a message,
+    repeated ones too.
     """
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    placed = turns.select("conv_id", "turn", whole_text("role"), whole_text()).withColumn("message_id", place)
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return placed.select(*_KEY, parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    rows = turns.dropna(subset=["conv_id"]).select("conv_id", "turn", whole_text("role"), _content())
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "content"))
+    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
+    return rows.withColumn("message_id", place).select(*_KEY, parent, F.lit(0.0).alias("score"), "content")
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
+def _climb(links: DataFrame) -> list[DataFrame]:
     """Table ``k`` has for each message the ancestor ``2**k`` steps ``up``, and the messages and scores below it.
 
     In the last table ``up`` is null, except for messages that lead into a cycle.
     """
-    first = nodes.select(*_KEY, F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("n_turns"), "score")
-    tables, n_climbing = [stash(first, "ancestors")], None
+    first = links.select(*_KEY, F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("n_turns"), "score")
+    tables, n_climbing = [first], None
     while (n_left := tables[-1].where(F.col("up").isNotNull()).count()) not in (0, n_climbing):
         n_climbing, table = n_left, tables[-1]
         above = table.toDF("conv_id", "up", "next_up", "more_turns", "more_score")
@@ -46,24 +63,15 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     return tables
 
 
-def best_paths(messages: DataFrame, top_k: int = 1) -> DataFrame:
+def best_paths(links: DataFrame, top_k: int = 1) -> DataFrame:
     """The messages on the ``top_k`` best root-to-leaf paths of each tree, with ``branch`` and ``position``.
 
-    ``messages`` has ``conv_id, message_id, parent_id, role, text, score``. A path's ``branch_score`` is the
-    mean over its messages, with null and NaN as 0. ``branch`` is its rank from 1, ties going to the longer
-    path and then to the lower leaf id. ``position`` counts from 0 at the root.
-
-    A message whose parent is null or absent is a root. Rows that repeat a message's id count once, as
-    the one that sorts first. Messages without both ids, and those that lead into a cycle, are on no path.
-    A null role or text becomes empty, and an empty table gives no rows.
+    A path's ``branch_score`` is the mean over its messages. ``branch`` is its rank from 1, ties going to the
+    longer path and then to the lower leaf id. ``position`` counts from 0 at the root. A message whose parent
+    is null or absent is a root, one that leads into a cycle is on no path, and an empty table gives no rows.
     """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
-    messages = messages.select(*_KEY, "parent_id", score, whole_text("role"), whole_text()).dropna(subset=_KEY)
-
-    def one_per_message(*columns: str) -> DataFrame:
-        return messages.groupBy(*_KEY).agg(F.min(F.struct(*columns)).alias("first")).select(*_KEY, "first.*")
-
-    tables = _climb(one_per_message("parent_id", "score"))
+    links = stash(links, "links")
+    tables = _climb(links)
     parents = tables[0].select("conv_id", F.col("up").alias("message_id")).distinct()
     leaves = tables[-1].where(F.col("up").isNull()).join(parents, _KEY, "left_anti")
     leaves = leaves.withColumn("branch_score", F.col("score") / F.col("n_turns"))
@@ -76,5 +84,11 @@ def best_paths(messages: DataFrame, top_k: int = 1) -> DataFrame:
         ancestor = F.struct(F.col("up").alias("message_id"), (F.col("position") - (1 << k)).alias("position"))
         both = F.inline(F.array(F.struct("message_id", "position"), ancestor))
         members = members.join(table.select(*_KEY, "up"), _KEY).select(*path, both).where(F.col("position") >= 0)
-    contents = one_per_message("parent_id", "score", "role", "text")
-    return members.join(contents, _KEY).select(*path, "position", "message_id", "role", "text")
+    return members.join(links, _KEY).select(*path, "position", "message_id", "content")
+
+
+def with_texts(paths: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give the paths their ``role`` and ``text`` from the rows that the links were made of. Null becomes empty."""
+    key = ["conv_id", "content"]
+    texts = rows.select("conv_id", _content(), whole_text("role"), whole_text()).dropDuplicates(key)
+    return paths.join(texts, key).drop("content")
