@@ -49,6 +49,14 @@ def test_the_index_finds_exactly_the_near_pairs(monkeypatch, lead_mask):
         assert found == np.argwhere(np.triu(near) if right is None else near).tolist()
 
 
+def test_a_dense_cluster_is_connected_without_visiting_all_its_pairs(monkeypatch):
+    bits, search, seen = np.arange(1 << 12, dtype=np.uint64), gray_index.near_pairs, []
+    n_near = sum(len(a) for a, _ in search(bits, None, 4, 0))
+    monkeypatch.setattr(gray_index, "near_pairs", lambda *given: (seen.append(p) or p for p in search(*given)))
+    assert not gray_index.lowest_reachable(np.arange(len(bits)), bits, None, 4, 0).any()
+    assert sum(len(a) for a, _ in seen) < n_near / 10
+
+
 def test_upper_nodes_hold_the_bits_that_their_members_share():
     root = gray_index.build(np.array([0b1100, 0b1101, 0b1111], np.uint64), 1)[1]
     assert (root.mask[0] & 0b1111, root.pattern[0]) == (0b1100, 0b1100)

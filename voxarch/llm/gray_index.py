@@ -3,13 +3,14 @@
 Neighbours in Gray order share most of their bits. A node covers a run of them and holds the bits that
 they all share, as a *mask* and a *pattern*. Its children share those bits and more, so the differences
 between two nodes only accumulate on the way down, and two nodes that already differ in too many bits
-are dropped with everything below them.
+are dropped with everything below them. So are two nodes whose members are all connected already, which
+spares a dense cluster the comparison of all its pairs.
 
 This module is what one task does with one or two pages of the order. :mod:`voxarch.llm.simhash` makes
 the pages and applies the same test to them in Spark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from voxarch.operators.graph import label_nodes
 FANOUT = 4
 
 # Pairs of nodes are opened this many at a time and depth first, which bounds a task's memory.
-FRONTIER_PAIRS = 1 << 14
+FRONTIER_PAIRS = 1 << 11
 
 
 class Level(NamedTuple):
@@ -41,11 +42,16 @@ def build(fingerprints: np.ndarray, height: int) -> list[Level]:
 
 
 def near_pairs(
-    left: np.ndarray, right: np.ndarray | None, max_distance: int, lead_mask: int
+    left: np.ndarray,
+    right: np.ndarray | None,
+    max_distance: int,
+    lead_mask: int,
+    worth_opening: Callable[[int, np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the pairs that differ in at most ``max_distance`` bits, none of them under ``lead_mask``.
 
     Without ``right``, each pair within ``left`` comes once, and so does each fingerprint with itself.
+    ``worth_opening`` may rule out further pairs of nodes, given their level and numbers.
     """
     within = right is None
     height = 1
@@ -61,6 +67,9 @@ def near_pairs(
         if level == 0:
             yield a, b
             continue
+        if worth_opening:
+            wanted = worth_opening(level, a, b)
+            a, b = a[wanted], b[wanted]
         our, their = ours[level - 1], theirs[level - 1]
         a, b = (a[:, None] * FANOUT + our_child).ravel(), (b[:, None] * FANOUT + their_child).ravel()
         exists = (a <= b if within else a < len(our.mask)) & (b < len(their.mask))
@@ -68,24 +77,40 @@ def near_pairs(
         differences = (our.pattern[a] ^ their.pattern[b]) & our.mask[a] & their.mask[b]
         near = (np.bitwise_count(differences) <= max_distance) & (differences & np.uint64(lead_mask) == 0)
         a, b = a[near], b[near]
-        for start in range(0, len(a), FRONTIER_PAIRS):
-            pending.append((level - 1, a[start : start + FRONTIER_PAIRS], b[start : start + FRONTIER_PAIRS]))
+        # Each part takes pairs from all over the frontier, so that distant members are connected early.
+        n_parts = -(-len(a) // FRONTIER_PAIRS)
+        pending += [(level - 1, a[part::n_parts], b[part::n_parts]) for part in range(n_parts)]
+
+
+def _common_groups(groups: np.ndarray) -> list[np.ndarray]:
+    """Level by level up to the root, the group that all of a node's members are in, or else -1."""
+    levels = [groups]
+    while len(levels[-1]) > 1:
+        firsts = np.arange(0, len(levels[-1]), FANOUT)
+        lowest, highest = np.minimum.reduceat(levels[-1], firsts), np.maximum.reduceat(levels[-1], firsts)
+        levels.append(np.where(lowest == highest, lowest, -1))
+    return levels
 
 
-def spanning_links(
+def lowest_reachable(
     ids: np.ndarray, left: np.ndarray, right: np.ndarray | None, max_distance: int, lead_mask: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect exactly what :func:`near_pairs` connects, but at most one for each fingerprint.
+) -> np.ndarray:
+    """For each fingerprint, the lowest id that :func:`near_pairs` connects it with.
 
-    ``ids`` names the fingerprints of ``left`` and then of ``right``. Each is linked to the lowest id that
-    it can reach, so a dense cluster costs no more links than it has members.
+    ``ids`` names the fingerprints of ``left`` and then of ``right``. Those with one id are connected already.
     """
-    groups = np.arange(len(ids))
-    for a, b in near_pairs(left, right, max_distance, lead_mask):
+    names, groups = np.unique(ids, return_inverse=True)
+    common = []
+
+    def not_yet_connected(level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        if not common:
+            common.extend(map(_common_groups, [groups] if right is None else np.split(groups, [len(left)])))
+        ours, theirs = (side[min(level, len(side) - 1)] for side in (common[0], common[-1]))
+        return (ours[a] < 0) | (ours[a] != theirs[b])
+
+    for a, b in near_pairs(left, right, max_distance, lead_mask, not_yet_connected):
         a, b = groups[a], groups[b if right is None else b + len(left)]
         if (apart := a != b).any():
-            groups = label_nodes(len(ids), a[apart], b[apart])[groups]
-    lowest = ids.copy()
-    np.minimum.at(lowest, groups, ids)
-    linked = ids != lowest[groups]
-    return ids[linked], lowest[groups][linked]
+            groups = label_nodes(len(names), a[apart], b[apart])[groups]
+            common.clear()
+    return names[groups]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voxarch.arrays import as_lists, rows_of
 from voxarch.llm import ragged
-from voxarch.llm.gray_index import spanning_links
+from voxarch.llm.gray_index import lowest_reachable
 from voxarch.llm.texts import per_text, texts_of
 from voxarch.operators.graph import contract_to_stars
 from voxarch.operators.joins import attach, salted_join
@@ -33,7 +33,10 @@ PAGE_SIZE = 1 << 14
 
 # A long text is hashed 64 KiB at a time, each block running on to the end of its last word.
 _BLOCK = re.compile(rb".{1,65536}\S*", re.DOTALL)
-_PAGE = "gray_order int, page_id long, open_lead long, mask long, pattern long, bits array<long>, ids array<long>"
+_PAGE = (
+    "gray_order int, page_id long, open_lead long, mask long, pattern long, bits array<long>, ids array<long>,"
+    " links array<struct<node: long, other: long>>"
+)
 
 
 def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
@@ -161,18 +164,24 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray
         yield held
 
 
-def _pages(ordered: DataFrame, lead_bits: int, page_size: int) -> DataFrame:
+def _lead_mask(lead_bits: int) -> int:
+    return (1 << 64) - (1 << (64 - lead_bits))
+
+
+def _pages(ordered: DataFrame, lead_bits: int, max_distance: int, page_size: int) -> DataFrame:
     """Cut the orders into upper nodes, each with its fingerprints and the mask and pattern that they share.
 
-    The first and last run of equal leading bits in a chunk may go on in other chunks. Each of these
-    becomes a page of its own, with those bits in ``open_lead``. No other page has partners elsewhere.
+    Each page is searched by itself at once. That gives its ``links``, and ``ids`` holds the lowest id that each
+    fingerprint reaches by them. The first and last run of equal leading bits in a chunk may go on in other
+    chunks. Each becomes a page of its own, with those bits in ``open_lead``. No other has partners elsewhere.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for orders, bits, ids in _chunks(batches, page_size):
-            leads = bits >> (64 - lead_bits)
-            runs = ragged.run_offsets(leads)
-            offsets = np.unique(runs[[0, 1, -2, -1]])
+            lowest = lowest_reachable(ids, bits.view(np.uint64), None, max_distance, _lead_mask(lead_bits))
+            linked, leads = ids != lowest, bits >> (64 - lead_bits)
+            links = pa.StructArray.from_arrays([ids[linked], lowest[linked]], ["node", "other"])
+            offsets = np.unique(ragged.run_offsets(leads)[[0, 1, -2, -1]])
             starts, sizes = offsets[:-1], np.diff(offsets)
             in_all, in_any = np.bitwise_and.reduceat(bits, starts), np.bitwise_or.reduceat(bits, starts)
             yield pa.record_batch(
@@ -183,7 +192,8 @@ def _pages(ordered: DataFrame, lead_bits: int, page_size: int) -> DataFrame:
                     "mask": ~(in_all ^ in_any),
                     "pattern": in_all,
                     "bits": as_lists(bits, sizes),
-                    "ids": as_lists(ids, sizes),
+                    "ids": as_lists(lowest, sizes),
+                    "links": as_lists(links, np.add.reduceat(linked, starts)),
                 }
             )
 
@@ -196,10 +206,13 @@ def _near_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     others = nodes.withColumnsRenamed({name: f"other_{name}" for name in ("page_id", "mask", "pattern", "bits", "ids")})
     shared = F.col("mask").bitwiseAND(F.col("other_mask"))
     differences = F.bit_count(F.col("pattern").bitwiseXOR(F.col("other_pattern")).bitwiseAND(shared))
+    # A pair is a few bytes here and a whole search later, so its partitions must not be merged by size.
+    n_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         nodes.drop("bits", "ids")
         .join(others.drop("other_bits", "other_ids"), ["gray_order", "open_lead"])
         .where((F.col("page_id") < F.col("other_page_id")) & (differences <= max_distance))
+        .repartition(n_tasks, "gray_order", "page_id")
         .join(nodes.select("gray_order", "page_id", "bits", "ids"), ["gray_order", "page_id"])
         .join(others.select("gray_order", "other_page_id", "other_bits", "other_ids"), ["gray_order", "other_page_id"])
         .select("bits", "other_bits", F.concat("ids", "other_ids").alias("ids"))
@@ -209,15 +222,15 @@ def _near_pages(pages: DataFrame, max_distance: int) -> DataFrame:
 def _links(distinct: DataFrame, max_distance: int, page_size: int) -> DataFrame:
     """``(node, other)`` with ``node > other``: few links that connect all near fingerprints and no others."""
     orders, lead_bits = _bit_orders(distinct.count(), max_distance, page_size)
-    lead_mask = (1 << 64) - (1 << (64 - lead_bits))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bits, other_bits, ids in rows_of(batches):
-            left = bits.values.to_numpy().view(np.uint64)
-            right = other_bits.values.to_numpy().view(np.uint64) if other_bits.is_valid else None
-            node, other = spanning_links(ids.values.to_numpy(), left, right, max_distance, lead_mask)
-            yield pa.record_batch({"node": node, "other": other})
-
-    pages = _pages(_in_gray_order(distinct, orders), lead_bits, page_size)
-    alone = pages.select("bits", F.lit(None).cast("array<long>").alias("other_bits"), "ids")
-    return alone.union(_near_pages(pages, max_distance)).mapInArrow(search, "node long, other long")
+        for row in rows_of(batches):
+            left, right, ids = (cell.values.to_numpy() for cell in row)
+            sides = left.view(np.uint64), right.view(np.uint64)
+            lowest = lowest_reachable(ids, *sides, max_distance, _lead_mask(lead_bits))
+            firsts = np.unique(ids, return_index=True)[1]
+            yield pa.record_batch({"node": ids, "other": lowest}).take(firsts[ids[firsts] != lowest[firsts]])
+
+    pages = _pages(_in_gray_order(distinct, orders), lead_bits, max_distance, page_size)
+    across = _near_pages(pages, max_distance).mapInArrow(search, "node long, other long")
+    return pages.select(F.inline("links")).union(across)
