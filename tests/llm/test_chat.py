@@ -5,16 +5,18 @@ All messages are made up for these tests.
 
 import hashlib
 import math
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same, physical_plan
 from tests.llm.corpora import ODD_TEXTS, frame
 from voxarch.llm import chat_template, queries
 from voxarch.llm.__main__ import main
 from voxarch.llm.chat_template import format_conversations, parse, read_conversations
-from voxarch.llm.reply_trees import best_paths, reply_links
+from voxarch.llm.reply_trees import best_paths, reply_links, with_texts
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -63,6 +65,24 @@ def test_the_better_answer_is_formatted_and_masked(spark):
     assert (row.branch_score, row.loss_spans) == (0.5, [(30, 33)])
 
 
+def test_texts_cross_the_network_once(spark):
+    rows = [(1, 1, None, "user", "Hi", 0.0), (1, 2, 1, "assistant", "Hello", 0.0)]
+    plan = physical_plan(format_conversations(frame(spark, MESSAGES, rows)))
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum(bool(re.search(r"\b(said|text|body|buf)#", columns)) for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_crowded_tree_is_cut_down_without_changing_its_paths(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    replies = [(1, n, 0, "assistant", f"answer {n % 20}", float(n)) for n in range(1, 50)]
+    rows = frame(spark, MESSAGES, [(1, 0, None, "user", None, 0.0), *replies * 2, (2, 0, None, "user", "alone", 0.0)])
+    filled = with_texts(best_paths(reply_links(rows), top_k=2), rows, tree_rows=10)
+    expected = [(1, 1, 0, ""), (1, 1, 1, "answer 9"), (1, 2, 0, ""), (1, 2, 1, "answer 8"), (2, 1, 0, "alone")]
+    assert_same(filled.select("conv_id", "branch", "position", "text"), expected)
+
+
 def test_no_text_or_role_can_forge_a_marker(spark):
     rng = np.random.default_rng(0)
     pieces = [*chat_template.CONTROL_STRINGS, "\\", "[", "<", "]", "INST]", "/s>", "\n", "$0", "é"]

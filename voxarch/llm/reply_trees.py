@@ -1,18 +1,23 @@
 """From trees of replies to conversations: find the root-to-leaf paths, rank them, and keep the best.
 
 Paths are followed by self-joins in which each message's pointer doubles its reach, so a depth of a
-thousand takes ten joins. They run on *links*, in which a digest stands for the role and text, and
-texts join just the chosen paths. Joins are keyed by message and not by tree, and adaptive execution splits
-the replies to one very popular message.
+thousand takes ten joins. They run on *links*, in which a digest stands for the role and text. These joins
+are keyed by message and not by tree, and adaptive execution splits the replies to one very popular message.
+Texts move only at the end, straight to the task that formats their tree's chosen paths.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxarch.llm.texts import whole_text
-from voxarch.sources.scratch import stash
+from voxarch.operators.joins import attach, fits_broadcast
+from voxarch.sources.scratch import checkpoint, stash
+
+# A tree with more rows than this is cut down to its chosen paths before its texts meet in one task.
+TREE_ROWS = 4096
 
 _KEY = ["conv_id", "message_id"]
+_TEXT_KEY = ["conv_id", "content"]
 
 
 def _content() -> Column:
@@ -87,8 +92,29 @@ def best_paths(links: DataFrame, top_k: int = 1) -> DataFrame:
     return members.join(links, _KEY).select(*path, "position", "message_id", "content")
 
 
-def with_texts(paths: DataFrame, rows: DataFrame) -> DataFrame:
-    """Give the paths their ``role`` and ``text`` from the rows that the links were made of. Null becomes empty."""
-    key = ["conv_id", "content"]
-    texts = rows.select("conv_id", _content(), whole_text("role"), whole_text()).dropDuplicates(key)
-    return paths.join(texts, key).drop("content")
+def with_texts(paths: DataFrame, rows: DataFrame, tree_rows: int = TREE_ROWS) -> DataFrame:
+    """Give the paths their ``role`` and ``text`` from the rows that the links were made of. Null becomes empty.
+
+    The result is partitioned by tree, so formatting it shuffles nothing more. ``tree_rows`` changes no result.
+    """
+    rows = rows.dropna(subset=["conv_id"])
+    texts = rows.select("conv_id", _content(), F.struct(whole_text("role"), whole_text()).alias("said"))
+    crowded = checkpoint(rows.groupBy("conv_id").count().where(F.col("count") > tree_rows).select("conv_id"))
+    if not crowded.isEmpty():
+        paths = stash(paths, "paths")
+        texts = _without_unchosen(texts, paths, crowded)
+    # A join would partition by digest too. In a union, each text sorts just before the places that it fills.
+    in_order = Window.partitionBy(*_TEXT_KEY).orderBy(F.asc_nulls_first("position"))
+    said = F.first("said").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = paths.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    filled = both.withColumn("said", said).where(F.col("position").isNotNull())
+    return filled.select(*paths.drop("content").columns, "said.*")
+
+
+def _without_unchosen(texts: DataFrame, paths: DataFrame, trees: DataFrame) -> DataFrame:
+    """Drop the given trees' repeated texts and those on no path. Their rows are spread by digest meanwhile."""
+    fits = fits_broadcast(trees)
+    own, others = (
+        attach(texts, trees, ["conv_id"], spread_by=["content"], how=how, fits=fits) for how in ("semi", "anti")
+    )
+    return others.unionByName(own.dropDuplicates(_TEXT_KEY).join(paths, _TEXT_KEY, "semi"))
