@@ -65,23 +65,25 @@ def _places(spans: np.ndarray, borders: np.ndarray) -> list[range]:
 
     Pieces keep their order, and places are skipped only where there is room for the missing teeth.
     """
-    expected = _SCALES[:, None] * borders + _SHIFTS[:, None]
+    # Misfits are borders × fits. Moves are from border × to border, and cost nothing or are impossible.
+    expected = borders[:, None] * _SCALES + _SHIFTS
     n_places = np.arange(len(borders)) - np.arange(len(borders))[:, None]
     room = borders - borders[:, None]
-    misfit, end, choices = np.repeat(_STRAIN[:, None], len(borders), axis=1), -np.inf, []
+    misfit, end, steps = np.tile(_STRAIN, (len(borders), 1)), -np.inf, []
     for start, stop in spans:
-        skipped = misfit[:, :, None] + np.where((n_places >= 0) & (0.6 * room <= start - end), 0, np.inf)
-        opened = skipped.min(axis=1) + (expected - start) ** 2
-        allowed = n_places >= 1 if stop - start > LONGEST_TOOTH_MM else n_places == 1
-        closed = opened[:, :, None] + np.where(allowed, 0, np.inf) + (expected[:, None, :] - stop) ** 2
-        placed = closed.min(axis=1) <= misfit + _UNPLACED
-        choices.append((placed, closed.argmin(axis=1), skipped.argmin(axis=1)))
-        misfit, end = np.where(placed, closed.min(axis=1), misfit + _UNPLACED), stop
-
-    (fit, border), runs = np.unravel_index(misfit.argmin(), misfit.shape), []
-    for placed, first, previous in reversed(choices):
-        runs.append(range(first[fit, border], border) if placed[fit, border] else range(0))
-        border = previous[fit, runs[-1].start] if runs[-1] else border
+        skips = np.where((n_places >= 0) & (0.6 * room <= start - end), 0, np.inf)
+        covers = np.where(n_places >= 1 if stop - start > LONGEST_TOOTH_MM else n_places == 1, 0, np.inf)
+        opened = (misfit[:, None] + skips[:, :, None]).min(axis=0) + (expected - start) ** 2
+        closed = (opened[:, None] + covers[:, :, None]).min(axis=0) + (expected - stop) ** 2
+        placed = closed <= misfit + _UNPLACED
+        steps.append((placed, misfit, skips, opened, covers))
+        misfit, end = np.where(placed, closed, misfit + _UNPLACED), stop
+
+    (fit, border), runs = np.unravel_index(misfit.T.argmin(), misfit.T.shape), []
+    for placed, before, skips, opened, covers in reversed(steps):
+        first = (opened[:, fit] + covers[:, border]).argmin()
+        runs.append(range(first, border) if placed[border, fit] else range(0))
+        border = (before[:, fit] + skips[:, first]).argmin() if runs[-1] else border
     return runs[::-1]
 
 

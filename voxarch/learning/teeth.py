@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from voxarch import arrays
@@ -155,12 +155,15 @@ def _arches(tissue: DataFrame, headers: DataFrame) -> DataFrame:
         return pa.table({"patient_id": own["patient_id"][:1], "plane": [plane], **arches})
 
     schema = "patient_id string, plane array<double>, lower array<double>, upper array<double>"
-    return _by_patient(cells).groupBy("patient_id").applyInArrow(fit, schema)
+    return _spread_groups(cells, "patient_id").applyInArrow(fit, schema)
 
 
-def _by_patient(rows: DataFrame) -> DataFrame:
-    """These rows are small but cost a fit for each patient, so adaptive execution must not merge their partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "patient_id")
+def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """These rows are small but cost a fit for each group, so adaptive execution must not merge their partitions.
+
+    The rows must not come from a shuffle by the same keys, or Spark drops this one and merges that one's partitions.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
 
 
 def _teeth(voxels: DataFrame, headers: DataFrame) -> DataFrame:
@@ -178,7 +181,7 @@ def _teeth(voxels: DataFrame, headers: DataFrame) -> DataFrame:
         return pa.Table.from_struct_array(pa.array([(head["patient_id"], head["jaw"], *t) for t in teeth], row_type))
 
     schema = "patient_id string, jaw string, start int, stop int, number int, guessed boolean"
-    return _by_patient(profile).groupBy(*JAW_KEY).applyInArrow(number, schema)
+    return _spread_groups(profile, *JAW_KEY).applyInArrow(number, schema)
 
 
 def _place(layout: dict, xyz: np.ndarray, upper: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
