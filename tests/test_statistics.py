@@ -1,6 +1,6 @@
 """Sketches and iterations against exact calculations."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import read_rows, slab_rows, write_archive
-from tests.compare import assert_same
-from voxarch.operators import run_log
+from tests.compare import assert_same, run_sql
+from voxarch.operators import poses, run_log
 from voxarch.operators import sites as site_operators
 from voxarch.operators.joins import salted_join
 from voxarch.operators.ranking import rank_descending
 from voxarch.operators.sites import site_intensity_quantiles
-from voxarch.plans import runs, sites
+from voxarch.plans import jaws, runs, sites
 from voxarch.sources.scratch import checkpoint
 from voxarch.sources.tables import read_table
 
@@ -120,3 +120,14 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, no_broadcast
     tasks = per_task.collect()
     assert sum(task.n for task in tasks) == 600_000 and not any(task.wrong for task in tasks)
     assert max(task.n for task in tasks) < 150_000
+
+
+def test_a_burst_of_edits_at_one_instant_is_replayed_by_many_tasks(spark, tmp_path, monkeypatch):
+    instant, stored = datetime(2025, 3, 1), []
+    params = ["rz", *np.random.default_rng(0).choice(["tx", "ty", "rx"], 599).tolist()]
+    burst = [(n, "p", "lower", param, n + 1.0, instant, instant) for n, param in enumerate(params)]
+    data_dir = write_archive(tmp_path, pose_edits=burst + burst[::7])
+    monkeypatch.setattr(poses, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    history = poses.pose_history(read_table(spark, data_dir, "pose_edits"), n_ranges=6)
+    assert_same(history, run_sql(jaws.POSE_HISTORY_SQL, data_dir))
+    assert max(n_edits for _, n_edits in stored[0].groupBy("period").count().collect()) < 200

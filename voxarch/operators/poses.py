@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from voxarch.functions.numeric import all_of, is_finite
 from voxarch.functions.rigid import POSE_PARAMS
-from voxarch.functions.timestamps import HOUR, period_index, seconds_between
+from voxarch.functions.timestamps import period_index, seconds_between
+from voxarch.sources.scratch import checkpoint
 
 JAWS = ("lower", "upper")
 JAW_KEY = ["patient_id", "jaw"]
@@ -56,15 +57,19 @@ def latest_pose(edits: DataFrame) -> DataFrame:
     return usable_edits(edits).groupBy(*JAW_KEY).agg(*values, F.max("ts").alias("updated_at"))
 
 
-def pose_history(edits: DataFrame, period_seconds: int = HOUR) -> DataFrame:
+def pose_history(edits: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """The jaw's whole pose after every edit, valid from that edit until the next.
 
-    A jaw's edits are replayed period by period, in parallel. A one-row summary of each period tells
-    the later ones which pose they start from, and the one before it when its last edit ends.
+    The ordered edits are cut into ranges of about equal size, so even a burst within one instant is shared
+    among tasks. A jaw's part of a range is a *period*, and periods are replayed in parallel. A one-row
+    summary of each tells the later ones which pose they start from, and the one before it when its last
+    edit ends. ``n_ranges`` changes no result, and is left to Spark by default.
     """
-    period_key = [*JAW_KEY, "period"]
-    period = period_index(F.col("ts"), period_seconds).alias("period")
-    edits = usable_edits(edits).select(*SETTING_KEY, "new_value", "ts", "edit_id", period)
+    period_key, order = [*JAW_KEY, "period"], [*JAW_KEY, "ts", "edit_id"]
+    edits = usable_edits(edits).select(*order, "param", "new_value")
+    ranged = edits.repartitionByRange(n_ranges, *order) if n_ranges else edits.repartitionByRange(*order)
+    # Range borders come from a sample, so the rows are stored to give both readers the same periods.
+    edits = checkpoint(ranged.distinct().withColumn("period", F.spark_partition_id()))
 
     periods = edits.groupBy(*period_key).agg(
         F.min("ts").alias("first_ts"), *[_last_edit(param)["new_value"].alias(param) for param in POSE_PARAMS]
@@ -84,16 +89,12 @@ def pose_history(edits: DataFrame, period_seconds: int = HOUR) -> DataFrame:
         set_here = F.last(F.when(F.col("param") == param, F.col("new_value")), ignorenulls=True).over(so_far)
         return F.coalesce(set_here, f"start_{param}", F.lit(0.0)).alias(param)
 
-    return (
-        edits.distinct()
-        .join(borders, period_key)
-        .select(
-            "edit_id",
-            *JAW_KEY,
-            F.col("ts").alias("valid_from"),
-            F.coalesce(F.lead("ts").over(within), "next_ts").alias("valid_to"),
-            *map(current, POSE_PARAMS),
-        )
+    return edits.join(borders, period_key).select(
+        "edit_id",
+        *JAW_KEY,
+        F.col("ts").alias("valid_from"),
+        F.coalesce(F.lead("ts").over(within), "next_ts").alias("valid_to"),
+        *map(current, POSE_PARAMS),
     )
 
 
