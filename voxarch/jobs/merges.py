@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from voxarch.functions.timestamps import from_epoch, period_index
-from voxarch.operators.joins import attach
+from voxarch.operators.joins import attach, fits_broadcast
 from voxarch.operators.poses import SETTING_KEY, latest_settings, rejected_edits
 from voxarch.operators.run_log import FILE_KEY, current_status, pending_files
 from voxarch.operators.stages import preprocess_files
@@ -77,10 +77,12 @@ def merge_file_status(records: DataFrame, folder: str) -> DataFrame:
         unseen = unseen.join(history(), ["run_id", *FILE_KEY], "left_anti")
     unseen.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(history_dir)
 
-    touched = attach(history(), records.select(*FILE_KEY).distinct(), FILE_KEY, spread_by=["run_id"], how="left_semi")
+    files = checkpoint(records.select(*FILE_KEY).distinct())
+    fits = fits_broadcast(files)
+    touched = attach(history(), files, FILE_KEY, spread_by=["run_id"], how="left_semi", fits=fits)
     recounted = current_status(touched, "week")
     table = KeyedTable(spark, f"{folder}/status", _across_weeks(recounted).schema, FILE_KEY)
-    known = table.lookup(records).drop("n_attempts", "n_failed").select("*", F.inline("weeks")).drop("weeks")
+    known = table.lookup(files, fits).drop("n_attempts", "n_failed").select("*", F.inline("weeks")).drop("weeks")
     table.upsert(_across_weeks(recounted.unionByName(known)))
     return table.read().drop("weeks")
 

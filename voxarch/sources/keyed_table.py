@@ -40,10 +40,16 @@ class KeyedTable:
         live = self._live_versions()
         return self._newest(self._stored(live)) if len(live) > 1 else self._stored(live).drop("version")
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``. For a small batch the table is scanned but not shuffled."""
-        stored, wanted = self._stored(self._live_versions()), rows.select(*self.keys).distinct()
-        return self._newest(attach(stored, wanted, self.keys, how="left_semi"))
+    def lookup(self, rows: DataFrame, fits: bool | None = None) -> DataFrame:
+        """The current rows whose keys occur in ``rows``. For a small batch the table is scanned but not shuffled.
+
+        A caller that has stored and measured the keys already passes the answer as ``fits``, as for :func:`attach`.
+        """
+        live = self._live_versions()
+        if not live:
+            return self._stored(live).drop("version")
+        wanted = rows.select(*self.keys).distinct()
+        return self._newest(attach(self._stored(live), wanted, self.keys, how="left_semi", fits=fits))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` must hold at most one row per key."""
