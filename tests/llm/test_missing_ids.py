@@ -33,11 +33,15 @@ def test_they_are_scored_and_counted_like_any_other(spark, docs):
     assert named[1:] == nameless[1:] and blank == (None, 0, 0)
 
 
-def test_their_leaks_are_found_but_cannot_be_traced(spark, docs):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_their_leaks_are_traced_by_their_texts(spark, docs, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     items = frame(spark, "item_id long, question string, answer string", [(None, TEXT, None)])
     assert_same(decontamination.find_leaks(docs, items).select("doc_id", "item_id"), [(7, None), (None, None)])
     report = decontamination.contamination_report(docs, items).select("doc_id", "contaminated")
-    assert_same(report, [(7, True), (None, False), (None, False)])
+    assert_same(report, [(7, True), (None, True), (None, False)])
+    assert_same(decontamination.drop_contaminated(docs, items), docs.where("text IS NULL"))
 
 
 def test_they_are_mixed_as_one_document(docs):

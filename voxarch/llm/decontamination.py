@@ -13,11 +13,11 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxarch.llm import ragged
-from voxarch.llm.texts import sliced, texts_of, whole_text
+from voxarch.llm.texts import sliced, whole_text
 from voxarch.llm.wand import BlockMaxIndex
 from voxarch.llm.words import Words, grams, hash_words
 from voxarch.operators.joins import attach
@@ -38,7 +38,7 @@ K1, B = 1.2, 0.75
 # A broadcast holds about this many benchmark words, at 24 bytes each. More words take further passes.
 INDEX_WORDS = 2_000_000
 
-_LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+_LEAKS = "doc_id long, text_key long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
 @dataclass(frozen=True)
@@ -152,9 +152,9 @@ class _Searcher:
         for pair in found.group_by(["text", "item"], use_threads=False).aggregate(extremes).to_pylist():
             yield pair["text"], pair["item"], pair["score_max"], pair["start_min"], pair["start_max"] + 2 * ENTRY_WORDS
 
-    def leaks(self, rows: pa.RecordBatch) -> Iterator[tuple[int, int, float, float, float]]:
+    def leaks(self, rows: pa.RecordBatch) -> Iterator[tuple[int, int, int, float, float, float]]:
         """The retrieved items whose overlap holds up, as rows of the result."""
-        words, doc_ids = hash_words(rows["text"].to_pylist()), rows["doc_id"].to_pylist()
+        words = hash_words(rows["text"].to_pylist())
         for text, item, score, start, stop in self.retrieve(words):
             own, cut = self.items.of(item), [self.n_question[item]]
             nearby = words.of(text)[max(0, start - len(own)) : stop + len(own)]
@@ -162,7 +162,7 @@ class _Searcher:
             question, answer = (part.sum() / max(len(part), 1) for part in np.split(covered, cut))
             enough = covered.sum() >= min(EVIDENCE_WORDS, len(own))
             if enough and max(question, covered.mean()) >= self.thresholds.overlap:
-                yield doc_ids[text], self.item_ids[item], score, question, answer
+                yield *rows["trace"][text].as_py().values(), self.item_ids[item], score, question, answer
 
 
 def _search_part(texts: DataFrame, part: dict, thresholds: Thresholds) -> DataFrame:
@@ -171,13 +171,29 @@ def _search_part(texts: DataFrame, part: dict, thresholds: Thresholds) -> DataFr
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher = _Searcher(shared.value, thresholds)
         shares = [(name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap")]
-        row_type = pa.struct([("doc_id", pa.int64()), ("item_id", pa.int64()), *shares])
+        row_type = pa.struct([*((name, pa.int64()) for name in ("doc_id", "text_key", "item_id")), *shares])
         for rows in sliced(batches):
             yield pa.RecordBatch.from_struct_array(pa.array(list(searcher.leaks(rows)), row_type))
 
     return texts.mapInArrow(search, _LEAKS)
 
 
+def _trace(text: Column) -> Column:
+    """What leads from a leak back to its row: the id, or a hash of the text if there is none.
+
+    Structs match in a join even where a field is null.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("doc_id"), F.when(doc_id.isNull(), F.xxhash64(text)).alias("text_key")).alias("trace")
+
+
+def _traced_leaks(docs: DataFrame, items: DataFrame, thresholds: Thresholds, index_words: int) -> DataFrame:
+    texts = docs.select(_trace(F.col("text")), whole_text())
+    passes = [_search_part(texts, part, thresholds) for part in _index_parts(items, index_words)]
+    leaks = reduce(DataFrame.union, passes) if passes else docs.sparkSession.createDataFrame([], _LEAKS)
+    return leaks.withColumn("trace", F.struct("doc_id", "text_key")).drop("text_key")
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds(), index_words: int = INDEX_WORDS
 ) -> DataFrame:
@@ -188,22 +204,25 @@ def find_leaks(
     or answer has the overlap 0. Repeated items count once, repeated documents give repeated rows, and if
     either table is empty there are none. ``index_words`` changes no result.
     """
-    passes = [_search_part(texts_of(docs), part, thresholds) for part in _index_parts(items, index_words)]
-    return reduce(DataFrame.union, passes) if passes else docs.sparkSession.createDataFrame([], _LEAKS)
+    return _traced_leaks(docs, items, thresholds, index_words).drop("trace")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """For every row of ``docs``: whether it is ``contaminated``, by how many items, and the fullest leak.
 
     For a clean document ``item_id`` is null, and the score and overlaps are 0. Of equally full leaks, that
-    of the lowest ``item_id`` is shown. A row without a ``doc_id`` cannot be traced, and counts as clean.
+    of the lowest ``item_id`` is shown. Rows that share a ``doc_id`` are one document, and a row without one
+    is judged by its own text.
     """
     shares = ["score", "question_overlap", "answer_overlap"]
     fullness = F.struct(-F.col("question_overlap"), -F.col("answer_overlap"), "item_id", -F.col("score"))
-    leaks = find_leaks(docs, items, thresholds).distinct().groupBy("doc_id")
+    leaks = _traced_leaks(docs, items, thresholds, INDEX_WORDS).distinct().groupBy("trace")
     leaks = leaks.agg(F.count("*").alias("n_items"), F.min_by(F.struct("item_id", *shares), fullness).alias("leak"))
-    return attach(texts_of(docs).select("doc_id"), leaks, ["doc_id"], how="left").select(
-        "doc_id",
+    # Split this way, the scan reads a text again only where the id is missing.
+    named, nameless = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
+    traces = named.select(_trace(F.lit(""))).union(nameless.select(_trace(F.col("text"))))
+    return attach(traces, leaks, ["trace"], how="left").select(
+        "trace.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "leak.item_id",
@@ -213,5 +232,6 @@ def contamination_report(docs: DataFrame, items: DataFrame, thresholds: Threshol
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The documents that :func:`contamination_report` calls clean, with all their columns."""
-    leaking = find_leaks(docs, items, thresholds).select("doc_id").distinct()
-    return attach(docs, leaking, ["doc_id"], how="left_anti").select(docs["*"])
+    leaking = _traced_leaks(docs, items, thresholds, INDEX_WORDS).select("trace").distinct()
+    traced = docs.select(F.struct("*").alias("doc"), _trace(F.col("text")))
+    return attach(traced, leaking, ["trace"], how="left_anti").select("doc.*")
