@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, read_column
-from voxarch.llm import queries
+from voxarch.llm import prefix_forest, queries
 from voxarch.llm.prefix_forest import STRING_BITS, Forest, calibrate, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -57,13 +57,33 @@ def test_the_report_reaches_its_recall(spark, sample_archive):
     assert recall(rows, vectors, [n for n in vectors if n % 50 == 0]) >= 0.9
 
 
-def test_ties_among_many_copies_go_to_the_lowest_ids_across_shards_and_blocks(spark):
+def test_later_waves_return_few_rows_and_change_no_result(spark, monkeypatch, set_conf):
+    # Unmerged partitions give several files of queries, so that the small waves share them out.
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = frame(spark, VECTORS, list(enumerate(np.random.default_rng(0).normal(size=(1600, 16)).tolist())))
+    asked, search, waves = rows.where("vec_id % 16 = 0"), prefix_forest._search_wave, []
+    monkeypatch.setattr(prefix_forest, "_search_wave", lambda *given: waves.append(search(*given)) or waves[-1])
+    at_once = sorted(nearest_neighbours(rows, asked, 3, candidates=1, shard_rows=100).collect())
+    monkeypatch.setattr(prefix_forest, "WAVE_GROWTH", 4)
+    assert sorted(nearest_neighbours(rows, asked, 3, candidates=1, shard_rows=100).collect()) == at_once
+    all_shards, first_four, other_twelve = (wave.count() / len(at_once) for wave in waves)
+    assert (all_shards, first_four) == (16, 4) and other_twelve < 4
+
+
+@pytest.mark.parametrize("shard_rows", [25, 2])
+def test_ties_among_many_copies_go_to_the_lowest_ids_across_shards_and_waves(spark, shard_rows):
     rows = frame(spark, VECTORS, [(n, [0.1, 0.7, -0.3]) for n in range(60)])
-    found = nearest_neighbours(rows, rows, 2, candidates=1, shard_rows=25).collect()
+    found = nearest_neighbours(rows, rows, 2, candidates=1, shard_rows=shard_rows).collect()
     expected = [(n, rank, other) for n in range(60) for rank, other in enumerate(sorted({0, 1, 2} - {n})[:2], 1)]
     assert sorted(row[:3] for row in found) == expected
 
 
+def test_a_query_that_is_short_of_neighbours_takes_all_that_later_waves_find(spark):
+    rows = frame(spark, VECTORS, [(n, [math.cos(n / 20), math.sin(n / 20)]) for n in range(40)])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), 50, candidates=1, shard_rows=1).collect()
+    assert sorted(row[:3] for row in found) == [(0, n, n) for n in range(1, 40)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (1, [3e200, 4e200]), (1, [3e200, 4e200]), (2, [-1e-200, 0.0]), (None, [1.0, 0.0])]

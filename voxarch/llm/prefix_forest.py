@@ -6,32 +6,43 @@ bit at a time, until they hold enough candidates, which are scored exactly. Pref
 how dense the data is around each query. How many candidates are enough is measured against brute force.
 
 Vectors are dealt by id into shards of bounded size, each with its own forest, so no cluster of copies
-can overload a task. Queries visit the shards in blocks, and a shard returns only its best for each.
+can overload a task. The queries are stored in the shared folder and stream past each forest in blocks.
+Shards are searched in growing waves, and return only what beats a query's best of the earlier waves.
+Neither queries nor results are thus shuffled once for every shard.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxarch.functions.numeric import is_finite
 from voxarch.llm import ragged
+from voxarch.llm.shards import open_file
+from voxarch.sources.scratch import stash
 
 N_TREES = 128
 STRING_BITS = 48
 
-# A shard or a block of queries has about this many rows, or fewer if they would exceed so many numbers.
+# A shard has about this many rows, or fewer if they would exceed so many numbers.
 SHARD_ROWS = 1 << 15
 SHARD_COMPONENTS = 1 << 23
 
+# Each wave multiplies the shards searched so far by this, and returns about as many rows for each neighbour wanted.
+WAVE_GROWTH = 16
+
 # The recall aimed at on the measured queries, which leaves the others a wide margin above 0.9.
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 200
 
 _STEP_ROWS = 512
+_FOUND = "query_id long, vec_id long, score double, candidates long"
 
 
 class Calibration(NamedTuple):
@@ -120,42 +131,82 @@ class _Vectors(NamedTuple):
         return rows[order], scores[order]
 
 
-def _dealt(vectors: DataFrame, name: str, shard_rows: int, at_least: int) -> tuple[DataFrame, int]:
-    """The vectors with their ``length`` and a group number, and the number of groups."""
-    # Without a fresh alias, Spark prunes the column from one side of a cogroup of a table with itself.
-    embedding = F.col("embedding").alias("embedding")
-    rows = vectors.select(F.col("vec_id").cast("long"), embedding, F.array_size("embedding").alias("length"))
+# For each query of a block: rows of the shard, their scores, and the candidates spent on each.
+_Search = Callable[[Forest, _Vectors, _Vectors], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+
+
+def _sharded(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, int]:
+    """The vectors with their ``length`` and ``shard``, and the number of shards."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.array_size("embedding").alias("length"))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.col("length") > 0))
     n_rows, n_components = rows.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    n_groups = max(math.ceil(n_rows / shard_rows), math.ceil(n_components / SHARD_COMPONENTS), at_least)
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), n_groups).cast("int")), n_groups
+    at_least = min(vectors.sparkSession.sparkContext.defaultParallelism, WAVE_GROWTH)
+    n_shards = max(math.ceil(n_rows / shard_rows), math.ceil(n_components / SHARD_COMPONENTS), at_least)
+    return rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards).cast("int")), n_shards
 
 
-def _visit_shards(
-    vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int, search: Callable[..., Iterator[tuple]]
-) -> DataFrame:
-    """Run ``search`` on each shard with each block of queries, and rank the ``k`` best of all shards.
+def _usable_queries(queries: DataFrame) -> DataFrame:
+    """One vector for each id, of those that have a direction."""
+    usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda component: component != 0)
+    rows = queries.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & usable)
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
 
-    For each query ``search`` yields rows of the shard, their scores and the candidates spent on them.
+def _query_blocks(files: list[str], length: int) -> Iterator[pa.Table]:
+    """The stored queries of one length, a few hundred at a time."""
+    for path in files:
+        with open_file(path) as file:
+            for block in pq.ParquetFile(file, buffer_size=1 << 20).iter_batches(_STEP_ROWS, use_threads=False):
+                if len(block := block.filter(block["embedding"].value_lengths().to_numpy() == length)):
+                    yield pa.table(block)
+
+
+def _search_wave(shards: DataFrame, wave: range, stored_queries: DataFrame, search: _Search) -> DataFrame:
+    """What the wave's shards find for each query that ranks before its ``floor`` and ``floor_id``.
+
+    A wave with fewer shards than there are cores gives each shard to several tasks, which share out the queries.
     """
-    shards, n_shards = _dealt(vectors, "shard", shard_rows, vectors.sparkSession.sparkContext.defaultParallelism)
-    blocks, n_blocks = _dealt(queries, "block", shard_rows, 1)
-    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-
-    def visit(shard_table: pa.Table, block_table: pa.Table) -> pa.Table:
-        shard, block = (_one_per_id(_Vectors.usable(table)) for table in (shard_table, block_table))
-        columns = [(block.ids[:0], shard.ids[:0], shard.norms[:0], block.ids[:0])]
-        if len(shard.ids) and len(block.ids):
-            for query_id, (rows, scores, spent) in zip(block.ids, search(Forest(shard.values), shard, block)):
-                columns.append((np.full(len(rows), query_id), shard.ids[rows], scores, np.full(len(rows), spent)))
-        return pa.table(list(map(np.concatenate, zip(*columns))), ["query_id", "vec_id", "score", "candidates"])
-
-    cell = ["shard", "block", "length"]
-    found = shards.groupBy(*cell).cogroup(blocks.groupBy(*cell))
-    found = found.applyInArrow(visit, "query_id long, vec_id long, score double, candidates long")
+    files = sorted(map(unquote, stored_queries.inputFiles()))
+    n_parts = max(min(len(files), shards.sparkSession.sparkContext.defaultParallelism // len(wave)), 1)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = pa.Table.from_batches(batches)
+        shard = _one_per_id(_Vectors.usable(given))
+        if not len(shard.ids):
+            return
+        forest = Forest(shard.values)
+        for asked in _query_blocks(files[given["part"][0].as_py() :: n_parts], shard.values.shape[1]):
+            block = _Vectors.usable(asked)
+            answers = list(search(forest, shard, block))
+            query = ragged.owners([len(rows) for rows, _, _ in answers])
+            rows, scores, spent = map(np.concatenate, zip(*answers))
+            ids, floor, floor_id = shard.ids[rows], *(asked[name].to_numpy()[query] for name in ("floor", "floor_id"))
+            found = pa.record_batch({"query_id": block.ids[query], "vec_id": ids, "score": scores, "candidates": spent})
+            yield found.filter((scores > floor) | ((scores == floor) & (ids < floor_id)))
+
+    own = shards.where(F.col("shard").between(wave[0], wave[-1]))
+    parts = own.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+    return parts.groupBy("shard", "part", "length").applyInArrow(visit, _FOUND)
+
+
+def _visit_shards(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int, search: _Search) -> DataFrame:
+    """Run ``search`` on every shard with every query, and rank the ``k`` best. The waves change no result."""
+    shards, n_shards = _sharded(vectors, shard_rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    no_floor = {"floor": -math.inf, "floor_id": 0}
+    asked = stash(_usable_queries(queries).withColumns({name: F.lit(v) for name, v in no_floor.items()}), "queries")
+    wave = range(min(WAVE_GROWTH, n_shards))
+    best = ranked(_search_wave(shards, wave, asked, search))
+    while wave := range(wave.stop, min(wave.stop * WAVE_GROWTH, n_shards)):
+        best = stash(best, "neighbours")
+        floors = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", *no_floor)
+        floored = stash(asked.drop(*no_floor).join(floors, "vec_id", "left").fillna(no_floor), "queries")
+        best = ranked(best.drop("rank").union(_search_wave(shards, wave, floored, search)))
+    return best
 
 
 def _one_per_id(vectors: _Vectors) -> _Vectors:
@@ -209,9 +260,8 @@ def nearest_neighbours(
     wanted = max(wanted, (k + 1) * N_TREES)
 
     def search(forest: Forest, shard: _Vectors, block: _Vectors) -> Iterator[tuple]:
-        for start in range(0, len(block.ids), _STEP_ROWS):
-            strings = forest.hash_strings(block.values[start : start + _STEP_ROWS])
-            for n, rows in enumerate(forest.candidates(strings, wanted), start):
-                yield *shard.best(rows, block, n, k), wanted
+        for n, reached in enumerate(forest.candidates(forest.hash_strings(block.values), wanted)):
+            rows, scores = shard.best(reached, block, n, k)
+            yield rows, scores, np.full(len(rows), wanted)
 
     return _visit_shards(vectors, queries, k, shard_rows, search).select("query_id", "rank", "vec_id", "score")
