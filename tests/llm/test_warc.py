@@ -12,9 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_same
+from tests.compare import assert_same, physical_plan
 from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, table
-from voxarch.llm import queries
+from voxarch.llm import queries, warc
 from voxarch.llm.warc import read_warc, resolve_revisits, write_warc
 from voxarch.llm.warc_format import Gap, Record, encode_record, salvage
 
@@ -95,6 +95,15 @@ def test_gaps_are_logged_and_a_revisit_of_a_lost_response_has_no_payload(spark,
     assert gap["path"].endswith("damaged.warc.gz") and "gzip" in gap["reason"]
 
 
+def test_only_revisited_payloads_enter_the_join_with_the_revisits(spark, tmp_path, monkeypatch):
+    write_warc(frame(spark, PAGES, [(n, None, prose(max(n, 1), 100)) for n in range(6)]), str(tmp_path))
+    join, joined = warc.salted_join, []
+    monkeypatch.setattr(warc, "salted_join", lambda *given: joined.append(given[1]) or join(*given))
+    resolve_revisits(read_warc(spark, str(tmp_path)).records)
+    assert [row.refers_to for row in joined[0].collect()] == [0]
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(joined[0])
+
+
 def test_the_report_equals_its_sql_without_broadcasts(spark, sample_archive, no_broadcasts):
     expected = run_sql(queries.ARCHIVED_PAGES_SQL, pages=pq.read_table(f"{sample_archive}/pages.parquet"))
     assert_same(queries.archived_pages(spark, sample_archive), expected)

@@ -184,13 +184,15 @@ def read_warc(
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The responses and revisits, each with its full payload and with the ``page_id`` that it ``refers_to``.
 
-    These are null for a revisit whose response was lost. Records of other types are left out.
+    These are null for a revisit whose response was lost. Records of other types are left out. While the ids
+    of the revisited responses fit a broadcast, no other payload is shuffled.
     """
     content = ["payload_bytes", "payload_digest", "payload"]
     responses = records.where(F.col("record_type") == "response")
     originals = responses.select("record_id", "page_id", *content).toDF("refers_to_id", "refers_to", *content)
     revisits = records.where(F.col("record_type") == "revisit").drop(*content)
     key = ["refers_to_id"]
+    originals = attach(originals, revisits.select(*key).distinct(), key, how="left_semi")
     revisits = salted_join(revisits, originals.dropDuplicates(key), key, ["path", "offset"], "left")
     pages = responses.unionByName(revisits, allowMissingColumns=True)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload")
