@@ -102,5 +102,13 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(kept.collect()) == sorted(docs.distinct().where("doc_id < 2").collect())
 
 
+def test_one_repeated_row_does_not_send_all_others_through_a_shuffle(spark, monkeypatch):
+    docs = documents(spark, [prose(n, 50) for n in range(5)], repeat=2).select("text", "doc_id")
+    drop, shuffled = type(docs).dropDuplicates, []
+    monkeypatch.setattr(type(docs), "dropDuplicates", lambda rows, keys: shuffled.append(rows) or drop(rows, keys))
+    assert sorted(simhash.drop_near_duplicates(docs).collect()) == sorted(set(docs.collect()))
+    assert [row.doc_id for rows in shuffled for row in rows.collect()] == [2, 2]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []

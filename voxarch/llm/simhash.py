@@ -21,8 +21,8 @@ from voxarch.llm import ragged
 from voxarch.llm.gray_index import lowest_reachable
 from voxarch.llm.texts import per_text, texts_of
 from voxarch.operators.graph import contract_to_stars
-from voxarch.operators.joins import attach, salted_join
-from voxarch.sources.scratch import stash
+from voxarch.operators.joins import attach, fits_broadcast, salted_join
+from voxarch.sources.scratch import checkpoint, stash
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -92,14 +92,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the lowest ``doc_id`` of each group, with all its columns.
 
-    A repeated row stays once. Rows without a ``doc_id`` cannot stand for a group, and go.
+    A repeated row stays once, and only such rows are shuffled to that end. Rows without a ``doc_id`` cannot
+    stand for a group, and go.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     prints = stash(fingerprints(docs, shingle_words), "fingerprints")
     copies = group_fingerprints(prints, max_distance).where(F.col("doc_id") != F.col("component_id"))
     kept = attach(docs, copies.select("doc_id"), ["doc_id"], how="left_anti").select(docs["*"])
-    repeated = prints.groupBy("doc_id").count().where(F.col("count") > 1)
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    repeated = checkpoint(prints.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    fits = fits_broadcast(repeated)
+    single, several = (attach(kept, repeated, ["doc_id"], how=how, fits=fits) for how in ("left_anti", "left_semi"))
+    return single.select(docs["*"]).unionByName(several.dropDuplicates(["doc_id"]))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, page_size: int = PAGE_SIZE) -> DataFrame:
