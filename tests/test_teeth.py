@@ -1,5 +1,6 @@
 """Teeth are counted from the tissue. The phantoms know nothing of average crown widths."""
 
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
@@ -9,7 +10,11 @@ import pytest
 
 from tests import brute_force
 from tests.builders import affine, edit_rows, mesh_row, read_rows, slab_rows, write_archive
-from voxarch.plans import models
+from voxarch.learning import arches
+from voxarch.learning.teeth import find_teeth
+from voxarch.learning.tissues import IntensityBands
+from voxarch.plans import jaws, models
+from voxarch.sources.tables import read_table
 
 GRID = affine(np.diag([-0.5, 0.5, 2]), (32, -2, -11))
 SHAPE = (129, 96, 12)
@@ -124,3 +129,36 @@ def test_numbers_agree_with_marks_that_the_job_never_reads(spark, sample_archive
     marks = pq.read_table(f"{sample_archive}/tooth_marks.parquet", filters=[("tooth", ">", 0)])
     compared = marks.join(pq.read_table(tmp_path / "voxel_labels"), ["patient_id", "i", "j", "k"]).to_pylist()
     assert np.mean([row["tooth"] == row["tooth_number"] for row in compared]) >= 0.85
+
+
+def test_a_worker_sees_few_slabs_at_a_time_and_the_session_is_left_as_it_was(spark, tmp_path):
+    class WatchedBands(IntensityBands):
+        def holds(self, tissue: str, values: np.ndarray) -> np.ndarray:
+            if values.nbytes > 4 << 20:
+                raise MemoryError(f"{values.nbytes} bytes at once")
+            return IntensityBands.holds(self, tissue, values)
+
+    volume = np.zeros((128, 128, 96))
+    volume[60:64, 60:64] = 1650
+    tables = {"volume_slabs": slab_rows("p", volume, depth=4), "jaw_meshes": [], "pose_edits": edit_rows({})}
+    data_dir, setting = write_archive(tmp_path, **tables), "spark.sql.execution.arrow.maxBytesPerBatch"
+    slabs, meshes = (read_table(spark, data_dir, name) for name in ("volume_slabs", "jaw_meshes"))
+    found = find_teeth(slabs, meshes, jaws.latest_pose(spark, data_dir), WatchedBands([1200], ["air", "tooth"]))
+    assert found.voxels.count() == np.count_nonzero(volume)
+    assert spark.conf.get(setting, None) is None
+
+
+def test_a_large_cloud_of_tissue_is_fitted_in_steps_with_the_same_outcome(monkeypatch):
+    xyz = np.random.default_rng(0).uniform(-30, 30, (60_000, 3))
+    xyz[:, 2] += 3 * np.sign(xyz[:, 2]) + 0.08 * xyz[:, 0]
+    mass = np.ones(len(xyz))
+    tracemalloc.start()
+    plane, arch = arches.bite_plane(xyz, mass, 0.5, 0), arches.fit_arch(xyz, mass)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    np.testing.assert_allclose(plane[:2], (0.08, 0), atol=0.02)
+
+    monkeypatch.setattr(arches, "_PAIRS_PER_STEP", 1 << 30)
+    np.testing.assert_allclose(plane, arches.bite_plane(xyz, mass, 0.5, 0), atol=1e-9)
+    np.testing.assert_allclose(arch, arches.fit_arch(xyz, mass), atol=1e-9)

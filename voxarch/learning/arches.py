@@ -3,6 +3,8 @@
 Patient space is NIfTI's: +x right, +y forward and +z up.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # An arch is half an ellipse that runs on straight behind. Its five numbers are the x and y of its
@@ -16,6 +18,14 @@ _SLOPES = np.linspace(-0.2, 0.2, 11)
 # The plane is a gap if it holds less than this share of the fullest layer on either side of it.
 _GAP_SHARE = 0.6
 
+# Trial planes and arches meet the tissue in steps of about so many pairs, and not all at once.
+_PAIRS_PER_STEP = 1 << 18
+
+
+def _steps(rows: np.ndarray, pairs_per_row: int) -> list[np.ndarray]:
+    size = max(_PAIRS_PER_STEP // pairs_per_row, 1)
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
 
 def bite_plane(xyz: np.ndarray, mass: np.ndarray, voxel_mm: float, centre_z: float) -> np.ndarray:
     """``(a, b, c)`` such that the upper arch is where ``z > a x + b y + c``.
@@ -24,11 +34,16 @@ def bite_plane(xyz: np.ndarray, mass: np.ndarray, voxel_mm: float, centre_z: flo
     that lie mostly on one side of it are all of one jaw.
     """
     slopes = np.stack(np.meshgrid(_SLOPES, _SLOPES), axis=-1).reshape(-1, 2)
-    heights = xyz[:, 2] - slopes @ xyz[:, :2].T
-    step = max(voxel_mm, 1.0, np.ptp(heights, axis=1).max() / 200) / 2
-    lowest = heights.min(axis=1, keepdims=True) - 2 * step
-    layers = np.rint((heights - lowest) / step).astype(int)
-    filled = np.array([np.bincount(row, mass, layers.max() + 3) for row in layers])
+
+    def heights() -> Iterator[np.ndarray]:
+        return (xyz[:, 2] - some @ xyz[:, :2].T for some in _steps(slopes, len(xyz)))
+
+    low, high = np.hstack([(some.min(axis=1), some.max(axis=1)) for some in heights()])[:, :, None]
+    step = max(voxel_mm, 1.0, (high - low).max() / 200) / 2
+    lowest = low - 2 * step
+    n_layers = int(np.rint((high - lowest) / step).max()) + 3
+    layers = (np.rint((some - base) / step).astype(int) for some, base in zip(heights(), _steps(lowest, len(xyz))))
+    filled = np.array([np.bincount(row, mass, n_layers) for some in layers for row in some])
     filled = filled[:, :-2] + 2 * filled[:, 1:-1] + filled[:, 2:]
 
     flanks = np.minimum(np.maximum.accumulate(filled, axis=1), np.maximum.accumulate(filled[:, ::-1], axis=1)[:, ::-1])
@@ -79,7 +94,8 @@ def fit_arch(xyz: np.ndarray, mass: np.ndarray, expected: np.ndarray | None = No
         expected = np.array([np.average(xyz[:, 0], weights=mass), front, *_USUAL_SHAPE])
     arch, nudges = expected, np.column_stack([np.zeros(5), np.diag(_LEEWAY) * 1e-4])
     for _ in range(6 if len(xyz) else 0):
-        outside, *nudged = _nearest((arch[:, None] + nudges)[:, :, None], xyz)[2]
+        trials = (arch[:, None] + nudges)[:, :, None]
+        outside, *nudged = np.hstack([_nearest(trials, some)[2] for some in _steps(xyz, trials.shape[1])])
         slopes = (np.array(nudged) - outside) * 1e4
         weighted = slopes * 30 * mass / mass.sum() / (1 + (outside / 6) ** 2)
         pull = weighted @ outside + (arch - expected) / _LEEWAY

@@ -24,6 +24,7 @@ from voxarch.operators.joins import attach
 from voxarch.operators.meshes import with_pose
 from voxarch.operators.poses import JAW_KEY, JAWS
 from voxarch.operators.volumes import INDEX, dimensions, volume_headers
+from voxarch.session import small_batches
 from voxarch.sources.scratch import checkpoint, stash
 
 # Tissue and scan points farther than this from an arch belong to none of its teeth.
@@ -48,11 +49,15 @@ class Dentition(NamedTuple):
 
 
 def find_teeth(slabs: DataFrame, meshes: DataFrame, poses: DataFrame, bands: IntensityBands) -> Dentition:
-    """Part each volume's tooth tissue into numbered teeth. A scan without a pose stays where it is."""
-    tissue = stash(_tooth_tissue(slabs, bands), "tooth-tissue")
+    """Part each volume's tooth tissue into numbered teeth. A scan without a pose stays where it is.
+
+    ``voxels`` and ``points`` are labelled when they are used, which takes least memory within ``small_batches``.
+    """
     headers = volume_headers(slabs)
-    arches = checkpoint(_arches(tissue, headers))
-    teeth = checkpoint(_teeth(_label_voxels(tissue, arches), headers))
+    with small_batches(slabs.sparkSession):
+        tissue = stash(_tooth_tissue(slabs, bands), "tooth-tissue")
+        arches = checkpoint(_arches(tissue, headers))
+        teeth = checkpoint(_teeth(_label_voxels(tissue, arches), headers))
     spans = teeth.groupBy("patient_id").agg(F.collect_list(F.struct("jaw", "start", "stop", "number")).alias("spans"))
     layout = arches.join(spans, "patient_id", "left")
     return Dentition(

@@ -8,6 +8,7 @@ from voxarch.operators.evaluation import evaluate_by_site
 from voxarch.operators.scoring import all_models, newest_model
 from voxarch.plans.jaws import latest_pose
 from voxarch.plans.volumes import VOXELS
+from voxarch.session import small_batches
 from voxarch.sources.scratch import output_folder
 from voxarch.sources.tables import read_finest_slabs, read_meshes, read_slabs, read_table, write_table
 
@@ -45,7 +46,8 @@ def tooth_segmentation(spark: SparkSession, data_dir: str, output_dir: str | Non
     bands = tissues.fit_tissue_bands(read_slabs(spark, data_dir), read_table(spark, data_dir, "voxel_labels"))
     slabs, meshes = read_finest_slabs(spark, data_dir), read_meshes(spark, data_dir)
     numbering, voxels, points = teeth.find_teeth(slabs, meshes, latest_pose(spark, data_dir), bands)
-    voxels, points = write_table(voxels, f"{folder}/voxel_labels"), write_table(points, f"{folder}/point_labels")
+    with small_batches(spark):
+        voxels, points = write_table(voxels, f"{folder}/voxel_labels"), write_table(points, f"{folder}/point_labels")
     return teeth.tooth_report(teeth.Dentition(numbering, voxels, points), slabs, meshes)
 
 

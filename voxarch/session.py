@@ -1,6 +1,7 @@
 """The Spark session that the command-line jobs use. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,27 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SMALL_BATCH_BYTES = 2 << 20
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and cluster sizes are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Actions within the block hand rows to Python in batches of about :data:`SMALL_BATCH_BYTES`, or singly if larger.
+
+    Rows of voxels or points fill Spark's usual 64 MiB, and every worker then holds several times that.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
