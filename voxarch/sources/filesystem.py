@@ -44,6 +44,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the whole names that match a glob pattern."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, location = _resolve(spark, pattern)

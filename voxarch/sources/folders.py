@@ -2,15 +2,25 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxarch.functions.paths import uri_key
+from voxarch.functions.paths import file_name, uri_key
 from voxarch.sources import filesystem
-from voxarch.sources.inventory import list_files
+from voxarch.sources.inventory import list_files, walk_files
+
+# Up to so many files go to Spark's own scan by name, which spares their bytes the way through Python.
+FEW_FILES = 256
+
+# A task reads about this much, each file counting for a little more than its size: 8,192 tiny files at most.
+TASK_BYTES = 128 << 20
+_OPEN_COST_BYTES = 16 << 10
+
+_READ_BATCH_BYTES = 2 << 20
 
 # Hadoop's usual local file system looks for a checksum file beside each file, and fails on a name with a colon.
 _PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -26,9 +36,67 @@ def scan_binary_files(
 
     Files and subfolders whose names start with ``_`` or ``.`` are hidden. The filters apply to the
     listing, so other files are never opened, and no file is opened unless ``content`` is used.
+
+    Executors list the folder and share its files out, so at most :data:`FEW_FILES` names reach the driver.
+    Only a store that Arrow cannot reach is left to Spark's own listing, which the driver holds.
     """
     root = filesystem.qualify(spark, folder)
-    paths = [root] if recursive else _without_subfolders(root)
+    if _is_arrow_folder(root):
+        return _scan_on_executors(spark, root, glob, recursive)
+    return _scan_through_hadoop(spark, root, [root], glob, recursive)
+
+
+def _is_arrow_folder(root: str) -> bool:
+    try:
+        store, path = filesystem.connect(filesystem.split_uri(root))
+        return store.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        # Spark may reach what Arrow cannot, and otherwise reports the error itself.
+        return False
+
+
+def _is_hidden(name: str) -> bool:
+    """As in Spark's own scans, this includes a file that Hadoop is still copying."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+def _scan_on_executors(spark: SparkSession, root: str, glob: str, recursive: bool) -> DataFrame:
+    path, length = F.col("path"), F.col("length")
+    files = walk_files(spark, root, recursive=recursive, skip=_is_hidden)
+    files = files.where((length > 0) & file_name(path).rlike(filesystem.glob_regex(spark, glob)))
+    n_files, cost = files.agg(F.count("*"), F.sum(length + _OPEN_COST_BYTES)).first()
+    uri = F.concat(F.lit(root.rstrip("/") + "/"), path).alias("path")
+    if n_files <= FEW_FILES:
+        return _scan_through_hadoop(spark, root, [row.path for row in files.select(uri).collect()], glob, recursive)
+    n_tasks = min(n_files, max(ceil(cost / TASK_BYTES), spark.sparkContext.defaultParallelism))
+    return files.repartition(n_tasks).select(
+        uri,
+        F.timestamp_millis("modified_ms").alias("modificationTime"),
+        length,
+        _content(filesystem.split_uri(root), path).alias("content"),
+    )
+
+
+def _content(location: filesystem.Uri, path: Column) -> Column:
+    """The bytes of the file at a relative path. As a column, it is computed only where a plan uses it."""
+
+    @F.arrow_udf("binary")
+    def read_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, root = filesystem.connect(location)
+        for names in batches:
+            contents, n_bytes = [], 0
+            for end, name in enumerate(names.to_pylist(), 1):
+                with store.open_input_file(f"{root}/{name}") as file:
+                    contents.append(file.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _READ_BATCH_BYTES or end == len(names):
+                    yield pa.array(contents, pa.binary())
+                    contents, n_bytes = [], 0
+
+    return read_file(path)
+
+
+def _scan_through_hadoop(spark: SparkSession, root: str, paths: list[str], glob: str, recursive: bool) -> DataFrame:
     with _few_listing_tasks(spark):
         files = spark.read.options(**_PLAIN_LOCAL_FILES, **_PLAIN_PATHS).load(paths, "binaryFile", pathGlobFilter=glob)
     root_depth = len([name for name in filesystem.split_uri(root).path.split("/") if name])
@@ -38,19 +106,6 @@ def scan_binary_files(
     return files.where(uri_key(F.col("_metadata.file_path")).rlike(wanted))
 
 
-def _without_subfolders(root: str) -> list[str]:
-    """Paths that lead Spark to a folder's own files. Given the folder, it would list everything below it."""
-    try:
-        store, path = filesystem.connect(filesystem.split_uri(root))
-        entries = store.get_file_info(FileSelector(path))
-    except (pa.ArrowException, OSError):
-        # Spark may reach what Arrow cannot, and otherwise reports the error itself.
-        return [root]
-    if all(entry.type == FileType.File for entry in entries):
-        return [root]
-    return [f"{root}/{entry.base_name}" for entry in entries if entry.is_file and entry.base_name[0] not in "_."]
-
-
 @contextmanager
 def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """By default Spark starts a task for each path that it is given, up to ten thousand."""

@@ -1,49 +1,85 @@
 """What a store really holds, listed by the executors. Unlike Spark's own scans, this sees empty and hidden files."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxarch.sources.filesystem import connect, qualify, split_uri
 from voxarch.sources.scratch import stash
 
-_ENTRIES = "path string, modification_time timestamp_ntz, length bigint, is_folder boolean"
+_ENTRIES = "path string, modified_ms bigint, length bigint"
 _BATCH_ROWS = 10_000
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modification_time, length)`` of every file at any depth: relative paths, and whole seconds in UTC.
+def _entries(store: FileSystem, folder: str) -> Iterator[tuple[str, int, int | None]]:
+    """The name, time in nanoseconds and size of each of a folder's own files. A subfolder has no size."""
+    if not isinstance(store, LocalFileSystem):
+        for entry in store.get_file_info(FileSelector(folder)):
+            if entry.type in (FileType.File, FileType.Directory):
+                yield entry.base_name, entry.mtime_ns or 0, entry.size if entry.is_file else None
+        return
+    # Arrow returns a folder's entries all at once, whereas a mounted folder can be streamed.
+    try:
+        entries = os.scandir(folder.encode())
+    except OSError as error:
+        raise OSError(error.errno, f"Cannot list directory {folder!r}: {error.strerror}") from error
+    with entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_dir():
+                    yield entry.name.decode(), 0, None
+                elif entry.is_file():
+                    yield entry.name.decode(), entry.stat().st_mtime_ns, entry.stat().st_size
+
+
+def walk_files(
+    spark: SparkSession, folder: str, *, recursive: bool = True, skip: Callable[[str], bool] = lambda name: False
+) -> DataFrame:
+    """``(path, modified_ms, length)`` of a folder's files, with relative paths, kept in the shared folder.
 
     The tree is walked level by level, each level's folders spread over the cluster. A folder that cannot be
-    listed fails the job, since passing for empty would make all its files seem to be missing.
+    listed fails the job, since passing for empty would make all its files seem to be missing. Files and
+    subfolders whose names ``skip`` holds for are left out, and such subfolders are not entered.
     """
     location = split_uri(qualify(spark, folder))
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = connect(location)
         for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
-            for entries in batched(store.get_file_info(FileSelector(f"{root}/{prefix}")), _BATCH_ROWS):
-                seconds = pa.array([(entry.mtime_ns or 0) // 10**9 for entry in entries], pa.timestamp("s"))
+            wanted = (entry for entry in _entries(store, f"{root}/{prefix}") if not skip(entry[0]))
+            for entries in batched(wanted, _BATCH_ROWS):
+                names, times, sizes = zip(*entries)
                 yield pa.record_batch(
                     {
-                        "path": [prefix + entry.base_name for entry in entries],
-                        "modification_time": seconds.cast(pa.timestamp("us")),
-                        "length": pa.array([entry.size for entry in entries], pa.int64()),
-                        "is_folder": [entry.type == FileType.Directory for entry in entries],
+                        "path": [prefix + name for name in names],
+                        "modified_ms": [nanos // 10**6 for nanos in times],
+                        "length": pa.array(sizes, pa.int64()),
                     }
                 )
 
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("prefix")), []
-    while n_folders := folders.count():
-        dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
-        levels.append(stash(dealt.mapInArrow(list_level, _ENTRIES), "listing"))
-        folders = levels[-1].where("is_folder").select(F.concat("path", F.lit("/")).alias("prefix"))
-    return reduce(DataFrame.union, levels).where(F.col("length").isNotNull()).drop("is_folder")
+    def listed(folders: DataFrame) -> DataFrame:
+        return stash(folders.mapInArrow(list_level, _ENTRIES), "listing")
+
+    levels = [listed(spark.range(1, numPartitions=1).select(F.lit("").alias("prefix")))]
+    while recursive:
+        folders = levels[-1].where(F.col("length").isNull()).select(F.concat("path", F.lit("/")).alias("prefix"))
+        if not (n_folders := folders.count()):
+            break
+        levels.append(listed(folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))))
+    return reduce(DataFrame.union, levels).where(F.col("length").isNotNull())
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, modification_time, length)`` of every file at any depth: relative paths, and whole seconds in UTC."""
+    time = F.timestamp_add("SECOND", F.floor(F.col("modified_ms") / 1000), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return walk_files(spark, folder).select("path", time.alias("modification_time"), "length")
 
 
 def list_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -101,9 +101,11 @@ def read_named_files(names: DataFrame, folder: str) -> DataFrame:
 
 def scan_text_artifacts(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """One row ``(file_name, body)`` per valid UTF-8 file. The body loses at most one final line feed."""
-    text = F.col("content").cast("string")
+    text = F.col("text")
     return (
         scan_binary_files(spark, folder, glob=glob)
+        # Without a generator in between, the filter would read every file a second time.
+        .select("path", F.explode(F.array(F.col("content").cast("string"))).alias("text"))
         .where(F.is_valid_utf8(text))
         .select(file_name(F.col("path")).alias("file_name"), F.regexp_replace(text, r"\n\z", "").alias("body"))
     )
