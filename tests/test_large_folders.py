@@ -1,6 +1,7 @@
 """Folders of many files cost the driver nothing per file. All file contents are made up for the tests."""
 
 import os
+import uuid
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
@@ -8,6 +9,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from tests.builders import lay_out
 from tests.compare import physical_plan
 from tests.test_folder_jobs import NESTED, SKIPPED, TAKEN
+from voxarch.jobs.text_files import text_features_job
 from voxarch.sources import folders, inventory
 from voxarch.sources.named_files import scan_text_artifacts
 
@@ -19,6 +21,22 @@ def many_files(tmp_path_factory) -> str:
     return lay_out(tmp_path_factory.mktemp("many") / "raw", {f"{n}.dcm": b"image %d" % n for n in range(N_FILES)})
 
 
+@pytest.fixture
+def assert_few_tasks(spark):
+    """Asserts that no stage of the test so far had many more tasks than there are cores."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def check() -> None:
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        assert max(stage.numTasks for stage in stages if stage) <= 2 * max(context.defaultParallelism, 8)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield check
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_text_files_are_read_once_and_the_driver_does_not_hold_their_names(spark, many_files):
     texts = scan_text_artifacts(spark, many_files)
     assert not [name for name in texts.inputFiles() if name.endswith(".dcm")]
@@ -44,3 +62,9 @@ def test_a_store_that_is_not_mounted_gives_the_same_entries(tmp_path):
     mounted = inventory._entries(LocalFileSystem(), folder)
     remote = inventory._entries(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "raw")
     assert {name: size for name, _, size in mounted} == {name: size for name, _, size in remote}
+
+
+def test_small_text_images_share_their_tasks(spark, many_files, tmp_path, assert_few_tasks):
+    assert text_features_job(spark, many_files, str(tmp_path)) == len(os.listdir(tmp_path)) == N_FILES
+    assert (tmp_path / "7.features.txt").read_text() == "Processed features for 7.dcm: IMAGE 7\n"
+    assert_few_tasks()
