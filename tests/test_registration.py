@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.awkward import OBLIQUE
 from tests.builders import edit_rows, mesh_row, slab_rows, write_archive
+from voxarch.operators.nearest import PointIndex, TaskIndex
 from voxarch.operators.registration import jaw_auto_registration
 from voxarch.plans import alignment, jaws
 from voxarch.sources.tables import read_meshes, read_slabs
@@ -85,3 +86,25 @@ def test_badly_posed_jaws_on_noise_reach_the_same_poses_under_any_task_limits(sp
     spread = register(spark, data_dir, task_targets=8, block_points=16)
     assert_local_optima(spread, data_dir)
     np.testing.assert_allclose([fit[2:] for fit in spread], [fit[2:] for fit in register(spark, data_dir)], atol=1e-6)
+
+
+def test_a_large_jaw_searches_the_targets_of_its_own_patient_only(spark, tmp_path, monkeypatch):
+    volume = brute_force.Volume((np.random.default_rng(0).random((6, 6, 6)) > 0.5).astype(float), OBLIQUE)
+    on_tissue = volume.world(np.argwhere(volume.hard()))
+    data_dir = write_archive(
+        tmp_path,
+        volume_slabs=slab_rows("large", *volume) + slab_rows("small", *volume),
+        jaw_meshes=[mesh_row("large", "lower", on_tissue), mesh_row("small", "lower", on_tissue[:4])],
+        pose_edits=edit_rows({}),
+    )
+    indexed, build = [], PointIndex.over
+    monkeypatch.setattr(PointIndex, "over", lambda blocks: indexed.extend(blocks.collect()) or build(blocks))
+    assert_local_optima(register(spark, data_dir, task_pairs=1000), data_dir)
+    assert {block.patient_id for block in indexed} == {"large"}
+
+
+def test_the_search_within_a_task_is_exact_across_blocks_and_ties_go_to_the_lowest_row():
+    rng = np.random.default_rng(2)
+    targets = rng.permutation(np.argwhere(rng.random((24, 24, 24)) > 0.5)).astype(float)
+    points = np.vstack([rng.integers(-4, 52, (500, 3)) / 2, rng.normal(12, 200, (200, 3))])
+    np.testing.assert_array_equal(targets[TaskIndex(targets).nearest_rows(points)], nearest(points, targets))

@@ -33,6 +33,9 @@ FANOUT = 64
 # Targets this close to the least distance are tied, and the lowest id wins.
 TIE_MM = 1e-9
 
+# Within one task, so many points meet so many targets at a time.
+_STEP_POINTS, _STEP_TARGETS = 512, 1024
+
 _PRUNING_MARGIN_MM = 1e-6
 _QUERY_KEY = [*JAW_KEY, "query_block"]
 _MATCH = (
@@ -41,9 +44,7 @@ _MATCH = (
 )
 
 
-def cut_blocks(xyz: np.ndarray, ids: np.ndarray, block_points: int = BLOCK_POINTS) -> pa.ListArray:
-    """Halve points along their widest axis until the parts fit. A block starts with its most central point."""
-
+def _block_rows(xyz: np.ndarray, block_points: int) -> list[np.ndarray]:
     def halve(rows: np.ndarray) -> list[np.ndarray]:
         points = xyz[rows]
         if len(rows) <= block_points:
@@ -52,7 +53,12 @@ def cut_blocks(xyz: np.ndarray, ids: np.ndarray, block_points: int = BLOCK_POINT
         rows = rows[np.argpartition(points[:, np.ptp(points, axis=0).argmax()], half)]
         return halve(rows[:half]) + halve(rows[half:])
 
-    blocks = halve(np.arange(len(xyz)))
+    return halve(np.arange(len(xyz)))
+
+
+def cut_blocks(xyz: np.ndarray, ids: np.ndarray, block_points: int = BLOCK_POINTS) -> pa.ListArray:
+    """Halve points along their widest axis until the parts fit. A block starts with its most central point."""
+    blocks = _block_rows(xyz, block_points)
     order = np.concatenate(blocks)
     return arrays.as_lists(arrays.from_xyz(xyz[order], point_id=ids[order]), [len(rows) for rows in blocks])
 
@@ -192,27 +198,68 @@ def _contenders(points: np.ndarray, blocks: Sequence[pa.StructArray], least: np.
         for block, xyz, gap, due in zip(blocks, targets, gaps, turn):
             rows = np.flatnonzero(due & (gap <= least + _PRUNING_MARGIN_MM))
             if len(rows):
-                row, column = _shortlist(points[rows] - xyz[0], xyz - xyz[0])
+                row, column = _Block(xyz).shortlist(points[rows])
                 distance = np.linalg.norm(points[rows[row]] - xyz[column], axis=1)
                 np.minimum.at(least, rows[row], distance)
                 yield pa.table({"row": rows[row], "target": block.take(column), "distance": distance})
 
 
-def nearest_rows(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Within one task, the row of each point's nearest target. Ties go to the lowest row."""
-    row, column = _shortlist(points - targets[0], targets - targets[0])
-    distance = np.linalg.norm(points[row] - targets[column], axis=1)
-    firsts = np.flatnonzero(np.diff(row, prepend=-1))
-    tied = distance <= np.minimum.reduceat(distance, firsts)[row] + TIE_MM
-    return np.minimum.reduceat(np.where(tied, column, len(targets)), firsts)
-
-
-def _shortlist(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest targets and their close rivals, by a matrix product that is fast but inexact."""
-    target_squares = (targets**2).sum(axis=1)
-    # |p - t|² = |p|² + (|t|² - 2 p·t), and only the bracket decides which target is nearest.
-    bracket = points @ (-2 * targets.T)
-    bracket += target_squares
-    extent = np.linalg.norm(points, axis=1) + np.sqrt(target_squares.max())
-    slack = extent * (_PRUNING_MARGIN_MM + 1e-14 * extent)
-    return np.divmod(np.flatnonzero(bracket <= (bracket.min(axis=1) + slack)[:, None]), len(targets))
+class TaskIndex:
+    """Targets that one task holds, cut into blocks once for many searches."""
+
+    def __init__(self, targets: np.ndarray) -> None:
+        self._targets = targets
+        self._members = _block_rows(targets, _STEP_TARGETS)
+        parts = [targets[rows] for rows in self._members]
+        self._blocks = [_Block(xyz) for xyz in parts]
+        self._low, self._high = (np.array([end(xyz, axis=0) for xyz in parts]).T for end in (np.min, np.max))
+
+    def nearest_rows(self, points: np.ndarray) -> np.ndarray:
+        """The row of each point's nearest target. Ties go to the lowest row."""
+        starts = range(0, len(points), _STEP_POINTS)
+        return np.concatenate([self._nearest_rows(points[start : start + _STEP_POINTS]) for start in starts])
+
+    def _nearest_rows(self, points: np.ndarray) -> np.ndarray:
+        least, winners, found = np.full(len(points), np.inf), np.full(len(points), len(self._targets)), []
+        for number, rows in self._visits(points, least):
+            row, column = self._blocks[number].shortlist(points[rows])
+            row, target = rows[row], self._members[number][column]
+            distance = np.linalg.norm(points[row] - self._targets[target], axis=1)
+            np.minimum.at(least, row, distance)
+            found.append((row, target, distance))
+        for row, target, distance in found:
+            tied = distance <= least[row] + TIE_MM
+            np.minimum.at(winners, row[tied], target[tied])
+        return winners
+
+    def _visits(self, points: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Blocks with the points that search them: first the nearest box, then those that could lower ``least``."""
+        if len(self._blocks) == 1:
+            yield 0, np.arange(len(points))
+            return
+        sides = zip(points.T, self._low[:, :, None], self._high[:, :, None])
+        gaps = np.sqrt(sum((along - along.clip(low, high)) ** 2 for along, low, high in sides))
+        is_home = gaps.argmin(axis=0) == np.arange(len(gaps))[:, None]
+        for turn in (is_home, ~is_home):
+            due = turn & (gaps <= least + _PRUNING_MARGIN_MM)
+            for number in np.flatnonzero(due.any(axis=1)):
+                yield number, np.flatnonzero(due[number])
+
+
+class _Block:
+    """Targets as one side of a matrix product that ranks them fast, but inexactly."""
+
+    def __init__(self, xyz: np.ndarray) -> None:
+        self._origin, centred = xyz[0], xyz - xyz[0]
+        squares = (centred**2).sum(axis=1)
+        # |p - t|² = |p|² + (|t|² - 2 p·t), and only the bracket decides which target is nearest.
+        self._terms, self._radius = np.vstack([-2 * centred.T, squares]), np.sqrt(squares.max())
+
+    def shortlist(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest targets and their close rivals, as the rows of both."""
+        centred = np.ones((len(points), 4))
+        centred[:, :3] = points - self._origin
+        bracket = centred @ self._terms
+        extent = np.linalg.norm(centred[:, :3], axis=1) + self._radius
+        slack = extent * (_PRUNING_MARGIN_MM + 1e-14 * extent)
+        return np.divmod(np.flatnonzero(bracket <= (bracket.min(axis=1) + slack)[:, None]), bracket.shape[1])

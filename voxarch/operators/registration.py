@@ -9,7 +9,6 @@ task, and the others in distributed searches. Both take the same steps and reach
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +24,26 @@ from voxarch.operators.nearest import (
     BLOCK_POINTS,
     BLOCK_SCHEMA,
     PointIndex,
+    TaskIndex,
     mesh_blocks,
-    nearest_rows,
     store_blocks,
     tile_blocks,
 )
 from voxarch.operators.poses import JAW_KEY
 from voxarch.operators.tiles import TILE_VOXELS, Columns, Tile, map_tiles
 from voxarch.operators.volumes import with_finite_range
+from voxarch.session import small_batches
 from voxarch.sources.scratch import checkpoint, stash
 
 # A jaw has settled when the best move would lower its error by less than this share plus this length.
 MIN_GAIN = 0.005
 MIN_GAIN_MM = 5e-7
 
-# The most targets, and points × targets, that one task iterates on.
+# The most targets, and points × targets, that one task iterates on. Its index rules out most of the pairs.
 TASK_TARGETS = 1 << 18
-TASK_PAIRS = 1 << 26
+TASK_PAIRS = 1 << 30
 
-_DISTANCES_PER_STEP = 1 << 18
+_HARD = "patient_id string, k_start int, shape array<int>, affine array<double>, ids array<bigint>"
 _FIT = "patient_id string, jaw string, rms_before double, pose array<double>, rms_after double"
 
 
@@ -61,22 +61,50 @@ def jaw_auto_registration(
 
     Patients without hard voxels give no rows.
     """
-    cut = partial(_hard_voxel_blocks, block_points=block_points)
-    targets = store_blocks(map_tiles(with_finite_range(slabs), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
-    counts = targets.groupBy("patient_id").agg(F.sum("n_points").alias("n_targets"))
-    jaws = attach(with_pose(meshes.where(F.size("points") > 0), poses), counts, ["patient_id"])
-    small = (F.col("n_targets") <= task_targets) & (F.size("points") * F.col("n_targets") <= task_pairs)
-    starts = checkpoint(jaws.select(*JAW_KEY, "pose", small.alias("small")))
-
-    fits = [_fit_in_task(jaws.where(small), _whole_volumes(targets, starts.where("small")))]
-    if not starts.where(~F.col("small")).isEmpty():
-        unposed = jaws.where(~small).withColumn("pose", identity_affine())
-        scans = stash(mesh_blocks(unposed, block_points).hint("rebalance"), "points")
-        fits += _fit_across_tasks(starts.where(~F.col("small")), scans, PointIndex.over(targets))
+    ranged = with_finite_range(slabs)
+    with small_batches(slabs.sparkSession):
+        hard = stash(_hard_voxel_ids(ranged), "hard-voxels")
+        counts = hard.groupBy("patient_id").agg(F.sum("n_ids").alias("n_targets"))
+        jaws = attach(with_pose(meshes.where(F.size("points") > 0), poses), counts, ["patient_id"])
+        small = (F.col("n_targets") <= task_targets) & (F.size("points") * F.col("n_targets") <= task_pairs)
+        starts = checkpoint(jaws.select(*JAW_KEY, "pose", small.alias("small")))
+        fits = [checkpoint(_fit_in_task(jaws.where(small), _slabs_of(starts.where("small"), hard)))]
+
+        large = starts.where(~F.col("small"))
+        if not large.isEmpty():
+            unposed = jaws.where(~small).withColumn("pose", identity_affine())
+            scans = stash(mesh_blocks(unposed, block_points).hint("rebalance"), "points")
+            # Every iteration reads its index anew, so that must not hold the rest of the archive.
+            cut = partial(_hard_voxel_blocks, block_points=block_points)
+            targets = store_blocks(map_tiles(_slabs_of(large, ranged), cut, BLOCK_SCHEMA, tile_voxels=tile_voxels))
+            fits += _fit_across_tasks(large, scans, PointIndex.over(targets))
     fitted = reduce(DataFrame.union, (fit.select(*JAW_KEY, "rms_before", "pose", "rms_after") for fit in fits))
     return fitted.select(*JAW_KEY, "rms_before", *pose_parameters(F.col("pose")), "rms_after")
 
 
+def _slabs_of(jaws: DataFrame, slabs: DataFrame) -> DataFrame:
+    return attach(slabs, jaws.select("patient_id").distinct(), ["patient_id"], spread_by=["k_start"])
+
+
+def _hard_voxel_ids(slabs: DataFrame) -> DataFrame:
+    """Each slab reduced, where it is read, to the ``ids`` of its hard voxels: ``(i × ny + j) × nz + k``."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = []
+            for slab, voxels in zip(batch.select(["k_start", "shape", "threshold"]).to_pylist(), batch["voxels"]):
+                (nx, ny, nz), values = slab["shape"], voxels.values.to_numpy()
+                line, i = np.divmod(np.flatnonzero(np.isfinite(values) & (values > slab["threshold"])), nx)
+                ids.append((i * ny + line % ny) * nz + line // ny + slab["k_start"])
+            counts = np.array([len(own) for own in ids])
+            rows = batch.select(kept).append_column("ids", arrays.as_lists(np.concatenate(ids), counts))
+            yield rows.filter(counts > 0)
+
+    kept = ["patient_id", "k_start", "shape", "affine"]
+    stored = slabs.select(*kept, "threshold", "voxels").dropna().where(F.size("voxels") > 0)
+    return stored.mapInArrow(extract, _HARD).withColumn("n_ids", F.size("ids"))
+
+
 def _hard_voxel_blocks(tile: Tile, block_points: int) -> Iterator[Columns]:
     index = np.argwhere(tile.hard())
     return tile_blocks(tile, arrays.transform(tile.affine, index + tile.start), tile.flat_index(index), block_points)
@@ -96,31 +124,35 @@ def _best_move(pose: np.ndarray, rms: float, moments: Iterable[np.ndarray]) -> n
     return moved
 
 
-def _whole_volumes(blocks: DataFrame, small_jaws: DataFrame) -> DataFrame:
-    """All ``targets`` of each patient with a small jaw, in one row. Their number has been checked."""
-    own = attach(blocks, small_jaws.select("patient_id").distinct(), ["patient_id"], spread_by=["block"])
-    return own.groupBy("patient_id").agg(F.flatten(F.collect_list("points")).alias("targets"))
+def _fit_in_task(jaws: DataFrame, hard: DataFrame) -> DataFrame:
+    """Each jaw meets all of its patient's hard voxels in one row. Their number has been checked."""
 
-
-def _fit_in_task(jaws: DataFrame, volumes: DataFrame) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for patient_id, jaw, points, start, targets in arrays.rows_of(batches):
-            by_id = arrays.to_xyz(targets.values.sort(by="point_id"))
-            poses, errors = zip(*_iterate(arrays.to_xyz(points.values), arrays.to_matrix(start), by_id))
-            outcome = {"rms_before": errors[0], "pose": poses[-1].ravel(), "rms_after": errors[-1]}
-            yield pa.RecordBatch.from_pylist([{"patient_id": patient_id.as_py(), "jaw": jaw.as_py(), **outcome}])
-
-    paired = jaws.join(volumes.hint("merge"), "patient_id").select(*JAW_KEY, "points", "pose", "targets")
+        for batch in batches:
+            fits = []
+            for patient_id, jaw, points, start, shape, affine, ids in arrays.rows_of([batch]):
+                index = np.transpose(np.unravel_index(np.sort(ids.values.to_numpy()), shape.as_py()))
+                targets = arrays.transform(arrays.to_matrix(affine), index)
+                poses, errors = zip(*_iterate(arrays.to_xyz(points.values), arrays.to_matrix(start), targets))
+                outcome = {"rms_before": errors[0], "pose": poses[-1].ravel(), "rms_after": errors[-1]}
+                fits.append({"patient_id": patient_id.as_py(), "jaw": jaw.as_py(), **outcome})
+            yield pa.RecordBatch.from_pylist(fits)
+
+    # A fit costs far more than its bytes suggest, so adaptive execution must not merge these partitions.
+    n_partitions = int(jaws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    jaws, hard = (rows.repartition(n_partitions, "patient_id") for rows in (jaws, hard))
+    header = [F.first(name).alias(name) for name in ("shape", "affine")]
+    volumes = hard.groupBy("patient_id").agg(*header, F.flatten(F.collect_list("ids")).alias("ids"))
+    paired = jaws.select(*JAW_KEY, "points", "pose").join(volumes.hint("merge"), "patient_id")
     return paired.mapInArrow(fit, _FIT)
 
 
 def _iterate(points: np.ndarray, pose: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """Poses with ever lower errors, starting with the given one."""
-    n_steps = min(len(points), ceil(len(points) * len(targets) / _DISTANCES_PER_STEP))
-    last_rms = np.inf
+    index, last_rms = TaskIndex(targets), np.inf
     while pose is not None:
         posed = arrays.transform(pose, points)
-        matched = targets[np.concatenate([nearest_rows(part, targets) for part in np.array_split(posed, n_steps)])]
+        matched = targets[index.nearest_rows(posed)]
         rms = np.sqrt(np.sum((posed - matched) ** 2) / len(posed))
         if rms >= last_rms:
             return
