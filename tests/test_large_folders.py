@@ -9,6 +9,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from tests.builders import lay_out
 from tests.compare import physical_plan
 from tests.test_folder_jobs import NESTED, SKIPPED, TAKEN
+from voxarch.jobs.end_to_end import imaging_end_to_end
 from voxarch.jobs.text_files import text_features_job
 from voxarch.sources import folders, inventory
 from voxarch.sources.named_files import scan_text_artifacts
@@ -68,3 +69,10 @@ def test_small_text_images_share_their_tasks(spark, many_files, tmp_path, assert
     assert text_features_job(spark, many_files, str(tmp_path)) == len(os.listdir(tmp_path)) == N_FILES
     assert (tmp_path / "7.features.txt").read_text() == "Processed features for 7.dcm: IMAGE 7\n"
     assert_few_tasks()
+
+
+def test_both_stages_and_their_resumption_take_few_tasks(spark, many_files, tmp_path, assert_few_tasks):
+    for _ in range(2):
+        results = imaging_end_to_end(spark, many_files, str(tmp_path / "features"), str(tmp_path / "results"))
+        assert results.select("file_path").distinct().count() == results.count() == N_FILES
+    assert_few_tasks()
