@@ -10,6 +10,7 @@ from tests.builders import lay_out
 from tests.compare import physical_plan
 from tests.test_folder_jobs import NESTED, SKIPPED, TAKEN
 from voxarch.jobs.end_to_end import imaging_end_to_end
+from voxarch.jobs.preprocess import preprocess_job
 from voxarch.jobs.text_files import text_features_job
 from voxarch.sources import folders, inventory
 from voxarch.sources.named_files import scan_text_artifacts
@@ -76,3 +77,12 @@ def test_both_stages_and_their_resumption_take_few_tasks(spark, many_files, tmp_
         results = imaging_end_to_end(spark, many_files, str(tmp_path / "features"), str(tmp_path / "results"))
         assert results.select("file_path").distinct().count() == results.count() == N_FILES
     assert_few_tasks()
+
+
+def test_preprocessing_takes_few_tasks(spark, many_files, tmp_path, assert_few_tasks):
+    assert preprocess_job(spark, many_files, str(tmp_path / "out")).where("status = 'SUCCESS'").count() == N_FILES
+    assert_few_tasks()
+
+
+def test_listed_sizes_need_no_file_to_be_opened(spark, many_files):
+    assert "read_file" not in physical_plan(folders.scan_binary_files(spark, many_files).select("path", "length"))

@@ -33,8 +33,8 @@ def preprocess_scanned(
 ) -> DataFrame:
     """The job for a folder that has been listed already.
 
-    A scan has a task for every few dozen files. Their records are brought together, or the output would
-    be nearly as many tiny files as the input.
+    Records are far smaller than their files. They are brought together, or every task of the scan would
+    leave a tiny file of its own.
     """
     records = preprocess_files(files, process, size_col="length" if trust_listing else None)
     return publish_records(records.hint("rebalance"), output_dir)
