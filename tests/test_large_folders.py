@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark import TaskContext
 
 from tests.builders import lay_out
 from tests.compare import physical_plan
@@ -12,7 +13,7 @@ from tests.test_folder_jobs import NESTED, SKIPPED, TAKEN
 from voxarch.jobs.end_to_end import imaging_end_to_end
 from voxarch.jobs.preprocess import preprocess_job
 from voxarch.jobs.text_files import text_features_job
-from voxarch.sources import folders, inventory
+from voxarch.sources import folders, inventory, named_files
 from voxarch.sources.named_files import scan_text_artifacts
 
 N_FILES = 3000
@@ -72,6 +73,27 @@ def test_small_text_images_share_their_tasks(spark, many_files, tmp_path, assert
     assert_few_tasks()
 
 
+def test_new_feature_files_share_no_draft_folder_and_need_no_rename(spark, many_files, tmp_path, monkeypatch):
+    opened, features_dir = tmp_path / "opened", tmp_path / "features"
+
+    class WatchedStore(LocalFileSystem):
+        def open_output_stream(self, path, **options):
+            with opened.open("a") as log:
+                log.write(f"{TaskContext.get().taskAttemptId()} {os.path.dirname(path)}\n")
+            return super().open_output_stream(path, **options)
+
+        def move(self, draft, path):
+            (tmp_path / "renamed").touch()
+            super().move(draft, path)
+
+    monkeypatch.setattr(folders, "TASK_BYTES", 8 << 20)
+    monkeypatch.setattr(named_files, "connect", lambda location: (WatchedStore(), location.path))
+    assert text_features_job(spark, many_files, str(features_dir)) == len(os.listdir(features_dir)) == N_FILES
+    tasks, draft_dirs = zip(*(line.split(" ", 1) for line in set(opened.read_text().splitlines())))
+    assert len(set(draft_dirs)) == len(set(tasks)) == len(tasks) > 1
+    assert not (tmp_path / "renamed").exists()
+
+
 def test_both_stages_and_their_resumption_take_few_tasks(spark, many_files, tmp_path, assert_few_tasks):
     for _ in range(2):
         results = imaging_end_to_end(spark, many_files, str(tmp_path / "features"), str(tmp_path / "results"))

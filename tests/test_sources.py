@@ -1,10 +1,12 @@
 """Tables, named files and the shared folder."""
 
+import os
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ from tests.builders import file_rows, nifti, write_archive
 from tests.compare import assert_same, physical_plan
 from voxarch.jobs.ingest import ingest_volumes
 from voxarch.operators import joins
-from voxarch.sources import scratch, tables
+from voxarch.sources import named_files, scratch, tables
 from voxarch.sources.keyed_table import KeyedTable
 from voxarch.sources.named_files import sink_named_files, write_named_files
 
@@ -56,6 +58,25 @@ def test_a_file_whose_last_part_never_comes_does_not_appear(spark, tmp_path):
     assert (tmp_path / "a").read_bytes() == b"datadata"
 
 
+@pytest.mark.parametrize("kind", ["mounted", "mounted without links", "remote"])
+def test_a_file_appears_and_is_replaced_only_when_it_is_whole(tmp_path, monkeypatch, kind):
+    def refuse(*_):
+        raise PermissionError("no links for the test")
+
+    if kind == "mounted without links":
+        monkeypatch.setattr(os, "link", refuse)
+    store, root = LocalFileSystem(), str(tmp_path)
+    if kind == "remote":
+        store, root = SubTreeFileSystem(str(tmp_path.parent), store), tmp_path.name
+    (tmp_path / "drafts").mkdir()
+    for before, content in [([], b"first"), ([b"first"], b"next")]:
+        with named_files._published(store, f"{root}/drafts", root, "a") as stream:
+            stream.write(content)
+            assert [path.read_bytes() for path in tmp_path.glob("a")] == before
+        assert (tmp_path / "a").read_bytes() == content
+        assert not os.listdir(tmp_path / "drafts")
+
+
 @pytest.mark.parametrize("name", ["../escaped", "a/b", "", None])
 def test_a_name_may_not_leave_the_folder(spark, tmp_path, name):
     with pytest.raises(PythonException, match="does not name a file"):

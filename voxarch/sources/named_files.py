@@ -1,12 +1,13 @@
 """One file per row, under a name that the row chooses. Spark's own writers cannot do that."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +25,46 @@ def _check_name(name: str | None, subfolders: bool) -> None:
         raise ValueError(f"{name!r} does not name a file in the output folder")
 
 
+def _new_draft_folder(store: FileSystem, staging: str) -> str:
+    """Making a file locks its folder, so tasks that shared one would write in turns."""
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    # A task that outlives a failed job must not bring the staging folder back.
+    store.create_dir(folder, recursive=False)
+    return folder
+
+
+def _give_name(store: FileSystem, draft: str, path: str) -> None:
+    """Make a finished draft appear at ``path`` all at once.
+
+    A mounted file system renames between folders one file at a time, whereas a link locks only the folder
+    that it enters. Renaming is left for a name that is taken, and for stores without links.
+    """
+    if isinstance(store, LocalFileSystem):
+        try:
+            os.link(draft, path)
+        except OSError:
+            store.move(draft, path)
+        else:
+            os.unlink(draft)
+    else:
+        store.move(draft, path)
+
+
 @contextmanager
-def _published(store: FileSystem, draft: str, root: str, name: str) -> Iterator[pa.NativeFile]:
-    """A stream into a draft that gets its name only if the block ends without an error."""
+def _published(store: FileSystem, drafts: str, root: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream into a new draft that gets its name only if the block ends without an error."""
+    draft = f"{drafts}/{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as stream:
         yield stream
     if "/" in name:
         store.create_dir(f"{root}/{posixpath.dirname(name)}")
-    store.move(draft, f"{root}/{name}")
+    _give_name(store, draft, f"{root}/{name}")
 
 
 def write_named_files(files: DataFrame, folder: str, *, subfolders: bool = False, in_parts: bool = False) -> DataFrame:
     """Write each row's ``content`` to ``{folder}/{file_name}``, and return the rows without their contents.
 
-    Executors write under a private name in a hidden staging folder and then rename, so a file is
+    Executors write under a private name in a hidden staging folder and then link or rename, so a file is
     whole or absent however often a task or the job is repeated. Other files in the folder are left
     alone, and a row without content writes nothing. A name that would leave the folder fails the job,
     and so does a name used twice. With ``in_parts``, consecutive rows of a partition that share a name
@@ -49,7 +76,7 @@ def write_named_files(files: DataFrame, folder: str, *, subfolders: bool = False
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_store, _ = connect(target)
-        draft, open_name = f"{staging}/{uuid.uuid4().hex}", None
+        drafts, open_name = None, None
         with ExitStack() as open_file:
             for batch in batches:
                 firsts = []
@@ -59,7 +86,8 @@ def write_named_files(files: DataFrame, folder: str, *, subfolders: bool = False
                         if firsts[-1]:
                             _check_name(name, subfolders)
                             open_file.close()
-                            stream, open_name = open_file.enter_context(_published(task_store, draft, root, name)), name
+                            drafts, open_name = drafts or _new_draft_folder(task_store, staging), name
+                            stream = open_file.enter_context(_published(task_store, drafts, root, name))
                         stream.write(content.as_buffer())
                 yield batch.drop_columns(["content"]).filter(firsts)
 
