@@ -101,6 +101,12 @@ def test_filters_reach_the_scan(whole_plan, report, pushed):
     assert pushed in whole_plan(report)
 
 
+@pytest.mark.parametrize("report", [studies.volume_export, studies.volume_ingest])
+def test_no_slab_is_queued_for_each_slice_that_python_sums_up(spark, awkward_archive, report):
+    """A scalar UDF keeps its input rows until Python answers, and these would hold whole slabs."""
+    assert "EvalPython" not in physical_plan(report(spark, awkward_archive))
+
+
 def test_a_large_mesh_and_slab_are_not_copied_for_each_of_their_elements(spark, tmp_path):
     """A plan that carried the whole array along with every exploded row would take hours here."""
     rng, n_points = np.random.default_rng(0), 200_000

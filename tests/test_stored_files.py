@@ -16,7 +16,9 @@ from tests.compare import assert_same, physical_plan
 from voxarch.jobs import import_studies, preflight, preprocess, study_failures
 from voxarch.jobs.inventory import storage_inventory_job
 from voxarch.operators.assets import ASSET_PATHS
+from voxarch.operators.volumes import slice_checksums
 from voxarch.plans import jaws, studies
+from voxarch.sources.tables import read_table
 
 TRIANGLE = [(0, 0, 0), (1, 0, 0), (0, 2, 0)]
 VOLUME = np.arange(24.0).reshape(2, 3, 4)
@@ -118,3 +120,24 @@ def test_an_exported_volume_is_one_gzip_member_with_exact_voxels(spark, tmp_path
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["_p"]
     raw = zlib.decompress((tmp_path / "out/_p/_p_cbct/_p_cbct.nii.gz").read_bytes(), wbits=31)
     assert raw[352:] == volume.tobytes(order="F") and raw[280:328] == OBLIQUE[:3].astype("<f4").tobytes()
+
+
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_each_slice_has_its_own_checksums_whatever_shares_its_batch(spark, tmp_path, set_conf, batch_rows):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    holed = VOLUME / 7
+    holed[0, 1, 1:3], holed[:, :, 3] = (np.nan, -np.inf), np.nan
+    volumes = [("twice", VOLUME), ("twice", VOLUME), (None, holed), ("wide", VOLUME.reshape(3, 2, 4))]
+    volumes += [("tall", VOLUME.reshape(3, 4, 2)), ("dot", np.ones((1, 1, 1)))]
+    rows = [row for name, volume in volumes for row in slab_rows(name, volume)]
+    rows += [("lost", *rows[0][1:4], None), ("empty", *rows[0][1:4], [])]
+    slabs = read_table(spark, write_archive(tmp_path, volume_slabs=rows), "volume_slabs")
+
+    expected = []
+    for name, volume in volumes:
+        for k in range(volume.shape[2]):
+            i, j = np.nonzero(np.isfinite(volume[:, :, k]))
+            values = volume[i, j, k]
+            expected.append((name, k, len(values), values.sum(), i @ values, j @ values))
+    assert_same(slice_checksums(slabs).drop("shape", "affine"), expected)
+    assert_same(slice_checksums(slabs.where("patient_id = 'lost'")).drop("shape", "affine"), [])

volume_export_job: stop copying a slab for each of its slices

Symptom: Reading the exported volumes back took half of the job's task time and most of its disk.
Evidence: The plan cut each slice inside a scalar UDF call, so Spark queued the whole slab once per slice. On 5,000 volumes that stage took 10 task seconds, 5 of them JVM CPU.
Fix: slice_checksums streams the slices through mapInArrow, which queues no rows, and sums neighbouring slices of one shape together.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 574 -> 362 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1561 -> 979 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 479 -> 346 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -6,11 +6,13 @@ null voxels. Voxels become rows only inside a task, and are aggregated before an
 """
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voxarch.functions import affine as A
 from voxarch.functions.numeric import finite_max, finite_min, int_div, is_finite, sigmoid
@@ -228,19 +230,36 @@ def slice_checksums(slabs: DataFrame) -> DataFrame:
 
     The moments change if voxels are stored in the wrong order, which their sum would not.
     """
+    sums = StructType.fromDDL("n_finite bigint, value_sum double, i_moment double, j_moment double")
 
-    @F.arrow_udf("n_finite bigint, value_sum double, i_moment double, j_moment double")
-    def checksums(slices: pa.Array, widths: pa.Array) -> pa.Array:
-        rows = []
-        for voxels, nx in zip(slices, widths.to_pylist()):
-            values = voxels.values.to_numpy().reshape(-1, nx)
-            finite = np.isfinite(values)
-            by_i, by_j = values.sum(axis=0, where=finite), values.sum(axis=1, where=finite)
-            rows.append((finite.sum(), by_i.sum(), by_i @ np.arange(nx), by_j @ np.arange(len(by_j))))
-        return pa.StructArray.from_arrays(zip(*rows), ["n_finite", "value_sum", "i_moment", "j_moment"])
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stacks = _stacked_slices(batch["voxels"], batch["_width"])
+            columns = [np.concatenate(parts) for parts in zip(*map(_stack_checksums, stacks))]
+            kept = batch.drop_columns(["voxels", "_width"])
+            yield pa.record_batch(kept.columns + columns, names=kept.schema.names + sums.names)
 
+    # For a scalar UDF, Spark would cut each slice within the call and queue a copy of its whole slab meanwhile.
     slices = explode_slices(slabs).withColumnRenamed("k_start", "k")
-    return slices.withColumn("sums", checksums("voxels", dimensions()[0])).select("*", "sums.*").drop("sums", "voxels")
+    schema = StructType([*slices.drop("voxels").schema, *sums])
+    return slices.withColumn("_width", dimensions()[0]).mapInArrow(checksums, schema)
+
+
+def _stacked_slices(slices: pa.ListArray, widths: pa.Array) -> Iterator[np.ndarray]:
+    """Each run of slices with the same width and size as one view, indexed by slice, j and i."""
+    layouts, start = zip(widths.to_numpy(), slices.value_lengths().to_numpy()), 0
+    for (nx, _), run in itertools.groupby(layouts):
+        depth = len(list(run))
+        yield slices.slice(start, depth).flatten().to_numpy().reshape(depth, -1, nx)
+        start += depth
+
+
+def _stack_checksums(values: np.ndarray) -> list[np.ndarray]:
+    """The count, sum, i moment and j moment of the finite voxels in each slice of a stack."""
+    finite = np.isfinite(values)
+    by_i, by_j = values.sum(axis=1, where=finite), values.sum(axis=2, where=finite)
+    moments = [np.vecdot(lines, np.arange(lines.shape[1])) for lines in (by_i, by_j)]
+    return [finite.sum(axis=(1, 2)), by_i.sum(axis=1), *moments]
 
 
 def hard_tissue_summary(slabs: DataFrame) -> DataFrame:
