@@ -18,6 +18,7 @@ from voxarch.jobs.inventory import storage_inventory_job
 from voxarch.operators.assets import ASSET_PATHS
 from voxarch.operators.volumes import slice_checksums
 from voxarch.plans import jaws, studies
+from voxarch.sources.nifti import PART_BATCH_BYTES
 from voxarch.sources.tables import read_table
 
 TRIANGLE = [(0, 0, 0), (1, 0, 0), (0, 2, 0)]
@@ -122,6 +123,30 @@ def test_an_exported_volume_is_one_gzip_member_with_exact_voxels(spark, tmp_path
     assert raw[352:] == volume.tobytes(order="F") and raw[280:328] == OBLIQUE[:3].astype("<f4").tobytes()
 
 
+def test_parts_of_exported_volumes_travel_in_few_bounded_batches(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+    n_batches, n_oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def count_batches_of_parts(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                n_batches.add(1)
+                n_oversized.add(batch.nbytes > 2 * PART_BATCH_BYTES)
+                yield batch
+
+        return map_in_arrow(rows, counted if "deflated" in rows.columns else function, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", count_batches_of_parts)
+    volumes = {f"p{n}": VOLUME + n for n in range(40)} | {"noise": np.random.default_rng(0).normal(size=(64, 64, 32))}
+    rows = [row for name, volume in volumes.items() for row in slab_rows(name, volume, depth=1)]
+    studies.volume_export(spark, write_archive(tmp_path, volume_slabs=rows), str(tmp_path / "out"))
+    assert 0 < n_batches.value < 20 and n_oversized.value == 0
+    for name, volume in volumes.items():
+        content = (tmp_path / "out" / ASSET_PATHS["cbct"].format(id=name)).read_bytes()
+        assert gzip.decompress(content)[352:] == volume.tobytes(order="F")
+
+
 @pytest.mark.parametrize("batch_rows", ["3", "10000"])
 def test_each_slice_has_its_own_checksums_whatever_shares_its_batch(spark, tmp_path, set_conf, batch_rows):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)

@@ -26,6 +26,9 @@ SLAB_VOXELS = 1 << 19
 # A volume up to this size is held while its checksum is verified. A larger one is inflated twice.
 HOLD_BYTES = 64 << 20
 
+# Small parts of files share a batch of about this size, since each batch costs more than a small part does.
+PART_BATCH_BYTES = 256 << 10
+
 HEADER_BYTES = 348
 
 # The NIfTI-1 header fields that are used, with their types and byte offsets.
@@ -102,11 +105,18 @@ def sink_nifti_volumes(slabs: DataFrame, folder: str) -> DataFrame:
         return pa.array([{"deflated": _deflate(raw), "crc": zlib.crc32(raw)} for raw in raws])
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
         for name, rows in groupby(arrays.rows_of(batches), key=lambda row: row[0].as_py()):
             _, shape, affine, *_ = first = next(rows)
             pieces = ([cell.as_py() for cell in row[3:]] for row in chain([first], rows))
             for content in _gzip_stream(_new_header(shape.as_py(), arrays.to_matrix(affine)), pieces):
-                yield pa.record_batch({"file_name": [name], "content": [content]})
+                held.append({"file_name": name, "content": content})
+                held_bytes += len(content)
+                if held_bytes >= PART_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, held_bytes = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
 
     shape, n_bytes = F.col("shape").cast("array<bigint>"), (8 * F.size("voxels").cast("long")).alias("n_bytes")
     pieces = (
