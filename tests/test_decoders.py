@@ -5,6 +5,7 @@ import math
 import re
 import struct
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tests.compare import assert_same
 from voxarch.operators.series import dicom_series_check
 from voxarch.plans import images
 from voxarch.sources import nifti as nifti_source
+from voxarch.sources.decoding import BATCH_BYTES
 from voxarch.sources.dicom import scan_dicom_headers
 from voxarch.sources.nifti import scan_nifti_headers, scan_nifti_volumes
 from voxarch.sources.stl import scan_stl_meshes
@@ -198,3 +200,43 @@ def test_archive_slices_agree_with_a_search_for_their_tags(spark, archive):
             n_files[series[-1].decode()] += 1
     assert_same(images.dicom_header_extract(spark, archive).select("file_path", "status"), statuses)
     assert_same(images.dicom_series_check(spark, archive).select("series_uid", "n_files"), list(n_files.items()))
+
+
+def test_small_decoded_rows_share_bounded_batches_and_large_ones_come_alone(spark, monkeypatch):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+    n_batches, n_oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def count_batches(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                n_batches.add(1)
+                n_oversized.add(len(batch) > 1 and batch.nbytes > BATCH_BYTES)
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", count_batches)
+    volumes = {f"v{n}": np.full((64, 64, 64 if n == 50 else 1), float(n)) for n in range(100)}
+    slabs = scan_nifti_volumes(files(spark, {name: nifti(volume) for name, volume in volumes.items()}).coalesce(1))
+    expected = [(name, volume.size, volume.max()) for name, volume in volumes.items()]
+    assert_same(slabs.selectExpr("file_path", "size(voxels)", "array_max(voxels)"), expected)
+    assert 0 < n_batches.value < 10 and n_oversized.value == 0
+
+
+@pytest.mark.parametrize(
+    ("scan", "sound", "column", "sizes"),
+    [
+        (partial(scan_nifti_volumes, slab_voxels=12), nifti(VOLUME), "voxels", [12, 12, 6]),
+        (scan_stl_meshes, binary_stl(TRIANGLES), "faces", [2]),
+        (scan_stl_meshes, binary_stl([]), "faces", [0]),
+    ],
+    ids=["volumes", "meshes", "empty meshes"],
+)
+def test_rows_that_share_a_batch_keep_their_own_file_and_status(spark, scan, sound, column, sizes):
+    given = [("lost", None), ("twice", sound), ("junk", b"junk"), (None, sound), ("twice", sound), (None, b"")]
+    rows = spark.createDataFrame([(*file, n) for n, file in enumerate(given)], "path string, content binary, n int")
+    expected = [(path, n, "FAILED", None) for n, (path, content) in enumerate(given) if content != sound]
+    expected += [(given[n][0], n, "SUCCESS", size) for n in (1, 3, 4) for size in sizes]
+    assert_same(scan(rows.coalesce(1)).selectExpr("file_path", "n", "status", f"array_size({column})"), expected)
+    assert scan(rows.where("n < 0")).collect() == []

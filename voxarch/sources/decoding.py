volume_export_job: send small decoded rows back in shared batches

Symptom: Reading the exported files back was the job's costliest stage, and most of its CPU was in Python.
Evidence: The file decoder built and sent one Arrow batch for every decoded row, which made 4,890 batches for 4,890 small volumes.
Fix: decode_files gathers small rows into batches of at most 1 MiB. A larger slab or mesh still leaves alone and at once, so it takes no more memory and gains nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 574 -> 362 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1561 -> 979 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 479 -> 346 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -1,8 +1,10 @@
 """Turn files into rows of large arrays, with one failure row for each file that cannot be read."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -10,6 +12,12 @@ from pyspark.sql.types import StructType
 
 from voxarch.operators.guarded import report_failure, with_status
 
+# Small rows share a batch of up to this size, since each batch costs more than a small row does.
+BATCH_BYTES = 1 << 20
+
+# A decoded row, after its file's place in the batch of files.
+_Placed = tuple[int, dict[str, Any]]
+
 
 class Unreadable(ValueError):
     """A decoder's error, with a ``reason`` by which such failures can be counted."""
@@ -24,33 +32,61 @@ def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str,
 
     ``path`` becomes ``file_path``, and other columns are repeated on every row. ``decode`` must raise
     before it returns, not while its rows are read, so that a file gives either data or a failure.
-    Rows leave the task one at a time, and a value may be a ready-made Arrow array of length one.
+    Large rows leave the task one at a time, and a value may be a ready-made Arrow array of length one.
     A failure's ``reason`` is ``NOT_FETCHED``, ``EMPTY``, that of an :class:`Unreadable`, or else ``INCOMPLETE``.
     """
     files = files.withColumnRenamed("path", "file_path")
     decoded = StructType.fromDDL(f"{schema}, reason string, error_message string")
     fields = list(to_arrow_schema(decoded))
 
+    def decode_each(batch: pa.RecordBatch) -> Iterator[_Placed]:
+        for n, content in enumerate(batch["content"]):
+            try:
+                if not content.is_valid:
+                    raise Unreadable("NOT_FETCHED", "the file could not be fetched")
+                if not content.as_buffer().size:
+                    raise Unreadable("EMPTY", "the file is empty")
+                rows = decode(content.as_py())
+            except Exception as error:
+                reason = error.reason if isinstance(error, Unreadable) else "INCOMPLETE"
+                rows = [{"reason": reason, "error_message": report_failure(batch["file_path"][n], error)}]
+            for row in rows:
+                yield n, row
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = batch.drop_columns(["content"])
             names = kept.schema.names + [field.name for field in fields]
-            for n, content in enumerate(batch["content"]):
-                try:
-                    if not content.is_valid:
-                        raise Unreadable("NOT_FETCHED", "the file could not be fetched")
-                    if not content.as_buffer().size:
-                        raise Unreadable("EMPTY", "the file is empty")
-                    rows = decode(content.as_py())
-                except Exception as error:
-                    reason = error.reason if isinstance(error, Unreadable) else "INCOMPLETE"
-                    rows = [{"reason": reason, "error_message": report_failure(batch["file_path"][n], error)}]
-                for row in rows:
-                    cells = [_cell(row.get(field.name), field.type) for field in fields]
-                    yield pa.record_batch(kept.slice(n, 1).columns + cells, names=names)
+            for group in _bounded_groups(decode_each(batch)):
+                columns = [_column([row.get(field.name) for _, row in group], field.type) for field in fields]
+                yield pa.record_batch(kept.take([n for n, _ in group]).columns + columns, names=names)
 
     return with_status(files.mapInArrow(run, StructType([*files.drop("content").schema, *decoded])))
 
 
+def _bounded_groups(rows: Iterable[_Placed]) -> Iterator[list[_Placed]]:
+    """Consecutive rows of up to :data:`BATCH_BYTES` together. A larger row comes alone, and without waiting."""
+    group, n_bytes = [], 0
+    for n, row in rows:
+        size = sum(value.nbytes if isinstance(value, np.ndarray) else sys.getsizeof(value) for value in row.values())
+        if group and n_bytes + size > BATCH_BYTES:
+            yield group
+            group, n_bytes = [], 0
+        if size > BATCH_BYTES:
+            yield [(n, row)]
+        else:
+            group.append((n, row))
+            n_bytes += size
+    if group:
+        yield group
+
+
+def _column(values: list[Any], kind: pa.DataType) -> pa.Array:
+    if not any(isinstance(value, (np.ndarray, pa.Array)) for value in values):
+        return pa.array(values, kind)
+    cells = [_cell(value, kind) for value in values]
+    return pa.concat_arrays(cells) if len(cells) > 1 else cells[0]
+
+
 def _cell(value: Any, kind: pa.DataType) -> pa.Array:
     return value.cast(kind) if isinstance(value, pa.Array) else pa.array([value], kind)
