pose_table_upsert: read each batch of edits once

Symptom: Merging 1,414,000 edits in three batches read 17,270,375 rows.
Evidence: Eight of the twelve scans of the edits came from merge_pose_edits: one for the quarantine, one for the latest settings and, from the second batch on, one more for the keys to look up.
Fix: One aggregation finds the last edit of each slider and the distinct unusable edits, and is checkpointed. The quarantine, the lookup and the merge all use that result. KeyedTable.lookup no longer shuffles keys that its caller has already made distinct and stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 389 -> 385 s, shuffle 0.12 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.29 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 866 -> 886 s, shuffle 1.05 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 19.01 -> 7.69 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 464 -> 345 s, shuffle 0.12 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from voxarch.functions.timestamps import from_epoch, period_index
 from voxarch.operators.joins import attach, fits_broadcast
-from voxarch.operators.poses import SETTING_KEY, latest_settings, rejected_edits
+from voxarch.operators.poses import SETTING_KEY, latest_settings, split_edits
 from voxarch.operators.run_log import FILE_KEY, current_status, pending_files
 from voxarch.operators.stages import preprocess_files
 from voxarch.records import PREPROCESS_STAGE, PREPROCESSED
@@ -103,12 +103,14 @@ def _across_weeks(weekly: DataFrame) -> DataFrame:
 def merge_pose_edits(edits: DataFrame, folder: str) -> DataFrame:
     """Merge slider edits into ``{folder}/settings``, and set unusable ones aside in ``{folder}/quarantine``."""
     spark = edits.sparkSession
-    rejected = rejected_edits(edits).distinct()
+    arrived, rejected = split_edits(edits)
     KeyedTable(spark, f"{folder}/quarantine", rejected.schema, ["edit_id"]).upsert(rejected)
 
-    arrived = latest_settings(edits)
     table = KeyedTable(spark, f"{folder}/settings", arrived.schema, SETTING_KEY)
-    table.upsert(latest_settings(arrived.unionByName(table.lookup(arrived))))
+    if table.exists():
+        sliders = arrived.select(*SETTING_KEY)
+        arrived = latest_settings(arrived.unionByName(table.lookup(sliders, fits_broadcast(sliders))))
+    table.upsert(arrived)
     return table.read()
 
 

@@ -51,6 +51,19 @@ def latest_settings(edits: DataFrame) -> DataFrame:
     return latest.select(*SETTING_KEY, "last.new_value", "last.ts", "last.edit_id")
 
 
+def split_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edits' :func:`latest_settings`, and their distinct :func:`rejected_edits`.
+
+    One pass finds and stores both, so using them does not read the edits again.
+    """
+    usable = all_of(_requirements().values()).eqNullSafe(True)
+    # An unusable edit shares its group only with its own copies, so it neither overrides nor is overridden.
+    unusable = F.when(~usable, F.struct(*edits.columns)).alias("unusable")
+    groups = checkpoint(edits.groupBy(*SETTING_KEY, unusable).agg(_last_edit().alias("last")))
+    rejected = rejected_edits(groups.where(F.col("unusable").isNotNull()).select("unusable.*"))
+    return usable_edits(groups.select(*SETTING_KEY, "last.new_value", "last.ts", "last.edit_id")), rejected
+
+
 def latest_pose(edits: DataFrame) -> DataFrame:
     """Each edited jaw's six parameters, 0 where never set, and ``updated_at``. Takes a stream too."""
     values = [F.coalesce(_last_edit(param)["new_value"], F.lit(0.0)).alias(param) for param in POSE_PARAMS]

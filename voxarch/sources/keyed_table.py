@@ -43,12 +43,14 @@ class KeyedTable:
     def lookup(self, rows: DataFrame, fits: bool | None = None) -> DataFrame:
         """The current rows whose keys occur in ``rows``. For a small batch the table is scanned but not shuffled.
 
-        A caller that has stored and measured the keys already passes the answer as ``fits``, as for :func:`attach`.
+        A caller that has stored and measured the distinct keys passes the answer as ``fits``, as for :func:`attach`.
         """
         live = self._live_versions()
         if not live:
             return self._stored(live).drop("version")
-        wanted = rows.select(*self.keys).distinct()
+        wanted = rows.select(*self.keys)
+        if fits is None:
+            wanted = wanted.distinct()
         return self._newest(attach(self._stored(live), wanted, self.keys, how="left_semi", fits=fits))
 
     def upsert(self, changes: DataFrame) -> None:
