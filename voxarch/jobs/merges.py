@@ -47,13 +47,27 @@ def merge_in_arrival_order(rows: DataFrame, merge: Merge, folder: str, n_batches
         tagged = tagged.where(F.col("merged_before").isNull() | (second >= F.col("merged_before")))
 
     shares = [n / n_batches for n in range(1, n_batches + 1)]
-    first, lasts = tagged.agg(F.min(second), F.percentile_approx(second, shares, 100)).first()
-    if first is None:
+    # One pass finds when each file's rows arrived and, in the total without a file, where to cut the batches.
+    spans = checkpoint(
+        tagged.withColumn("second", second)
+        .rollup("file")
+        .agg(
+            F.min(received_at).alias("earliest"),
+            F.max(received_at).alias("latest"),
+            F.min("second").alias("first"),
+            F.percentile_approx("second", shares, 100).alias("lasts"),
+        )
+    )
+    is_total = F.col("file").isNull()
+    total = spans.where(is_total).select("first", "lasts").first()
+    if total is None or total.first is None:
         return merge(rows.limit(0), folder)
+    first, lasts = total
     for start, end in pairwise([first - 1, *sorted({last + 1 for last in lasts})]):
-        batch = tagged.where((received_at >= from_epoch(start)) & (received_at < from_epoch(end)))
-        merged = merge(batch.select(*rows.columns), folder)
-        progress.upsert(batch.select("file", F.lit(end).cast("long").alias("merged_before")).distinct())
+        since, until = from_epoch(start), from_epoch(end)
+        merged = merge(tagged.where((received_at >= since) & (received_at < until)).select(*rows.columns), folder)
+        files = spans.where(~is_total & (F.col("latest") >= since) & (F.col("earliest") < until))
+        progress.upsert(files.select("file", F.lit(end).cast("long").alias("merged_before")))
     return merged
 
 
