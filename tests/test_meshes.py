@@ -18,6 +18,7 @@ from voxarch.operators.gaps import jaw_clearance
 from voxarch.operators.graph import connected_components, label_nodes
 from voxarch.operators.meshes import rotate_points
 from voxarch.plans import alignment, jaws
+from voxarch.sources import tables
 from voxarch.sources.tables import read_meshes
 
 POSES = st.tuples(*[st.floats(-100, 100)] * 3, *[st.floats(-400, 400)] * 3)
@@ -149,3 +150,27 @@ def test_contours_are_whole_even_where_a_slice_runs_through_corners(spark, tmp_p
     length = F.sum(F.hypot(F.col("end_i") - F.col("start_i"), F.col("end_j") - F.col("start_j")))
     outlines = alignment.jaw_slice_contours(spark, data_dir).groupBy("k").agg(F.count("*"), length)
     assert_same(outlines, [(k, 4, 4 * k * 2**0.5) for k in range(3)])
+
+
+@pytest.mark.parametrize("wide_scan_bytes", [0, 1 << 40], ids=["large table", "small table"])
+def test_defects_of_odd_and_repeated_meshes(spark, tmp_path, monkeypatch, wide_scan_bytes):
+    monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", wide_scan_bytes)
+    points = [dict(zip("xyz", point)) for point in [(0, 0, 0), (2, 0, 0), (0, 1, 0), (0, 0, 1), (0, -1, 0)]]
+    cases = {
+        ("fan", "lower"): (points, [[0, 1, 2], [1, 0, 3], [4, 0, 1]], (5, 3, 0, 0, 3.0, 6, 1)),
+        ("fan", "upper"): (points, [[0, 1, 2], [1, 0, 3]], (5, 2, 1, 0, 2.0, 4, 0)),
+        ("five times", "lower"): (points, [[0, 1, 2]] * 5, (5, 5, 2, 0, 5.0, 0, 3)),
+        ("collapsed", "lower"): (points, [[0, 0, 1], [1, 9, 9], [0, 1, 0]], (5, 3, 2, 3, 0.0, 0, 0)),
+        ("null corner", "lower"): (points, [[0, 1, 2], [0, None, 1]], (5, 2, 1, 1, 1.0, 3, 0)),
+        ("null triangle", "lower"): (points, [None, [0, 1, 2]], (5, 2, 5, 1, 1.0, 3, 0)),
+        ("four corners", "lower"): (points, [[0, 1, 2, 3]], (5, 1, 1, 0, 1.0, 3, 0)),
+        ("null point", "lower"): ([*points, None], [[0, 1, 2], [0, 1, 5]], (6, 2, 2, 0, 1.0, 4, 0)),
+        ("NaN point", "lower"): ([*points, dict.fromkeys("xyz", np.nan)], [[0, 1, 5]], (6, 1, 3, 0, 0.0, 3, 0)),
+        ("null faces", "lower"): (points, None, (5, 0, 5, 0, 0.0, 0, 0)),
+        ("empty", "lower"): ([], [], (0, 0, 0, 0, 0.0, 0, 0)),
+        ("null points", "lower"): (None, [[0, 1, 2]], None),
+        (None, "lower"): (points, [[0, 1, 2]], (5, 1, 2, 1, 0.0, 0, 0)),
+        ("no jaw", None): (points, [[0, 1, 2]], (5, 1, 2, 1, 0.0, 0, 0)),
+    }
+    data_dir = write_archive(tmp_path, jaw_meshes=[(*key, *case[:2]) for key, case in cases.items()] * 2)
+    assert_same(jaws.mesh_quality_report(spark, data_dir), [(*key, *row) for key, (*_, row) in cases.items() if row])

@@ -60,6 +60,7 @@ def test_row_wise_reports_neither_shuffle_nor_enter_python(spark, awkward_archiv
         volumes.hard_tissue_summary,
         sites.site_intensity_quantiles,
         jaws.apply_jaw_poses,
+        jaws.mesh_quality_report,
         jaws.mesh_point_normals,
         alignment.jaw_region_crop,
         models.model_site_evaluation,
@@ -107,6 +108,14 @@ def test_no_slab_is_queued_for_each_slice_that_python_sums_up(spark, awkward_arc
     assert "EvalPython" not in physical_plan(report(spark, awkward_archive))
 
 
+@pytest.mark.parametrize("wide_scan_bytes", [0, 1 << 40], ids=["large table", "small table"])
+def test_mesh_defects_take_one_scan_and_shuffle_only_totals(whole_plan, monkeypatch, wide_scan_bytes):
+    monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", wide_scan_bytes)
+    plan = whole_plan(jaws.mesh_quality_report)
+    assert len(re.findall(r"ReadSchema: .*\bfaces:", plan)) == plan.count("sort_array") == 1
+    assert shuffled_columns(plan).isdisjoint({"edge", "edges", "face"})
+
+
 def test_a_large_mesh_and_slab_are_not_copied_for_each_of_their_elements(spark, tmp_path):
     """A plan that carried the whole array along with every exploded row would take hours here."""
     rng, n_points = np.random.default_rng(0), 200_000

mesh_quality_report: count a mesh's edges in the task that reads it

Symptom: The report shuffled 190 MB for 17 MB of meshes.
Evidence: Sizes and surfaces were two branches, joined at the end, and each scanned and shuffled the meshes (95 MB twice). The surface branch grouped by edge, which on a large table shuffles one row per edge.
Fix: One pass sorts each mesh's own edges to count the open and overshared ones, and sums the area per mesh. The join and the grouping by edge are gone, so a task holds the edges of one mesh at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 268 s, shuffle 1.25 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.17 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 805 -> 73 MB; at 6 GB of input CPU 1521 -> 940 s, shuffle 9.56 -> 0.04 GB, spill 6.37 -> 0.00 GB, read 2.03 -> 1.03 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 1820 -> 72 MB; with hot keys, at 1 GB of input CPU 378 -> 278 s, shuffle 1.25 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 805 -> 73 MB.

@@ -4,6 +4,8 @@ A mesh is one row ``(patient_id, jaw, points, faces)``, and each jaw must occur
 its place in ``points``. Points as rows are ``(patient_id, jaw, point_id, x, y, z)``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,20 @@ def mesh_points(meshes: DataFrame, *keep: str) -> DataFrame:
     return points.select(*JAW_KEY, F.col("point_id").cast("long"), "point.*", *keep)
 
 
-def mesh_triangles(meshes: DataFrame) -> DataFrame:
-    """One row per triangle: its ``face`` and its normal ``(vx, vy, vz)``, which is as long as twice its area."""
+def mesh_triangles(meshes: DataFrame, *keep: str, null_unless: Column | None = None) -> DataFrame:
+    """One row per triangle: its ``face`` and its normal ``(vx, vy, vz)``, which is as long as twice its area.
+
+    The mesh columns named in ``keep`` come along. With ``null_unless``, a condition on ``face``, a triangle
+    that fails it is null, and a mesh without triangles gives a null one, so that no mesh is lost.
+    """
     a, b, c = (coordinates(F.col("points")[F.col("face")[corner]]) for corner in range(3))
     normal = named(cross(subtract(b, a), subtract(c, a)), *FACE_VECTOR)
-    return meshes.withColumn("face", F.explode("faces")).select(*JAW_KEY, "face", *normal)
+    if null_unless is None:
+        triangles = meshes.withColumn("face", F.explode("faces"))
+    else:
+        triangles = meshes.withColumn("face", F.explode_outer("faces"))
+        triangles = triangles.withColumn("face", F.when(null_unless, F.col("face")))
+    return triangles.select(*JAW_KEY, "face", *normal, *keep)
 
 
 def mesh_head(meshes: DataFrame, n: int = 3) -> DataFrame:
@@ -91,36 +102,31 @@ def mesh_quality_report(meshes: DataFrame) -> DataFrame:
     """Size, area and defects of every mesh that has a point list.
 
     Triangles that name a point twice are counted as degenerate and left out of the area and the
-    edges. An edge is open if one triangle has it, and overshared if three or more do.
+    edges. An edge is open if one triangle has it, and overshared if three or more do. Without a
+    patient or a jaw, all triangles of a mesh count as degenerate.
+
+    A mesh is read once and measured in the task that reads it, so one row of totals per mesh is shuffled.
     """
-    meshes = meshes.where(F.col("points").isNotNull())
-    sizes = meshes.select(
+    has_key = all_of(F.col(name).isNotNull() for name in JAW_KEY)
+    # One step does all the counting, since each step with a lambda holds its own copy of the mesh.
+    counted = meshes.where(F.col("points").isNotNull()).select(
         *JAW_KEY,
         F.size("points").cast("long").alias("n_points"),
         F.size(_faces_or_empty()).cast("long").alias("n_faces"),
         F.size(F.array_distinct(F.flatten(_faces_or_empty()))).alias("n_used"),
+        F.when(has_key, _compute_once(_sorted_edges(), _count_edges)).alias("edges"),
+        "faces",
+        "points",
     )
-
-    face = F.col("face")
-    sides = [(face[0], face[1]), (face[1], face[2]), (face[2], face[0])]
-    edge_codes = F.array(*[F.least(p, q) * (1 << 32) + F.greatest(p, q) for p, q in sides])
-    edges = (
-        mesh_triangles(meshes)
-        .where(all_of(p != q for p, q in sides))
-        .withColumn("area", norm(vector(*FACE_VECTOR)) / 2)
-        .withColumn("edge", F.explode(edge_codes))
-        .groupBy(*JAW_KEY, "edge")
-        .agg(F.count("*").alias("n_triangles"), F.sum("area").alias("area"))
-    )
-    # Every triangle has been counted at each of its three edges.
-    surfaces = edges.groupBy(*JAW_KEY).agg(
-        int_div(F.sum("n_triangles"), 3).alias("n_sound"),
-        (F.sum("area") / 3).alias("area"),
-        F.count_if(F.col("n_triangles") == 1).alias("n_open_edges"),
-        F.count_if(F.col("n_triangles") >= 3).alias("n_overshared_edges"),
-    )
+    sizes = ["n_points", "n_faces", "n_used"]
     return (
-        sizes.join(surfaces, JAW_KEY, "left")
+        mesh_triangles(counted, *sizes, "edges", null_unless=has_key & _is_sound(F.col("face")))
+        .groupBy(*JAW_KEY)
+        .agg(
+            F.sum(norm(vector(*FACE_VECTOR)) / 2).alias("area"),
+            *[F.first(name).alias(name) for name in sizes],
+            *[F.first(f"edges.{name}").alias(name) for name in ("n_sound", "n_open_edges", "n_overshared_edges")],
+        )
         .fillna(0)
         .select(
             *JAW_KEY,
@@ -158,3 +164,44 @@ def mesh_point_normals(meshes: DataFrame) -> DataFrame:
 
 def _faces_or_empty() -> Column:
     return F.coalesce("faces", F.array().cast("array<array<int>>"))
+
+
+def _sides(face: Column) -> list[tuple[Column, Column]]:
+    return [(face[0], face[1]), (face[1], face[2]), (face[2], face[0])]
+
+
+def _is_sound(face: Column) -> Column:
+    return all_of(p != q for p, q in _sides(face))
+
+
+def _compute_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value anew wherever ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sorted_edges() -> Column:
+    """The three edges of each sound triangle of a row, as numbers that ignore their direction."""
+
+    def along(side: int) -> Column:
+        def code(face: Column) -> Column:
+            p, q = _sides(face)[side]
+            return F.least(p, q) * (1 << 32) + F.greatest(p, q)
+
+        return F.transform(F.filter("faces", _is_sound), code)
+
+    return F.sort_array(F.concat(*map(along, range(3))))
+
+
+def _count_edges(edges: Column) -> Column:
+    """Counts from :func:`_sorted_edges`, in which an edge's neighbours tell how many triangles have it."""
+
+    def is_at(edge: Column, place: Column) -> Column:
+        return edge.eqNullSafe(F.get(edges, place))
+
+    open_edges = F.filter(edges, lambda edge, n: ~is_at(edge, n - 1) & ~is_at(edge, n + 1))
+    overshared_edges = F.filter(edges, lambda edge, n: is_at(edge, n + 2) & ~is_at(edge, n - 1))
+    return F.struct(
+        int_div(F.size(edges), 3).alias("n_sound"),
+        F.size(open_edges).cast("long").alias("n_open_edges"),
+        F.size(overshared_edges).cast("long").alias("n_overshared_edges"),
+    )
