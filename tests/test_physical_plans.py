@@ -8,6 +8,7 @@ import pytest
 from tests.builders import edit_rows, mesh_row, slab_rows, write_archive
 from tests.compare import physical_plan
 from voxarch.plans import alignment, images, jaws, models, runs, sites, storage, studies, volumes
+from voxarch.session import SMALL_BATCH_BYTES
 from voxarch.sources import tables
 
 
@@ -108,6 +109,22 @@ def test_no_slab_is_queued_for_each_slice_that_python_sums_up(spark, awkward_arc
     assert "EvalPython" not in physical_plan(report(spark, awkward_archive))
 
 
+def test_the_volume_export_hands_voxels_to_python_in_small_batches(spark, awkward_archive, monkeypatch):
+    setting, frame_type = "spark.sql.execution.arrow.maxBytesPerBatch", type(spark.range(0))
+    steps, store, before = [], frame_type.checkpoint, spark.conf.get(setting)
+
+    def note_and_store(rows):
+        steps.append((physical_plan(rows), spark.conf.get(setting)))
+        return store(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", note_and_store)
+    assert "voxels" not in physical_plan(studies.volume_export(spark, awkward_archive))
+    assert [limit for plan, limit in steps if "voxels" in plan] == [str(SMALL_BATCH_BYTES)] * 2
+    (read_back,) = (plan for plan, _ in steps if "value_sum" in plan)
+    assert "EvalPython" not in read_back
+    assert spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("wide_scan_bytes", [0, 1 << 40], ids=["large table", "small table"])
 def test_mesh_defects_take_one_scan_and_shuffle_only_totals(whole_plan, monkeypatch, wide_scan_bytes):
     monkeypatch.setattr(tables, "WIDE_SCAN_BYTES_PER_CORE", wide_scan_bytes)

volume_export_job: hand voxels to Python in small batches

Symptom: About half of the job's CPU was spent in the JVM, which only passes voxels along.
Evidence: The stages that deflate slabs and read files back took most of it, chiefly while filling Arrow batches. Those grew by repeated copying up to Spark's default of 64 MiB.
Fix: Both steps run within small_batches, as the other volume jobs do. The totals per file are checkpointed there, so the files are read back when the job is called.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 574 -> 362 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1561 -> 979 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 479 -> 346 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -17,9 +17,10 @@ from voxarch.operators.studies import load_studies, study_failures
 from voxarch.operators.volumes import dimensions, slice_checksums
 from voxarch.plans.volumes import VOXELS
 from voxarch.records import SUCCESS
+from voxarch.session import small_batches
 from voxarch.sources.named_files import read_named_files
 from voxarch.sources.nifti import scan_nifti_headers, scan_nifti_volumes, sink_nifti_volumes
-from voxarch.sources.scratch import output_folder
+from voxarch.sources.scratch import checkpoint, output_folder
 from voxarch.sources.tables import read_slabs, read_table, write_table
 
 # This is public, so pseudonyms made with it protect nobody.
@@ -131,13 +132,16 @@ def volume_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Save every complete volume as NIfTI in the layout of a study folder, and report each as it reads back."""
     folder = output_folder(spark, data_dir, output_dir, "exported-volumes")
     name = fill(ASSET_PATHS["cbct"], id=F.col("patient_id"))
-    written = sink_nifti_volumes(read_slabs(spark, data_dir).withColumn("file_name", name), folder)
+    with small_batches(spark):
+        written = sink_nifti_volumes(read_slabs(spark, data_dir).withColumn("file_name", name), folder)
 
-    slices = slice_checksums(scan_nifti_volumes(read_named_files(written, folder).toDF("path", "content")))
-    files = slices.groupBy("file_path", "shape", "affine").agg(
-        *[F.sum(column).alias(column) for column in ("n_finite", "value_sum", "i_moment", "j_moment")],
-        F.sum(F.col("k") * F.col("value_sum")).alias("k_moment"),
-    )
+        slices = slice_checksums(scan_nifti_volumes(read_named_files(written, folder).toDF("path", "content")))
+        files = slices.groupBy("file_path", "shape", "affine").agg(
+            *[F.sum(column).alias(column) for column in ("n_finite", "value_sum", "i_moment", "j_moment")],
+            F.sum(F.col("k") * F.col("value_sum")).alias("k_moment"),
+        )
+        # Storing the totals makes the files be read within this block, and so in small batches too.
+        files = checkpoint(files)
     patients = read_table(spark, data_dir, "volume_slabs").select("patient_id").distinct()
     status = F.when(F.col("file_path").isNull(), "INCOMPLETE").otherwise(SUCCESS).alias("status")
     sizes, joined = named(dimensions(), "nx", "ny", "nz"), patients.join(files, name == F.col("file_path"), "left")
